@@ -14,3 +14,7 @@ def definition(name: str) -> str:
     """The self-contained statement in `<name>.sql`, over views named after the input tables."""
     text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", text)
+
+
+def definition_names() -> list[str]:
+    return sorted(_FILES)

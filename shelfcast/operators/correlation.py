@@ -1,4 +1,4 @@
-"""Pearson correlations in one pass, each over the rows where both of its columns are present."""
+"""Pearson correlations, each over the rows where both of its columns are present."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -15,6 +15,8 @@ from shelfcast.runtime import small_table
 
 cloudpickle.register_pickle_by_value(pair_moments)
 
+STRONG_CORRELATION = 0.8
+
 # Spark's aggregates cost one update per pair and row. With more columns, matrix products win.
 _MOST_COLUMNS_FOR_AGGREGATES = 5
 
@@ -45,7 +47,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def strong_pairs(matrix: DataFrame, threshold: float, absolute: bool = False) -> DataFrame:
+def strong_pairs(
+    matrix: DataFrame, threshold: float = STRONG_CORRELATION, absolute: bool = False
+) -> DataFrame:
     """Each pair of different columns above the threshold once, numbered from 1 by ascending `r`.
 
     With `absolute`, strong negative correlations count too.
@@ -64,8 +68,11 @@ def _sums_by_aggregates(values: DataFrame) -> DataFrame:
     def spread_of(name: str, squares: Column) -> Column:
         return F.when(F.max(name) > F.min(name), squares).otherwise(0.0)
 
-    pairs = combinations_with_replacement(enumerate(values.columns), 2)
-    records = [{"a": a, "b": b, "x": F.col(x), "y": F.col(y)} for (a, x), (b, y) in pairs]
+    # Values are measured from their minimum, so that a large common offset costs no precision.
+    [lowest] = values.agg(*map(F.min, values.columns)).fillna(0).collect()
+    shifted = [F.col(name) - low for name, low in zip(values.columns, lowest, strict=True)]
+    pairs = combinations_with_replacement(enumerate(shifted), 2)
+    records = [{"a": a, "b": b, "x": x, "y": y} for (a, x), (b, y) in pairs]
     return (
         values.select(as_rows(records))
         .dropna()
@@ -85,8 +92,10 @@ def _sums_by_matrices(values: DataFrame) -> DataFrame:
         partial(pair_moments.partition_moments, width=len(values.columns)),
         pair_moments.MOMENTS_SCHEMA,
     )
-    pair = Window.partitionBy("a", "b")
-    gaps = {f"gap_{side}": F.col(f"mean_{side}") - F.min(f"mean_{side}").over(pair) for side in "ab"}
+
+    def from_common_origin(side: str) -> Column:
+        origin = F.col(f"origin_{side}")
+        return origin - F.min(origin).over(Window.partitionBy("a", "b")) + F.col(f"mean_{side}")
 
     def merged(x: str, y: str) -> Column:
         n, gap_x, gap_y = F.col("n"), F.col(f"gap_{x}"), F.col(f"gap_{y}")
@@ -94,7 +103,7 @@ def _sums_by_matrices(values: DataFrame) -> DataFrame:
         return (F.sum(f"s{x}{y}") + between).alias(f"s{x}{y}")
 
     return (
-        per_task.withColumns(gaps)
+        per_task.withColumns({"gap_a": from_common_origin("a"), "gap_b": from_common_origin("b")})
         .groupBy("a", "b")
         .agg(F.sum("n").alias("n"), merged("a", "a"), merged("b", "b"), merged("a", "b"))
     )

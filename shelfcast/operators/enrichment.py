@@ -10,7 +10,7 @@ from shelfcast.functions.parsing import exact_id, parse_number
 from shelfcast.operators.encoding import with_text_rank
 from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.operators.reshape import as_rows
-from shelfcast.runtime import checkpointed, run_together
+from shelfcast.runtime import checkpointed, on_all_cores, run_together
 from shelfcast.schemas import STOCK_DAYS, STRING
 
 STOCK_KEY = ("shop_id", "item_id", "sale_month", "sale_year")
@@ -87,7 +87,8 @@ def clean_sales(
         sales.sparkSession, lambda: Lookup.stored(stock_days(stock), STOCK_KEY), coded_catalog
     )
     unknown_id = F.lit(UNKNOWN_CATEGORY["item_category_id"])
-    return attach(sales, stock_lookup, catalog_lookup, spread_by=spread_by).withColumns(
+    facts = on_all_cores(sales, *spread_by)
+    return attach(facts, stock_lookup, catalog_lookup, spread_by=spread_by).withColumns(
         {
             "item_category_id": F.coalesce("item_category_id", unknown_id),
             "item_category": F.coalesce("item_category", unknown_code),

@@ -70,7 +70,7 @@ def error_distribution(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
         lambda: error_histogram(scored, bins),
         lambda: density_curve(scored, ["residual"], bins, centred=True),
     )
-    middles = curve.select(F.col("point_no").alias("bin_no"), F.col("x").alias("bin_mid"), "density")
+    middles = curve.withColumnsRenamed({"point_no": "bin_no", "x": "bin_mid"})
     return middles.join(counts, "bin_no").select("bin_no", "bin_mid", "n", "density")
 
 

@@ -12,14 +12,14 @@ from shelfcast.functions.numeric import log_feature, mean_of
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.outliers import Fence, fit_fences, within
 from shelfcast.operators.splits import TEST_PERIOD, VAL_PERIOD, period_split
-from shelfcast.runtime import checkpointed, run_together
+from shelfcast.runtime import run_together
 from shelfcast.schemas import PERIOD, STOCK_DAYS, TIME_ORDER, UNITS
 
 MeanScope = Literal["table", "item"]
 
-LAGS, MEANS = (1, 2), (3,)
-# Joins can repeat a sale, so its attached columns complete the order.
-CLEAN_ORDER = (*TIME_ORDER, STOCK_DAYS, "item_category_id", "item_category")
+LAGS, MEAN_SIZE = (1, 2), 3
+# Joins can repeat a sale, so the attached columns complete the time order of clean sales.
+COPY_ORDER = (STOCK_DAYS, "item_category_id", "item_category")
 
 _COPY_NO = "_copy_no"
 
@@ -57,7 +57,10 @@ def with_month_and_year(df: DataFrame) -> DataFrame:
 
 
 def with_history(
-    ordered: OrderedRows, value: str = UNITS, lags: Sequence[int] = LAGS, means: Sequence[int] = MEANS
+    ordered: OrderedRows,
+    value: str = UNITS,
+    lags: Sequence[int] = LAGS,
+    means: Sequence[int] = (MEAN_SIZE,),
 ) -> OrderedRows:
     """Add a value's lags and the means of its previous rows; a mean needs all of its rows."""
     earlier = {f"_back_{back}": back for back in range(1, max([*lags, *means]) + 1)}
@@ -67,7 +70,9 @@ def with_history(
     return ordered.with_lags(value, earlier).with_columns(features).drop(*earlier)
 
 
-def with_rolling_means(ordered: OrderedRows, value: str, means: Sequence[int] = MEANS) -> OrderedRows:
+def with_rolling_means(
+    ordered: OrderedRows, value: str, means: Sequence[int] = (MEAN_SIZE,)
+) -> OrderedRows:
     """Add the means of a value over the row itself and its predecessors; each needs them all."""
     earlier = {f"_back_{back}": back for back in range(1, max(means))}
     columns = [F.col(name) for name in (value, *earlier)]
@@ -84,22 +89,18 @@ def with_sales_history(clean: DataFrame, mean_scope: MeanScope = "table") -> Dat
     if mean_scope not in ("table", "item"):
         raise ValueError(f"The scope of the mean is 'table' or 'item', not {mean_scope!r}")
 
-    def filled(ordered: OrderedRows) -> OrderedRows:
-        for size in MEANS:
-            ordered = ordered.with_filled(mean_name(size))
-        return ordered
+    n_rows, mean = clean.count(), mean_name(MEAN_SIZE)
+    by_item = OrderedRows.of(clean, TIME_ORDER, ["item_id"], then_by=COPY_ORDER, n_rows=n_rows)
 
-    def in_table_order(df: DataFrame) -> OrderedRows:
-        return OrderedRows.of(df, CLEAN_ORDER, tie_break=_COPY_NO, n_rows=n_rows)
+    def numbered(lagged: OrderedRows) -> OrderedRows:
+        rows = lagged.with_tie_break(_COPY_NO).rows
+        table = OrderedRows.of(rows, TIME_ORDER, then_by=[_COPY_NO], n_rows=n_rows)
+        return table.with_position("row_pos")
 
-    n_rows = clean.count()
-    by_item = OrderedRows.of(clean, CLEAN_ORDER, ["item_id"], n_rows=n_rows)
     if mean_scope == "item":
-        table = in_table_order(filled(with_history(by_item)).with_tie_break(_COPY_NO).rows)
-    else:
-        lagged = checkpointed(with_history(by_item, means=()).with_tie_break(_COPY_NO).rows)
-        table = filled(with_rolling_means(in_table_order(lagged), lag_name(1)))
-    return table.with_position("row_pos").rows.drop(_COPY_NO)
+        return numbered(with_history(by_item).with_filled(mean)).rows.drop(_COPY_NO)
+    table = numbered(with_history(by_item, means=()))
+    return table.rows_with_filled_mean(lag_name(1), MEAN_SIZE, mean).drop(_COPY_NO)
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ def derive_features(
         lambda: with_sales_history(clean, mean_scope),
         lambda: fit_fences(fence_rows),
     )
-    zero_if_missing = [*map(lag_name, LAGS), *map(mean_name, MEANS), STOCK_DAYS]
+    zero_if_missing = [*map(lag_name, LAGS), mean_name(MEAN_SIZE), STOCK_DAYS]
     rows = (
         with_calendar(history)
         .fillna(0.0, subset=zero_if_missing)

@@ -26,7 +26,10 @@ def month_mean(size: int) -> str:
 
 
 def with_month_lags(
-    monthly: DataFrame, keys: Sequence[str], lags: Sequence[int] = (1, 2), means: Sequence[int] = (3,)
+    monthly: DataFrame,
+    keys: Sequence[str],
+    lags: Sequence[int] = (1, 2),
+    means: Sequence[int] = (3,),
 ) -> DataFrame:
     """Give each monthly total of `units` its earlier totals and its trailing means."""
     months = Window.partitionBy(*keys).orderBy(F.col(PERIOD).cast("bigint"))

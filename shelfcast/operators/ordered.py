@@ -5,8 +5,9 @@ slices instead. What a slice needs from its predecessors, a count or a few value
 beforehand in a narrow pass that returns a few rows per slice, and joins the plan as a literal.
 """
 
+import json
 from bisect import bisect_right
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -15,9 +16,11 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
 
+from shelfcast.functions.numeric import mean_of
 from shelfcast.operators.slices import Slices, as_json, constant_array, group_hash, sort_key
+from shelfcast.runtime import checkpointed
 from shelfcast.schemas import schema_of
 
 _SLICE, _RANK, _CARRY = "_slice", "_rank_in_slice", "_carry"
@@ -43,17 +46,17 @@ class OrderedRows:
         df: DataFrame,
         order_by: Sequence[str],
         keys: Sequence[str] = (),
-        tie_break: str | None = None,
+        then_by: Sequence[str] = (),
         n_rows: int | None = None,
     ) -> "OrderedRows":
         """Order rows ascending with nulls last, within `keys` or else across the table.
 
-        Rows that tie on the order must be identical, or differ in `tie_break`. `df` is read in
-        several passes, so it should be stored or cheap. Pass `n_rows` if it is already known.
+        Only few rows may tie on `order_by`; they are ordered by `then_by`, and must be identical
+        if they still tie. `df` is read in several passes, so it should be stored or cheap. Pass
+        `n_rows` if it is already known.
         """
         slices = Slices.balanced(df, order_by, keys, n_rows)
-        order = (*order_by, tie_break) if tie_break else tuple(order_by)
-        return cls(slices.tag(df, _SLICE), slices, tuple(keys), order)
+        return cls(slices.tag(df, _SLICE), slices, tuple(keys), (*order_by, *then_by))
 
     @property
     def rows(self) -> DataFrame:
@@ -105,6 +108,40 @@ class OrderedRows:
         filled = F.coalesce(value, self._if_keyed(F.coalesce("_filled", self._carried(F.lit(0)))))
         return replace(self, _df=df.withColumn(name or value, filled).drop("_filled", _CARRY))
 
+    def rows_with_filled_mean(self, value: str, size: int, name: str) -> DataFrame:
+        """The rows with the latest mean of `size` consecutive non-null values, up to their own.
+
+        This ends a table-wide chain, and equals a mean of lags followed by `with_filled`. Here,
+        though, everything before it runs only once: the result within slices is checkpointed, and
+        the first rows of each slice are then completed from the last rows of its predecessors.
+        """
+        if self._keys:
+            raise ValueError("Within keys, combine with_lags and with_filled")
+        window, edge, rank = self._window, max(size - 1, 1), F.col(_RANK)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_slice = {
+            _RANK: F.row_number().over(window),
+            "_near_end": F.lead(_SLICE, edge).over(window).isNull(),
+            name: mean_of([F.lag(value, back).over(window) for back in range(size)]),
+        }
+        df = self._df.withColumns(in_slice)
+        df = checkpointed(df.withColumn(name, F.last(name, ignorenulls=True).over(so_far)))
+
+        edges = df.where((rank <= edge) | F.col("_near_end")).select(_SLICE, _RANK, value, name)
+        openings: list[list[float | None]] = [[] for _ in range(len(self._slices))]
+        recent, latest = deque([None] * size, maxlen=size), None
+        for number, place, own_value, own_mean in sorted(edges.collect()):
+            recent.appendleft(own_value)
+            if place <= edge:
+                latest = latest if None in recent else sum(recent) / size
+                openings[number].append(latest)
+            elif own_mean is not None:
+                latest = own_mean
+
+        known = constant_array(list(map(json.dumps, openings)), ArrayType(DoubleType()))
+        opening = F.get(F.get(known, F.col(_SLICE)), F.least(rank, F.lit(edge)) - 1)
+        return df.withColumn(name, F.coalesce(name, opening)).drop(_SLICE, _RANK, "_near_end")
+
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, _SLICE).orderBy(*map(F.asc_nulls_last, self._order))
@@ -181,7 +218,8 @@ def cut_at_positions(
     sizes = dict(rough.tag(df, _SLICE).groupBy(_SLICE).count().collect()) if rough.cuts else {}
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(len(rough) - 1))]
     wanted = {bisect_right(starts, position) - 1 for position in positions}
-    nearby = rough.tag(df.where(reduce(or_, map(rough.holds, wanted), F.lit(False))), _SLICE)
+    in_wanted = [rough.begun(number) & ~rough.begun(number + 1) for number in wanted]
+    nearby = rough.tag(df.where(reduce(or_, in_wanted, F.lit(False))), _SLICE)
 
     window = Window.partitionBy(_SLICE).orderBy(*map(F.asc_nulls_last, order_by))
     start = F.get(constant_array(list(map(str, starts)), LongType()), F.col(_SLICE))
@@ -196,6 +234,7 @@ def cut_at_positions(
 def first_rows(df: DataFrame, order_by: Sequence[str], n: int, position: str) -> DataFrame:
     """The first `n` rows with their positions; each task contributes only its own first `n`."""
     first = df.orderBy(*map(F.asc_nulls_last, order_by)).limit(n)
-    in_order = F.sort_array(F.collect_list(F.struct(sort_key(order_by), F.struct("*").alias("row"))))
-    numbered = first.agg(in_order.alias("rows")).select(F.posexplode("rows").alias(position, "at"))
-    return numbered.select(position, "at.row.*")
+    entry = F.struct(sort_key(order_by), F.struct("*").alias("row"))
+    in_order = first.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    numbered = in_order.select(F.posexplode("entries").alias(position, "_entry"))
+    return numbered.select(position, "_entry.row.*")

@@ -9,32 +9,37 @@ import numpy as np
 import pyarrow as pa
 
 MOMENTS_SCHEMA = (
-    "a int, b int, n double, mean_a double, mean_b double, saa double, sbb double, sab double"
+    "a int, b int, n double, origin_a double, origin_b double, mean_a double, mean_b double, "
+    "saa double, sbb double, sab double"
 )
 
 
 def partition_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """One row per pair a <= b: count, means and centred sums of products where both are present.
 
-    Entry [a, b] of each matrix describes column a on the rows that also have column b. Blocks are
-    merged by the pairwise update of Chan, Golub and LeVeque.
+    Entry [a, b] of each matrix describes column a on the rows that also have column b. A mean is
+    measured from its origin, one of the values. Blocks are merged by the pairwise update of Chan,
+    Golub and LeVeque.
     """
-    n, mean, squares, products = (np.zeros((width, width)) for _ in range(4))
+    n, origin, mean, squares, products = (np.zeros((width, width)) for _ in range(5))
     for batch in batches:
         values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch])
-        for block_n, block_mean, block_squares, block_products in _block_moments(values):
+        for block_n, start, block_mean, block_squares, block_products in _block_moments(values):
+            origin = np.where(n > 0, origin, start)
             share = block_n / np.maximum(n + block_n, 1)
-            gap = block_mean - mean
+            gap = (start - origin) + (block_mean - mean)
             squares += block_squares + gap * gap * n * share
             products += block_products + gap * gap.T * n * share
             mean += gap * share
             n += block_n
-    a, b = np.nonzero(np.triu(n))
+    a, b = (places.astype(np.int32) for places in np.nonzero(np.triu(n)))
     yield pa.record_batch(
         {
-            "a": a.astype(np.int32),
-            "b": b.astype(np.int32),
+            "a": a,
+            "b": b,
             "n": n[a, b],
+            "origin_a": origin[a, b],
+            "origin_b": origin[b, a],
             "mean_a": mean[a, b],
             "mean_b": mean[b, a],
             "saa": squares[a, b],
@@ -61,5 +66,5 @@ def _block_moments(values: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         n, sums = mask.T @ mask, shifted.T @ mask
         offset = sums / np.maximum(n, 1)
         squares = (shifted * shifted).T @ mask - sums * offset
-        yield n, origin[:, None] + offset, squares, shifted.T @ shifted - sums * offset.T
+        yield n, origin[:, None], offset, squares, shifted.T @ shifted - sums * offset.T
         values = values[~covered]

@@ -54,8 +54,8 @@ def audit_key(df: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) ->
 
 def merge_copies(df: DataFrame, same: Sequence[str], id_column: str = "row_id") -> DataFrame:
     """One row per group of rows that agree in `same`, with its smallest id and `n_copies`."""
-    merged = df.groupBy(*same).agg(F.min(id_column).alias(id_column), F.count("*").alias("n_copies"))
-    return merged.select(id_column, *same, "n_copies")
+    first_id, n_copies = F.min(id_column).alias(id_column), F.count("*").alias("n_copies")
+    return df.groupBy(*same).agg(first_id, n_copies).select(id_column, *same, "n_copies")
 
 
 def first_per_key(

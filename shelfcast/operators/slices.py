@@ -94,25 +94,32 @@ class Slices:
         return len(self.cuts) + 1
 
     def tag(self, df: DataFrame, name: str) -> DataFrame:
-        """Add each row's slice number, by a binary search with one projection per step."""
+        """Add each row's slice number, by a binary search that is unrolled into projections."""
         if not self.cuts:
             # Always 0. A plain literal would make Spark warn of a window without partitions.
             return df.withColumn(name, F.pmod(F.hash(self.columns[0]), F.lit(1)))
-        key, number = sort_key(self.columns), F.lit(0)
+        number = F.lit(0)
+        in_upper_half = F.when(self._reaches(F.col("_cut")), 1).otherwise(0)
         for level in reversed(range(len(self.cuts).bit_length())):
             middles = constant_array(self.cuts[2**level - 1 :: 2 ** (level + 1)], self.key_type)
-            in_upper_half = F.when(key >= F.get(middles, number), 1).otherwise(0)
+            df = df.withColumn("_cut", F.get(middles, number))
             df, number = df.withColumn(name, number * 2 + in_upper_half), F.col(name)
-        return df
-
-    def holds(self, number: int) -> Column:
-        """Whether a row lies in one given slice."""
-        key, condition = sort_key(self.columns), F.lit(True)
-        if number > 0:
-            condition &= key >= constant_array([self.cuts[number - 1]], self.key_type)[0]
-        if number < len(self.cuts):
-            condition &= key < constant_array([self.cuts[number]], self.key_type)[0]
-        return condition
+        return df.drop("_cut")
+
+    def begun(self, number: int) -> Column:
+        """Whether a row lies in the given slice or a later one, as a filter that a scan can use."""
+        if not 0 < number < len(self):
+            return F.lit(number <= 0)
+        return self._reaches(constant_array([self.cuts[number - 1]], self.key_type)[0])
+
+    def _reaches(self, cut: Column) -> Column:
+        """`sort_key(columns) >= cut`, spelled out because building the key per row is slow."""
+        reached = cut.isNotNull()
+        for name in reversed(self.columns):
+            value, bound = F.col(name), cut[name]
+            beyond = bound.isNotNull() & (value.isNull() | (value > bound))
+            reached = beyond | (value.eqNullSafe(bound) & reached)
+        return reached
 
 
 def group_hash(keys: Sequence[str]) -> Column:

@@ -50,8 +50,7 @@ def with_tail_split(
     """Mark the last share of the rows, in a unique order, as 'test' and the others as 'train'."""
     n_rows = df.count()
     halves = cut_at_positions(df, order_by, [training_size(n_rows, test_share)], n_rows)
-    split = F.when(F.col("split") == 0, "train").otherwise("test")
-    return halves.tag(df, "split").withColumn("split", split)
+    return df.withColumn("split", F.when(halves.begun(1), "test").otherwise("train"))
 
 
 def with_random_split(
@@ -89,12 +88,13 @@ class ExpandingFolds:
         if n_val == 0:
             return cls(df.withColumn("block", F.lit(0)).where(F.lit(False)), ())
         starts = range(n_rows - n_folds * n_val, n_rows, n_val)
-        rows, block = cut_at_positions(df, order_by, starts, n_rows).tag(df, "block"), F.col("block")
+        blocks = cut_at_positions(df, order_by, starts, n_rows)
+        begun = [blocks.begun(block) for block in range(n_folds + 2)]
         folds = [
-            Fold(number, rows.where(block <= number), rows.where(block == number + 1), start, n_val)
-            for number, start in enumerate(starts)
+            Fold(n, df.where(~begun[n + 1]), df.where(begun[n + 1] & ~begun[n + 2]), start, n_val)
+            for n, start in enumerate(starts)
         ]
-        return cls(rows, tuple(folds))
+        return cls(blocks.tag(df, "block"), tuple(folds))
 
 
 def split_ranges(df: DataFrame) -> DataFrame:

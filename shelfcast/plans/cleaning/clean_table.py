@@ -65,6 +65,11 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_dictionary(read_sales(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def clean_missing_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of the clean stage still lacks, and the feature job has to fill or keep."""
+    return missing_shares(clean_stage(spark, data_dir))
+
+
 def _write_clean(sales: DataFrame, data_dir: str, folder: str) -> DataFrame:
     spark = sales.sparkSession
     clean = clean_sales(sales, read_stock(spark, data_dir), read_catalog(spark, data_dir))

@@ -3,12 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.outliers import fence_report, fit_approximate_fence, fit_fences, within
+from shelfcast.operators.outliers import (
+    fence_report,
+    fit_approximate_fence,
+    fit_fences,
+    within,
+    without_outliers,
+)
+from shelfcast.operators.quantiles import FENCE_REACH
 from shelfcast.runtime import output_path
+from shelfcast.schemas import NUMBERED_SALE
 from shelfcast.sources.stages import write_stage
 from shelfcast.sources.tables import read_sales
 
 
+def trimmed_sales(spark: SparkSession, data_dir: str, reach: float = FENCE_REACH) -> DataFrame:
+    """The sales that are no outliers in price, then in discount, then in promotion length."""
+    return without_outliers(read_sales(spark, data_dir), reach=reach).select(*NUMBERED_SALE.names)
+
+
 def outlier_chain_bounds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,20 +1,3 @@
-WITH candidates AS (
-    SELECT f.* EXCLUDE (row_id, split), s.promo_time, s.sale_year, s.sale_week
-    FROM {{feature_table}} AS f
-    JOIN shop_sales AS s ON s.row_id = f.row_id
-),
-cells AS (
-    SELECT *
-    FROM (SELECT CAST(COLUMNS(*) AS DOUBLE) FROM candidates)
-    UNPIVOT (v FOR name IN (COLUMNS(* EXCLUDE (row_pos))))
-),
-pairs AS (
-    SELECT a.name AS col_a, b.name AS col_b, count(*) AS n, corr(a.v, b.v) AS r
-    FROM cells AS a
-    JOIN cells AS b ON a.row_pos = b.row_pos AND a.name < b.name
-    GROUP BY a.name, b.name
-    HAVING min(a.v) < max(a.v) AND min(b.v) < max(b.v)
-)
 SELECT *, CAST(row_number() OVER (ORDER BY round(r, 9), col_a, col_b) AS INTEGER) AS pair_no
-FROM pairs
-WHERE r > 0.8
+FROM {{feature_correlation_matrix}}
+WHERE col_a < col_b AND r > 0.8

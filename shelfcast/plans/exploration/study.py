@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.importance import predictor_importance
 from shelfcast.models.settings import QUICK, TreeSettings
 from shelfcast.models.validation import ablate, stability_by_fold
-from shelfcast.operators.correlation import correlation_matrix, strong_pairs
+from shelfcast.operators.correlation import STRONG_CORRELATION, correlation_matrix, strong_pairs
 from shelfcast.operators.distributions import density_curve, histogram
 from shelfcast.operators.errors import (
     error_histogram,
@@ -35,8 +35,6 @@ from shelfcast.schemas import MEASURES, PERIOD, UNITS
 from shelfcast.sources import folders
 from shelfcast.sources.stages import write_reports, write_stage
 
-CORRELATION_THRESHOLD = 0.8
-
 _N_FOLDS = 5
 # The tables that the summary quotes: the columns that name a row, and the figures taken from it.
 _FINDINGS = {
@@ -53,14 +51,19 @@ _FINDINGS = {
 }
 
 
+def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every candidate predictor with every other one and with the label."""
+    return _correlations(derive_features(clean_stage(spark, data_dir)).rows)
+
+
 def high_correlation_pairs(
     spark: SparkSession,
     data_dir: str,
-    threshold: float = CORRELATION_THRESHOLD,
+    threshold: float = STRONG_CORRELATION,
     absolute: bool = False,
 ) -> DataFrame:
     """The pairs of candidate predictors that say nearly the same, so that one of each can go."""
-    return _strong_pairs(derive_features(clean_stage(spark, data_dir)).rows, threshold, absolute)
+    return strong_pairs(feature_correlation_matrix(spark, data_dir), threshold, absolute)
 
 
 def exploration_report(
@@ -119,7 +122,7 @@ def _study_features(
             folder,
             stability=stability,
             outlier_fences=lambda: fence_report(clean.where(studied), derived.fences),
-            strong_correlations=lambda: _strong_pairs(rows.where(studied)),
+            strong_correlations=lambda: strong_pairs(_correlations(rows.where(studied))),
             split_ranges=lambda: split_ranges(rows),
         )
 
@@ -154,11 +157,8 @@ def _try_model(labelled: DataFrame, folder: str, settings: TreeSettings) -> dict
     )
 
 
-def _strong_pairs(
-    features: DataFrame, threshold: float = CORRELATION_THRESHOLD, absolute: bool = False
-) -> DataFrame:
-    columns = numeric_columns(features.drop("row_pos", "row_id"))
-    return strong_pairs(correlation_matrix(features, columns), threshold, absolute)
+def _correlations(features: DataFrame) -> DataFrame:
+    return correlation_matrix(features, numeric_columns(features.drop("row_pos", "row_id")))
 
 
 def _findings(

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_parts, epoch_nanos, period_month, period_year
 from shelfcast.operators.encoding import encode_labels
-from shelfcast.operators.features import with_history
+from shelfcast.operators.features import with_history, with_rolling_means
 from shelfcast.operators.lookups import attach
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.requests import default_features
 from shelfcast.operators.splits import TEST_PERIOD
 from shelfcast.operators.totals import STATISTICS, fit_statistics
+from shelfcast.runtime import checkpointed
 from shelfcast.schemas import PERIOD, TIME_ORDER, UNITS
 from shelfcast.sources.tables import read_requests, read_sales
 
@@ -36,6 +37,19 @@ def item_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select("row_id", "item_id", UNITS, "lag_1", "lag_2", "rolling_mean_3")
 
 
+def table_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's first lag, and the mean of that lag over the chain's last three sales.
+
+    This is the feature table's mean before its gaps are filled, so it shows how often they occur.
+    """
+    sales = read_sales(spark, data_dir)
+    n_rows = sales.count()
+    by_item = OrderedRows.of(sales, TIME_ORDER, keys=["item_id"], n_rows=n_rows)
+    lagged = by_item.with_lags(UNITS, {"lag_1": 1}).rows.select(*TIME_ORDER, "lag_1")
+    table = OrderedRows.of(checkpointed(lagged), TIME_ORDER, n_rows=n_rows)
+    return with_rolling_means(table, "lag_1", [3]).rows.drop("sale_date")
+
+
 def forward_fill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's price, filled from the last known price of any sale and of the same item."""
     sales = read_sales(spark, data_dir)

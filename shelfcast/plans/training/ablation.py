@@ -7,7 +7,7 @@ from shelfcast.models.importance import predictor_importance
 from shelfcast.models.settings import QUICK, ModelSpec, TreeSettings
 from shelfcast.models.validation import ablate
 from shelfcast.operators.encoding import encode_labels
-from shelfcast.operators.features import CLEAN_ORDER
+from shelfcast.operators.features import COPY_ORDER
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.splits import in_split, training_size
 from shelfcast.operators.totals import STATISTICS
@@ -19,7 +19,7 @@ from shelfcast.plans.training.inputs import (
     with_statistics_of,
 )
 from shelfcast.runtime import checkpointed, output_path, small_table
-from shelfcast.schemas import CLEAN_SALES, STOCK_DAYS, UNITS
+from shelfcast.schemas import CLEAN_SALES, STOCK_DAYS, TIME_ORDER, UNITS
 from shelfcast.sources.stages import write_stage
 
 FEATURE_GROUPS = {
@@ -48,7 +48,8 @@ def stock_feature_ablation(
     """
     clean = clean_stage(spark, data_dir).where(F.isnotnull(UNITS))
     n_rows = clean.count()
-    numbered = OrderedRows.of(clean, CLEAN_ORDER, n_rows=n_rows).with_position("row_pos").rows
+    ordered = OrderedRows.of(clean, TIME_ORDER, then_by=COPY_ORDER, n_rows=n_rows)
+    numbered = ordered.with_position("row_pos").rows
     rows = checkpointed(
         encode_labels(numbered, {name: name for name in _ENCODED}, spread_by=ROW_ORDER)
         .withColumn("sale_date", F.unix_date("sale_date"))

@@ -55,6 +55,12 @@ def spread(df: DataFrame, *by: Column | str) -> DataFrame:
     return df.repartition(max(cores, df.rdd.getNumPartitions()), *by)
 
 
+def on_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
+    """Spread a scan that has too few splits to occupy the cluster; leave a large one alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

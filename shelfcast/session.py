@@ -9,6 +9,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark deletes a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same plans for every fold, trial and batch, and outgrow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

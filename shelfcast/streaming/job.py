@@ -65,17 +65,14 @@ class StreamJob(ABC):
         """
         row_id, landing = F.col(self.source_id), self.path("landing")
         [(first, last)] = history.agg(F.min(row_id), F.max(row_id)).collect()
-        if first is not None:
-            span = last - first + 1
-            edges = sorted({first + span * n // n_deliveries for n in range(n_deliveries + 1)})
-            deliveries = {f"ids_{start}_{stop - 1}": (start, stop - 1) for start, stop in pairwise(edges)}
-            if not set(folders.names_in(self.spark, landing)) <= set(deliveries):
-                raise FileExistsError(f"{landing} holds the backfill of another table")
-            for name, ids in deliveries.items():
-                path = folders.join(landing, name)
-                if not is_finished(self.spark, path):
-                    write_stage(history.where(row_id.between(*ids)), path)
-                self.catch_up(landing)
+        deliveries = {} if first is None else _id_ranges(first, last, n_deliveries)
+        if not set(folders.names_in(self.spark, landing)) <= set(deliveries):
+            raise FileExistsError(f"{landing} holds the backfill of another table")
+        for name, ids in deliveries.items():
+            path = folders.join(landing, name)
+            if not is_finished(self.spark, path):
+                write_stage(history.where(row_id.between(*ids)), path)
+            self.catch_up(landing)
         return self.result()
 
     def path(self, name: str) -> str:
@@ -91,3 +88,9 @@ class BatchwiseJob(StreamJob):
     @abstractmethod
     def apply(self, delivery: str, batch: DataFrame) -> None:
         """Bring the stored tables up to date with one batch."""
+
+
+def _id_ranges(first: int, last: int, n_ranges: int) -> dict[str, tuple[int, int]]:
+    """Inclusive ranges of similar width that cover all ids, each under a name for its folder."""
+    edges = sorted({first + (last - first + 1) * n // n_ranges for n in range(n_ranges + 1)})
+    return {f"ids_{start}_{stop - 1}": (start, stop - 1) for start, stop in pairwise(edges)}

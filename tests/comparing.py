@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from shelfcast.schemas import INPUT_TABLES
@@ -40,6 +41,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name] == expected[name], f"values differ in {name}"
 
 
+def rmse_of(errors) -> object:
+    """The root mean square of the errors, to compare with `==`."""
+    return pytest.approx(float(np.sqrt(np.mean(np.square(errors)))), rel=1e-9)
+
+
 def rows_of(df: DataFrame, *order_by: str) -> list[tuple]:
     return [tuple(row) for row in df.orderBy(*order_by or df.columns).collect()]
 
