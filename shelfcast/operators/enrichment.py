@@ -26,9 +26,8 @@ _STOCK_NAMES = {
 
 def stock_by_sales_key(stock: DataFrame) -> DataFrame:
     """Stock rows under the key names of the sales, without those that can match no sale."""
-    return stock.withColumnsRenamed(_STOCK_NAMES).select(*STOCK_KEY, STOCK_DAYS).dropna(
-        subset=STOCK_KEY
-    )
+    renamed = stock.withColumnsRenamed(_STOCK_NAMES)
+    return renamed.select(*STOCK_KEY, STOCK_DAYS).dropna(subset=STOCK_KEY)
 
 
 def stock_days(stock: DataFrame) -> DataFrame:
@@ -73,7 +72,8 @@ def clean_sales(
     """Sales with their days out of stock, category id and category code.
 
     Every sale is kept, once per stock match and catalogue match. Names are encoded on the
-    catalogue's side, so their text never travels with the sales.
+    catalogue's side, so their text never travels with the sales. `sales` is read more than once,
+    so it should be a stored table.
     """
 
     def coded_catalog() -> tuple[Lookup, Column]:

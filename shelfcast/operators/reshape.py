@@ -1,6 +1,7 @@
 """Long forms of wide rows, so that one aggregation serves many columns or groupings."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,12 @@ def stack_groups(df: DataFrame, groups: Mapping[str, str], keep: Sequence[str])
     return stacked.where(F.col("group_id").isNotNull())
 
 
+def stack_tables(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of tables with the same columns, each led by its table's name under `label`."""
+    named = [df.select(F.lit(name).alias(label), "*") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
 def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     """For `select`: turns each input row into one row per record of columns and constants."""
     structs = [

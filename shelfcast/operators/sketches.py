@@ -1,12 +1,13 @@
 """One-pass estimates that shuffle fixed-size sketches instead of values."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.quantiles import QUARTILES
-from shelfcast.operators.reshape import stack_groups, stack_values
+from shelfcast.operators.reshape import as_rows
 
 # Rank error of at most 0.02%.
 QUANTILE_ACCURACY = 5_000
@@ -18,30 +19,39 @@ def approximate_quartiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Per group and column: the exact count and extremes, and estimated quartiles."""
-    estimate = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    return (
-        stack_values(df, columns, by)
-        .dropna()
-        .groupBy(*by, "column_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            *(estimate[index].alias(name) for index, name in enumerate(QUARTILES)),
-            F.max("value").alias("max_value"),
-        )
-    )
+
+    def summary(name: str) -> dict[str, Column | str]:
+        value = F.col(name).cast("double")
+        estimate = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
+        return {
+            "column_name": name,
+            "n": F.count(value),
+            "min_value": F.min(value),
+            **{quartile: estimate[index] for index, quartile in enumerate(QUARTILES)},
+            "max_value": F.max(value),
+        }
+
+    summaries = df.dropna(subset=by).groupBy(*by).agg(as_rows(map(summary, columns)))
+    return summaries.where(F.col("n") > 0)
 
 
 def approximate_distinct(
     df: DataFrame, column: str, groups: Mapping[str, str], name: str
 ) -> DataFrame:
-    """Per group: its exact row count and, under `name`, an estimate of its distinct values."""
+    """Per group: its exact row count and, under `name`, an estimate of its distinct values.
+
+    Spark sorts a task's rows to feed many sketches, which is fast only for a single numeric key,
+    so each grouping reads its own two columns.
+    """
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, _HLL_SIZE))
-    return (
-        stack_groups(df, groups, keep=[column])
-        .groupBy("group_kind", "group_id")
+    per_grouping = [
+        df.where(F.isnotnull(key))
+        .groupBy(F.col(key).alias("group_id"))
         .agg(F.count("*").alias("n_rows"), estimate.alias(name))
-    )
+        .select(F.lit(kind).alias("group_kind"), "*")
+        for kind, key in groups.items()
+    ]
+    return reduce(DataFrame.unionByName, per_grouping)
 
 
 def approximate_overlap(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

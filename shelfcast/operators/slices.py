@@ -6,16 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfcast.runtime import MIN_SLICE_ROWS, parallelism
 
-# The sample behind the cuts holds about 32 keys per slice, so about a million at the very most.
-_SAMPLE_ROWS_PER_SLICE = 32
-_MAX_SLICES = 32_768
 _TARGET_SLICE_ROWS = 4_000_000
 # Slices reach tasks by hashing, which evens out only when each task gets several.
 _SLICES_PER_TASK = 4
+_SAMPLE_ROWS_PER_SLICE = 32
+# However large the table, these bound every per-slice summary and the sample behind the cuts.
+_MAX_SLICES, _MAX_SAMPLE_ROWS = 2**16, 2**20
 
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -25,10 +25,15 @@ _JSON_OPTIONS = {
 
 def sort_key(columns: Sequence[str]) -> Column:
     """One comparable value that orders rows by `columns`, ascending with nulls last."""
-    fields = [field for name in columns for field in (F.isnull(name).alias(f"no_{name}"), name)]
+    fields = [field for name in columns for field in (F.isnull(name).alias(f"_no_{name}"), name)]
     return F.struct(*fields)
 
 
+def group_hash(keys: Sequence[str]) -> Column:
+    """A number that is the same for all rows of a group; without keys, for the whole table."""
+    return F.xxhash64(*keys) if keys else F.lit(0)
+
+
 def as_json(value: Column) -> Column:
     """A struct as text that `constant_array` restores exactly."""
     return F.to_json(value, _JSON_OPTIONS)
@@ -41,16 +46,16 @@ def constant_array(items: Sequence[str], item_type: DataType) -> Column:
 
 @dataclass(frozen=True)
 class Slices:
-    """Fixed cut points in the order of some columns; slice i starts at cut i - 1.
+    """Fixed cut points in the order of the `key` columns; slice i starts at cut i - 1.
 
     The cuts are literals, so a row's slice depends on that row alone. Unlike the ranges of
     `repartitionByRange`, it is the same in every pass and after the loss of an executor.
     """
 
-    columns: tuple[str, ...]
-    key_type: DataType
+    key: StructType
+    # The first key of every slice but the first, as JSON.
     cuts: tuple[str, ...] = ()
-    # Hashes of the groups that some cut passes through.
+    # The `group_hash` of each group that some cut passes through.
     cut_groups: frozenset[int] = frozenset()
 
     @classmethod
@@ -66,29 +71,30 @@ class Slices:
         A sample of the whole sort key places the cuts, so they also fall inside a crowded day.
         The sample affects the balance alone and never a result.
         """
-        columns = (*keys, *order_by)
-        entries = df.select(sort_key(columns).alias("key"), group_hash(keys).alias("group"))
-        key_type = entries.schema["key"].dataType
+        columns = [*keys, *order_by]
+        narrow = df.select(*columns)
         n_rows = df.count() if n_rows is None else n_rows
         n_slices = _slice_count(df.sparkSession, n_rows)
         if n_slices < 2:
-            return cls(columns, key_type)
+            return cls(narrow.schema)
 
-        stride = min(_SAMPLE_ROWS_PER_SLICE, n_rows // n_slices)
+        stride = min(_SAMPLE_ROWS_PER_SLICE, min(n_rows, _MAX_SAMPLE_ROWS) // n_slices)
+        # Hashes are even over the 64-bit range, so this bound lets the wanted share through.
         highest_hash = stride * n_slices * (2**64 - 1) // n_rows - 2**63
-        sample = entries.where(F.xxhash64(*columns) <= highest_hash).agg(
-            F.sort_array(F.collect_set(F.struct("key", "group"))).alias("sample")
+        entry = F.struct(sort_key(columns).alias("key"), group_hash(keys).alias("group"))
+        sample = narrow.where(F.xxhash64(*columns) <= highest_hash).agg(
+            F.sort_array(F.collect_set(entry)).alias("sample")
         )
 
-        def ends_a_full_slice(entry: Column, index: Column) -> Column:
-            same_group = F.get("sample", index - stride)["group"] == entry["group"]
+        def follows_a_full_slice(candidate: Column, index: Column) -> Column:
+            same_group = F.get("sample", index - stride)["group"] == candidate["group"]
             return (F.pmod(index, F.lit(stride)) == 0) & same_group
 
-        chosen = sample.select(F.inline(F.filter("sample", ends_a_full_slice)))
-        cuts = chosen.select(as_json(F.col("key")), "group").collect()
-        return cls(
-            columns, key_type, tuple(key for key, _ in cuts), frozenset(group for _, group in cuts)
-        )
+        chosen = sample.select(F.inline(F.filter("sample", follows_a_full_slice)))
+        first_key = F.struct(*(F.col("key")[name].alias(name) for name in columns))
+        found = chosen.select(as_json(first_key), "group").collect()
+        cuts, groups = tuple(cut for cut, _ in found), frozenset(group for _, group in found)
+        return cls(narrow.schema, cuts, groups)
 
     def __len__(self) -> int:
         return len(self.cuts) + 1
@@ -97,11 +103,11 @@ class Slices:
         """Add each row's slice number, by a binary search that is unrolled into projections."""
         if not self.cuts:
             # Always 0. A plain literal would make Spark warn of a window without partitions.
-            return df.withColumn(name, F.pmod(F.hash(self.columns[0]), F.lit(1)))
+            return df.withColumn(name, F.pmod(F.hash(self.key.names[0]), F.lit(1)))
         number = F.lit(0)
         in_upper_half = F.when(self._reaches(F.col("_cut")), 1).otherwise(0)
         for level in reversed(range(len(self.cuts).bit_length())):
-            middles = constant_array(self.cuts[2**level - 1 :: 2 ** (level + 1)], self.key_type)
+            middles = constant_array(self.cuts[2**level - 1 :: 2 ** (level + 1)], self.key)
             df = df.withColumn("_cut", F.get(middles, number))
             df, number = df.withColumn(name, number * 2 + in_upper_half), F.col(name)
         return df.drop("_cut")
@@ -110,22 +116,18 @@ class Slices:
         """Whether a row lies in the given slice or a later one, as a filter that a scan can use."""
         if not 0 < number < len(self):
             return F.lit(number <= 0)
-        return self._reaches(constant_array([self.cuts[number - 1]], self.key_type)[0])
+        return self._reaches(constant_array([self.cuts[number - 1]], self.key)[0])
 
     def _reaches(self, cut: Column) -> Column:
-        """`sort_key(columns) >= cut`, spelled out because building the key per row is slow."""
+        """Whether the row's key is at or after a cut; building a `sort_key` per row is slower."""
         reached = cut.isNotNull()
-        for name in reversed(self.columns):
+        for name in reversed(self.key.names):
             value, bound = F.col(name), cut[name]
             beyond = bound.isNotNull() & (value.isNull() | (value > bound))
             reached = beyond | (value.eqNullSafe(bound) & reached)
         return reached
 
 
-def group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
 def _slice_count(spark: SparkSession, n_rows: int) -> int:
     for_all_cores = min(_SLICES_PER_TASK * parallelism(spark), n_rows // MIN_SLICE_ROWS.of(spark))
     return min(_MAX_SLICES, max(for_all_cores, math.ceil(n_rows / _TARGET_SLICE_ROWS)))

@@ -1,10 +1,10 @@
 """The clean stage: every sale with its days out of stock and its encoded category."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators.enrichment import category_dictionary, clean_sales
 from shelfcast.operators.profiling import missing_shares
+from shelfcast.operators.reshape import stack_tables
 from shelfcast.runtime import output_folder, run_together
 from shelfcast.schemas import CATALOG_FILES, CLEAN_SALES, NUMBERED_SALE, SALES_FILES, STOCK_FILES
 from shelfcast.sources import folders
@@ -26,9 +26,8 @@ def build_clean_sales(
     folder = output_folder(spark, output_dir)
     sales = read_sales(spark, data_dir).select(*NUMBERED_SALE.names)
     clean = _write_clean(sales, data_dir, folder)
-    before = missing_shares(sales).select(F.lit("before_joins").alias("step"), "*")
-    after = missing_shares(clean).select(F.lit("after_joins").alias("step"), "*")
-    write_stage(before.unionByName(after), folders.join(folder, "clean_report"))
+    steps = {"before_joins": missing_shares(sales), "after_joins": missing_shares(clean)}
+    write_stage(stack_tables("step", steps), folders.join(folder, "clean_report"))
     return clean
 
 

@@ -1,7 +1,6 @@
 """The study that precedes modelling: trends, distributions, redundancy and a trial model."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from shelfcast.operators.features import derive_features
 from shelfcast.operators.outliers import fence_report
 from shelfcast.operators.profiling import numeric_columns
 from shelfcast.operators.quantiles import box_stats
+from shelfcast.operators.reshape import stack_tables
 from shelfcast.operators.splits import ExpandingFolds, in_split, last_period, split_ranges
 from shelfcast.operators.totals import STATISTICS, units_by
 from shelfcast.plans.cleaning.clean_table import clean_stage
@@ -86,8 +86,8 @@ def exploration_report(
         lambda: _study_features(clean, latest, folder, settings),
     )
     tables = described | modelled
-    findings = [_findings(name, tables[name], *quoted) for name, quoted in _FINDINGS.items()]
-    return reduce(DataFrame.unionByName, findings)
+    findings = {name: _findings(tables[name], *quoted) for name, quoted in _FINDINGS.items()}
+    return stack_tables("section", findings)
 
 
 def _study_sales(sales: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -161,9 +161,6 @@ def _correlations(features: DataFrame) -> DataFrame:
     return correlation_matrix(features, numeric_columns(features.drop("row_pos", "row_id")))
 
 
-def _findings(
-    section: str, table: DataFrame, subject: Sequence[str], metrics: Sequence[str]
-) -> DataFrame:
-    labels = [F.lit(section).alias("section"), F.concat_ws(" ~ ", *subject).alias("subject")]
-    figures = table.select(*labels, *(F.col(name).cast("double") for name in metrics))
-    return figures.unpivot(["section", "subject"], list(metrics), "metric", "value")
+def _findings(table: DataFrame, subject: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    figures = [F.col(name).cast("double").alias(name) for name in metrics]
+    return table.unpivot(F.concat_ws(" ~ ", *subject).alias("subject"), figures, "metric", "value")

@@ -24,7 +24,7 @@ from shelfcast.plans.forecasting.delivery import FORECAST_STAGE
 from shelfcast.runtime import map_together, output_folder
 from shelfcast.schemas import UNITS
 from shelfcast.sources import folders
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def run_stages(
     """
     if last_stage not in STAGES:
         raise ValueError(f"The last stage is one of {', '.join(STAGES)}, not {last_stage!r}")
-    map_together(spark, partial(read_table, spark, data_dir), _INPUTS)
+    read_tables(spark, data_dir, _INPUTS)
 
     def from_stored(job: Callable[..., DataFrame], **options: Any) -> Callable[[], DataFrame]:
         return partial(job, spark, output_dir, output_dir, **options)

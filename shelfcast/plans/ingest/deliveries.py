@@ -4,12 +4,11 @@ Each load stores its rows under `<name>/status=accepted`, and what it could not
 reason, under `<name>/status=quarantined`.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import text_class
+from shelfcast.operators.reshape import stack_tables
 from shelfcast.runtime import output_folder
 from shelfcast.schemas import CATALOG_FILES, REQUEST_FILES, SALES_FILES, STOCK_FILES, FileLayout
 from shelfcast.sources.deliveries import load_text_files, load_workbooks, read_delivery_folder
@@ -41,24 +40,21 @@ def ingest_sales_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all comma-separated sales files into one typed table."""
-    files = read_table(spark, data_dir, "csv_files")
-    return load_text_files(files, SALES_FILES, output_folder(spark, output_dir)).accepted
+    return _ingest_text_files(spark, data_dir, SALES_FILES, output_dir)
 
 
 def ingest_catalog_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all Windows-1251 catalogue files, leaving item ids and names exactly as written."""
-    files = read_table(spark, data_dir, "csv_files")
-    return load_text_files(files, CATALOG_FILES, output_folder(spark, output_dir)).accepted
+    return _ingest_text_files(spark, data_dir, CATALOG_FILES, output_dir)
 
 
 def ingest_request_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all semicolon-separated forecast request files into one typed table."""
-    files = read_table(spark, data_dir, "csv_files")
-    return load_text_files(files, REQUEST_FILES, output_folder(spark, output_dir)).accepted
+    return _ingest_text_files(spark, data_dir, REQUEST_FILES, output_dir)
 
 
 def ingest_folder(
@@ -74,7 +70,7 @@ def ingest_folder(
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every field of every text file, and name the type that would hold each column."""
     files = read_table(spark, data_dir, "csv_files")
-    fields = [_classed(files, layout) for layout in (SALES_FILES, CATALOG_FILES, REQUEST_FILES)]
+    layouts = (SALES_FILES, CATALOG_FILES, REQUEST_FILES)
     counts = [
         F.count_if(F.col("class") == name).alias(f"n_{name}")
         for name in ("empty", "integer", "decimal", "text")
@@ -85,23 +81,28 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("double")
     )
     return (
-        reduce(DataFrame.unionByName, fields)
+        stack_tables("kind", {layout.kind: _classed(files, layout) for layout in layouts})
         .groupBy("kind", "column_name")
         .agg(*counts)
         .withColumn("inferred_type", inferred)
     )
 
 
+def _ingest_text_files(
+    spark: SparkSession, data_dir: str, layout: FileLayout, output_dir: str | None
+) -> DataFrame:
+    files = read_table(spark, data_dir, "csv_files")
+    return load_text_files(files, layout, output_folder(spark, output_dir)).accepted.drop("row_no")
+
+
 def _classed(files: DataFrame, layout: FileLayout) -> DataFrame:
     """One row per field. Headers have no class, but keep the columns of an empty file listed."""
     fields = [
         F.col(f"fields.{name}").alias(header)
         for name, header in zip(layout.schema.names, layout.headers, strict=True)
     ]
-    is_data = (F.col("record_no") > 0) & ~F.col("too_long")
+    is_data = (F.col("row_no") > 0) & ~F.col("too_long")
     records = text_records(files, layout).withColumn("is_data", is_data)
     return records.unpivot("is_data", fields, "column_name", "text").select(
-        F.lit(layout.kind).alias("kind"),
-        "column_name",
-        F.when(F.col("is_data"), text_class(F.col("text"))).alias("class"),
+        "column_name", F.when(F.col("is_data"), text_class(F.col("text"))).alias("class")
     )

@@ -1,8 +1,5 @@
 """What the input tables hold, whether they can be joined, and which sales are faulty."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +13,12 @@ from shelfcast.operators.quality import (
     merge_copies,
     with_problems,
 )
+from shelfcast.operators.reshape import stack_tables
 from shelfcast.operators.sketches import approximate_overlap
 from shelfcast.runtime import output_path
 from shelfcast.schemas import NUMBERED_SALE, PAIR, PERIOD, SALE, SALE_KEY, TIME_ORDER
 from shelfcast.sources.stages import write_with_quarantine
-from shelfcast.sources.tables import read_catalog, read_sales, read_stock, read_table
+from shelfcast.sources.tables import read_catalog, read_sales, read_stock, read_tables
 
 # The key by which each table is meant to have one row.
 NATURAL_KEYS = {
@@ -41,19 +39,15 @@ def preview_first_sales(spark: SparkSession, data_dir: str, n_rows: int = 7) ->
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, missing share and distinct count of every column of the four input tables."""
-    return _by_table(
-        {name: profile_columns(read_table(spark, data_dir, name)) for name in NATURAL_KEYS}
-    )
+    tables = read_tables(spark, data_dir, NATURAL_KEYS)
+    return stack_tables("table_name", {name: profile_columns(df) for name, df in tables.items()})
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each table repeats its key, which would multiply or double-count sales."""
-    return _by_table(
-        {
-            name: audit_key(read_table(spark, data_dir, name), key, ignore=_BOOKKEEPING)
-            for name, key in NATURAL_KEYS.items()
-        }
-    )
+    tables = read_tables(spark, data_dir, NATURAL_KEYS)
+    audits = {name: audit_key(df, NATURAL_KEYS[name], _BOOKKEEPING) for name, df in tables.items()}
+    return stack_tables("table_name", audits)
 
 
 def shop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +101,3 @@ def validate_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
 def dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale once under its first row id, with the number of times that it was sent."""
     return merge_copies(read_sales(spark, data_dir), SALE.names)
-
-
-def _by_table(results: Mapping[str, DataFrame]) -> DataFrame:
-    named = [df.select(F.lit(name).alias("table_name"), "*") for name, df in results.items()]
-    return reduce(DataFrame.unionByName, named)

@@ -55,7 +55,7 @@ def brand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_assortment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many different items each shop and each brand sells, from one scan."""
+    """An estimate of how many different items each shop and each brand sells."""
     sales = read_sales(spark, data_dir)
     return approximate_distinct(sales, "item_id", SHOP_AND_BRAND, "approx_items")
 

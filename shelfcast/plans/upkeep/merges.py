@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import period_of
-from shelfcast.functions.numeric import total
 from shelfcast.operators.quality import any_null, first_per_key
 from shelfcast.runtime import output_folder, run_together
 from shelfcast.schemas import (
@@ -22,7 +21,7 @@ from shelfcast.schemas import (
     schema_of,
 )
 from shelfcast.sources import folders
-from shelfcast.sources.incremental import IncrementalTable
+from shelfcast.sources.incremental import Delivery, IncrementalTable
 from shelfcast.sources.tables import read_sales
 
 _JANUARY, _FEBRUARY = datetime(2020, 1, 1, tzinfo=UTC), datetime(2020, 2, 1, tzinfo=UTC)
@@ -43,11 +42,7 @@ class MonthlyTotals:
         amounts = sales.dropna(subset=self.KEY).select(
             *self.KEY, F.col(UNITS).alias("units"), F.lit(1).alias("n_rows")
         )
-        self.table.merge(delivery, amounts, self._summed)
-
-    def _summed(self, stored: DataFrame, amounts: DataFrame) -> DataFrame:
-        both = stored.unionByName(amounts).groupBy(*self.KEY)
-        return both.agg(total("units").alias("units"), F.sum("n_rows").alias("n_rows"))
+        self.table.add_up(Delivery(delivery), amounts, self.KEY)
 
 
 class CurrentSales:
@@ -66,8 +61,8 @@ class CurrentSales:
         keyless = any_null(SALE_KEY)
         run_together(
             sales.sparkSession,
-            lambda: self.table.merge(delivery, sales.where(~keyless), self._newest),
-            lambda: self.quarantine.append(delivery, sales.where(keyless)),
+            lambda: self.table.merge(Delivery(delivery), sales.where(~keyless), self._newest),
+            lambda: self.quarantine.append(Delivery(delivery), sales.where(keyless)),
         )
 
     @staticmethod

@@ -128,18 +128,15 @@ SALES_FILES = FileLayout(
     SALE,
     {"sale_date": "date", "sale_year": "Year", "sale_month": "Month", "sale_week": "week"},
 )
+_STOCK_HEADERS = {"stock_month": "month", "stock_year": "year", STOCK_DAYS: "days with 0 balance"}
 STOCK_FILES = FileLayout(
     "stock",
     schema_of(
         shop_id=LONG, item_id=LONG, stock_month=INT, stock_year=INT, days_with_0_balance=DOUBLE
     ),
-    {
-        "shop_id": "store",
-        "item_id": "itemid",
-        "stock_month": "month",
-        "stock_year": "year",
-        STOCK_DAYS: "days with 0 balance",
-    },
+    {"shop_id": "store", "item_id": "itemid", **_STOCK_HEADERS},
 )
+# The same files under the stock system's own names, with the days left as they were typed.
+STOCK_FILES_AS_TYPED = FileLayout("stock", STOCK_GAPS, _STOCK_HEADERS)
 CATALOG_FILES = FileLayout("catalog", ITEM_CATALOG, separator=";", encoding="windows-1251")
 REQUEST_FILES = FileLayout("requests", FORECAST_REQUESTS, {"request_id": "ID"}, separator=";")

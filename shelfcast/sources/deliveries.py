@@ -27,18 +27,19 @@ def read_delivery_folder(spark: SparkSession, path: str, kind: str) -> DataFrame
 def load_workbooks(files: DataFrame, layout: FileLayout, folder: str) -> CheckedRows:
     """Store the workbooks of a kind as `<kind>_workbooks`; unreadable files are quarantined."""
     path = folders.join(folder, f"{layout.kind}_workbooks")
-    return _store(parse_workbooks(files, layout), layout, path)
+    return _store(parse_workbooks(files, layout), layout, path, ["file_id", "problem"])
 
 
 def load_text_files(files: DataFrame, layout: FileLayout, folder: str) -> CheckedRows:
     """Store the text files of a kind as `<kind>_csv`; overlong records are quarantined."""
     path = folders.join(folder, f"{layout.kind}_csv")
-    return _store(parse_text_files(files, layout), layout, path)
+    evidence = ["file_id", "row_no", "problem", "record"]
+    return _store(parse_text_files(files, layout), layout, path, evidence)
 
 
-def _store(parsed: DataFrame, layout: FileLayout, path: str) -> CheckedRows:
+def _store(parsed: DataFrame, layout: FileLayout, path: str, evidence: list[str]) -> CheckedRows:
     stored = write_with_quarantine(parsed, F.isnotnull("problem"), path)
     return CheckedRows(
-        accepted=stored.accepted.drop("problem", "record"),
-        quarantined=stored.quarantined.drop("row_no", *layout.schema.names),
+        accepted=stored.accepted.select("file_id", "row_no", *layout.schema.names),
+        quarantined=stored.quarantined.select(*evidence),
     )

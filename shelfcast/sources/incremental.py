@@ -1,28 +1,40 @@
 """A Parquet table that takes deliveries one at a time, each completely and only once."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.numeric import total
 from shelfcast.runtime import small_table
 from shelfcast.sources import folders
 
 _PART = "part"
 
 
+class Delivery(NamedTuple):
+    """A named delivery, or one of a named series, such as a stream, that is applied in order."""
+
+    name: str
+    number: int = 0
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    deliveries: list[str] = field(default_factory=list)
+    # The last applied number of each delivery name.
+    applied: dict[str, int] = field(default_factory=dict)
     # For each partition, the folders under data/ that hold its current rows.
     partitions: dict[str, list[str]] = field(default_factory=dict)
 
+    def has(self, delivery: Delivery) -> bool:
+        return self.applied.get(delivery.name, -1) >= delivery.number
+
 
-@dataclass(frozen=True)
 class IncrementalTable:
     """Rows grouped into partitions by an integer expression, such as the month or a hash bucket.
 
@@ -32,10 +44,11 @@ class IncrementalTable:
     A table takes one writer at a time.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition: Column | None = None
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
+    ) -> None:
+        self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
+        self._known: _Version | None = None
 
     def read(self) -> DataFrame:
         version = self._latest()
@@ -43,36 +56,50 @@ class IncrementalTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those partitions in which `rows` belong."""
-        return self._read(self._latest(), self._partitions_of(rows))
-
-    def has(self, delivery: str) -> bool:
-        return delivery in self._latest().deliveries
+        version = self._latest()
+        return self._read(version, self._touched(version, rows))
 
-    def append(self, delivery: str, rows: DataFrame) -> None:
+    def append(self, delivery: Delivery, rows: DataFrame) -> None:
         """Add a delivery's rows, unless that delivery is already in the table."""
         version = self._latest()
-        if delivery in version.deliveries:
+        if version.has(delivery):
             return
         folder, written = self._write(rows)
         grown = {name: [*version.partitions.get(name, []), folder] for name in written}
         self._publish(version, delivery, version.partitions | grown)
 
     def merge(
-        self, delivery: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        delivery: Delivery,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Replace the partitions that `rows` touch by `combine(their stored rows, rows)`.
 
         A delivery that is already in the table changes nothing. `rows` is evaluated twice.
         """
         version = self._latest()
-        if delivery in version.deliveries:
+        if version.has(delivery):
             return
-        touched = self._partitions_of(rows)
-        folder, written = self._write(combine(self._read(version, touched), rows))
-        if not touched.issuperset(written):
-            raise ValueError(f"Delivery {delivery} moved rows into partitions that it did not read")
-        kept = {name: where for name, where in version.partitions.items() if name not in touched}
-        self._publish(version, delivery, kept | {name: [folder] for name in written})
+        touched = self._touched(version, rows)
+        self._replace(version, delivery, touched, combine(self._read(version, touched), rows))
+
+    def add_up(self, delivery: Delivery, amounts: DataFrame, keys: Sequence[str]) -> None:
+        """Merge a delivery by adding all other columns to the stored row with the same keys."""
+        sums = [total(name).alias(name) for name in self.schema.names if name not in keys]
+
+        def added(stored: DataFrame, more: DataFrame) -> DataFrame:
+            return stored.unionByName(more.select(*stored.columns)).groupBy(*keys).agg(*sums)
+
+        self.merge(delivery, amounts, added)
+
+    def compact(self) -> None:
+        """Rewrite each partition that appends have scattered over several folders."""
+        version = self._latest()
+        scattered = {name for name, where in version.partitions.items() if len(where) > 1}
+        if scattered:
+            delivery = Delivery("compaction", version.number)
+            self._replace(version, delivery, scattered, self._read(version, scattered))
 
     def live_folders(self) -> list[str]:
         """The folders of the current version. A retention policy may remove the rest of data/."""
@@ -83,22 +110,31 @@ class IncrementalTable:
         number = F.lit(0) if self.partition is None else self.partition.cast("int")
         return F.coalesce(number, F.lit(-1)).alias(_PART)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
+    def _touched(self, version: _Version, rows: DataFrame) -> set[str]:
+        """The stored partitions in which some of the rows belong."""
+        if not version.partitions:
+            return set()
         numbers = rows.select(self._partition_number()).distinct().collect()
-        return {f"{_PART}={number}" for (number,) in numbers}
+        return {f"{_PART}={number}" for (number,) in numbers} & set(version.partitions)
+
+    def _version_path(self, number: int) -> str:
+        return folders.join(self.path, "versions", f"{number:010d}.json")
 
     def _latest(self) -> _Version:
-        log = folders.join(self.path, "versions")
-        names = [name for name in folders.names_in(self.spark, log) if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**folders.read_json(self.spark, folders.join(log, names[-1])))
+        """List the versions once, and afterwards only look for successors."""
+        if self._known is None:
+            names = folders.names_in(self.spark, folders.join(self.path, "versions"))
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._known = _Version(max(numbers, default=1) - 1)
+        while folders.exists(self.spark, path := self._version_path(self._known.number + 1)):
+            self._known = _Version(**folders.read_json(self.spark, path))
+        return self._known
 
     def _folders(self, version: _Version, partitions: Collection[str]) -> list[str]:
         return [
             folders.join(self.path, "data", folder, name)
             for name in sorted(partitions)
-            for folder in version.partitions.get(name, [])
+            for folder in version.partitions[name]
         ]
 
     def _read(self, version: _Version, partitions: Collection[str]) -> DataFrame:
@@ -118,7 +154,18 @@ class IncrementalTable:
         names = folders.names_in(self.spark, path)
         return folder, [name for name in names if name.startswith(f"{_PART}=")]
 
-    def _publish(self, before: _Version, delivery: str, partitions: dict[str, list[str]]) -> None:
-        after = _Version(before.number + 1, [*before.deliveries, delivery], partitions)
-        path = folders.join(self.path, "versions", f"{after.number:010d}.json")
-        folders.publish_json(self.spark, path, asdict(after))
+    def _replace(
+        self, version: _Version, delivery: Delivery, replaced: set[str], rows: DataFrame
+    ) -> None:
+        folder, written = self._write(rows)
+        kept = {name: where for name, where in version.partitions.items() if name not in replaced}
+        if not kept.keys().isdisjoint(written):
+            raise ValueError(f"{delivery} moved rows into partitions that it did not read")
+        self._publish(version, delivery, kept | {name: [folder] for name in written})
+
+    def _publish(
+        self, version: _Version, delivery: Delivery, partitions: dict[str, list[str]]
+    ) -> None:
+        applied = version.applied | {delivery.name: delivery.number}
+        successor = _Version(version.number + 1, applied, partitions)
+        folders.publish_json(self.spark, self._version_path(successor.number), asdict(successor))

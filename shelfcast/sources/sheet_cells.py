@@ -10,6 +10,8 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from string import ascii_uppercase
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -27,7 +29,9 @@ ROW_SCHEMA = pa.schema(
 )
 
 _ROWS_PER_BATCH = 10_000
+_CHUNK_BYTES = 2**14
 _LAST_ROW_NO = 2**31 - 1
+_FIRST_COLUMNS = {letter: number for number, letter in enumerate(ascii_uppercase, start=1)}
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -65,14 +69,11 @@ def first_tab(content: bytes, headers: Sequence[str]) -> Iterator[tuple[int, lis
         strings = [_text(item) for item in _xml(archive, strings_part)] if strings_part else []
         places: list[int | None] = [None] * len(headers)
         row_no = 0
-        for _, element in ElementTree.iterparse(archive.open(sheet_part)):
-            if element.tag.rpartition("}")[2] != "row":
-                continue
-            row_no = int(element.get("r", row_no + 1))
+        for row in _rows(archive.open(sheet_part)):
+            row_no = int(row.get("r", row_no + 1))
             if not 1 <= row_no <= _LAST_ROW_NO:
                 raise ValueError(f"impossible row number {row_no}")
-            cells = _cells(element, strings)
-            element.clear()
+            cells = _cells(row, strings)
             if row_no == 1:
                 leftmost = {cell: place for place, cell in sorted(cells.items(), reverse=True)}
                 places = [leftmost.get(TEXT + header) for header in headers]
@@ -80,6 +81,20 @@ def first_tab(content: bytes, headers: Sequence[str]) -> Iterator[tuple[int, lis
                 yield row_no, [cells.get(place) for place in places]
 
 
+def _rows(sheet: IO[bytes]) -> Iterator[ElementTree.Element]:
+    """A sheet's rows as they are parsed. Only the last, still unfinished one stays in memory."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser, data = ElementTree.XMLParser(target=builder), None
+    while chunk := sheet.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        if (data := document.find("*/{*}sheetData")) is not None:
+            yield from data[:-1]
+            del data[:-1]
+    parser.close()
+    yield from () if data is None else data
+
+
 def _xml(archive: zipfile.ZipFile, part: str) -> ElementTree.Element:
     return ElementTree.fromstring(archive.read(part))
 
@@ -98,25 +113,27 @@ def _find_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
 
 
 def _text(item: ElementTree.Element) -> str:
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return "".join(run.text or "" for run in runs)
+    """A string's plain text or its formatted runs, without phonetic hints."""
+    namespace = item.tag[: item.tag.find("}") + 1]
+    holders = [item, *item.findall(namespace + "r")]
+    return "".join([holder.findtext(namespace + "t", "") for holder in holders])
 
 
 def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str]:
     """The non-empty cells of a row by column number, each marked NUMBER, TEXT or OTHER."""
-    namespace = row.tag.removesuffix("row")
+    value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
     cells, place = {}, 0
     for cell in row:
         letters = cell.get("r", "").rstrip("0123456789")
-        place = _column_number(letters) if letters else place + 1
-        mark, value = OTHER, cell.findtext(namespace + "v")
+        place = _FIRST_COLUMNS.get(letters) or _column_number(letters) or place + 1
+        mark, value = OTHER, cell.findtext(value_tag)
         match cell.get("t", "n"):
             case "n" if value:
                 mark, value = NUMBER, _without_exponent(value)
             case "s" if value:
                 mark, value = TEXT, strings[int(value)]
             case "inlineStr":
-                mark, value = TEXT, "".join(map(_text, cell.findall(namespace + "is")))
+                mark, value = TEXT, "".join(map(_text, cell.findall(inline_tag)))
             case "str":
                 mark = TEXT
         if value:

@@ -1,10 +1,12 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` in a data folder."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfcast.runtime import map_together
 from shelfcast.schemas import INPUT_TABLES
 from shelfcast.sources import folders
 
@@ -25,11 +27,28 @@ def conform(df: DataFrame, schema: StructType, what: str) -> DataFrame:
     return df if df.schema == schema else df.to(schema)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return folders.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = folders.join(data_dir, f"{name}.parquet")
+    """One input table in its declared schema."""
+    path = table_path(data_dir, name)
     return conform(spark.read.parquet(path), INPUT_TABLES[name], path)
 
 
+def read_tables(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, DataFrame]:
+    """Several input tables by name, listed and checked at the same time."""
+    tables = map_together(spark, partial(read_table, spark, data_dir), names)
+    return dict(zip(names, tables, strict=True))
+
+
+def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store a new input table and return it. Inputs are never replaced."""
+    conform(df, INPUT_TABLES[name], name).write.parquet(table_path(data_dir, name))
+    return read_table(df.sparkSession, data_dir, name)
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_sales")
 

@@ -14,7 +14,7 @@ _RECORDS_PER_CHUNK = 256
 
 
 def text_records(files: DataFrame, layout: FileLayout) -> DataFrame:
-    """One row per non-empty record of the files of a kind; the header is `record_no` 0.
+    """One row per non-empty record of the files of a kind; the header is `row_no` 0.
 
     `fields` holds the unquoted text of each declared column, null where empty or missing, and
     `too_long` says that the record has more fields than the header. A task only finds the record
@@ -28,11 +28,11 @@ def text_records(files: DataFrame, layout: FileLayout) -> DataFrame:
     text = decode_text(F.col("content"), layout.encoding)
     records = files.where(F.col("kind") == layout.kind).select(
         "file_id",
-        F.posexplode(F.regexp_extract_all(text, F.lit(record), 0)).alias("record_no", "record"),
+        F.posexplode(F.regexp_extract_all(text, F.lit(record), 0)).alias("row_no", "record"),
     )
-    separators = F.regexp_replace("record", rf'{quoted}|[^{separator}]++', "")
+    separators = F.regexp_replace("record", rf"{quoted}|[^{separator}]++", "")
     as_text = ", ".join(f"{name} string" for name in layout.schema.names)
-    return spread(records, "file_id", F.floor(F.col("record_no") / _RECORDS_PER_CHUNK)).withColumns(
+    return spread(records, "file_id", F.floor(F.col("row_no") / _RECORDS_PER_CHUNK)).withColumns(
         {
             "fields": F.from_csv("record", as_text, {"sep": layout.separator, "escape": '"'}),
             "too_long": F.length(separators) >= len(layout.schema),
@@ -41,11 +41,12 @@ def text_records(files: DataFrame, layout: FileLayout) -> DataFrame:
 
 
 def parse_text_files(files: DataFrame, layout: FileLayout) -> DataFrame:
-    """Typed rows with their `file_id`. A record that is too long has its text and a `problem`."""
-    records = text_records(files, layout).where(F.col("record_no") > 0)
+    """Typed rows with `file_id` and `row_no`. An overlong one has a `problem` and its text."""
+    records = text_records(files, layout).where(F.col("row_no") > 0)
     too_long = F.col("too_long")
     return records.select(
         "file_id",
+        "row_no",
         *(
             parse_as(F.col(f"fields.{column.name}"), column.dataType).alias(column.name)
             for column in layout.schema

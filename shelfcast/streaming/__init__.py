@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current while files arrive in a folder.
 
-Sales arrive up to months late and none may be dropped, so no job has a watermark. Memory that
-grows with the data is kept in stored tables and not in Spark's state store.
+Sales arrive up to months late and none may be dropped, so no job has a watermark. State that never
+expires is kept in the stored tables and not in Spark's state store: there, every batch can be
+reduced before its shuffle, and the number of tasks is free to follow the size of the batch.
 """

@@ -17,7 +17,7 @@ from shelfcast.schemas import (
     schema_of,
     types_of,
 )
-from shelfcast.sources.incremental import IncrementalTable
+from shelfcast.sources.incremental import Delivery, IncrementalTable
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.workbooks import parse_workbooks
 from shelfcast.streaming.job import BatchwiseJob
@@ -50,7 +50,7 @@ class WorkbookIntake(BatchwiseJob):
         self.quarantine = IncrementalTable(spark, self.path("quarantine"), _QUARANTINE)
         self.ledger = IncrementalTable(spark, self.path("ledger"), _LEDGER)
 
-    def apply(self, delivery: str, batch: DataFrame) -> None:
+    def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         parsed = map_together(self.spark, partial(self._load, delivery, batch), _LAYOUTS)
         outcomes = (
             reduce(DataFrame.unionByName, parsed)
@@ -70,7 +70,7 @@ class WorkbookIntake(BatchwiseJob):
             lambda: self.ledger.append(delivery, files),
         )
 
-    def _load(self, delivery: str, batch: DataFrame, layout: FileLayout) -> DataFrame:
+    def _load(self, delivery: Delivery, batch: DataFrame, layout: FileLayout) -> DataFrame:
         parsed = checkpointed(parse_workbooks(batch, layout))
         self.tables[layout.kind].append(delivery, parsed.where(F.isnull("problem")))
         return parsed.select("file_id", "row_no", "problem")

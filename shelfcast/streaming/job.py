@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfcast.runtime import output_folder
+from shelfcast.runtime import on_all_cores, output_folder
 from shelfcast.schemas import SHOP_SALES
 from shelfcast.sources import folders
+from shelfcast.sources.incremental import Delivery
 from shelfcast.sources.stages import is_finished, write_stage
 
 _MOST_BYTES_PER_BATCH = 256 * 2**30
@@ -71,7 +72,7 @@ class StreamJob(ABC):
         for name, ids in deliveries.items():
             path = folders.join(landing, name)
             if not is_finished(self.spark, path):
-                write_stage(history.where(row_id.between(*ids)), path)
+                write_stage(on_all_cores(history.where(row_id.between(*ids)), row_id), path)
             self.catch_up(landing)
         return self.result()
 
@@ -83,10 +84,12 @@ class BatchwiseJob(StreamJob):
     """A job that applies each batch to `IncrementalTable`s, which ignore a batch offered twice."""
 
     def sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(lambda rows, n: self.apply(f"batch-{n}", rows))
+        return arrivals.writeStream.foreachBatch(
+            lambda batch, number: self.apply(Delivery(self.name, number), batch)
+        )
 
     @abstractmethod
-    def apply(self, delivery: str, batch: DataFrame) -> None:
+    def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         """Bring the stored tables up to date with one batch."""
 
 

@@ -17,7 +17,7 @@ from shelfcast.plans.training.scoring import SALE_MODEL_NAME, store_sale_model
 from shelfcast.runtime import output_folder, small_table
 from shelfcast.schemas import DATE, DOUBLE, INT, LONG, PERIOD, SALE, STOCK_DAYS, STRING, schema_of
 from shelfcast.sources import folders
-from shelfcast.sources.incremental import IncrementalTable
+from shelfcast.sources.incremental import Delivery, IncrementalTable
 from shelfcast.sources.tables import read_catalog, read_sales, read_stock
 from shelfcast.streaming.job import BatchwiseJob, StreamJob
 
@@ -51,7 +51,7 @@ class EnrichedSales(BatchwiseJob):
         )
         self.sales = IncrementalTable(self.spark, self.path("sales"), self._SCHEMA)
 
-    def apply(self, delivery: str, batch: DataFrame) -> None:
+    def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         enriched = attach(batch, *self.lookups).fillna({STOCK_DAYS: 0.0, **UNKNOWN_CATEGORY})
         self.sales.append(delivery, enriched)
 
@@ -73,7 +73,7 @@ class UniqueSales(BatchwiseJob):
         month = period_of(F.col("sale_date"))
         self.sales = IncrementalTable(spark, self.path("sales"), SALE, month)
 
-    def apply(self, delivery: str, batch: DataFrame) -> None:
+    def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         arrived, seen = batch.select(*SALE.names).distinct(), self.sales.read_near(batch)
         is_copy = reduce(and_, (arrived[name].eqNullSafe(seen[name]) for name in SALE.names))
         self.sales.append(delivery, arrived.join(seen, is_copy, "left_anti"))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
-from shelfcast.functions.numeric import mean_of, total
+from shelfcast.functions.numeric import mean_of
 from shelfcast.operators.quality import first_per_key
 from shelfcast.runtime import checkpointed
 from shelfcast.schemas import DATE, DOUBLE, LONG, TIME_ORDER, UNITS, schema_of
-from shelfcast.sources.incremental import IncrementalTable
+from shelfcast.sources.incremental import Delivery, IncrementalTable
 from shelfcast.sources.tables import read_sales
 from shelfcast.streaming.job import BatchwiseJob
 
@@ -22,7 +21,7 @@ def _bucket_of(key: str) -> Column:
 
 
 class DailySales(BatchwiseJob):
-    """Rows, units and promoted units per day. Spark's state holds one row per calendar day."""
+    """Rows, units and promoted units per day, stored by year."""
 
     name = "daily_sales"
 
@@ -31,24 +30,14 @@ class DailySales(BatchwiseJob):
         schema = schema_of(sale_date=DATE, n_rows=LONG, units=DOUBLE, promo_units=DOUBLE)
         self.days = IncrementalTable(spark, self.path("days"), schema, F.year("sale_date"))
 
-    def sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        totals = (
-            arrivals.where(F.isnotnull("sale_date"))
-            .groupBy("sale_date")
-            .agg(
-                F.count("*").alias("n_rows"),
-                total(UNITS).alias("units"),
-                total(F.when(F.col("promo") == 1, F.col(UNITS))).alias("promo_units"),
-            )
+    def apply(self, delivery: Delivery, batch: DataFrame) -> None:
+        amounts = batch.where(F.isnotnull("sale_date")).select(
+            "sale_date",
+            F.lit(1).alias("n_rows"),
+            F.col(UNITS).alias("units"),
+            F.when(F.col("promo") == 1, F.col(UNITS)).alias("promo_units"),
         )
-        return super().sink(totals).outputMode("update")
-
-    def apply(self, delivery: str, batch: DataFrame) -> None:
-        def newest(stored: DataFrame, updated: DataFrame) -> DataFrame:
-            return first_per_key(stored.unionByName(updated), ["sale_date"], [F.desc("n_rows")])
-
-        # Spark saves its state as the batch is read, so it is read once even when offered again.
-        self.days.merge(delivery, checkpointed(batch), newest)
+        self.days.add_up(delivery, amounts, ["sale_date"])
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -75,7 +64,7 @@ class BrandStatistics(BatchwiseJob):
         self.sums = IncrementalTable(spark, self.path("sums"), self._SUMS, _bucket_of("brand_id"))
         self.counted_items = IncrementalTable(spark, self.path("counted_items"), self._ITEMS)
 
-    def apply(self, delivery: str, batch: DataFrame) -> None:
+    def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         counted = self.counted_items.read().withColumn("counted", F.lit(True))
         per_item = checkpointed(
             batch.where(F.isnotnull("brand_id"))
@@ -92,13 +81,9 @@ class BrandStatistics(BatchwiseJob):
             .drop("counted")
         )
         # In this order, a batch offered again after a stop still finds its own items uncounted.
-        self.sums.merge(delivery, per_item.drop("item_id"), self._added)
+        self.sums.add_up(delivery, per_item, ["brand_id"])
         self.counted_items.append(delivery, per_item.where(F.col("n_items") == 1))
 
-    def _added(self, stored: DataFrame, more: DataFrame) -> DataFrame:
-        sums = [total(name).alias(name) for name in self._SUMS.names if name != "brand_id"]
-        return stored.unionByName(more).groupBy("brand_id").agg(*sums)
-
     def result(self) -> DataFrame:
         return self.sums.read().select(
             "brand_id",
@@ -122,7 +107,7 @@ class ItemHistory(BatchwiseJob):
         schema = schema_of(item_id=LONG, n_rows=LONG, latest=ArrayType(self._SALE))
         self.items = IncrementalTable(spark, self.path("items"), schema, _bucket_of("item_id"))
 
-    def apply(self, delivery: str, batch: DataFrame) -> None:
+    def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         self.items.merge(delivery, batch.dropna(subset=["item_id", "sale_date"]), self._advanced)
 
     def _advanced(self, stored: DataFrame, sales: DataFrame) -> DataFrame:

@@ -127,12 +127,12 @@ def _awkward_catalog() -> list[dict]:
     rows = [
         ("12", 10, 4, "Духи"),
         ("12", 9, 5, "духи"),
-        ("2", None, 4, "Духи "),
-        ("2", None, 4, "Духи "),
+        ("2", None, 4, "Духи\u00a0"),
+        ("2", None, 4, "Духи\u00a0"),
         ("10", 10, None, ""),
         ("10", 11, -1, None),
         ("-3", 1, 6, "\U0001f484"),
-        ("7000000000", 1, 7, "Ｚ"),
+        ("7000000000", 1, 7, "\uff3a"),
         ("9007199254740993", 1, 8, 'a;"b"\nc'),
         ("0100", 1, 9, "padded"),
         (" 100", 1, 9, "spaced"),

@@ -58,7 +58,7 @@ def test_single_byte_encodings_agree_with_python(check):
 
 
 def test_broken_utf8_does_not_stop_the_job(check):
-    check(lambda raw: parsing.decode_text(raw, "utf-8"), "binary", {b"a\xffb": "a�b"})
+    check(lambda raw: parsing.decode_text(raw, "utf-8"), "binary", {b"a\xffb": "a\ufffdb"})
 
 
 def test_other_multibyte_encodings_are_refused(spark):

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.definitions import definition
-from shelfcast.plans.cleaning.clean_table import build_clean_sales_from_files
+from shelfcast.plans.cleaning.clean_table import build_clean_sales, build_clean_sales_from_files
 from shelfcast.plans.ingest import deliveries
+from shelfcast.plans.ingest.input_tables import import_deliveries, import_files
 from shelfcast.schemas import (
     CATALOG_FILES,
     DATE,
@@ -31,6 +32,7 @@ from shelfcast.schemas import (
     STRING,
 )
 from shelfcast.sources.deliveries import load_text_files, load_workbooks
+from shelfcast.sources.tables import read_tables
 from shelfcast.sources.text_files import parse_text_files
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import RawCell, awkward_tables, delivered, workbook, write_tables
@@ -81,7 +83,7 @@ def files_of(data_dir, table, layout):
 
 def plain_records(data_dir, layout):
     for file_id, content in files_of(data_dir, "csv_files", layout):
-        text = io.StringIO(content.decode(layout.encoding).removeprefix("﻿"), newline="")
+        text = io.StringIO(content.decode(layout.encoding).removeprefix("\ufeff"), newline="")
         for record in csv.DictReader(text, delimiter=layout.separator, restkey="surplus"):
             if "surplus" not in record:
                 yield file_id, record
@@ -174,21 +176,21 @@ def test_quoting_line_ends_and_odd_records(files, tmp_path):
         '"";;;\n'
         "14;1;2;name;\n"
         '15;1;2;"a;b";surplus\n'
-        "#16;1;2;back\\slash "
+        "#16;1;2;back\\slash\u00a0"
     )
     only_header = b"item_id;brand_id;item_category_id;item_category"
     delivery = files("catalog", text.encode("windows-1251"), only_header)
     loaded = load_text_files(delivery, CATALOG_FILES, str(tmp_path))
     assert rows_of(loaded.accepted) == [
-        (1, None, None, None, None),
-        (1, " 12", None, None, '12" диск'),
-        (1, "#16", 1, 2, "back\\slash "),
-        (1, "0012", 7, 3, 'Духи; "люкс"\r\nвторая строка'),
-        (1, "13", 1, None, None),
+        (1, 1, "0012", 7, 3, 'Духи; "люкс"\r\nвторая строка'),
+        (1, 2, " 12", None, None, '12" диск'),
+        (1, 3, "13", 1, None, None),
+        (1, 4, None, None, None, None),
+        (1, 7, "#16", 1, 2, "back\\slash\u00a0"),
     ]
     assert rows_of(loaded.quarantined) == [
-        (1, "more fields than the header", "14;1;2;name;"),
-        (1, "more fields than the header", '15;1;2;"a;b";surplus'),
+        (1, 5, "more fields than the header", "14;1;2;name;"),
+        (1, 6, "more fields than the header", '15;1;2;"a;b";surplus'),
     ]
 
 
@@ -259,7 +261,7 @@ def test_files_lead_to_the_same_clean_table_as_the_tables_they_came_from(
     sales = [[day and day.isoformat(), *rest] for day, *rest in sales]
     stock = [list(row.values()) for row in tables["stock_gaps"]]
     # A text file cannot tell an empty name from none, nor hold names beyond its code page.
-    respelled = {"": None, "\U0001f484": "я", "Ｚ": "Я"}
+    respelled = {"": None, "\U0001f484": "я", "\uff3a": "Я"}
     for row in tables["item_catalog"]:
         row["item_category"] = respelled.get(row["item_category"], row["item_category"])
     catalog = io.StringIO()
@@ -283,7 +285,50 @@ def test_loose_files_are_loaded_from_a_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("ID;date_block_num;shop_id;item_id;item_cnt_month\n1;26")
     loaded = deliveries.ingest_folder(spark, str(tmp_path / "in"), "requests", str(tmp_path))
-    assert rows_of(loaded.drop("file_id")) == [(1, 26, None, None, None)]
+    assert rows_of(loaded.drop("file_id")) == [(1, 1, 26, None, None, None)]
+
+
+def test_imported_tables_hold_what_was_delivered(spark, medium_dir, tmp_path):
+    summary = import_deliveries(spark, medium_dir, str(tmp_path))
+    counts = {row[0]: row[1:] for row in summary.collect()}
+    tables = read_tables(spark, str(tmp_path), counts)
+
+    in_sheets = deliveries.ingest_sales_workbooks(spark, medium_dir).select(*SALE.names)
+    sales = in_sheets.union(deliveries.ingest_sales_csv(spark, medium_dir).select(*SALE.names))
+    assert_same_rows(tables["shop_sales"].select(*SALE.names), sales)
+    assert rows_of(tables["shop_sales"].select("row_id")) == list(zip(range(sales.count())))
+
+    records = sorted(plain_records(medium_dir, REQUEST_FILES), key=lambda entry: entry[0])
+    requests = [typed_row(record, REQUEST_FILES) for _, record in records]
+    standing = {row["request_id"]: row for row in requests if row["request_id"] is not None}
+    assert_holds(tables["forecast_requests"], list(standing.values()))
+    n_read, _, n_rows = counts["forecast_requests"]
+    assert (n_read, n_rows) == (len(requests), len(standing))
+
+
+def test_four_loose_files_become_a_data_folder(spark, tmp_path):
+    sales = {1: ["shop_id", "item_id", "Month", "Year"], 2: [1, 7, 5, 2019], 3: [1, 8, 5, 2019]}
+    contents = {
+        "sales.xlsx": workbook(sales),
+        "stock.xlsx": workbook({1: STOCK_FILES.headers, 2: [1, 7, 5, 2019, 4.5]}),
+        "items.csv": (";".join(CATALOG_FILES.headers) + "\n8;1;3;Духи\n9;;;;").encode("cp1251"),
+        "wanted.csv": (";".join(REQUEST_FILES.headers) + "\n1;26;1;7\n1;26;1;8\n;26").encode(),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    paths = [str(tmp_path / name) for name in (*contents, "data")]
+
+    assert rows_of(import_files(spark, *paths)) == [
+        ("forecast_requests", 3, 0, 1),
+        ("item_catalog", 1, 1, 1),
+        ("shop_sales", 2, 0, 2),
+        ("stock_gaps", 1, 0, 1),
+    ]
+    clean = build_clean_sales(spark, paths[-1])
+    attached = clean.select("row_id", "days_with_0_balance", "item_category_id")
+    assert rows_of(attached) == [(0, 4.5, -1), (1, None, 3)]
+    with pytest.raises(FileExistsError, match="already holds"):
+        import_files(spark, *paths)
 
 
 def test_no_deliveries_give_no_rows(spark, empty_dir):

@@ -9,7 +9,7 @@ from shelfcast.plans.upkeep.merges import CurrentSales, MonthlyTotals, merge_del
 from shelfcast.runtime import small_table
 from shelfcast.schemas import SHOP_SALES
 from shelfcast.sources import folders
-from shelfcast.sources.incremental import IncrementalTable
+from shelfcast.sources.incremental import Delivery, IncrementalTable
 from tests.comparing import rows_of
 from tests.made_up import sale, write_tables
 
@@ -74,12 +74,27 @@ def test_named_deliveries_add_up(spark, tmp_path):
 def test_a_merge_cannot_overwrite_a_partition_that_it_did_not_read(spark, tmp_path):
     rows = spark.range(2)
     table = IncrementalTable(spark, str(tmp_path), rows.schema, partition=F.col("id"))
-    table.append("first", rows)
+    table.append(Delivery("first"), rows)
     with pytest.raises(ValueError, match="did not read"):
-        table.merge("second", rows.limit(1), lambda *_: spark.range(1, 2))
+        table.merge(Delivery("second"), rows.limit(1), lambda *_: spark.range(1, 2))
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_compaction_keeps_the_rows_and_the_memory_of_deliveries(spark, tmp_path):
+    writer, reader = (
+        IncrementalTable(spark, str(tmp_path), spark.range(0).schema, partition=F.col("id") % 2)
+        for _ in range(2)
+    )
+    assert reader.read().isEmpty()
+    for number, (start, stop) in enumerate([(0, 2), (2, 3), (4, 5)]):
+        writer.append(Delivery("stream", number), spark.range(start, stop))
+    untouched = writer.live_folders()[-1]
+    writer.compact()
+    writer.append(Delivery("stream", 1), spark.range(2, 3))
+    assert rows_of(reader.read()) == [(0,), (1,), (2,), (4,)]
+    assert reader.live_folders()[1:] == [untouched]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "version.json")
     folders.publish_json(spark, path, {"имя": 1})
