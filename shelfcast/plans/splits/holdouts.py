@@ -70,7 +70,7 @@ def expanding_folds(spark: SparkSession, data_dir: str, n_folds: int = 5) -> Dat
     Sales are summed per block and day, and only those sums are repeated for each fold.
     """
     blocks = ExpandingFolds.of(read_sales(spark, data_dir), TIME_ORDER, n_folds).rows
-    block, fold, day = F.col("block"), F.col("fold"), sort_key(["sale_date"])
+    block, fold, in_order = F.col("block"), F.col("fold"), sort_key(["block", "sale_date"])
     return (
         blocks.groupBy("block", "sale_date")
         .agg(
@@ -84,8 +84,8 @@ def expanding_folds(spark: SparkSession, data_dir: str, n_folds: int = 5) -> Dat
         .groupBy("fold", F.when(block <= fold, "train").otherwise("val").alias("split"))
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.min_by("first_row_id", day).alias("first_row_id"),
-            F.max_by("last_row_id", day).alias("last_row_id"),
+            F.min_by("first_row_id", in_order).alias("first_row_id"),
+            F.max_by("last_row_id", in_order).alias("last_row_id"),
             F.min("sale_date").alias("first_date"),
             F.max("sale_date").alias("last_date"),
             total("units").alias("units"),

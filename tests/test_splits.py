@@ -1,4 +1,5 @@
 import math
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from shelfcast.operators.splits import (
     with_random_split,
     with_tail_split,
 )
-from shelfcast.plans.splits.holdouts import split_random
+from shelfcast.plans.splits.holdouts import expanding_folds, split_random
 from shelfcast.sources.tables import read_sales
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
+from tests.made_up import sale, write_tables
 
 
 def ids(df):
@@ -41,6 +43,13 @@ def test_folds_train_only_on_earlier_rows(spark):
     assert [(fold.n_train, fold.n_val) for fold in folds] == [(4, 2), (6, 2), (8, 2)]
 
 
+@pytest.mark.parametrize("day", [date(2019, 5, 6), None])
+def test_the_ends_of_a_fold_are_found_when_one_day_spans_several(spark, tmp_path, day):
+    data_dir = write_tables(tmp_path, shop_sales=[sale(n, sale_date=day) for n in range(60)])
+    sides = expanding_folds(spark, data_dir).select("fold", "split", "first_row_id", "last_row_id")
+    assert rows_of(in_split(sides, "train")) == [(n, "train", 0, 10 * n + 9) for n in range(5)]
+
+
 def test_too_few_rows_give_no_folds(spark):
     assert ExpandingFolds.of(spark.range(3), ["id"], 3).folds == ()
 
