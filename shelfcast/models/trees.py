@@ -4,6 +4,7 @@ import logging
 import math
 from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
@@ -56,7 +57,12 @@ class TreeModel:
         rows = labelled.repartition(_task_count(spark, n_rows), *spec.ids)
         preparation = _preparation(spec)
         prepared = PipelineModel(preparation).transform(rows.sortWithinPartitions(*spec.ids))
-        trees = settings.estimator(_FEATURES, spec.label).fit(prepared)
+        # MLlib reads its input four times before caching its own form, which needs the memory.
+        points = prepared.select(spec.label, _FEATURES).persist(StorageLevel.DISK_ONLY)
+        try:
+            trees = settings.estimator(_FEATURES, spec.label).fit(points)
+        finally:
+            points.unpersist()
         return cls(PipelineModel([*preparation, trees]), spec, settings, n_rows, mean_label or 0.0)
 
     @property

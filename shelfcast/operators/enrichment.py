@@ -55,12 +55,13 @@ def item_categories(catalog: DataFrame) -> DataFrame:
 
 def category_dictionary(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """The category names that sales reach, with their `code` and the `n_rows` that they join."""
-    sold = sales.groupBy("item_id").agg(F.count("*").alias("n_rows"))
+    sold = sales.groupBy("item_id").agg(F.count("*").alias("n_sales"))
+    listed = item_categories(catalog).groupBy("item_id", "category_name").count()
     names = (
-        sold.join(item_categories(catalog), "item_id", "left")
-        .fillna(UNKNOWN_CATEGORY)
+        sold.join(listed, "item_id", "left")
+        .fillna({"category_name": UNKNOWN_CATEGORY["category_name"], "count": 1})
         .groupBy("category_name")
-        .agg(F.sum("n_rows").alias("n_rows"))
+        .agg(F.sum(F.col("n_sales") * F.col("count")).alias("n_rows"))
     )
     ranked = with_text_rank(checkpointed(names), "category_name", "code")
     return ranked.select("category_name", "code", "n_rows")
@@ -77,10 +78,11 @@ def clean_sales(
     """
 
     def coded_catalog() -> tuple[Lookup, Column]:
-        codes = category_dictionary(sales, catalog)
-        coded = item_categories(catalog).join(codes, "category_name", "left")
+        names = category_dictionary(sales, catalog).drop("n_rows")
+        codes = Lookup.computed(names, ["category_name"])
+        coded = attach(item_categories(catalog), codes, spread_by=["item_id"])
         rows = coded.select("item_id", "item_category_id", F.col("code").alias("item_category"))
-        unknown = codes.where(F.col("category_name") == UNKNOWN_CATEGORY["category_name"])
+        unknown = codes.rows.where(F.col("category_name") == UNKNOWN_CATEGORY["category_name"])
         return Lookup.computed(rows, ["item_id"]), unknown.select("code").scalar()
 
     stock_lookup, (catalog_lookup, unknown_code) = run_together(

@@ -15,7 +15,7 @@ _ROW_OVERHEAD_BYTES, _FIELD_BYTES = 32, 8
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_PIECE = 100
 
-_KEY, _PIECES, _SALT = "_key", "_pieces", "_salt"
+_KEY, _PIECES, _SALT, _COPIES = "_key", "_pieces", "_salt", "_copies"
 
 
 @dataclass(frozen=True)
@@ -92,5 +92,9 @@ def _salted_join(
     one_piece = F.pmod(F.xxhash64(*spread_by), _PIECES)
     every_piece = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
     left = with_pieces(facts).withColumn(_SALT, one_piece).drop(_KEY, _PIECES)
-    right = with_pieces(lookup.rows).withColumn(_SALT, every_piece).drop(_KEY, _PIECES)
-    return left.join(right, [*lookup.keys, _SALT], "left").drop(_SALT)
+    # Identical lookup rows travel as one row with a count, and are repeated only after the join.
+    counted = lookup.rows.groupBy(*lookup.rows.columns).agg(F.count("*").alias(_COPIES))
+    right = with_pieces(counted).withColumn(_SALT, every_piece).drop(_KEY, _PIECES)
+    every_copy = F.explode(F.sequence(F.lit(1), F.coalesce(_COPIES, F.lit(1))))
+    joined = left.join(right, [*lookup.keys, _SALT], "left")
+    return joined.withColumn(_COPIES, every_copy).drop(_SALT, _COPIES)

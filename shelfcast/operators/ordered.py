@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
 
 from shelfcast.functions.numeric import mean_of
 from shelfcast.operators.slices import Slices, as_json, constant_array, group_hash, sort_key
-from shelfcast.runtime import checkpointed
+from shelfcast.runtime import in_scratch
 from shelfcast.schemas import schema_of
 
 _SLICE, _RANK, _CARRY = "_slice", "_rank_in_slice", "_carry"
@@ -112,8 +112,8 @@ class OrderedRows:
         """The rows with the latest mean of `size` consecutive non-null values, up to their own.
 
         This ends a table-wide chain, and equals a mean of lags followed by `with_filled`. Here,
-        though, everything before it runs only once: the result within slices is checkpointed, and
-        the first rows of each slice are then completed from the last rows of its predecessors.
+        though, everything before it runs only once: the result within slices is stored, and the
+        first rows of each slice are then completed from the last rows of its predecessors.
         """
         if self._keys:
             raise ValueError("Within keys, combine with_lags and with_filled")
@@ -125,7 +125,7 @@ class OrderedRows:
             name: mean_of([F.lag(value, back).over(window) for back in range(size)]),
         }
         df = self._df.withColumns(in_slice)
-        df = checkpointed(df.withColumn(name, F.last(name, ignorenulls=True).over(so_far)))
+        df = in_scratch(df.withColumn(name, F.last(name, ignorenulls=True).over(so_far)))
 
         edges = df.where((rank <= edge) | F.col("_near_end")).select(_SLICE, _RANK, value, name)
         openings: list[list[float | None]] = [[] for _ in range(len(self._slices))]

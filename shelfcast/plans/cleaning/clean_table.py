@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.enrichment import category_dictionary, clean_sales
 from shelfcast.operators.profiling import missing_shares
 from shelfcast.operators.reshape import stack_tables
-from shelfcast.runtime import output_folder, run_together
+from shelfcast.runtime import in_scratch, output_folder, run_together
 from shelfcast.schemas import CATALOG_FILES, CLEAN_SALES, NUMBERED_SALE, SALES_FILES, STOCK_FILES
 from shelfcast.sources import folders
 from shelfcast.sources.csv_tables import write_csv
 from shelfcast.sources.deliveries import load_text_files, load_workbooks
 from shelfcast.sources.stages import read_stage, write_stage
-from shelfcast.sources.tables import read_catalog, read_sales, read_stock, read_table
+from shelfcast.sources.tables import read_catalog, read_sales, read_table, read_tables
 
 CLEAN_STAGE = "clean"
 
+_LOOKUP_TABLES = ("stock_gaps", "item_catalog")
+
 
 def build_clean_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -25,7 +27,7 @@ def build_clean_sales(
     """
     folder = output_folder(spark, output_dir)
     sales = read_sales(spark, data_dir).select(*NUMBERED_SALE.names)
-    clean = _write_clean(sales, data_dir, folder)
+    clean = write_stage(_cleaned(sales, data_dir), folders.join(folder, CLEAN_STAGE))
     steps = {"before_joins": missing_shares(sales), "after_joins": missing_shares(clean)}
     write_stage(stack_tables("step", steps), folders.join(folder, "clean_report"))
     return clean
@@ -36,7 +38,7 @@ def clean_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = folders.join(data_dir, CLEAN_STAGE)
     if folders.exists(spark, stored):
         return read_stage(spark, stored, CLEAN_SALES)
-    return _write_clean(read_sales(spark, data_dir), data_dir, output_folder(spark))
+    return in_scratch(_cleaned(read_sales(spark, data_dir), data_dir))
 
 
 def build_clean_sales_from_files(
@@ -69,7 +71,6 @@ def clean_missing_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_shares(clean_stage(spark, data_dir))
 
 
-def _write_clean(sales: DataFrame, data_dir: str, folder: str) -> DataFrame:
-    spark = sales.sparkSession
-    clean = clean_sales(sales, read_stock(spark, data_dir), read_catalog(spark, data_dir))
-    return write_stage(clean.select(*CLEAN_SALES.names), folders.join(folder, CLEAN_STAGE))
+def _cleaned(sales: DataFrame, data_dir: str) -> DataFrame:
+    stock, catalog = read_tables(sales.sparkSession, data_dir, _LOOKUP_TABLES).values()
+    return clean_sales(sales, stock, catalog).select(*CLEAN_SALES.names)

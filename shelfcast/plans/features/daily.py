@@ -11,7 +11,7 @@ from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.requests import default_features
 from shelfcast.operators.splits import TEST_PERIOD
 from shelfcast.operators.totals import STATISTICS, fit_statistics
-from shelfcast.runtime import checkpointed
+from shelfcast.runtime import in_scratch
 from shelfcast.schemas import PERIOD, TIME_ORDER, UNITS
 from shelfcast.sources.tables import read_requests, read_sales
 
@@ -46,7 +46,7 @@ def table_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     n_rows = sales.count()
     by_item = OrderedRows.of(sales, TIME_ORDER, keys=["item_id"], n_rows=n_rows)
     lagged = by_item.with_lags(UNITS, {"lag_1": 1}).rows.select(*TIME_ORDER, "lag_1")
-    table = OrderedRows.of(checkpointed(lagged), TIME_ORDER, n_rows=n_rows)
+    table = OrderedRows.of(in_scratch(lagged), TIME_ORDER, n_rows=n_rows)
     return with_rolling_means(table, "lag_1", [3]).rows.drop("sale_date")
 
 

@@ -6,10 +6,10 @@ from shelfcast.operators.features import MeanScope, derive_features
 from shelfcast.operators.outliers import fence_report
 from shelfcast.operators.splits import TEST_PERIOD, VAL_PERIOD
 from shelfcast.plans.cleaning.clean_table import clean_stage
-from shelfcast.runtime import output_folder
+from shelfcast.runtime import in_scratch, output_folder
 from shelfcast.schemas import FEATURE_TABLE
 from shelfcast.sources import folders
-from shelfcast.sources.stages import read_stage, write_reports, write_stage
+from shelfcast.sources.stages import read_stage, write_reports
 
 FEATURE_STAGE = "features"
 
@@ -56,5 +56,4 @@ def feature_stage(spark: SparkSession, data_dir: str, test_period: int = TEST_PE
         return read_stage(spark, stored, FEATURE_TABLE)
     clean = clean_stage(spark, data_dir)
     derived = derive_features(clean, val_period=test_period - 1, test_period=test_period)
-    features = derived.rows.select(*FEATURE_TABLE.names)
-    return write_stage(features, folders.join(output_folder(spark), FEATURE_STAGE))
+    return in_scratch(derived.rows.select(*FEATURE_TABLE.names))

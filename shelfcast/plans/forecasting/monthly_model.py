@@ -26,7 +26,7 @@ from shelfcast.operators.requests import (
 from shelfcast.operators.splits import last_period
 from shelfcast.plans.forecasting.delivery import SUBMISSION, deliver_forecast
 from shelfcast.runtime import (
-    checkpointed,
+    in_scratch,
     map_together,
     output_folder,
     output_path,
@@ -59,7 +59,7 @@ def forecast_next_month(
     attributes = item_attributes(read_catalog(spark, data_dir))
 
     def fit() -> TreeModel:
-        panel = with_item_attributes(checkpointed(demand_panel(sales)), attributes, REQUEST_KEY)
+        panel = with_item_attributes(in_scratch(demand_panel(sales)), attributes, REQUEST_KEY)
         return TreeModel.fit(panel, MONTHLY_MODEL, settings)
 
     model, rows = run_together(spark, fit, lambda: history_features(requests, sales, attributes))
@@ -79,7 +79,7 @@ def rolling_month_backtest(
 
     The baseline predicts the mean training label, and the naive rival repeats the previous month.
     """
-    panel, period = checkpointed(demand_panel(read_sales(spark, data_dir))), F.col(PERIOD)
+    panel, period = in_scratch(demand_panel(read_sales(spark, data_dir))), F.col(PERIOD)
     [(first, last)] = panel.agg(F.min(period), F.max(period)).collect()
 
     def replay(month: int) -> tuple:

@@ -18,7 +18,7 @@ from shelfcast.plans.training.inputs import (
     labelled_features,
     with_statistics_of,
 )
-from shelfcast.runtime import checkpointed, output_path, small_table
+from shelfcast.runtime import in_scratch, output_path, small_table
 from shelfcast.schemas import CLEAN_SALES, STOCK_DAYS, TIME_ORDER, UNITS
 from shelfcast.sources.stages import write_stage
 
@@ -50,7 +50,7 @@ def stock_feature_ablation(
     n_rows = clean.count()
     ordered = OrderedRows.of(clean, TIME_ORDER, then_by=COPY_ORDER, n_rows=n_rows)
     numbered = ordered.with_position("row_pos").rows
-    rows = checkpointed(
+    rows = in_scratch(
         encode_labels(numbered, {name: name for name in _ENCODED}, spread_by=ROW_ORDER)
         .withColumn("sale_date", F.unix_date("sale_date"))
         .fillna({STOCK_DAYS: 0.0})

@@ -78,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute `df` once and keep it in the shared folder, where it outlives any executor."""
+    """Compute a summary once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -97,6 +97,18 @@ def output_path(spark: SparkSession, requested: str | None, name: str) -> str:
     return folders.join(output_folder(spark, requested), name)
 
 
+def in_scratch(df: DataFrame) -> DataFrame:
+    """Like `checkpointed`, for as many rows as the sales have.
+
+    Parquet is smaller than a checkpoint and can be read by column, and it is gone when the
+    application ends.
+    """
+    spark = df.sparkSession
+    path = output_path(spark, None, "rows")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS.of(spark)) as pool:

@@ -103,6 +103,7 @@ def _awkward_sales(dice: random.Random) -> list[dict]:
     sales.append(sale(row_ids.pop(), date(2017, 12, 31), item_id=2, item_price=None))
     sales.append(sale(row_ids.pop(), date(2018, 12, 31), shop_id=77, item_cnt_day=None))
     sales.append(sale(row_ids.pop(), date(2020, 2, 29), shop_id=78, item_id=78, brand_id=78))
+    sales.append(sale(row_ids.pop(), shop_id=79, item_id=None, brand_id=79, discamount=None))
     sales.append(sale(row_ids.pop(), sale_date=date(2300, 1, 1)))
     dice.shuffle(sales)
     return sales

@@ -17,8 +17,8 @@ def facts(spark):
 
 @pytest.fixture
 def names(spark):
-    rows = [(7, "first"), (7, "second"), (10, "ten"), (None, "keyless"), (9_999, "unused")]
-    return small_table(spark, rows, "key bigint, name string")
+    rows = [(7, "first"), (7, "second"), (None, "keyless"), (9_999, "unused")]
+    return small_table(spark, rows + [(10, "ten"), (13, None)] * 3, "key bigint, name string")
 
 
 def test_a_small_lookup_gives_a_plain_left_join(facts, names):
@@ -36,7 +36,7 @@ def test_a_large_lookup_gives_the_same_rows(facts, names, as_if_large):
 
 def test_a_large_lookup_spreads_frequent_and_null_keys(facts, names, as_if_large, configure):
     configure("spark.sql.adaptive.enabled", "false")
-    joined = attach(facts, Lookup.stored(names.where("name <> 'second'"), ["key"]))
+    joined = attach(facts, Lookup.stored(names.groupBy("key").count(), ["key"]))
     per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 30_000
     assert max(per_task) < 30_000 / 4
