@@ -43,7 +43,10 @@ def period_year(period: Column, first_year: int = FIRST_YEAR) -> Column:
 
 
 def date_from_serial(serial: Column) -> Column:
-    """The date of a spreadsheet day number (43101 is 2018-01-01), without its time of day."""
+    """The date of a spreadsheet day number (43101 is 2018-01-01), without its time of day.
+
+    This is the usual 1900 date system; workbooks that count from 1904 are not recognised.
+    """
     in_calendar = (serial >= _FIRST_SERIAL) & (serial < _LAST_SERIAL + 1)
     days = F.when(in_calendar, (F.floor(serial) - _UNIX_EPOCH_SERIAL).cast("int"))
     return F.date_from_unix_date(days)

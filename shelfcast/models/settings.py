@@ -58,12 +58,14 @@ class TreeSettings:
         return min(self.max_depth, math.ceil(math.log2(self.max_leaves)))
 
     def describe(self) -> str:
+        """The settings in a few words, for reports."""
         size = f"{self.max_trees} trees of depth {self.depth}"
         if self.learner == "forest":
             return f"random forest, {size}"
         return f"gradient boosting, {size}, learning rate {self.learning_rate:g}"
 
     def estimator(self, features: str, label: str) -> GBTRegressor | RandomForestRegressor:
+        """The MLlib learner with these settings; its models write `predicted`."""
         shared = {
             "featuresCol": features,
             "labelCol": label,

@@ -108,6 +108,7 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
+        """Restore a model that `save` stored completely."""
         summary = folders.read_json(spark, folders.join(path, _SUMMARY))
         spec = summary["spec"]
         return cls(

@@ -30,6 +30,7 @@ class LabelCodes:
 
     @classmethod
     def fit(cls, df: DataFrame, column: str) -> "LabelCodes":
+        """Number the distinct values that the column has in `df`."""
         values = checkpointed(df.select(column).where(F.isnotnull(column)).distinct())
         size = values.count()
         ranked = with_text_rank(values, column, _code_of(column), size)

@@ -57,6 +57,7 @@ def errors_by_group(
 
 
 def error_histogram(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Counts of the residuals in equal-width bins."""
     return histogram(scored, ["residual"], bins, _BIN_SLACK).drop("column_name")
 
 

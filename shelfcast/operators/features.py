@@ -105,6 +105,8 @@ def with_sales_history(clean: DataFrame, mean_scope: MeanScope = "table") -> Dat
 
 @dataclass(frozen=True)
 class DerivedFeatures:
+    """The rows with their predictors, and the outlier fences that selected them."""
+
     rows: DataFrame
     fences: list[Fence]
 

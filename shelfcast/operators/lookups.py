@@ -47,6 +47,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
+        """Whether the measured size allows a broadcast."""
         return self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
 

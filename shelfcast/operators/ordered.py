@@ -60,6 +60,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
+        """The table with all columns added so far, in no particular order."""
         return self._df.drop(_SLICE)
 
     def with_columns(self, columns: Mapping[str, Column]) -> "OrderedRows":
@@ -88,6 +89,8 @@ class OrderedRows:
         """Add `value` as of so many rows earlier, under each name. A null key has no history."""
         if not lags:
             return self
+        if min(lags.values()) < 1:
+            raise ValueError(f"A lag looks at least one row back: {dict(lags)}")
         window = self._window
         in_slice = {name: F.lag(value, back).over(window) for name, back in lags.items()}
         df = self._df.withColumns({**in_slice, _RANK: F.row_number().over(window)})
@@ -130,6 +133,7 @@ class OrderedRows:
         edges = df.where((rank <= edge) | F.col("_near_end")).select(_SLICE, _RANK, value, name)
         openings: list[list[float | None]] = [[] for _ in range(len(self._slices))]
         recent, latest = deque([None] * size, maxlen=size), None
+        # A slice has at most 2 * edge such rows, however long it is.
         for number, place, own_value, own_mean in sorted(edges.collect()):
             recent.appendleft(own_value)
             if place <= edge:
@@ -138,6 +142,7 @@ class OrderedRows:
             elif own_mean is not None:
                 latest = own_mean
 
+        # A later row that has found no mean within its slice continues the last opening row's.
         known = constant_array(list(map(json.dumps, openings)), ArrayType(DoubleType()))
         opening = F.get(F.get(known, F.col(_SLICE)), F.least(rank, F.lit(edge)) - 1)
         return df.withColumn(name, F.coalesce(name, opening)).drop(_SLICE, _RANK, "_near_end")
@@ -194,9 +199,9 @@ class OrderedRows:
             parts = self._in_cut_groups(self._df).groupBy(_SLICE, *self._keys)
             weights = parts.agg(F.sum(weight).alias("_weight"))
             seen: dict[str, int] = {}
-            for number, group, part in sorted(
-                weights.select(_SLICE, as_json(self._group), "_weight").collect()
-            ):
+            # One row per slice, and one more for each cut group that starts inside a slice.
+            found = weights.select(_SLICE, as_json(self._group), "_weight").collect()
+            for number, group, part in sorted(found):
                 if group in seen:
                     before[number] = [f'{{"group":{group},"value":{seen[group]}}}']
                 seen[group] = seen.get(group, 0) + (part or 0)
@@ -226,7 +231,7 @@ def cut_at_positions(
     found = (
         nearby.withColumn("_position", F.row_number().over(window) - 1 + start)
         .where(F.col("_position").isin(*positions))
-        .select("_position", as_json(sort_key(order_by)))
+        .select("_position", as_json(F.struct(*order_by)))
     )
     return replace(rough, cuts=tuple(key for _, key in sorted(found.collect())))
 

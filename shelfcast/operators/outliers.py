@@ -40,6 +40,7 @@ class Fence:
 
 
 def within(fences: Sequence[Fence]) -> Column:
+    """Whether every fence admits the row."""
     return reduce(and_, (fence.admits() for fence in fences), F.lit(True))
 
 

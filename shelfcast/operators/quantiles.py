@@ -30,12 +30,14 @@ class ValueCounts:
 
     @classmethod
     def of(cls, values: DataFrame, by: Sequence[str], weight: str | None = None) -> "ValueCounts":
+        """Count and store the `value` column; with `weight`, a row stands for that many."""
         n = F.count("*") if weight is None else F.sum(weight)
         rows = checkpointed(values.groupBy(*by, "value").agg(n.alias("n")))
         return cls(rows, tuple(by), rows.count())
 
     @property
     def is_small(self) -> bool:
+        """Whether one task may hold all the values."""
         return self.size <= PERCENTILE_VALUES.of(self.rows.sparkSession)
 
     def quartiles(self) -> DataFrame:

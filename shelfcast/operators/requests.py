@@ -52,15 +52,16 @@ def as_forecast(units: Column, bounds: tuple[float, float] = FORECAST_BOUNDS) ->
     return clip(units, *bounds).alias("item_cnt_month")
 
 
-def default_features(
-    requests: DataFrame, defaults: Mapping[str, float] = DEFAULT_PREDICTORS
-) -> DataFrame:
-    """Requests with constant predictors, typed as in the feature table."""
-    constants = [
-        F.lit(value).cast(FEATURE_TABLE[name].dataType).alias(name)
-        for name, value in defaults.items()
-    ]
-    return requests.select("request_id", *REQUEST_KEY, *constants)
+def with_defaults(df: DataFrame, defaults: Mapping[str, float] = DEFAULT_PREDICTORS) -> DataFrame:
+    """Set predictors to constants, typed as in the feature table."""
+    return df.withColumns(
+        {name: F.lit(value).cast(FEATURE_TABLE[name].dataType) for name, value in defaults.items()}
+    )
+
+
+def default_features(requests: DataFrame) -> DataFrame:
+    """Requests with the predictors of the daily model, all but their own key being constants."""
+    return with_defaults(requests.select("request_id", *REQUEST_KEY))
 
 
 def item_attributes(catalog: DataFrame) -> Lookup:
@@ -70,6 +71,7 @@ def item_attributes(catalog: DataFrame) -> Lookup:
 
 
 def with_item_attributes(df: DataFrame, attributes: Lookup, spread_by: Sequence[str]) -> DataFrame:
+    """Add each item's brand and category, or their defaults if the catalogue has none."""
     unknown = {
         "brand_id": DEFAULT_PREDICTORS["brand_id"],
         "item_category_id": UNKNOWN_CATEGORY["item_category_id"],

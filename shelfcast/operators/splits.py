@@ -20,6 +20,7 @@ SEED = 42
 
 
 def last_period(df: DataFrame) -> int | None:
+    """The latest period in which any row is booked."""
     [(period,)] = df.agg(F.max(PERIOD)).collect()
     return period
 
@@ -63,6 +64,8 @@ def with_random_split(
 
 @dataclass(frozen=True)
 class Fold:
+    """Training rows, and the validation rows that follow them."""
+
     number: int
     train: DataFrame
     val: DataFrame
@@ -83,6 +86,7 @@ class ExpandingFolds:
 
     @classmethod
     def of(cls, df: DataFrame, order_by: Sequence[str], n_folds: int) -> "ExpandingFolds":
+        """Cut the rows by position in a unique order, so a cut may fall inside a day."""
         n_rows = df.count()
         n_val = n_rows // (n_folds + 1)
         if n_val == 0:

@@ -27,9 +27,9 @@ from shelfcast.sources.stages import write_stage
 from shelfcast.sources.tables import read_requests, require_columns
 
 BACKTEST_STAGE = "backtest"
+REQUEST_MODEL = ModelSpec(UNITS, (*REQUEST_KEY, *DEFAULT_PREDICTORS), ROW_ORDER)
 
 _BACKTEST_MODEL = DAILY_MODEL_WITH_STATISTICS.plus("sale_year")
-_REQUEST_MODEL = ModelSpec(UNITS, (*REQUEST_KEY, *DEFAULT_PREDICTORS), ROW_ORDER)
 
 
 def backtest_last_month(
@@ -70,8 +70,8 @@ def forecast_with_defaults(
     come from `requests_dir` if they do not lie in `data_dir`. Stores `forecast` and `submission`.
     """
     requests = default_features(read_requests(spark, requests_dir or data_dir))
-    require_columns(requests, _REQUEST_MODEL.predictors, "the requests")
-    model = TreeModel.fit(labelled_features(spark, data_dir), _REQUEST_MODEL, settings)
+    require_columns(requests, REQUEST_MODEL.predictors, "the requests")
+    model = TreeModel.fit(labelled_features(spark, data_dir), REQUEST_MODEL, settings)
     forecast = as_forecast(F.col("predicted"), bounds)
     forecasts = model.predict(requests).select("request_id", *REQUEST_KEY, forecast)
     return deliver_forecast(forecasts, requests, output_folder(spark, output_dir), single_file)

@@ -7,6 +7,7 @@ from shelfcast.functions.numeric import clip
 from shelfcast.models.settings import QUICK, ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators.errors import error_metrics, with_residual
+from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.monthly import (
     demand_panel,
     extend_rolling_mean,
@@ -43,6 +44,11 @@ _HISTORY_ONLY_MODEL = MONTHLY_MODEL.without("brand_id", "item_category_id")
 _MONTHS_IN_MEAN = 3
 
 
+def training_panel(sales: DataFrame, attributes: Lookup) -> DataFrame:
+    """Every shop and item's months, with all predictors of the monthly model."""
+    return with_item_attributes(in_scratch(demand_panel(sales)), attributes, REQUEST_KEY)
+
+
 def forecast_next_month(
     spark: SparkSession,
     data_dir: str,
@@ -57,12 +63,11 @@ def forecast_next_month(
     """
     sales, requests = read_sales(spark, data_dir), read_requests(spark, data_dir)
     attributes = item_attributes(read_catalog(spark, data_dir))
-
-    def fit() -> TreeModel:
-        panel = with_item_attributes(in_scratch(demand_panel(sales)), attributes, REQUEST_KEY)
-        return TreeModel.fit(panel, MONTHLY_MODEL, settings)
-
-    model, rows = run_together(spark, fit, lambda: history_features(requests, sales, attributes))
+    model, rows = run_together(
+        spark,
+        lambda: TreeModel.fit(training_panel(sales, attributes), MONTHLY_MODEL, settings),
+        lambda: history_features(requests, sales, attributes),
+    )
     forecast = as_forecast(F.col("predicted"), bounds)
     forecasts = model.predict(rows).select("request_id", *PAIR, month_mean(3), forecast)
     return deliver_forecast(forecasts, requests, output_folder(spark, output_dir), single_file)

@@ -38,5 +38,6 @@ def with_statistics_of(train: DataFrame, *tables: DataFrame) -> list[DataFrame]:
 
 
 def with_own_statistics(fold: Fold) -> Fold:
+    """The fold with the shop and brand statistics of its own training rows on both sides."""
     train, val = with_statistics_of(fold.train, fold.train, fold.val)
     return replace(fold, train=train, val=val)

@@ -1,6 +1,7 @@
 """Monthly totals and corrected sales, merged delivery by delivery into stored tables."""
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,6 @@ from shelfcast.sources import folders
 from shelfcast.sources.incremental import Delivery, IncrementalTable
 from shelfcast.sources.tables import read_sales
 
-_JANUARY, _FEBRUARY = datetime(2020, 1, 1, tzinfo=UTC), datetime(2020, 2, 1, tzinfo=UTC)
-
 
 class MonthlyTotals:
     """Units and row counts per shop, item and period, stored by period as `monthly_totals`."""
@@ -72,29 +71,36 @@ class CurrentSales:
 
 
 def refresh_monthly_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2020-01-01", "2020-02-01"),
 ) -> DataFrame:
-    """Store the monthly totals as of the end of 2019, then merge in what was loaded since.
+    """Build the monthly totals by merging the sales in the deliveries in which they were loaded.
 
-    The last delivery is offered twice, as it would be after a retry.
+    A delivery ends before each cutoff day (UTC), and the last is offered twice, as after a retry.
+    Sales that arrive afterwards are added with `merge_delivery`.
     """
-    sales, loaded = read_sales(spark, data_dir), F.col("loaded_at")
     totals = MonthlyTotals(spark, output_folder(spark, output_dir))
-    totals.add("until-2019-12", sales.where(loaded < _JANUARY))
-    totals.add("2020-01", sales.where((loaded >= _JANUARY) & (loaded < _FEBRUARY)))
-    for _ in range(2):
-        totals.add("from-2020-02", sales.where(loaded >= _FEBRUARY))
+    deliveries = _by_load_time(read_sales(spark, data_dir), cutoffs)
+    for name, sales in [*deliveries, deliveries[-1]]:
+        totals.add(name, sales)
     return totals.table.read()
 
 
 def upsert_sale_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2020-01-01",),
 ) -> DataFrame:
-    """Store the sales loaded until the end of 2019, then apply later rows and corrections."""
-    sales, loaded = read_sales(spark, data_dir), F.col("loaded_at")
+    """Build the current sales by letting each delivery correct the rows of the earlier ones.
+
+    A delivery ends before each cutoff day (UTC). Later ones are applied with `merge_delivery`.
+    """
     current = CurrentSales(spark, output_folder(spark, output_dir))
-    current.upsert("until-2019-12", sales.where(loaded < _JANUARY))
-    current.upsert("from-2020-01", sales.where(loaded >= _JANUARY))
+    for name, sales in _by_load_time(read_sales(spark, data_dir), cutoffs):
+        current.upsert(name, sales)
     return current.table.read().select(*NUMBERED_SALE.names)
 
 
@@ -106,3 +112,12 @@ def merge_delivery(spark: SparkSession, data_dir: str, delivery: str, output_dir
         spark, lambda: totals.add(delivery, sales), lambda: current.upsert(delivery, sales)
     )
     return totals.table.read()
+
+
+def _by_load_time(sales: DataFrame, cutoffs: Sequence[str]) -> list[tuple[str, DataFrame]]:
+    deliveries = []
+    for day in sorted(set(map(date.fromisoformat, cutoffs))):
+        earlier = F.col("loaded_at") < datetime.combine(day, time(), UTC)
+        deliveries.append((f"loaded before {day}", sales.where(earlier)))
+        sales = sales.where(~earlier)
+    return [*deliveries, ("loaded last", sales)]

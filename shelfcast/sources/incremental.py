@@ -51,6 +51,7 @@ class IncrementalTable:
         self._known: _Version | None = None
 
     def read(self) -> DataFrame:
+        """The rows of the current version. Later deliveries do not affect the result."""
         version = self._latest()
         return self._read(version, version.partitions)
 

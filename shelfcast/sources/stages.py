@@ -12,7 +12,7 @@ from shelfcast.sources import folders
 from shelfcast.sources.tables import conform
 
 # Part files, markers, checksums and partition folders: all that Spark leaves in a table.
-_TABLE_ENTRIES = "{part-*,_*,.*.crc,.draft-*,.spark-staging-*,*=*}"
+_TABLE_ENTRIES = "{part-*,_SUCCESS,_temporary,_*.json,.*.crc,.draft-*,.spark-staging-*,*=*}"
 
 
 class UnfinishedStageError(FileNotFoundError):
@@ -43,6 +43,7 @@ def write_reports(
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark committed a complete table at `path`."""
     return folders.exists(spark, folders.join(path, "_SUCCESS"))
 
 

@@ -16,6 +16,7 @@ class SchemaError(ValueError):
 
 
 def require_columns(df: DataFrame, names: Sequence[str], what: str) -> None:
+    """Raise a `SchemaError` that names `what` and every column that it lacks."""
     missing = [name for name in names if name not in df.columns]
     if missing:
         raise SchemaError(f"Missing from {what}: {', '.join(missing)}")

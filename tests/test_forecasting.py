@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.definitions import definition
 from shelfcast.models.settings import TreeSettings
 from shelfcast.plans.forecasting import delivery
+from shelfcast.plans.forecasting.comparison import compare_forecast_methods
 from shelfcast.plans.forecasting.daily_model import backtest_last_month, forecast_with_defaults
 from shelfcast.plans.forecasting.end_to_end import run_raw_to_forecast, run_stages
 from shelfcast.plans.forecasting.monthly_model import forecast_next_month, rolling_month_backtest
@@ -99,6 +100,17 @@ def test_each_replayed_month_trains_on_earlier_months(spark, medium_dir):
         assert row.mae <= row.rmse < row.baseline_rmse
 
 
+def test_all_methods_are_measured_on_the_same_month(spark, medium_dir):
+    panel = run_sql(definition("monthly_demand_panel"), medium_dir).to_pandas()
+    month = panel[panel.date_block_num == 25]
+    errors = compare_forecast_methods(spark, medium_dir).toPandas().set_index("method")
+    assert list(errors.n) == [len(month)] * 4
+    plain = {"previous_month": month.lag_1_months, "three_month_mean": month.rolling_mean_3_months}
+    for method, forecast in plain.items():
+        assert errors.rmse[method] == rmse_of(month.units - forecast.clip(0, 20))
+    assert errors.rmse["monthly_model"] < errors.rmse["daily_model_with_defaults"]
+
+
 def test_a_resumed_run_stores_what_an_unbroken_one_would(spark, awkward_dir, tmp_path):
     found = run_raw_to_forecast(spark, awkward_dir, str(tmp_path), TINY)
     features = definition("feature_table")
