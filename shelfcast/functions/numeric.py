@@ -35,7 +35,8 @@ def bin_number(value: Column, low: Column, high: Column, bins: int, slack: float
     An empty range has only bin 0.
     """
     position = F.coalesce(F.try_divide((value - low) * bins, high - low), F.lit(0.0))
-    return F.least(F.floor(position + slack), F.lit(bins - 1)).cast("int")
+    number = F.least(F.floor(position + slack), F.lit(bins - 1)).cast("int")
+    return F.when(value.isNotNull(), number)
 
 
 def total(value: Column | str) -> Column:

@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import bin_number
-from shelfcast.operators.reshape import stack_values
+from shelfcast.operators.reshape import count_values
 from shelfcast.runtime import small_table
 
 HISTOGRAM_BINS = 30
@@ -18,20 +19,30 @@ _SMALLEST_DENSITY = 1e-12
 _KERNEL_REACH = 39
 
 
-def extents(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`n_values`, `low`, `high` and `deviation` of each column that has a value.
+class Extent(NamedTuple):
+    """How many values a column has, and how far they spread."""
 
-    They are computed here and now. With one row per column, the result is safe to broadcast.
-    """
+    column_name: str
+    n_values: int
+    low: float
+    high: float
+    deviation: float | None
+
+
+def extents(df: DataFrame, columns: Sequence[str]) -> list[Extent]:
+    """The extent of each of the columns that has a value, from one pass."""
     values = [F.col(name).cast("double") for name in columns]
     [found] = df.agg(
         *(F.struct(F.count(v), F.min(v), F.max(v), F.stddev_samp(v)) for v in values)
     ).collect()
-    return small_table(
-        df.sparkSession,
-        [(name, *extent) for name, extent in zip(columns, found, strict=True) if extent[0]],
-        "column_name string, n_values bigint, low double, high double, deviation double",
-    )
+    measured = [Extent(name, *figures) for name, figures in zip(columns, found, strict=True)]
+    return [extent for extent in measured if extent.n_values]
+
+
+def extent_table(spark: SparkSession, measured: Sequence[Extent]) -> DataFrame:
+    """The extents as a table. It has one row per column, so it is always safe to broadcast."""
+    schema = "column_name string, n_values bigint, low double, high double, deviation double"
+    return small_table(spark, measured, schema)
 
 
 def histogram(
@@ -41,18 +52,19 @@ def histogram(
 
     A constant column is given a range of width 1. For `slack`, see `bin_number`.
     """
-    low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
-    margin = F.when(low == high, 0.5).otherwise(0.0)
-    ranges = extents(df, columns).select(
-        "column_name", (low - margin).alias("low"), (high + margin).alias("high")
-    )
-    counts = (
-        stack_values(df, columns)
-        .dropna()
-        .join(F.broadcast(ranges), "column_name")
-        .groupBy("column_name", bin_number(F.col("value"), low, high, bins, slack).alias("bin_no"))
-        .agg(F.count("*").alias("n"))
+    spans = [
+        span if span.low < span.high else span._replace(low=span.low - 0.5, high=span.high + 0.5)
+        for span in extents(df, columns)
+    ]
+    binned = df.withColumns(
+        {
+            name: bin_number(F.col(name), F.lit(low), F.lit(high), bins, slack)
+            for name, _, low, high, _ in spans
+        }
     )
+    counts = count_values(binned, columns).withColumn("bin_no", F.col("value").cast("int"))
+    ranges = extent_table(df.sparkSession, spans)
+    low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
     return _on_full_grid(ranges, "bin_no", bins, counts).select(
         "column_name",
         "bin_no",
@@ -79,7 +91,7 @@ def density_curve(
         return F.greatest(F.lit(0), F.least(number, F.lit(points - 1)))
 
     curves = (
-        extents(df, columns)
+        extent_table(df.sparkSession, extents(df, columns))
         .where(high > low)
         .withColumn("bandwidth", F.col("deviation") * F.pow("n_values", -1 / 5))
     )
@@ -89,14 +101,12 @@ def density_curve(
     )
     distance = (x - value) / bandwidth
     sums = (
-        stack_values(df, columns)
+        count_values(df, columns)
         .dropna()
-        .groupBy("column_name", "value")
-        .count()
         .join(F.broadcast(curves), "column_name")
         .withColumn("point_no", F.explode(reached))
         .groupBy("column_name", "point_no")
-        .agg(F.sum(F.col("count") * F.exp(distance * distance / -2)).alias("weight"))
+        .agg(F.sum(F.col("n") * F.exp(distance * distance / -2)).alias("weight"))
     )
     density = F.col("weight") / (F.col("n_values") * bandwidth * math.sqrt(2 * math.pi))
     return _on_full_grid(curves, "point_no", points, sums).select(
@@ -108,6 +118,6 @@ def density_curve(
 
 
 def _on_full_grid(per_column: DataFrame, number: str, size: int, cells: DataFrame) -> DataFrame:
-    """All `size` cells of every column. `cells` has at most that many rows, so it is broadcast."""
+    """All `size` cells of every column. `cells` has about as many rows, so it is broadcast."""
     grid = per_column.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
     return grid.join(F.broadcast(cells), ["column_name", number], "left")

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import bin_number, mae, rmse
-from shelfcast.operators.distributions import HISTOGRAM_BINS, density_curve, extents, histogram
+from shelfcast.operators.distributions import (
+    HISTOGRAM_BINS,
+    density_curve,
+    extent_table,
+    extents,
+    histogram,
+)
 from shelfcast.operators.reshape import SHOP_AND_BRAND, stack_groups
 from shelfcast.runtime import run_together
 
@@ -79,10 +85,11 @@ def error_profile(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Mean and spread of the residuals in the non-empty bins of `predicted` and of `actual`."""
     axes = ["predicted", "actual"]
     labelled = scored.where(F.isnotnull("actual"))
+    ranges = extent_table(scored.sparkSession, extents(labelled, axes))
     bin_no = bin_number(F.col("value"), F.col("low"), F.col("high"), bins, _BIN_SLACK)
     return (
         labelled.unpivot("residual", axes, "column_name", "value")
-        .join(F.broadcast(extents(labelled, axes)), "column_name")
+        .join(F.broadcast(ranges), "column_name")
         .groupBy(F.col("column_name").alias("axis"), bin_no.alias("bin_no"))
         .agg(
             F.count("*").alias("n"),

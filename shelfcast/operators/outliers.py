@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.quantiles import FENCE_REACH, ValueCounts
-from shelfcast.operators.reshape import as_rows, stack_values
+from shelfcast.operators.reshape import as_rows
 from shelfcast.operators.sketches import QUANTILE_ACCURACY
 from shelfcast.runtime import checkpointed
 
@@ -55,10 +55,11 @@ def fit_fences(
     size = combinations.count()
     fences: list[Fence] = []
     for column in columns:
-        values = stack_values(combinations.where(within(fences)), [column], keep=["n"])
-        counts = ValueCounts(values, ("column_name",), size)
+        survivors = combinations.where(within(fences))
+        values = survivors.select(F.col(column).cast("double").alias("value"), "n")
+        counts = ValueCounts(values, (), size)
         if not counts.is_small:
-            counts = ValueCounts.of(values, counts.by, weight="n")
+            counts = ValueCounts.of(survivors, [column], weight="n")
         [(q1, q3)] = counts.quartiles().select("q1", "q3").collect() or [(None, None)]
         fences.append(Fence(column, q1, q3, reach))
     return fences

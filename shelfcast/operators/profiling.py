@@ -16,7 +16,6 @@ from pyspark.sql.types import (
 
 from shelfcast.functions.numeric import percent, total
 from shelfcast.operators.quantiles import QUARTILES, ValueCounts
-from shelfcast.operators.reshape import stack_values
 from shelfcast.runtime import small_table
 
 
@@ -43,7 +42,7 @@ def missing_shares(df: DataFrame) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, missing share, mean, sample deviation, extremes and exact quartiles."""
-    counts = ValueCounts.of(stack_values(df, columns), ["column_name"]).with_quartiles()
+    counts = ValueCounts.of(df, columns).with_quartiles()
     names = small_table(df.sparkSession, zip(columns), "column_name string")
 
     # Sums are taken from the median, so that a large common offset costs no precision.

@@ -18,15 +18,18 @@ def any_null(columns: Sequence[str]) -> Column:
 
 
 def with_problems(sales: DataFrame) -> DataFrame:
-    """Add `problems`, the names of the checks that a sale fails; unknown values fail only one."""
+    """Add `problems`: the checks that a sale fails, separated by commas, or else empty text.
+
+    A null value counts as missing, and fails none of the other checks.
+    """
     checks = {
         "missing_value": any_null(sales.columns),
         "negative_units": F.col(UNITS) < 0,
         "nonpositive_price": F.col("item_price") <= 0,
         "wrong_period": F.col(PERIOD) != period_of(F.col("sale_date")),
     }
-    failed = F.array(*(F.when(fails, name) for name, fails in checks.items()))
-    return sales.withColumn("problems", F.array_compact(failed))
+    failed = [F.when(fails, name) for name, fails in checks.items()]
+    return sales.withColumn("problems", F.concat_ws(",", *failed))
 
 
 def audit_key(df: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import total
 from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.operators.ordered import OrderedRows
-from shelfcast.operators.reshape import stack_values
+from shelfcast.operators.reshape import count_values
 from shelfcast.runtime import PERCENTILE_VALUES, checkpointed
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -29,11 +29,16 @@ class ValueCounts:
     size: int
 
     @classmethod
-    def of(cls, values: DataFrame, by: Sequence[str], weight: str | None = None) -> "ValueCounts":
-        """Count and store the `value` column; with `weight`, a row stands for that many."""
-        n = F.count("*") if weight is None else F.sum(weight)
-        rows = checkpointed(values.groupBy(*by, "value").agg(n.alias("n")))
-        return cls(rows, tuple(by), rows.count())
+    def of(
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        by: Sequence[str] = (),
+        weight: str | None = None,
+    ) -> "ValueCounts":
+        """Store the `count_values` of a table; `column_name` becomes part of each group."""
+        rows = checkpointed(count_values(df, columns, by, weight))
+        return cls(rows, (*by, "column_name"), rows.count())
 
     @property
     def is_small(self) -> bool:
@@ -68,20 +73,20 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
     Null values and null groups are ignored.
     """
-    groups = [*by, "column_name"]
-    counts = ValueCounts.of(stack_values(df, columns, by).dropna(), groups)
+    counts = ValueCounts.of(df, columns, by)
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     inside = value.between(q1 - FENCE_REACH * (q3 - q1), q3 + FENCE_REACH * (q3 - q1))
     return (
         counts.with_quartiles()
-        .groupBy(*groups, *QUARTILES)
+        .dropna(subset=[*by, "value"])
+        .groupBy(*counts.by, *QUARTILES)
         .agg(
             F.sum("n").alias("n"),
             F.min(F.when(inside, value)).alias("whisker_low"),
             F.max(F.when(inside, value)).alias("whisker_high"),
             total(F.when(~inside, F.col("n"))).alias("n_outliers"),
         )
-        .select(*groups, "n", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
+        .select(*counts.by, "n", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
     )
 
 

@@ -10,10 +10,22 @@ from pyspark.sql import functions as F
 SHOP_AND_BRAND = {"shop": "shop_id", "brand": "brand_id"}
 
 
-def stack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and numeric column: `keep`, `column_name` and `value` as a double."""
-    stacked = df.unpivot(list(keep), list(columns), "column_name", "value")
-    return stacked.withColumn("value", F.col("value").cast("double"))
+def count_values(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """Per group, `column_name` and `value` of the numeric columns, null included: its `n` rows.
+
+    With `weight`, a row stands for that many. Columns are counted under their numbers, which hash
+    faster than their names.
+    """
+    values = F.array(*(F.col(name).cast("double") for name in columns))
+    n = F.lit(1) if weight is None else F.col(weight)
+    return (
+        df.select(*by, n.alias("n"), F.posexplode(values).alias("place", "value"))
+        .groupBy(*by, "place", "value")
+        .agg(F.sum("n").alias("n"))
+        .select(*by, F.lit(list(columns))[F.col("place")].alias("column_name"), "value", "n")
+    )
 
 
 def stack_groups(df: DataFrame, groups: Mapping[str, str], keep: Sequence[str]) -> DataFrame:

@@ -92,10 +92,11 @@ def validate_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store each sale as accepted or quarantined in `validated_sales`, and list the problems."""
     checked = write_with_quarantine(
         with_problems(read_sales(spark, data_dir)),
-        F.size("problems") > 0,
+        F.col("problems") != "",
         output_path(spark, output_dir, "validated_sales"),
     )
-    return checked.quarantined.select("row_id", F.explode("problems").alias("problem"))
+    each_problem = F.explode(F.split("problems", ","))
+    return checked.quarantined.select("row_id", each_problem.alias("problem"))
 
 
 def dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from shelfcast.definitions import definition
 from shelfcast.plans.forecasting.end_to_end import run_stages
-from shelfcast.runtime import BROADCAST_BYTES, MIN_SLICE_ROWS, PERCENTILE_VALUES
 from shelfcast.session import build_session
 from tests.comparing import run_sql
 from tests.made_up import awkward_tables, write_tables
+from tests.session_settings import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -61,24 +62,11 @@ def features(medium_dir):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(key, value):
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, {key: value}))
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Make small tables take the plans meant for large ones: slices, salting and ranking."""
-    configure(MIN_SLICE_ROWS.key, "2")
-    configure(BROADCAST_BYTES.key, "0")
-    configure(PERCENTILE_VALUES.key, "0")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield

@@ -96,6 +96,6 @@ def test_clip_and_log_keep_nulls(check):
 
 
 def test_the_last_bin_is_closed(check):
-    cases = {0.0: 0, 0.99: 0, 1.0: 1, 29.5: 29, 30.0: 29}
+    cases = {0.0: 0, 0.99: 0, 1.0: 1, 29.5: 29, 30.0: 29, None: None}
     check(lambda value: numeric.bin_number(value, F.lit(0.0), F.lit(30.0), 30), "double", cases)
     check(lambda value: numeric.bin_number(value, value, value, 30), "double", {4.0: 0})
