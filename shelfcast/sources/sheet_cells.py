@@ -9,7 +9,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from string import ascii_uppercase
 from typing import IO
 from xml.etree import ElementTree
@@ -31,6 +31,7 @@ ROW_SCHEMA = pa.schema(
 _ROWS_PER_BATCH = 10_000
 _CHUNK_BYTES = 2**14
 _LAST_ROW_NO = 2**31 - 1
+_LONGEST_EXPONENT = 400
 _FIRST_COLUMNS = {letter: number for number, letter in enumerate(ascii_uppercase, start=1)}
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -129,7 +130,7 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str]:
         mark, value = OTHER, cell.findtext(value_tag)
         match cell.get("t", "n"):
             case "n" if value:
-                mark, value = NUMBER, _without_exponent(value)
+                mark, value = NUMBER, _plain_decimal(value)
             case "s" if value:
                 mark, value = TEXT, strings[int(value)]
             case "inlineStr":
@@ -148,10 +149,12 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def _without_exponent(number: str) -> str:
-    if "E" not in number and "e" not in number:
+def _plain_decimal(number: str) -> str:
+    """Spell out a number such as 1.5E-3. No digit is lost, so long ids stay exact."""
+    if number.replace(".", "", 1).isdigit() and "." not in (number[0], number[-1]):
         return number
     try:
-        return format(Decimal(repr(float(number))), "f")
-    except ValueError:
+        value = Decimal(number)
+    except InvalidOperation:
         return number
+    return format(value if abs(value.adjusted()) < _LONGEST_EXPONENT else float(value), "f")

@@ -13,6 +13,11 @@ from shelfcast.sources.tables import conform
 
 # Part files, markers, checksums and partition folders: all that Spark leaves in a table.
 _TABLE_ENTRIES = "{part-*,_SUCCESS,_temporary,_*.json,.*.crc,.draft-*,.spark-staging-*,*=*}"
+# Whatever the cluster's defaults: keep no partition of the earlier table, and mark the end.
+_WHOLE_TABLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 class UnfinishedStageError(FileNotFoundError):
@@ -23,7 +28,7 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier table at `path`, and refuses to replace anything else."""
     if not folders.holds_only(df.sparkSession, path, _TABLE_ENTRIES):
         raise FileExistsError(f"{path} holds something other than an earlier table")
-    return df.write.mode("overwrite")
+    return df.write.mode("overwrite").options(**_WHOLE_TABLE)
 
 
 def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -57,11 +57,12 @@ class WorkbookIntake(BatchwiseJob):
             .groupBy("file_id")
             .agg(F.count("row_no").alias("n_rows"), F.max("problem").alias("problem"))
         )
-        unreadable = F.isnotnull("problem")
+        known_kind, unreadable = F.col("kind").isin(*self.tables), F.isnotnull("problem")
         files = checkpointed(
             batch.drop("content")
             .join(outcomes, "file_id", "left")
             .fillna({"n_rows": 0})
+            .withColumn("problem", F.when(known_kind, F.col("problem")).otherwise("unknown kind"))
             .withColumn("status", F.when(unreadable, "unreadable").otherwise("loaded"))
         )
         run_together(

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 import zipfile
 from collections import Counter
@@ -194,6 +195,25 @@ def test_quoting_line_ends_and_odd_records(files, tmp_path):
     ]
 
 
+def test_any_properly_quoted_text_comes_back_unchanged(files):
+    dice, contents, expected = random.Random(5), [], []
+
+    def any_text():
+        return "".join(dice.choices([*';;""\r\n \t,\\#a1Я', "\r\n"], k=dice.randrange(6)))
+
+    for file_id in range(1, 41):
+        records = [[any_text(), 1, 2, any_text()] for _ in range(50)]
+        text, quoting = io.StringIO(), dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        writer = csv.writer(text, delimiter=";", quoting=quoting)
+        writer.writerows([CATALOG_FILES.headers, *records])
+        contents.append(text.getvalue().encode("windows-1251"))
+        expected += [
+            (file_id, row_no, first or None, 1, 2, last or None, None, None)
+            for row_no, (first, _, _, last) in enumerate(records, start=1)
+        ]
+    assert rows_of(parse_text_files(files("catalog", *contents), CATALOG_FILES)) == expected
+
+
 def test_very_long_fields_are_read_whole(files):
     name = 'да; "нет"\n' * 20_000
     text = ";".join(CATALOG_FILES.headers) + '\n1;2;3;"' + name.replace('"', '""') + '"\n'
@@ -224,6 +244,7 @@ def test_every_kind_of_cell(files, tmp_path, shared_strings):
         7: [None, "only a remark"],
         8: ["", RawCell("n", "")],
         9: [error],
+        10: [RawCell("n", "<v>-.5</v>"), None, None, RawCell("n", "<v>9.007199254740993E15</v>")],
     }
     delivery = files("sales", workbook(rows, shared_strings))
     accepted = load_workbooks(delivery, SALES_FILES, str(tmp_path)).accepted
@@ -235,6 +256,7 @@ def test_every_kind_of_cell(files, tmp_path, shared_strings):
         (6, None, None, 1000, None, None),
         (7, None, None, None, None, None),
         (9, None, None, None, None, None),
+        (10, -0.5, None, 2**53 + 1, None, None),
     ]
 
 

@@ -20,7 +20,12 @@ from shelfcast.runtime import (
     small_table,
 )
 from shelfcast.sources.csv_tables import read_csv, write_csv, write_submission
-from shelfcast.sources.stages import UnfinishedStageError, read_stage, write_stage
+from shelfcast.sources.stages import (
+    UnfinishedStageError,
+    read_stage,
+    write_stage,
+    write_with_quarantine,
+)
 from shelfcast.sources.tables import SchemaError, read_sales
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import sale, write_tables
@@ -54,6 +59,13 @@ def test_a_table_replaces_an_earlier_table_and_nothing_else(spark, tmp_path, wri
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_no_earlier_quarantine_survives_under_dynamic_overwrite(spark, configure, tmp_path):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    rows = spark.range(4)
+    write_with_quarantine(rows, rows.id < 2, str(tmp_path))
+    assert write_with_quarantine(rows, rows.id < 0, str(tmp_path)).quarantined.isEmpty()
+
+
 def test_a_half_written_stage_is_not_read(spark, tmp_path):
     rows, path = spark.range(5), str(tmp_path / "stage")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)

@@ -65,7 +65,7 @@ def test_each_workbook_enters_the_ledger_once(spark, interrupted, tmp_path):
     # Made up for the test, including a truncated and an empty file.
     sales, stock = workbook({1: ["shop_id"], 2: [1], 5: [2]}), workbook({1: ["store"], 2: [3]})
     files = delivered("sales", sales, sales[:99], sales, workbook({1: ["shop_id"]}))
-    files += delivered("stock", b"", stock, first_id=5)
+    files += delivered("stock", b"", stock, first_id=5) + delivered("prices", stock, first_id=7)
     data_dir = write_tables(tmp_path / "in", workbook_files=files)
     assert rows_of(interrupted(stream_workbook_ingest, data_dir, "sales")) == [
         (1, "sales", "loaded", 2),
@@ -74,9 +74,11 @@ def test_each_workbook_enters_the_ledger_once(spark, interrupted, tmp_path):
         (4, "sales", "loaded", 0),
         (5, "stock", "unreadable", 0),
         (6, "stock", "loaded", 1),
+        (7, "prices", "unreadable", 0),
     ]
     intake = WorkbookIntake(spark, str(tmp_path / "out"))
-    assert rows_of(intake.quarantine.read().select("file_name")) == [("sales_2",), ("stock_5",)]
+    set_aside = rows_of(intake.quarantine.read().select("file_name"))
+    assert set_aside == [("prices_7",), ("sales_2",), ("stock_5",)]
     assert intake.tables["sales"].read().count() == 4
 
 
