@@ -97,5 +97,6 @@ def _salted_join(
     counted = lookup.rows.groupBy(*lookup.rows.columns).agg(F.count("*").alias(_COPIES))
     right = with_pieces(counted).withColumn(_SALT, every_piece).drop(_KEY, _PIECES)
     every_copy = F.explode(F.sequence(F.lit(1), F.coalesce(_COPIES, F.lit(1))))
-    joined = left.join(right, [*lookup.keys, _SALT], "left")
+    # Spark estimates from compressed file sizes, and might broadcast what was measured as large.
+    joined = left.join(right.hint("merge"), [*lookup.keys, _SALT], "left")
     return joined.withColumn(_COPIES, every_copy).drop(_SALT, _COPIES)

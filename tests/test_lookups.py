@@ -42,6 +42,15 @@ def test_a_large_lookup_spreads_frequent_and_null_keys(facts, names, as_if_large
     assert max(per_task) < 30_000 / 4
 
 
+def test_the_measured_size_overrules_an_estimate_by_spark(facts, names, configure, capsys):
+    configure(BROADCAST_BYTES.key, "0")
+    joined = attach(facts, Lookup.stored(names, ["key"]))
+    joined.collect()
+    joined.explain()
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert "SortMergeJoin" in final_plan
+
+
 def test_long_text_counts_towards_the_size(spark, configure):
     configure(BROADCAST_BYTES.key, "1000")
     wordy = small_table(spark, [(1, "x" * 2_000)], "key int, name string")
