@@ -17,7 +17,7 @@ from shelfcast.schemas import (
     schema_of,
     types_of,
 )
-from shelfcast.sources.incremental import Delivery, IncrementalTable
+from shelfcast.sources.incremental import Delivery
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.workbooks import parse_workbooks
 from shelfcast.streaming.job import BatchwiseJob
@@ -40,15 +40,13 @@ class WorkbookIntake(BatchwiseJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.tables = {
-            layout.kind: IncrementalTable(
-                spark,
-                self.path(layout.kind),
-                schema_of(file_id=LONG, row_no=INT, **types_of(layout.schema)),
+            layout.kind: self.table(
+                layout.kind, schema_of(file_id=LONG, row_no=INT, **types_of(layout.schema))
             )
             for layout in _LAYOUTS
         }
-        self.quarantine = IncrementalTable(spark, self.path("quarantine"), _QUARANTINE)
-        self.ledger = IncrementalTable(spark, self.path("ledger"), _LEDGER)
+        self.quarantine = self.table("quarantine", _QUARANTINE)
+        self.ledger = self.table("ledger", _LEDGER)
 
     def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         parsed = map_together(self.spark, partial(self._load, delivery, batch), _LAYOUTS)

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from shelfcast.runtime import on_all_cores, output_folder
 from shelfcast.schemas import SHOP_SALES
 from shelfcast.sources import folders
-from shelfcast.sources.incremental import Delivery
+from shelfcast.sources.incremental import Delivery, IncrementalTable
 from shelfcast.sources.stages import is_finished, write_stage
 
 _MOST_BYTES_PER_BATCH = 256 * 2**30
@@ -32,6 +32,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = folders.join(output_folder(spark, output_dir), self.name)
+        self._tables: list[IncrementalTable] = []
 
     @abstractmethod
     def sink(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -76,9 +77,21 @@ class StreamJob(ABC):
             self.catch_up(landing)
         return self.result()
 
+    def compact(self) -> None:
+        """Merge the many small files that batches have appended. The stream must be stopped."""
+        for table in self._tables:
+            table.compact()
+
     def path(self, name: str) -> str:
         return folders.join(self.folder, name)
 
+    def table(
+        self, name: str, schema: StructType, partition: Column | None = None
+    ) -> IncrementalTable:
+        """Declare one of the job's stored tables."""
+        self._tables.append(IncrementalTable(self.spark, self.path(name), schema, partition))
+        return self._tables[-1]
+
 
 class BatchwiseJob(StreamJob):
     """A job that applies each batch to `IncrementalTable`s, which ignore a batch offered twice."""

@@ -31,6 +31,7 @@ def follow_landing(
     landing_dir: str,
     output_dir: str,
     every: str | None = None,
+    compact: bool = False,
     data_dir: str | None = None,
     model_path: str | None = None,
     from_period: int = VAL_PERIOD,
@@ -38,6 +39,7 @@ def follow_landing(
     """Process newly landed files and stop or, with `every` such as '1 minute', keep running.
 
     'enriched_sales' needs the stock and catalogue in `data_dir`; 'live_scores' a `model_path`.
+    With `compact`, the small files of earlier batches are merged first, except for 'live_scores'.
     """
     if stream in _SELF_CONTAINED:
         job = _SELF_CONTAINED[stream](spark, output_dir)
@@ -47,5 +49,7 @@ def follow_landing(
         job = ScoredSales(spark, model_path, from_period, output_dir)
     else:
         raise ValueError(f"The stream {stream!r} is unknown, or lacks its data_dir or model_path")
+    if compact:
+        job.compact()
     job.start(landing_dir, every).awaitTermination()
     return job.result()

@@ -17,7 +17,7 @@ from shelfcast.plans.training.scoring import SALE_MODEL_NAME, store_sale_model
 from shelfcast.runtime import output_folder, small_table
 from shelfcast.schemas import DATE, DOUBLE, INT, LONG, PERIOD, SALE, STOCK_DAYS, STRING, schema_of
 from shelfcast.sources import folders
-from shelfcast.sources.incremental import Delivery, IncrementalTable
+from shelfcast.sources.incremental import Delivery
 from shelfcast.sources.tables import read_catalog, read_sales, read_stock
 from shelfcast.streaming.job import BatchwiseJob, StreamJob
 
@@ -49,7 +49,7 @@ class EnrichedSales(BatchwiseJob):
             Lookup.stored(stock_days(stock), STOCK_KEY),
             Lookup.stored(item_categories(catalog), ["item_id"]),
         )
-        self.sales = IncrementalTable(self.spark, self.path("sales"), self._SCHEMA)
+        self.sales = self.table("sales", self._SCHEMA)
 
     def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         enriched = attach(batch, *self.lookups).fillna({STOCK_DAYS: 0.0, **UNKNOWN_CATEGORY})
@@ -71,7 +71,7 @@ class UniqueSales(BatchwiseJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         month = period_of(F.col("sale_date"))
-        self.sales = IncrementalTable(spark, self.path("sales"), SALE, month)
+        self.sales = self.table("sales", SALE, month)
 
     def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         arrived, seen = batch.select(*SALE.names).distinct(), self.sales.read_near(batch)

@@ -8,7 +8,7 @@ from shelfcast.functions.numeric import mean_of
 from shelfcast.operators.quality import first_per_key
 from shelfcast.runtime import checkpointed
 from shelfcast.schemas import DATE, DOUBLE, LONG, TIME_ORDER, UNITS, schema_of
-from shelfcast.sources.incremental import Delivery, IncrementalTable
+from shelfcast.sources.incremental import Delivery
 from shelfcast.sources.tables import read_sales
 from shelfcast.streaming.job import BatchwiseJob
 
@@ -28,7 +28,7 @@ class DailySales(BatchwiseJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         schema = schema_of(sale_date=DATE, n_rows=LONG, units=DOUBLE, promo_units=DOUBLE)
-        self.days = IncrementalTable(spark, self.path("days"), schema, F.year("sale_date"))
+        self.days = self.table("days", schema, F.year("sale_date"))
 
     def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         amounts = batch.where(F.isnotnull("sale_date")).select(
@@ -61,8 +61,8 @@ class BrandStatistics(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.sums = IncrementalTable(spark, self.path("sums"), self._SUMS, _bucket_of("brand_id"))
-        self.counted_items = IncrementalTable(spark, self.path("counted_items"), self._ITEMS)
+        self.sums = self.table("sums", self._SUMS, _bucket_of("brand_id"))
+        self.counted_items = self.table("counted_items", self._ITEMS)
 
     def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         counted = self.counted_items.read().withColumn("counted", F.lit(True))
@@ -105,7 +105,7 @@ class ItemHistory(BatchwiseJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         schema = schema_of(item_id=LONG, n_rows=LONG, latest=ArrayType(self._SALE))
-        self.items = IncrementalTable(spark, self.path("items"), schema, _bucket_of("item_id"))
+        self.items = self.table("items", schema, _bucket_of("item_id"))
 
     def apply(self, delivery: Delivery, batch: DataFrame) -> None:
         self.items.merge(delivery, batch.dropna(subset=["item_id", "sale_date"]), self._advanced)

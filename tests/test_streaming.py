@@ -21,7 +21,7 @@ from shelfcast.streaming.summaries import (
     stream_item_lag_state,
 )
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.made_up import delivered, workbook, write_tables
+from tests.made_up import delivered, sale, workbook, write_tables
 
 
 @pytest.fixture
@@ -110,6 +110,17 @@ def test_a_landing_folder_is_followed_file_by_file(spark, awkward_dir, tmp_path)
     assert_same_rows(result, run_sql(definition("stream_item_lag_state"), awkward_dir))
 
 
+def test_copies_are_still_recognised_after_a_compaction(spark, tmp_path):
+    landing, output_dir = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for number, shop_id in enumerate([1, 2, 1]):
+        folder = write_tables(tmp_path / str(number), shop_sales=[sale(number, shop_id=shop_id)])
+        pq.write_table(pq.read_table(f"{folder}/shop_sales.parquet"), landing / f"{number}.parquet")
+        result = follow_landing(spark, "unique_sales", str(landing), output_dir, compact=True)
+    assert rows_of(result.select("shop_id")) == [(1,), (2,)]
+    assert len(result.inputFiles()) == 1
+
+
 def test_a_backfill_does_not_resume_on_another_table(spark, awkward_dir, small_dir):
     job = DailySales(spark)
     job.backfill(read_sales(spark, awkward_dir), n_deliveries=1)
