@@ -2,9 +2,9 @@
 
 import logging
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
@@ -89,6 +89,14 @@ class TreeModel:
         prepared = PipelineModel(self.pipeline.stages[:-1]).transform(labelled)
         return [math.sqrt(loss) for loss in self.trees.evaluateEachIteration(prepared, "squared")]
 
+    def first_trees(self, n_trees: int) -> "TreeModel":
+        """A boosted model as it stood after `n_trees` trees. No row is read again."""
+        if self.settings.learner != "boosted" or not 1 <= n_trees <= self.settings.max_trees:
+            raise ValueError(f"Cannot keep {n_trees} trees of: {self.settings.describe()}")
+        stages = [*self.pipeline.stages[:-1], _shortened(self.trees, n_trees)]
+        settings = replace(self.settings, max_trees=n_trees)
+        return replace(self, pipeline=PipelineModel(stages), settings=settings)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, replacing an earlier one. The summary, written last, completes it."""
         if not folders.holds_only(spark, path, f"{{metadata,stages,{_SUMMARY},.*.crc,.draft-*}}"):
@@ -129,6 +137,14 @@ def _preparation(spec: ModelSpec) -> list[Transformer]:
     ]
 
 
+def _shortened(ensemble: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
+    """MLlib builds an ensemble from given trees only through its Java API."""
+    jvm, whole = SparkContext.getOrCreate()._jvm, ensemble._to_java()
+    trees, weights = whole.trees()[:n_trees], whole.treeWeights()[:n_trees]
+    shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights)
+    return GBTRegressionModel._from_java(shorter.copy(whole.extractParamMap()))
+
+
 def _task_count(spark: SparkSession, n_rows: int) -> int:
     one_wave = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
     return max(2, one_wave, math.ceil(n_rows / _MOST_ROWS_PER_TASK))

@@ -1,7 +1,7 @@
 """Predictors of the daily model: calendar fields, lags and rolling means."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,9 @@ from shelfcast.functions.dates import date_parts, period_month, period_year
 from shelfcast.functions.numeric import log_feature, mean_of
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.outliers import Fence, fit_fences, within
+from shelfcast.operators.slices import has_crowded_key
 from shelfcast.operators.splits import TEST_PERIOD, VAL_PERIOD, period_split
-from shelfcast.runtime import run_together
+from shelfcast.runtime import in_scratch, run_together
 from shelfcast.schemas import PERIOD, STOCK_DAYS, TIME_ORDER, UNITS
 
 MeanScope = Literal["table", "item"]
@@ -21,7 +22,7 @@ LAGS, MEAN_SIZE = (1, 2), 3
 # Joins can repeat a sale, so the attached columns complete the time order of clean sales.
 COPY_ORDER = (STOCK_DAYS, "item_category_id", "item_category")
 
-_COPY_NO = "_copy_no"
+_COPY_NO, _COPY_ID = "_copy_no", "_copy_id"
 
 
 def lag_name(back: int) -> str:
@@ -80,6 +81,32 @@ def with_rolling_means(
     return ordered.with_lags(value, earlier).with_columns(features).drop(*earlier)
 
 
+@dataclass(frozen=True)
+class SalesInTime:
+    """Clean sales in time order: slices are cut on `order_by`, and `then_by` settles its ties."""
+
+    rows: DataFrame
+    n_rows: int
+    order_by: tuple[str, ...] = TIME_ORDER
+    then_by: tuple[str, ...] = COPY_ORDER
+
+    @classmethod
+    def of(cls, clean: DataFrame) -> "SalesInTime":
+        """Cut between sales or, if the joins repeated one too often for a task, between copies.
+
+        Copies may be identical, so they get an id, which is stored to be the same in every pass.
+        """
+        n_rows = clean.count()
+        if not has_crowded_key(clean, ["row_id"], n_rows):
+            return cls(clean, n_rows)
+        told_apart = in_scratch(clean.withColumn(_COPY_ID, F.monotonically_increasing_id()))
+        return cls(told_apart, n_rows, (*TIME_ORDER, *COPY_ORDER, _COPY_ID), ())
+
+    def ordered(self, *keys: str) -> OrderedRows:
+        """The sales in order within the keys, or else across the table."""
+        return OrderedRows.of(self.rows, self.order_by, keys, self.then_by, self.n_rows)
+
+
 def with_sales_history(clean: DataFrame, mean_scope: MeanScope = "table") -> DataFrame:
     """Add `row_pos`, each item's lags and a forward-filled rolling mean to clean sales.
 
@@ -89,18 +116,19 @@ def with_sales_history(clean: DataFrame, mean_scope: MeanScope = "table") -> Dat
     if mean_scope not in ("table", "item"):
         raise ValueError(f"The scope of the mean is 'table' or 'item', not {mean_scope!r}")
 
-    n_rows, mean = clean.count(), mean_name(MEAN_SIZE)
-    by_item = OrderedRows.of(clean, TIME_ORDER, ["item_id"], then_by=COPY_ORDER, n_rows=n_rows)
+    sales, mean = SalesInTime.of(clean), mean_name(MEAN_SIZE)
+    by_item = sales.ordered("item_id")
 
     def numbered(lagged: OrderedRows) -> OrderedRows:
         rows = lagged.with_tie_break(_COPY_NO).rows
-        table = OrderedRows.of(rows, TIME_ORDER, then_by=[_COPY_NO], n_rows=n_rows)
-        return table.with_position("row_pos")
+        return replace(sales, rows=rows, then_by=(_COPY_NO,)).ordered().with_position("row_pos")
 
     if mean_scope == "item":
-        return numbered(with_history(by_item).with_filled(mean)).rows.drop(_COPY_NO)
-    table = numbered(with_history(by_item, means=()))
-    return table.rows_with_filled_mean(lag_name(1), MEAN_SIZE, mean).drop(_COPY_NO)
+        history = numbered(with_history(by_item).with_filled(mean)).rows
+    else:
+        table = numbered(with_history(by_item, means=()))
+        history = table.rows_with_filled_mean(lag_name(1), MEAN_SIZE, mean)
+    return history.drop(_COPY_NO, _COPY_ID)
 
 
 @dataclass(frozen=True)

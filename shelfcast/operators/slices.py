@@ -128,6 +128,16 @@ class Slices:
         return reached
 
 
+def has_crowded_key(df: DataFrame, keys: Sequence[str], n_rows: int) -> bool:
+    """Whether, going by a sample, the rows of some key would overfill a slice."""
+    n_slices = _slice_count(df.sparkSession, n_rows)
+    if n_slices < 2:
+        return False
+    sample_rows = min(n_rows, _SAMPLE_ROWS_PER_SLICE * n_slices)
+    sizes = df.select(*keys).sample(sample_rows / n_rows, seed=0).groupBy(*keys).count()
+    return not sizes.where(F.col("count") > sample_rows / n_slices).isEmpty()
+
+
 def _slice_count(spark: SparkSession, n_rows: int) -> int:
     for_all_cores = min(_SLICES_PER_TASK * parallelism(spark), n_rows // MIN_SLICE_ROWS.of(spark))
     return min(_MAX_SLICES, max(for_all_cores, math.ceil(n_rows / _TARGET_SLICE_ROWS)))

@@ -7,8 +7,7 @@ from shelfcast.models.importance import predictor_importance
 from shelfcast.models.settings import QUICK, ModelSpec, TreeSettings
 from shelfcast.models.validation import ablate
 from shelfcast.operators.encoding import encode_labels
-from shelfcast.operators.features import COPY_ORDER
-from shelfcast.operators.ordered import OrderedRows
+from shelfcast.operators.features import SalesInTime
 from shelfcast.operators.splits import in_split, training_size
 from shelfcast.operators.totals import STATISTICS
 from shelfcast.plans.cleaning.clean_table import clean_stage
@@ -46,16 +45,14 @@ def stock_feature_ablation(
 
     `stock_model_importance` gets the predictors of the model that has them, most used first.
     """
-    clean = clean_stage(spark, data_dir).where(F.isnotnull(UNITS))
-    n_rows = clean.count()
-    ordered = OrderedRows.of(clean, TIME_ORDER, then_by=COPY_ORDER, n_rows=n_rows)
-    numbered = ordered.with_position("row_pos").rows
+    sales = SalesInTime.of(clean_stage(spark, data_dir).where(F.isnotnull(UNITS)))
+    numbered = sales.ordered().with_position("row_pos").rows
     rows = in_scratch(
         encode_labels(numbered, {name: name for name in _ENCODED}, spread_by=ROW_ORDER)
         .withColumn("sale_date", F.unix_date("sale_date"))
         .fillna({STOCK_DAYS: 0.0})
     )
-    trains = F.col("row_pos") < training_size(n_rows)
+    trains = F.col("row_pos") < training_size(sales.n_rows)
     train, test = rows.where(trains), rows.where(~trains)
     variants = ablate(train, test, _CLEAN_MODEL, _STOCK_VARIANTS, settings)
 

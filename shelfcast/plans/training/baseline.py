@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.models.early_stopping import fit_until_stalled
 from shelfcast.models.importance import predictor_importance
 from shelfcast.models.settings import QUICK, TreeSettings
 from shelfcast.models.trees import TreeModel
-from shelfcast.models.tuning import cut_model, fit_until_stalled
 from shelfcast.models.validation import index_of_lowest, stability_by_fold
 from shelfcast.operators.errors import (
     error_histogram,
@@ -130,7 +130,7 @@ def early_stopping_curve(
         spark,
         lambda: model.error_curve(train),
         lambda: model.evaluate(val),
-        lambda: cut_model(model, train, best).save(spark, path),
+        lambda: model.first_trees(best).save(spark, path),
     )
     context = (settings.max_trees, patience, model.n_rows, on_val.n, on_val.baseline_rmse)
     points = [

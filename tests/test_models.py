@@ -7,10 +7,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from shelfcast.models import tuning
+from shelfcast.models.early_stopping import fit_until_stalled, stopping_point
 from shelfcast.models.importance import predictor_importance
 from shelfcast.models.settings import TUNED, ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
-from shelfcast.models.tuning import SearchSpace, cut_model, fit_until_stalled, stopping_point
+from shelfcast.models.tuning import SearchSpace, Trial, TrialRunner, search
 from shelfcast.models.validation import ablate, index_of_lowest, stability_by_fold
 from shelfcast.operators.errors import error_metrics, with_residual
 from shelfcast.operators.splits import ExpandingFolds
@@ -132,7 +134,17 @@ def test_early_stopping_gives_up_long_before_the_limit(rows):
     best = index_of_lowest(curve) + 1
     assert len(curve) == best + 2
     assert model.trees.getNumTrees <= 16
-    assert cut_model(model, train, best).evaluate(val).rmse == pytest.approx(min(curve))
+    assert model.first_trees(best).evaluate(val).rmse == pytest.approx(min(curve))
+
+
+def test_a_cut_model_equals_one_grown_to_that_size(spark, model, rows, tmp_path):
+    grown, cut = TreeModel.fit(rows, SPEC, replace(TINY, max_trees=2)), model.first_trees(2)
+    cut.save(spark, str(tmp_path))
+    assert_same_rows(TreeModel.load(spark, str(tmp_path)).predict(rows), grown.predict(rows))
+    assert_same_rows(predictor_importance(spark, cut), predictor_importance(spark, grown))
+    assert cut.error_curve(rows) == pytest.approx(model.error_curve(rows)[:2])
+    with pytest.raises(ValueError, match="4 trees"):
+        model.first_trees(4)
 
 
 def test_both_verdicts_on_stability(spark, rows):
@@ -161,6 +173,39 @@ def test_a_search_is_repeatable_and_stays_in_its_space():
         assert all(low <= getattr(settings, name) <= high for settings in drawn)
 
 
+def test_later_trials_close_in_on_the_best_settings():
+    def run(drawn):
+        return [Trial(s, abs(s.row_share - 0.9) + abs(s.feature_share - 0.6), 1) for s in drawn]
+
+    space = SearchSpace()
+    trials, blind = search(space, run, 60, seed=3), run(space.draw(60, seed=3))
+    assert len(set(trials)) == 60
+    assert search(space, run, 13, seed=3) == trials[:13]
+    assert sum(t.cv_rmse for t in trials[30:]) < sum(t.cv_rmse for t in blind[30:]) / 2
+    for name, (low, high) in vars(space).items():
+        assert all(low <= getattr(trial.settings, name) <= high for trial in trials)
+
+
+def test_a_resumed_search_refits_only_what_is_new(rows, tmp_path, monkeypatch):
+    fitted = []
+
+    def counting(train, val, spec, settings, patience):
+        fitted.append(settings)
+        return fit_until_stalled(train, val, spec, settings, patience)
+
+    def run(df, *drawn):
+        fitted.clear()
+        return TrialRunner(ExpandingFolds.of(df, ["id"], 2), SPEC, str(tmp_path)).run(drawn)
+
+    monkeypatch.setattr(tuning, "fit_until_stalled", counting)
+    stumps = replace(TINY, max_depth=1)
+    [first] = run(rows, stumps)
+    assert run(rows.repartition(3), stumps, TINY)[0] == first
+    assert fitted == [TINY, TINY]
+    run(rows.withColumn("y", F.when(F.col("id") == 5, 9.0).otherwise(F.col("y"))), stumps)
+    assert fitted == [stumps, stumps]
+
+
 def test_settings_survive_storage(spark, tmp_path):
     TUNED.save(spark, str(tmp_path / "settings"))
     assert TreeSettings.load(spark, str(tmp_path / "settings")) == TUNED
