@@ -42,6 +42,11 @@ def period_year(period: Column, first_year: int = FIRST_YEAR) -> Column:
     return (F.floor(period / 12) + first_year).cast("int")
 
 
+def first_of_month(year: Column, month: Column) -> Column:
+    """The first day of a month; null if the calendar has no such month."""
+    return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+
+
 def date_from_serial(serial: Column) -> Column:
     """The date of a spreadsheet day number (43101 is 2018-01-01), without its time of day.
 

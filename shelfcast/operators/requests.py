@@ -10,6 +10,8 @@ from shelfcast.functions.numeric import clip, mean_of
 from shelfcast.operators.enrichment import UNKNOWN_CATEGORY, catalog_by_item
 from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.operators.monthly import month_lag, month_mean, with_recent_units
+from shelfcast.operators.quality import any_null
+from shelfcast.runtime import run_together
 from shelfcast.schemas import FEATURE_TABLE, PAIR, PERIOD
 
 REQUEST_KEY = (PERIOD, *PAIR)
@@ -89,3 +91,35 @@ def history_features(requests: DataFrame, sales: DataFrame, attributes: Lookup)
     )
     described = with_item_attributes(recent, attributes, spread_by=["request_id"])
     return described.select("request_id", *MONTHLY_PREDICTORS)
+
+
+def history_status(requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each request's `history`: the first of these that holds for the sales before its period.
+
+    'incomplete' lacks part of its key, 'new_shop' and 'new_item' have never sold, 'new_pair' have
+    never sold together, 'dormant' has 0 units in each of the last three months; else 'active'.
+    """
+    pairs = Lookup.computed(sales.groupBy(*PAIR).agg(F.min(PERIOD).alias("pair_since")), PAIR)
+
+    def first_periods(key: str, name: str) -> Lookup:
+        return Lookup.computed(pairs.rows.groupBy(key).agg(F.min("pair_since").alias(name)), [key])
+
+    def is_new(since: str) -> Column:
+        return F.isnull(since) | (F.col(since) >= F.col(PERIOD))
+
+    recent, shops, items = run_together(
+        sales.sparkSession,
+        lambda: with_recent_units(requests, sales, n_months=3),
+        lambda: first_periods("shop_id", "shop_since"),
+        lambda: first_periods("item_id", "item_since"),
+    )
+    status = (
+        F.when(any_null(REQUEST_KEY), "incomplete")
+        .when(is_new("shop_since"), "new_shop")
+        .when(is_new("item_since"), "new_item")
+        .when(is_new("pair_since"), "new_pair")
+        .when(F.greatest(*(F.abs(month_lag(back)) for back in (1, 2, 3))) == 0, "dormant")
+        .otherwise("active")
+    )
+    known = attach(recent, pairs, shops, items, spread_by=["request_id"])
+    return known.select("request_id", *REQUEST_KEY, status.alias("history"))

@@ -1,11 +1,13 @@
 """The default daily model: its errors, its stability, its learning curve and what it relies on."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.early_stopping import fit_until_stalled
+from shelfcast.models.effects import partial_dependence, typical_values
 from shelfcast.models.importance import predictor_importance
 from shelfcast.models.settings import QUICK, TreeSettings
 from shelfcast.models.trees import TreeModel
@@ -26,11 +28,13 @@ from shelfcast.plans.training.inputs import (
     with_own_statistics,
     with_statistics_of,
 )
-from shelfcast.runtime import output_path, run_together, small_table
+from shelfcast.runtime import output_path, run_together, small_table, spread
+from shelfcast.schemas import STOCK_DAYS
 from shelfcast.sources import folders
 from shelfcast.sources.stages import write_reports, write_stage
 
 _SCORED_COLUMNS = ("row_pos", "shop_id", "item_id", "brand_id", "actual", "predicted", "residual")
+_EXPLAINED = ("promo", "spec_promo", "size_disc", STOCK_DAYS, "day_of_week", "lag_1")
 _QUICK_CURVE = replace(QUICK, max_trees=12)
 _CURVE = (
     "n_trees int, train_rmse double, val_rmse double, is_best boolean, max_trees int, "
@@ -107,6 +111,24 @@ def feature_importance(
     return predictor_importance(spark, model).withColumn("n_train", n_train)
 
 
+def feature_effects(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = _EXPLAINED,
+    settings: TreeSettings = QUICK,
+) -> DataFrame:
+    """The test month's mean prediction as each predictor in turn runs through its usual values.
+
+    Importance says how much the model relies on a predictor; this shows in which direction. All
+    other predictors stay as they were, so an effect that two of them share is split between them.
+    """
+    rows = labelled_features(spark, data_dir)
+    train = in_split(rows, "train")
+    tried = typical_values(train.select(*DAILY_MODEL.predictors), features)
+    model = TreeModel.fit(train, DAILY_MODEL, settings)
+    return partial_dependence(model, spread(in_split(rows, "test"), *ROW_ORDER), tried)
+
+
 def early_stopping_curve(
     spark: SparkSession,
     data_dir: str,

@@ -13,6 +13,7 @@ from shelfcast.plans.forecasting.comparison import compare_forecast_methods
 from shelfcast.plans.forecasting.daily_model import backtest_last_month, forecast_with_defaults
 from shelfcast.plans.forecasting.end_to_end import run_raw_to_forecast, run_stages
 from shelfcast.plans.forecasting.monthly_model import forecast_next_month, rolling_month_backtest
+from shelfcast.plans.forecasting.ranges import forecast_with_ranges
 from shelfcast.sources.stages import write_stage
 from shelfcast.sources.tables import SchemaError, read_requests
 from tests.comparing import assert_same_rows, rmse_of, run_sql
@@ -47,7 +48,7 @@ def test_held_out_labels_never_reach_the_backtest_model(spark, stages_dir, tmp_p
     assert_same_rows(first, second)
 
 
-@pytest.mark.parametrize("job", [forecast_with_defaults, forecast_next_month])
+@pytest.mark.parametrize("job", [forecast_with_defaults, forecast_next_month, forecast_with_ranges])
 def test_a_forecast_depends_only_on_what_is_requested(spark, awkward_dir, tmp_path, job):
     tables = awkward_tables()
     for request in tables["forecast_requests"]:
@@ -77,6 +78,21 @@ def test_busy_items_get_higher_monthly_forecasts(spark, medium_dir):
     assert rows.item_cnt_month.between(0, 20).all()
 
 
+def test_ranges_hold_their_share_of_an_unseen_month(spark, medium_dir, tmp_path):
+    month = run_sql(definition("monthly_demand_panel"), medium_dir).to_pandas()
+    month = month[month.date_block_num == 25].reset_index(names="request_id")
+    data_dir = write_tables(
+        tmp_path,
+        shop_sales=run_sql("FROM shop_sales WHERE date_block_num < 25", medium_dir).to_pylist(),
+        item_catalog=run_sql("FROM item_catalog", medium_dir).to_pylist(),
+        forecast_requests=month.to_dict("records"),
+    )
+    rows = forecast_with_ranges(spark, data_dir).toPandas().merge(month, on="request_id")
+    assert len(rows) == len(month)
+    assert rows.item_cnt_month.between(rows.low, rows.high).all()
+    assert 0.7 < rows.units.clip(0, 20).between(rows.low, rows.high).mean() < 0.9
+
+
 @pytest.mark.parametrize("answers", [[0], [0, 1, 1], [0, 1, 2]])
 def test_no_file_is_written_unless_each_request_has_one_forecast(spark, tmp_path, answers):
     forecasts = spark.range(1).select(
@@ -157,7 +173,7 @@ def test_all_inputs_are_checked_before_any_stage_runs(spark, tmp_path):
 
 def test_requests_are_answered_even_without_any_sales(spark, tmp_path):
     data_dir = write_tables(tmp_path, forecast_requests=awkward_tables()["forecast_requests"])
-    for job in (forecast_with_defaults, forecast_next_month):
+    for job in (forecast_with_defaults, forecast_next_month, forecast_with_ranges):
         assert [row.item_cnt_month for row in job(spark, data_dir).collect()] == [0] * 120
     assert backtest_last_month(spark, data_dir).isEmpty()
     assert rolling_month_backtest(spark, data_dir).isEmpty()

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import tuning
 from shelfcast.models.early_stopping import fit_until_stalled, stopping_point
+from shelfcast.models.effects import partial_dependence, typical_values
 from shelfcast.models.importance import predictor_importance
+from shelfcast.models.intervals import ErrorMargins
 from shelfcast.models.settings import TUNED, ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
 from shelfcast.models.tuning import SearchSpace, Trial, TrialRunner, search
@@ -18,7 +20,7 @@ from shelfcast.operators.errors import error_metrics, with_residual
 from shelfcast.operators.splits import ExpandingFolds
 from shelfcast.runtime import small_table
 from shelfcast.sources.tables import SchemaError
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
 SPEC = ModelSpec("y", ("strong", "gappy", "noise", "constant"), ids=("id",))
 TINY = TreeSettings(max_trees=3, max_depth=2, learning_rate=0.5, min_leaf_rows=1)
@@ -147,6 +149,27 @@ def test_a_cut_model_equals_one_grown_to_that_size(spark, model, rows, tmp_path)
         model.first_trees(4)
 
 
+def test_effects_equal_scoring_the_rows_once_per_value(model, rows):
+    tried = typical_values(rows, ["strong", "gappy", "constant"])
+    assert tried == {"strong": [0, 1, 2, 3], "gappy": [-1, 0, 1], "constant": [1]}
+    expected = [
+        (name, value, 600, model.evaluate(rows.withColumn(name, F.lit(value))).mean_predicted)
+        for name, values in tried.items()
+        for value in values
+    ]
+    found = partial_dependence(model, rows, tried)
+    assert_same_rows(found, small_table(rows.sparkSession, expected, found.schema.toDDL()))
+
+
+def test_margins_follow_the_level_of_the_forecast(spark):
+    slow = [(0.5, residual) for residual in (-1, 0, 2)] * 100
+    fast = [(9, residual) for residual in (3, 8)] * 15
+    rare = [(99, 50), (9, None)]
+    scored = small_table(spark, slow + fast + rare, "predicted double, residual double")
+    ranged = ErrorMargins.fit(scored, coverage=0.6).apply(scored.select("predicted").distinct())
+    assert rows_of(ranged) == [(0.5, -0.5, 2.5), (9, 9, 17), (99, 98, 101)]
+
+
 def test_both_verdicts_on_stability(spark, rows):
     folds = ExpandingFolds.of(rows, ["id"], 2).folds
     modest = stability_by_fold(spark, folds, SPEC.without("noise"), TINY)

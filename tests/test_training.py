@@ -80,6 +80,15 @@ def test_importance_ranks_all_twenty_predictors(spark, stages_dir, features):
         assert list(in_order[rank]) == list(range(1, 21))
 
 
+def test_the_model_expects_more_units_from_discounts(spark, stages_dir, features):
+    found = baseline.feature_effects(spark, stages_dir).toPandas().sort_values("value")
+    assert set(found.n) == {len(labels_of(features, "test"))}
+    curves = found.groupby("feature").mean_predicted
+    rise = curves.last() - curves.first()
+    assert rise["promo"] + rise["size_disc"] > 0
+    assert rise["days_with_0_balance"] <= 0
+
+
 def test_the_stored_model_is_cut_at_the_best_tree(spark, stages_dir, features, tmp_path):
     curve = baseline.early_stopping_curve(spark, stages_dir, str(tmp_path)).toPandas()
     [best] = curve[curve.is_best].itertuples()
@@ -180,6 +189,7 @@ def test_the_study_holds_out_the_latest_month(spark, stages_dir, tmp_path):
         (baseline.cross_validate_stability, 0),
         (baseline.early_stopping_curve, 0),
         (baseline.feature_importance, 20),
+        (baseline.feature_effects, 0),
         (selection.choose_best_model, 0),
         (selection.tune_boosted_trees, 0),
         (ablation.feature_group_ablation, 4),
