@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import period_of
 from shelfcast.functions.numeric import total
-from shelfcast.operators.reshape import as_rows
+from shelfcast.operators.lookups import Lookup
+from shelfcast.operators.reshape import as_rows, stack_tables
 from shelfcast.schemas import PERIOD, UNITS
 
 
@@ -61,6 +62,21 @@ def merge_copies(df: DataFrame, same: Sequence[str], id_column: str = "row_id")
     return df.groupBy(*same).agg(first_id, n_copies).select(id_column, *same, "n_copies")
 
 
+def unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each distinct arrived row that is not among those seen before; null equals null.
+
+    If the arrivals are measured as few, their hashes filter the seen rows during the scan, and a
+    long history is not shuffled for a small batch. Whole rows decide in either case.
+    """
+    row_hash = F.xxhash64(*arrived.columns).alias("_hash")
+    hashes = Lookup.stored(arrived.select(row_hash), ["_hash"])
+    if hashes.is_small:
+        seen = seen.select("*", row_hash).join(F.broadcast(hashes.rows), "_hash", "left_semi")
+    sides = stack_tables("_side", {"arrived": arrived, "seen": seen.select(*arrived.columns)})
+    is_new = F.every(F.col("_side") == "arrived").alias("_is_new")
+    return sides.groupBy(*arrived.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int = 1
 ) -> DataFrame:

@@ -24,13 +24,13 @@ from shelfcast.plans.forecasting.delivery import FORECAST_STAGE
 from shelfcast.runtime import map_together, output_folder
 from shelfcast.schemas import UNITS
 from shelfcast.sources import folders
-from shelfcast.sources.tables import read_tables
+from shelfcast.sources.tables import listing_checksum, read_tables
 
 logger = logging.getLogger(__name__)
 
 STAGES = (CLEAN_STAGE, FEATURE_STAGE, BACKTEST_STAGE, FORECAST_STAGE)
 
-_INPUTS = ("shop_sales", "stock_gaps", "item_catalog", "forecast_requests")
+_HISTORY, _REQUESTS = ("shop_sales", "stock_gaps", "item_catalog"), ("forecast_requests",)
 _UNITS_COLUMN = {CLEAN_STAGE: UNITS, FEATURE_STAGE: UNITS, BACKTEST_STAGE: "actual"}
 _RECEIPT = "_receipt.json"
 
@@ -53,12 +53,14 @@ def run_stages(
     """Run clean, features, backtest and forecast up to a last stage, skipping what is finished.
 
     A stage counts as finished only if its receipt, written after all of its outputs, names the
-    same parameters and the same build of the stage before it. The contents of `data_dir` are
-    taken as unchanged, so new data needs a new `output_dir`. Returns one row per stage.
+    same input files, the same parameters and the same build of the stage before it. New sales thus
+    rebuild every stage, and new requests only the forecast. Returns one row per stage.
     """
     if last_stage not in STAGES:
         raise ValueError(f"The last stage is one of {', '.join(STAGES)}, not {last_stage!r}")
-    read_tables(spark, data_dir, _INPUTS)
+    read_tables(spark, data_dir, (*_HISTORY, *_REQUESTS))
+    checksum = partial(listing_checksum, spark, data_dir)
+    history, requests = map_together(spark, checksum, [_HISTORY, _REQUESTS])
 
     def from_stored(job: Callable[..., DataFrame], **options: Any) -> Callable[[], DataFrame]:
         return partial(job, spark, output_dir, output_dir, **options)
@@ -69,11 +71,11 @@ def run_stages(
     forecast = from_stored(forecast_with_defaults, requests_dir=data_dir, settings=settings)
     # The stages of one step read only what earlier steps stored, and run at the same time.
     steps = [
-        [_Stage(CLEAN_STAGE, clean, {"data_dir": data_dir})],
+        [_Stage(CLEAN_STAGE, clean, {"inputs": history})],
         [_Stage(FEATURE_STAGE, from_stored(build_feature_table, **periods), periods)],
         [
             _Stage(BACKTEST_STAGE, backtest, asdict(settings)),
-            _Stage(FORECAST_STAGE, forecast, asdict(settings)),
+            _Stage(FORECAST_STAGE, forecast, {"inputs": requests, **asdict(settings)}),
         ],
     ]
 

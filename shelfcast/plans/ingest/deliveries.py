@@ -11,7 +11,12 @@ from shelfcast.functions.parsing import text_class
 from shelfcast.operators.reshape import stack_tables
 from shelfcast.runtime import output_folder
 from shelfcast.schemas import CATALOG_FILES, REQUEST_FILES, SALES_FILES, STOCK_FILES, FileLayout
-from shelfcast.sources.deliveries import load_text_files, load_workbooks, read_delivery_folder
+from shelfcast.sources.deliveries import (
+    load_lines,
+    load_text_files,
+    load_workbooks,
+    read_delivery_folder,
+)
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.text_files import text_records
 
@@ -58,11 +63,24 @@ def ingest_request_csv(
 
 
 def ingest_folder(
-    spark: SparkSession, files_path: str, kind: str, output_dir: str, workbooks: bool = False
+    spark: SparkSession,
+    files_path: str,
+    kind: str,
+    output_dir: str,
+    workbooks: bool = False,
+    by_line: bool = False,
 ) -> DataFrame:
-    """Load loose text files or workbooks of one kind: sales, stock, catalog or requests."""
+    """Load loose text files or workbooks of one kind: sales, stock, catalog or requests.
+
+    Quoted fields may hold line breaks, so a text file is read whole and has to stay below 2 GB.
+    With `by_line`, each line is taken as a record, and many tasks share a file of any size.
+    """
     if kind not in _LAYOUTS:
         raise ValueError(f"The kind of file is one of {', '.join(_LAYOUTS)}, not {kind!r}")
+    if by_line and workbooks:
+        raise ValueError("Only text files can be read by line")
+    if by_line:
+        return load_lines(spark, files_path, _LAYOUTS[kind], output_dir).accepted
     load = load_workbooks if workbooks else load_text_files
     return load(read_delivery_folder(spark, files_path, kind), _LAYOUTS[kind], output_dir).accepted
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from shelfcast.schemas import FileLayout
 from shelfcast.sources import folders
 from shelfcast.sources.stages import CheckedRows, write_with_quarantine
-from shelfcast.sources.text_files import parse_text_files
+from shelfcast.sources.text_files import line_records, parse_text_files, typed_records
 from shelfcast.sources.workbooks import parse_workbooks
 
+_TEXT_EVIDENCE = ["file_id", "row_no", "problem", "record"]
+
 
 def read_delivery_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The files under a path or glob, one per row, in the shape of the delivery tables.
@@ -33,8 +35,13 @@ def load_workbooks(files: DataFrame, layout: FileLayout, folder: str) -> Checked
 def load_text_files(files: DataFrame, layout: FileLayout, folder: str) -> CheckedRows:
     """Store the text files of a kind as `<kind>_csv`; overlong records are quarantined."""
     path = folders.join(folder, f"{layout.kind}_csv")
-    evidence = ["file_id", "row_no", "problem", "record"]
-    return _store(parse_text_files(files, layout), layout, path, evidence)
+    return _store(parse_text_files(files, layout), layout, path, _TEXT_EVIDENCE)
+
+
+def load_lines(spark: SparkSession, path: str, layout: FileLayout, folder: str) -> CheckedRows:
+    """`load_text_files` for loose files of any size that have one record per line."""
+    parsed = typed_records(line_records(spark, path, layout), layout)
+    return _store(parsed, layout, folders.join(folder, f"{layout.kind}_csv"), _TEXT_EVIDENCE)
 
 
 def _store(parsed: DataFrame, layout: FileLayout, path: str, evidence: list[str]) -> CheckedRows:

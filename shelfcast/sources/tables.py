@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.runtime import map_together
@@ -44,6 +45,14 @@ def read_tables(spark: SparkSession, data_dir: str, names: Collection[str]) -> d
     return dict(zip(names, tables, strict=True))
 
 
+def listing_checksum(spark: SparkSession, data_dir: str, names: Collection[str]) -> int:
+    """A number that changes when any file of these tables is added, removed or written again."""
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    [(checksum,)] = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect()
+    return checksum
+
+
 def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Store a new input table and return it. Inputs are never replaced."""
     conform(df, INPUT_TABLES[name], name).write.parquet(table_path(data_dir, name))

@@ -1,12 +1,13 @@
-"""Delivered text files, held as bytes in a table, split and typed without leaving the JVM."""
+"""Delivered text files, split into records and typed without leaving the JVM."""
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import decode_text, parse_as
-from shelfcast.runtime import spread
+from shelfcast.operators.ordered import OrderedRows
+from shelfcast.runtime import in_scratch, spread
 from shelfcast.schemas import FileLayout
 
 # Consecutive records that travel together when files are spread over tasks.
@@ -20,31 +21,43 @@ def text_records(files: DataFrame, layout: FileLayout) -> DataFrame:
     `too_long` says that the record has more fields than the header. A task only finds the record
     ends of a file. Fields are read after a shuffle, so one huge file occupies the whole cluster.
     """
-    separator = re.escape(layout.separator)
-    # A quote opens a quoted field only at the start of a field; anywhere else it is text.
-    quoted = rf'(?<![^{separator}\n])"(?:[^"]++|"")*+"'
-    record = rf'(?:[^"\r\n]++|{quoted}|"|\r(?!\n))++'
-
+    record = rf'(?:[^"\r\n]++|{_quoted_field(layout)}|"|\r(?!\n))++'
     text = decode_text(F.col("content"), layout.encoding)
     records = files.where(F.col("kind") == layout.kind).select(
         "file_id",
         F.posexplode(F.regexp_extract_all(text, F.lit(record), 0)).alias("row_no", "record"),
     )
-    separators = F.regexp_replace("record", rf"{quoted}|[^{separator}]++", "")
-    as_text = ", ".join(f"{name} string" for name in layout.schema.names)
-    return spread(records, "file_id", F.floor(F.col("row_no") / _RECORDS_PER_CHUNK)).withColumns(
-        {
-            "fields": F.from_csv("record", as_text, {"sep": layout.separator, "escape": '"'}),
-            "too_long": F.length(separators) >= len(layout.schema),
-        }
+    chunk = F.floor(F.col("row_no") / _RECORDS_PER_CHUNK)
+    return _with_fields(spread(records, "file_id", chunk), layout)
+
+
+def line_records(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
+    """The `text_records` of loose files in which every line is a record.
+
+    No task holds a whole file, so a file may be of any size, but no field may hold a line break.
+    """
+    line = decode_text(F.col("value").cast("binary"), layout.encoding)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace(line, r"\r\z", "").alias("record"),
     )
+    # Once stored, a line's place is the same in every pass.
+    stored = in_scratch(lines.where(F.col("record") != ""))
+    numbered = OrderedRows.of(stored, ["block", "place"], keys=["file_id"]).with_position("row_no")
+    return _with_fields(numbered.rows.drop("block", "place"), layout)
 
 
 def parse_text_files(files: DataFrame, layout: FileLayout) -> DataFrame:
+    """The `typed_records` of a table of files."""
+    return typed_records(text_records(files, layout), layout)
+
+
+def typed_records(records: DataFrame, layout: FileLayout) -> DataFrame:
     """Typed rows with `file_id` and `row_no`. An overlong one has a `problem` and its text."""
-    records = text_records(files, layout).where(F.col("row_no") > 0)
     too_long = F.col("too_long")
-    return records.select(
+    return records.where(F.col("row_no") > 0).select(
         "file_id",
         "row_no",
         *(
@@ -54,3 +67,20 @@ def parse_text_files(files: DataFrame, layout: FileLayout) -> DataFrame:
         F.when(too_long, "more fields than the header").alias("problem"),
         F.when(too_long, F.col("record")).alias("record"),
     )
+
+
+def _with_fields(records: DataFrame, layout: FileLayout) -> DataFrame:
+    content = rf"{_quoted_field(layout)}|[^{re.escape(layout.separator)}]++"
+    separators = F.regexp_replace("record", content, "")
+    as_text = ", ".join(f"{name} string" for name in layout.schema.names)
+    return records.withColumns(
+        {
+            "fields": F.from_csv("record", as_text, {"sep": layout.separator, "escape": '"'}),
+            "too_long": F.length(separators) >= len(layout.schema),
+        }
+    )
+
+
+def _quoted_field(layout: FileLayout) -> str:
+    """A quote opens a quoted field only at the start of a field; anywhere else it is text."""
+    return rf'(?<![^{re.escape(layout.separator)}\n])"(?:[^"]++|"")*+"'

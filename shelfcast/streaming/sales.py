@@ -1,8 +1,5 @@
 """Streams that pass sales on: enriched, without their copies, or scored."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +9,7 @@ from shelfcast.models.settings import QUICK, TreeSettings
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators.enrichment import STOCK_KEY, UNKNOWN_CATEGORY, item_categories, stock_days
 from shelfcast.operators.lookups import Lookup, attach
+from shelfcast.operators.quality import unseen_rows
 from shelfcast.operators.splits import VAL_PERIOD
 from shelfcast.plans.training.scoring import SALE_MODEL_NAME, store_sale_model
 from shelfcast.runtime import output_folder, small_table
@@ -74,9 +72,8 @@ class UniqueSales(BatchwiseJob):
         self.sales = self.table("sales", SALE, month)
 
     def apply(self, delivery: Delivery, batch: DataFrame) -> None:
-        arrived, seen = batch.select(*SALE.names).distinct(), self.sales.read_near(batch)
-        is_copy = reduce(and_, (arrived[name].eqNullSafe(seen[name]) for name in SALE.names))
-        self.sales.append(delivery, arrived.join(seen, is_copy, "left_anti"))
+        arrived, seen = batch.select(*SALE.names), self.sales.read_near(batch)
+        self.sales.append(delivery, unseen_rows(arrived, seen))
 
     def result(self) -> DataFrame:
         return self.sales.read()

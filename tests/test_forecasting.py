@@ -163,6 +163,24 @@ def test_only_finished_and_current_stages_are_reused(spark, awkward_dir, tmp_pat
     assert reused(test_period=24) == {"clean"}
 
 
+def test_new_input_rebuilds_the_stages_that_depend_on_it(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", **awkward_tables())
+
+    def rebuilt(**options):
+        stages = run_stages(spark, data_dir, str(tmp_path / "out"), settings=TINY, **options)
+        return {row.stage: row.n_rows for row in stages.collect() if not row.reused}
+
+    def shorten(table, n_rows):
+        path = f"{data_dir}/{table}.parquet"
+        pq.write_table(pq.read_table(path)[:n_rows], path)
+
+    assert len(rebuilt()) == 4
+    shorten("forecast_requests", 9)
+    assert rebuilt() == {"forecast": 9}
+    shorten("shop_sales", 0)
+    assert rebuilt(last_stage="clean") == {"clean": 0}
+
+
 def test_all_inputs_are_checked_before_any_stage_runs(spark, tmp_path):
     path = f"{write_tables(tmp_path / 'in')}/forecast_requests.parquet"
     pq.write_table(pq.read_table(path).drop_columns("shop_id"), path)

@@ -310,6 +310,26 @@ def test_loose_files_are_loaded_from_a_folder(spark, tmp_path):
     assert rows_of(loaded.drop("file_id")) == [(1, 1, 26, None, None, None)]
 
 
+def test_a_file_shared_by_tasks_reads_like_a_whole_one(spark, tmp_path, configure, as_if_large):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    # Made up for the test, including empty, short and overlong lines.
+    endings = [';7;8;"Духи; вода"\r\n', ";x\n\n", ";1;2;3;4\n", ";;9; Крем\r\n\r\n"]
+    lines = [f"{number}{endings[number % 4]}" for number in range(600)]
+    (tmp_path / "in").mkdir()
+    for name, own in {"long.csv": lines, "short.csv": [*lines[:3], "last"]}.items():
+        text = "".join([";".join(CATALOG_FILES.headers), "\n", *own])
+        (tmp_path / "in" / name).write_bytes(text.encode("windows-1251"))
+
+    def load(name, **options):
+        source, output_dir = str(tmp_path / "in"), str(tmp_path / name)
+        rows = deliveries.ingest_folder(spark, source, "catalog", output_dir, **options)
+        return rows_of(rows)
+
+    shared = load("shared", by_line=True)
+    assert len(shared) == 453
+    assert shared == load("whole")
+
+
 def test_imported_tables_hold_what_was_delivered(spark, medium_dir, tmp_path):
     summary = import_deliveries(spark, medium_dir, str(tmp_path))
     counts = {row[0]: row[1:] for row in summary.collect()}

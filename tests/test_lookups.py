@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.encoding import encode_labels
 from shelfcast.operators.lookups import Lookup, attach
+from shelfcast.operators.quality import unseen_rows
 from shelfcast.runtime import BROADCAST_BYTES, small_table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -51,6 +52,19 @@ def test_the_measured_size_overrules_an_estimate_by_spark(facts, names, configur
     assert "SortMergeJoin" in final_plan
 
 
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_only_a_small_batch_filters_the_history(spark, configure, capsys, limit):
+    configure(BROADCAST_BYTES.key, str(limit))
+    # The rows (1, null) and (null, 1) have the same hash, and so have 0 and -0.
+    schema = "a double, b double"
+    seen = small_table(spark, [(1, None), (0.0, 0.0), (5, 5)], schema)
+    arrived = small_table(spark, [(1, None), (None, 1), (-0.0, 0), (2, 2)] * 2, schema)
+    fresh = unseen_rows(arrived, seen)
+    fresh.explain()
+    assert ("LeftSemi" in capsys.readouterr().out) == (limit > 0)
+    assert rows_of(fresh) == [(None, 1), (2, 2)]
+
+
 def test_long_text_counts_towards_the_size(spark, configure):
     configure(BROADCAST_BYTES.key, "1000")
     wordy = small_table(spark, [(1, "x" * 2_000)], "key int, name string")
