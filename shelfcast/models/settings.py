@@ -109,4 +109,12 @@ TUNED = TreeSettings(
     feature_share=0.694,
     max_bins=449,
 )
-PRESETS = {"quick": QUICK, "standard": STANDARD, "tuned": TUNED}
+PRESETS = {
+    "quick": QUICK,
+    "standard": STANDARD,
+    "tuned": TUNED,
+    # Full-size rivals of the standard model: large steps, many small steps, and no boosting.
+    "eager": TreeSettings(learning_rate=0.3, max_depth=6, min_leaf_rows=1),
+    "patient": TreeSettings(max_trees=1000, learning_rate=0.03, max_depth=6, min_leaf_rows=1),
+    "forest": TreeSettings(learner="forest", max_depth=10, feature_share=0.5),
+}

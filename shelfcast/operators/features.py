@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_parts, period_month, period_year
@@ -117,17 +117,25 @@ def with_sales_history(clean: DataFrame, mean_scope: MeanScope = "table") -> Dat
         raise ValueError(f"The scope of the mean is 'table' or 'item', not {mean_scope!r}")
 
     sales, mean = SalesInTime.of(clean), mean_name(MEAN_SIZE)
-    by_item = sales.ordered("item_id")
 
-    def numbered(lagged: OrderedRows) -> OrderedRows:
-        rows = lagged.with_tie_break(_COPY_NO).rows
-        return replace(sales, rows=rows, then_by=(_COPY_NO,)).ordered().with_position("row_pos")
+    def lagged() -> DataFrame:
+        if mean_scope == "item":
+            by_item = with_history(sales.ordered("item_id")).with_filled(mean)
+        else:
+            by_item = with_history(sales.ordered("item_id"), means=())
+        return by_item.with_tie_break(_COPY_NO).rows
 
+    def table_order() -> tuple[OrderedRows, Column]:
+        order = replace(sales, then_by=(_COPY_NO,)).ordered()
+        return order, order.position()
+
+    # Each order first takes narrow passes over the stored sales, and these can overlap.
+    rows, (table, position) = run_together(clean.sparkSession, lagged, table_order)
+    numbered = table.holding(rows).with_columns({"row_pos": position})
     if mean_scope == "item":
-        history = numbered(with_history(by_item).with_filled(mean)).rows
+        history = numbered.rows
     else:
-        table = numbered(with_history(by_item, means=()))
-        history = table.rows_with_filled_mean(lag_name(1), MEAN_SIZE, mean)
+        history = numbered.rows_with_filled_mean(lag_name(1), MEAN_SIZE, mean)
     return history.drop(_COPY_NO, _COPY_ID)
 
 

@@ -74,16 +74,23 @@ class OrderedRows:
         """Record how identical rows were ordered, so that a later ordering can agree with it."""
         return self.with_columns({name: F.row_number().over(self._window)})
 
-    def with_position(self, name: str) -> "OrderedRows":
-        """Add each row's position, counted from 0."""
+    def holding(self, df: DataFrame) -> "OrderedRows":
+        """This order for another view of the same rows, such as one with more columns."""
+        return replace(self, _df=self._slices.tag(df, _SLICE))
+
+    def position(self) -> Column:
+        """Each row's position, counted from 0, for `with_columns`."""
         in_slice = F.row_number().over(self._window).cast("bigint") - 1
-        return self._with_offset(name, in_slice, F.lit(1))
+        return in_slice + self._weight_of_earlier_slices(F.lit(1))
+
+    def with_position(self, name: str) -> "OrderedRows":
+        return self.with_columns({name: self.position()})
 
     def with_total_before(self, weight: str, name: str) -> "OrderedRows":
         """Add the sum of the whole-number column `weight` over all earlier rows."""
         earlier = self._window.rowsBetween(Window.unboundedPreceding, -1)
         in_slice = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        return self._with_offset(name, in_slice, F.col(weight))
+        return self.with_columns({name: in_slice + self._weight_of_earlier_slices(F.col(weight))})
 
     def with_lags(self, value: str, lags: Mapping[str, int]) -> "OrderedRows":
         """Add `value` as of so many rows earlier, under each name. A null key has no history."""
@@ -97,7 +104,7 @@ class OrderedRows:
         df = df.withColumn(_CARRY, self._values_before(self._df, value, max(lags.values())))
         rank = F.col(_RANK)
         whole = {
-            name: self._if_keyed(F.coalesce(name, self._carried(back - rank)))
+            name: self._if_keyed(F.coalesce(name, self._if_own(F.get(_CARRY, back - rank))))
             for name, back in lags.items()
         }
         return replace(self, _df=df.withColumns(whole).drop(_RANK, _CARRY))
@@ -108,7 +115,8 @@ class OrderedRows:
         df = self._df.withColumn("_filled", F.last(value, ignorenulls=True).over(so_far))
         known = self._df.where(F.col(value).isNotNull())
         df = df.withColumn(_CARRY, self._values_before(known, value, 1))
-        filled = F.coalesce(value, self._if_keyed(F.coalesce("_filled", self._carried(F.lit(0)))))
+        earlier = F.coalesce("_filled", self._if_own(F.get(_CARRY, 0)))
+        filled = F.coalesce(value, self._if_keyed(earlier))
         return replace(self, _df=df.withColumn(name or value, filled).drop("_filled", _CARRY))
 
     def rows_with_filled_mean(self, value: str, size: int, name: str) -> DataFrame:
@@ -158,10 +166,9 @@ class OrderedRows:
     def _if_keyed(self, value: Column) -> Column:
         return F.when(reduce(and_, map(F.isnotnull, self._keys)), value) if self._keys else value
 
-    def _carried(self, index: Column) -> Column:
+    def _if_own(self, carried: Column) -> Column:
         """A value carried into the row's slice, provided that it came from the row's own group."""
-        entry = F.get(_CARRY, index)
-        return F.when(entry["group"] == self._group, entry["value"])
+        return F.when(carried["group"] == self._group, carried["value"])
 
     def _in_cut_groups(self, df: DataFrame) -> DataFrame:
         return df.where(group_hash(self._keys).isin(*self._slices.cut_groups))
@@ -192,8 +199,8 @@ class OrderedRows:
             before.append((tails[number] + before[-1])[:depth])
         return self._per_slice(before, df.schema[value].dataType)
 
-    def _with_offset(self, name: str, in_slice: Column, weight: Column) -> "OrderedRows":
-        """Raise a total within the slice by the weight of the group's earlier slices."""
+    def _weight_of_earlier_slices(self, weight: Column) -> Column:
+        """The total weight that the row's group has in the slices ahead of the row's own."""
         before: list[list[str]] = [[] for _ in range(len(self._slices))]
         if self._slices.cuts:
             parts = self._in_cut_groups(self._df).groupBy(_SLICE, *self._keys)
@@ -205,10 +212,8 @@ class OrderedRows:
                 if group in seen:
                     before[number] = [f'{{"group":{group},"value":{seen[group]}}}']
                 seen[group] = seen.get(group, 0) + (part or 0)
-        df = self._df.withColumn(name, in_slice)
-        df = df.withColumn(_CARRY, self._per_slice(before, LongType()))
-        offset = F.coalesce(self._carried(F.lit(0)), F.lit(0))
-        return replace(self, _df=df.withColumn(name, F.col(name) + offset).drop(_CARRY))
+        carried = F.get(self._per_slice(before, LongType()), 0)
+        return F.coalesce(self._if_own(carried), F.lit(0))
 
 
 def cut_at_positions(

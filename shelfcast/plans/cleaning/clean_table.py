@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.enrichment import category_dictionary, clean_sales
 from shelfcast.operators.profiling import missing_shares
 from shelfcast.operators.reshape import stack_tables
-from shelfcast.runtime import in_scratch, output_folder, run_together
+from shelfcast.runtime import checkpointed, in_scratch, output_folder, run_together
 from shelfcast.schemas import CATALOG_FILES, CLEAN_SALES, NUMBERED_SALE, SALES_FILES, STOCK_FILES
 from shelfcast.sources import folders
 from shelfcast.sources.csv_tables import write_csv
@@ -27,8 +27,12 @@ def build_clean_sales(
     """
     folder = output_folder(spark, output_dir)
     sales = read_sales(spark, data_dir).select(*NUMBERED_SALE.names)
-    clean = write_stage(_cleaned(sales, data_dir), folders.join(folder, CLEAN_STAGE))
-    steps = {"before_joins": missing_shares(sales), "after_joins": missing_shares(clean)}
+    clean, before = run_together(
+        spark,
+        lambda: write_stage(_cleaned(sales, data_dir), folders.join(folder, CLEAN_STAGE)),
+        lambda: checkpointed(missing_shares(sales)),
+    )
+    steps = {"before_joins": before, "after_joins": missing_shares(clean)}
     write_stage(stack_tables("step", steps), folders.join(folder, "clean_report"))
     return clean
 
