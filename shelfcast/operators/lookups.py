@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from shelfcast.functions.numeric import total
-from shelfcast.runtime import BROADCAST_BYTES, checkpointed, parallelism
+from shelfcast.operators.slices import has_crowded_key
+from shelfcast.runtime import BROADCAST_BYTES, MIN_SLICE_ROWS, checkpointed, parallelism
 
 _ROW_OVERHEAD_BYTES, _FIELD_BYTES = 32, 8
 # A frequent key is spread until each of its pieces is about a quarter of one task's share.
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_PIECE = 100
 
-_KEY, _PIECES, _SALT, _COPIES = "_key", "_pieces", "_salt", "_copies"
+_KEY, _PIECES, _SALT, _COPIES, _FIRST_COPY = "_key", "_pieces", "_salt", "_copies", "_first_copy"
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,7 @@ class Lookup:
 
     rows: DataFrame
     keys: tuple[str, ...]
+    n_rows: int
     n_bytes: int
 
     @classmethod
@@ -37,8 +39,8 @@ class Lookup:
             if isinstance(column.dataType, StringType | BinaryType)
         ]
         fixed = F.count("*") * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns))
-        [(n_bytes,)] = rows.agg(sum(lengths, fixed)).collect()
-        return cls(rows, tuple(keys), n_bytes)
+        [(n_rows, n_bytes)] = rows.agg(F.count("*"), sum(lengths, fixed)).collect()
+        return cls(rows, tuple(keys), n_rows, n_bytes)
 
     @classmethod
     def computed(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -96,7 +98,22 @@ def _salted_join(
     # Identical lookup rows travel as one row with a count, and are repeated only after the join.
     counted = lookup.rows.groupBy(*lookup.rows.columns).agg(F.count("*").alias(_COPIES))
     right = with_pieces(counted).withColumn(_SALT, every_piece).drop(_KEY, _PIECES)
-    every_copy = F.explode(F.sequence(F.lit(1), F.coalesce(_COPIES, F.lit(1))))
     # Spark estimates from compressed file sizes, and might broadcast what was measured as large.
     joined = left.join(right.hint("merge"), [*lookup.keys, _SALT], "left")
-    return joined.withColumn(_COPIES, every_copy).drop(_SALT, _COPIES)
+    joined = joined.drop(_SALT).fillna({_COPIES: 1})
+    if has_crowded_key(lookup.rows, lookup.keys, lookup.n_rows):
+        joined = _share_out_copies(joined, spread_by)
+    every_copy = F.explode(F.sequence(F.lit(1), F.col(_COPIES)))
+    return joined.withColumn(_COPIES, every_copy).drop(_COPIES)
+
+
+def _share_out_copies(joined: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Split each row's count into runs for different tasks, so that none makes all its copies."""
+    spark, copies = joined.sparkSession, F.col(_COPIES)
+    run_length = F.lit(MIN_SLICE_ROWS.of(spark))
+    return (
+        joined.withColumn(_FIRST_COPY, F.explode(F.sequence(F.lit(0), copies - 1, run_length)))
+        .withColumn(_COPIES, F.least(copies - F.col(_FIRST_COPY), run_length))
+        .repartition(parallelism(spark), *spread_by, _FIRST_COPY)
+        .drop(_FIRST_COPY)
+    )

@@ -43,6 +43,14 @@ def test_a_large_lookup_spreads_frequent_and_null_keys(facts, names, as_if_large
     assert max(per_task) < 30_000 / 4
 
 
+def test_no_task_makes_all_copies_of_an_often_repeated_lookup_row(spark, facts, as_if_large):
+    repeated = spark.range(30_001).select(F.lit(1).alias("row_id"), F.lit("same").alias("name"))
+    joined = attach(facts, Lookup.stored(repeated, ["row_id"]))
+    assert_same_rows(joined, facts.join(repeated, "row_id", "left"))
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_the_measured_size_overrules_an_estimate_by_spark(facts, names, configure, capsys):
     configure(BROADCAST_BYTES.key, "0")
     joined = attach(facts, Lookup.stored(names, ["key"]))

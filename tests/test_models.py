@@ -223,7 +223,7 @@ def test_a_resumed_search_refits_only_what_is_new(rows, tmp_path, monkeypatch):
     monkeypatch.setattr(tuning, "fit_until_stalled", counting)
     stumps = replace(TINY, max_depth=1)
     [first] = run(rows, stumps)
-    assert run(rows.repartition(3), stumps, TINY)[0] == first
+    assert run(rows.repartition(3), stumps, TINY, TINY)[0] == first
     assert fitted == [TINY, TINY]
     run(rows.withColumn("y", F.when(F.col("id") == 5, 9.0).otherwise(F.col("y"))), stumps)
     assert fitted == [stumps, stumps]
