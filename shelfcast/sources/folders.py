@@ -3,6 +3,8 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -43,6 +45,19 @@ def create_scratch(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder of a new name in `parent`, and remove that folder when the block ends."""
+    path = join(parent, f"shelfcast-{uuid.uuid4().hex}")
+    create_scratch(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
