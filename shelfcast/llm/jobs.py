@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from shelfcast.llm.corpus import read_corpus_table, read_documents
 from shelfcast.llm.decontamination import flag_contamination
 from shelfcast.llm.divergence import apply_divergence_rules
+from shelfcast.llm.fuzzy_lines import LineSimilarity, remove_repeated_lines
 from shelfcast.llm.mixing import Mixture, mix_sources
+from shelfcast.llm.near_duplicates import Similarity, near_duplicate_classes
+from shelfcast.llm.pitman_yor import PitmanYor
+from shelfcast.llm.quality_classifier import QualitySettings, classify_quality, trusted_ids
+from shelfcast.llm.repeated_spans import remove_repeated_spans
 from shelfcast.llm.sharding import assign_shards
 from shelfcast.llm.token_store import write_tokens
 from shelfcast.runtime import output_path
@@ -25,6 +30,18 @@ def temperature_mix(
     return mix_sources(read_documents(spark, data_dir), Mixture(budget, target_entropy, max_epochs))
 
 
+def repeated_spans(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
+    """Cut out what earlier documents already say, and report the loss and a hash of the rest."""
+    cut = remove_repeated_spans(read_documents(spark, data_dir), length)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(
     spark: SparkSession, data_dir: str, threshold: float = 0.8
 ) -> DataFrame:
@@ -33,6 +50,32 @@ def benchmark_contamination(
     return flag_contamination(read_documents(spark, data_dir), benchmark, threshold)
 
 
+def perplexity_filter(
+    spark: SparkSession, data_dir: str, max_training_docs: int = QualitySettings.max_training_docs
+) -> DataFrame:
+    """Judge every document by a Kneser-Ney model of those that the `labels` table calls good."""
+    trusted = trusted_ids(read_corpus_table(spark, data_dir, "labels"))
+    settings = QualitySettings(max_training_docs=max_training_docs)
+    return classify_quality(read_documents(spark, data_dir), trusted, settings)
+
+
+def pitman_yor_scores(
+    spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2
+) -> DataFrame:
+    """Score every document by a Pitman-Yor model that learns from all folds but one.
+
+    A document's fold is the CRC-32 of its id as text, modulo `folds`.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out_fold
+    model = PitmanYor.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "perplexity"),
+    )
+
+
 def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its length, its repetition and its distance from its language."""
     return apply_divergence_rules(read_documents(spark, data_dir)).select(
@@ -41,6 +84,12 @@ def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Give every document the id of its class of exact and near copies, and keep one of each."""
+    classes = near_duplicate_classes(read_documents(spark, data_dir), Similarity(threshold))
+    return classes.select("doc_id", "class_id", "kept")
+
+
 def token_files(
     spark: SparkSession,
     data_dir: str,
@@ -69,3 +118,8 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> D
         *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def fuzzy_lines(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Return every text without the lines that stand earlier in the corpus, exactly or nearly."""
+    return remove_repeated_lines(read_documents(spark, data_dir), LineSimilarity(threshold))
