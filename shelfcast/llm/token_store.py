@@ -7,6 +7,7 @@ columns never touches the ids. `files` says where in the whole token stream each
 written last and marks the store as complete.
 """
 
+import os
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,13 +24,13 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm.corpus import texts_of
 from shelfcast.llm.scratch import freeing_shuffles
-from shelfcast.llm.word_encoder import WordEncoder, encode_texts, ignores_spacing
+from shelfcast.llm.word_encoder import WordEncoder, encode_texts, works_by_word
 from shelfcast.llm.words import in_portions
 from shelfcast.sources import folders
 from shelfcast.sources.stages import read_stage, replacing, write_stage
 
 _FILES = "file string, first_doc_id long, last_doc_id long, file_tokens long, file_start long"
-_ENCODED_BYTES = 8 * 2**20
+_ENCODED_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -147,8 +148,8 @@ def write_tokens(
 
     `tokenizer_file` is a JSON file of the `tokenizers` library, read where the application
     starts; its truncation and padding are switched off. `by_word` lets each worker encode a word
-    only once, and is for tokenizers that ignore white space between words; others are refused.
-    The columns named in `metadata` are stored as the fields of a struct of that name.
+    only once. It is for tokenizers that ignore case and spacing and split off punctuation; others
+    are refused. The columns named in `metadata` are stored as the fields of a struct of that name.
 
     A null or empty text is just its end id. Repeated rows are stored as often as they occur, and
     rows that share a `doc_id` lie in the order of their texts.
@@ -157,13 +158,15 @@ def write_tokens(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word and not ignores_spacing(tokenizer):
-        raise ValueError(f"The ids of {tokenizer_file} depend on the spacing between words")
+    if by_word and not works_by_word(tokenizer):
+        raise ValueError(f"The ids of {tokenizer_file} depend on case, spacing or punctuation")
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
     shared = spark.sparkContext.broadcast({"tokenizer": tokenizer.to_str()})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
+            # A task has one core, and further threads would only take time from other tasks.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             own = Tokenizer.from_str(shared.value["tokenizer"])
             shared.value["encoder"] = WordEncoder(own) if by_word else partial(encode_texts, own)
         for batch in in_portions(batches, _ENCODED_BYTES):
