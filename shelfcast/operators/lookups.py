@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ _ROW_OVERHEAD_BYTES, _FIELD_BYTES = 32, 8
 # A frequent key is spread until each of its pieces is about a quarter of one task's share.
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_PIECE = 100
+# Runs of copies reach tasks by hashing, which evens out only if they are short.
+_RUNS_PER_SLICE = 10
 
 _KEY, _PIECES, _SALT, _COPIES, _FIRST_COPY = "_key", "_pieces", "_salt", "_copies", "_first_copy"
 
@@ -52,16 +55,30 @@ class Lookup:
         """Whether the measured size allows a broadcast."""
         return self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
+    @cached_property
+    def is_crowded(self) -> bool:
+        """Whether some key has so many rows that one task should not join them all."""
+        return has_crowded_key(self.rows, self.keys, self.n_rows)
+
+    @property
+    def counted(self) -> DataFrame:
+        """Identical rows as one row with a count, to be repeated only after the join."""
+        return self.rows.groupBy(*self.rows.columns).agg(F.count("*").alias(_COPIES))
+
 
 def attach(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ("row_id",)) -> DataFrame:
     """Left-join every lookup to `facts`. Repeated lookup keys multiply; null keys match nothing.
 
     A lookup measured as small is broadcast. A larger one is joined by a shuffle in which the rows
     of each frequent key, null included, are dealt over several tasks by their `spread_by` columns.
+    Either way, the many matches of an often repeated lookup key are shared between tasks.
     """
     joined, n_facts = facts, None
     for lookup in lookups:
-        if lookup.is_small:
+        if lookup.is_small and lookup.is_crowded:
+            matched = joined.join(F.broadcast(lookup.counted), list(lookup.keys), "left")
+            joined = _with_every_copy(matched, lookup, spread_by)
+        elif lookup.is_small:
             joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), "left")
         else:
             n_facts = facts.count() if n_facts is None else n_facts
@@ -95,14 +112,16 @@ def _salted_join(
     one_piece = F.pmod(F.xxhash64(*spread_by), _PIECES)
     every_piece = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
     left = with_pieces(facts).withColumn(_SALT, one_piece).drop(_KEY, _PIECES)
-    # Identical lookup rows travel as one row with a count, and are repeated only after the join.
-    counted = lookup.rows.groupBy(*lookup.rows.columns).agg(F.count("*").alias(_COPIES))
-    right = with_pieces(counted).withColumn(_SALT, every_piece).drop(_KEY, _PIECES)
+    right = with_pieces(lookup.counted).withColumn(_SALT, every_piece).drop(_KEY, _PIECES)
     # Spark estimates from compressed file sizes, and might broadcast what was measured as large.
     joined = left.join(right.hint("merge"), [*lookup.keys, _SALT], "left")
-    joined = joined.drop(_SALT).fillna({_COPIES: 1})
-    if has_crowded_key(lookup.rows, lookup.keys, lookup.n_rows):
-        joined = _share_out_copies(joined, spread_by)
+    return _with_every_copy(joined.drop(_SALT), lookup, spread_by)
+
+
+def _with_every_copy(joined: DataFrame, lookup: Lookup, spread_by: Sequence[str]) -> DataFrame:
+    joined = joined.fillna({_COPIES: 1})
+    if lookup.is_crowded:
+        joined = _share_out_copies(joined, [*spread_by, *lookup.rows.columns])
     every_copy = F.explode(F.sequence(F.lit(1), F.col(_COPIES)))
     return joined.withColumn(_COPIES, every_copy).drop(_COPIES)
 
@@ -110,7 +129,7 @@ def _salted_join(
 def _share_out_copies(joined: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Split each row's count into runs for different tasks, so that none makes all its copies."""
     spark, copies = joined.sparkSession, F.col(_COPIES)
-    run_length = F.lit(MIN_SLICE_ROWS.of(spark))
+    run_length = F.lit(max(1, MIN_SLICE_ROWS.of(spark) // _RUNS_PER_SLICE))
     return (
         joined.withColumn(_FIRST_COPY, F.explode(F.sequence(F.lit(0), copies - 1, run_length)))
         .withColumn(_COPIES, F.least(copies - F.col(_FIRST_COPY), run_length))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.encoding import encode_labels
 from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.operators.quality import unseen_rows
-from shelfcast.runtime import BROADCAST_BYTES, small_table
+from shelfcast.runtime import BROADCAST_BYTES, parallelism, small_table
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -51,6 +51,17 @@ def test_no_task_makes_all_copies_of_an_often_repeated_lookup_row(spark, facts,
     assert max(per_task) < sum(per_task) / 4
 
 
+@pytest.mark.parametrize("name", ["'same'", "string(id)"])
+def test_the_matches_of_a_crowded_broadcast_key_are_shared_too(spark, facts, name):
+    repeated = spark.range(300_000).selectExpr("1L AS row_id", f"{name} AS name")
+    lookup = Lookup.stored(repeated, ["row_id"])
+    per_task = [
+        n for _, n in attach(facts, lookup).groupBy(F.spark_partition_id()).count().collect()
+    ]
+    assert lookup.is_small and sum(per_task) == 329_999
+    assert max(per_task) < 2 * sum(per_task) / parallelism(spark)
+
+
 def test_the_measured_size_overrules_an_estimate_by_spark(facts, names, configure, capsys):
     configure(BROADCAST_BYTES.key, "0")
     joined = attach(facts, Lookup.stored(names, ["key"]))
