@@ -44,6 +44,12 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """Aggregate: a number that changes with any value of distinct rows, whatever their order."""
+    # The hash skips nulls, so their places are hashed too.
+    return F.bit_xor(F.xxhash64(*columns, *map(F.isnull, columns)))
+
+
 def rmse(error: Column) -> Column:
     """Aggregate: the root mean squared error."""
     return F.sqrt(F.avg(error * error))

@@ -8,19 +8,21 @@ from shelfcast.runtime import output_folder, small_table
 from shelfcast.sources import folders
 
 
+def model_splits(spark: SparkSession, model: TreeModel) -> DataFrame:
+    """One row per split with its `treeID` and `gain`, from MLlib's own table of nodes."""
+    path = folders.join(output_folder(spark), "trees")
+    model.trees.write().save(path)
+    nodes = spark.read.parquet(folders.join(path, "data")).select("treeID", "nodeData.*")
+    return nodes.where(F.col("leftChild") >= 0)
+
+
 def predictor_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
     """Per predictor: its number of splits, its share of the loss removed, and its rank by each.
 
     Rows come most used first. MLlib's own importances ignore how much of each tree is applied, so
-    the figures are summed from the table of nodes in which it stores a model.
+    the figures are summed from the splits themselves.
     """
-    path = folders.join(output_folder(spark), "trees")
-    model.trees.write().save(path)
-    splits = (
-        spark.read.parquet(folders.join(path, "data"))
-        .select("treeID", "nodeData.*")
-        .where(F.col("leftChild") >= 0)
-    )
+    splits = model_splits(spark, model)
     loss_removed = F.col("gain") * F.col("impurityStats")[0]
     if model.settings.learner == "boosted":
         # After the first, a tree fits twice the residual and only a step of it is applied.

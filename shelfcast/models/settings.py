@@ -33,7 +33,10 @@ class ModelSpec:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size and the regularisation of an ensemble. A forest ignores the learning rate."""
+    """The size and the regularisation of an ensemble. A forest ignores the learning rate.
+
+    `min_gain` is the least fall in variance, per row of a node, for which that node is split.
+    """
 
     learner: Literal["boosted", "forest"] = "boosted"
     max_trees: int = 100
@@ -44,6 +47,7 @@ class TreeSettings:
     row_share: float = 1.0
     feature_share: float = 1.0
     max_bins: int = 255
+    min_gain: float = 0.0
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -75,6 +79,7 @@ class TreeSettings:
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": "all" if self.feature_share == 1 else str(self.feature_share),
             "maxBins": self.max_bins,
+            "minInfoGain": self.min_gain,
             "seed": self.seed,
         }
         if self.learner == "forest":
@@ -95,7 +100,7 @@ class TreeSettings:
         return cls(**json.loads(text))
 
 
-# Every tree level is a pass over the data, so jobs start from a few trees that take large steps.
+# For trying a job out: every tree level is a pass over the data, so a few trees take large steps.
 QUICK = TreeSettings(max_trees=8, learning_rate=0.5, max_depth=4, max_bins=64)
 STANDARD = TreeSettings()
 # Full-size settings tuned for daily sales.
@@ -103,7 +108,6 @@ TUNED = TreeSettings(
     max_trees=966,
     learning_rate=0.01356,
     max_depth=14,
-    max_leaves=298,
     min_leaf_rows=16,
     row_share=0.559,
     feature_share=0.694,

@@ -24,7 +24,7 @@ MISSING = -1e30
 
 _FEATURES = "_features"
 _SUMMARY = "_summary.json"
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 30_000, 2_000_000
+_ROWS_FOR_ONE_TASK, _MOST_ROWS_PER_TASK = 10_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -38,23 +38,31 @@ class TreeModel:
     mean_label: float
 
     @classmethod
-    def fit(cls, df: DataFrame, spec: ModelSpec, settings: TreeSettings) -> "TreeModel":
+    def fit(
+        cls,
+        df: DataFrame,
+        spec: ModelSpec,
+        settings: TreeSettings,
+        labels: DataFrame | None = None,
+    ) -> "TreeModel":
         """Fit on all rows that have a label. Without any, the model predicts 0.
 
-        Rows are first dealt out evenly by their ids. Training then uses every core even on a
-        narrow range of dates, and its result does not depend on how the input was stored.
+        Rows are first dealt out evenly by their ids, so the result depends neither on how the
+        input was stored nor on the size of the cluster. `labels` may give the same rows before
+        costly predictors were joined to them; they are then counted there.
         """
         require_columns(df, [spec.label, *spec.predictors, *spec.ids], "the training rows")
         spark = df.sparkSession
         # MLlib cuts the lineage of a long fit only where a checkpoint folder is set.
         shared_folder(spark)
         labelled = df.where(F.isnotnull(spec.label))
-        [(n_rows, mean_label)] = labelled.agg(F.count("*"), F.avg(spec.label)).collect()
+        counted = df if labels is None else labels
+        [(n_rows, mean_label)] = counted.agg(F.count(spec.label), F.avg(spec.label)).collect()
         if n_rows == 0:
             logger.warning("No row has a value in %s; the model will predict 0", spec.label)
             labelled = spark.range(1).select(*(F.lit(0.0).alias(name) for name in df.columns))
 
-        rows = labelled.repartition(_task_count(spark, n_rows), *spec.ids)
+        rows = labelled.repartition(_task_count(n_rows), *spec.ids)
         preparation = _preparation(spec)
         prepared = PipelineModel(preparation).transform(rows.sortWithinPartitions(*spec.ids))
         # MLlib reads its input four times before caching its own form, which needs the memory.
@@ -145,6 +153,10 @@ def _shortened(ensemble: GBTRegressionModel, n_trees: int) -> GBTRegressionModel
     return GBTRegressionModel._from_java(shorter.copy(whole.extractParamMap()))
 
 
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    one_wave = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
-    return max(2, one_wave, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+def _task_count(n_rows: int) -> int:
+    """Four times the rows get twice the tasks, until a task is full.
+
+    MLlib samples within each task's rows, so nothing but the number of rows may decide this.
+    """
+    doublings = math.ceil(math.log2(max(n_rows / _ROWS_FOR_ONE_TASK, 2)) / 2)
+    return max(2**doublings, math.ceil(n_rows / _MOST_ROWS_PER_TASK))

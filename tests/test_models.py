@@ -232,3 +232,22 @@ def test_a_resumed_search_refits_only_what_is_new(rows, tmp_path, monkeypatch):
 def test_settings_survive_storage(spark, tmp_path):
     TUNED.save(spark, str(tmp_path / "settings"))
     assert TreeSettings.load(spark, str(tmp_path / "settings")) == TUNED
+
+
+def test_every_drawn_depth_reaches_the_learner(spark):
+    drawn = {settings.max_depth: settings for settings in SearchSpace().draw(200, seed=0)}
+    assert sorted(drawn) == list(range(3, 16))
+    for depth, settings in [*drawn.items(), (14, TUNED)]:
+        assert settings.estimator("features", "label").getMaxDepth() == depth
+
+
+def test_a_seeded_model_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    table = spark.range(260_000).selectExpr("id", "sin(id) AS x", "sin(id) + cos(3 * id) AS y")
+    settings = TreeSettings(max_trees=2, max_depth=2, row_share=0.5, max_bins=16)
+
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = TreeModel.fit(table.coalesce(cores), ModelSpec("y", ("x",), ("id",)), settings)
+        return model.predict(table).toArrow()
+
+    assert_same_rows(predictions(4), predictions(8))
