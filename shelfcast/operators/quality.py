@@ -62,17 +62,26 @@ def merge_copies(df: DataFrame, same: Sequence[str], id_column: str = "row_id")
     return df.groupBy(*same).agg(first_id, n_copies).select(id_column, *same, "n_copies")
 
 
+def possibly_among(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All stored rows that equal a wanted one in its columns, and maybe others.
+
+    If the wanted rows are measured as few, their hashes filter the stored ones during the scan.
+    """
+    row_hash = F.xxhash64(*wanted.columns).alias("_hash")
+    hashes = Lookup.stored(wanted.select(row_hash), ["_hash"])
+    if not hashes.is_small:
+        return stored
+    hashed = stored.select("*", row_hash)
+    return hashed.join(F.broadcast(hashes.rows), "_hash", "left_semi").drop("_hash")
+
+
 def unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     """Each distinct arrived row that is not among those seen before; null equals null.
 
-    If the arrivals are measured as few, their hashes filter the seen rows during the scan, and a
-    long history is not shuffled for a small batch. Whole rows decide in either case.
+    A long history is not shuffled for a small batch; see `possibly_among`.
     """
-    row_hash = F.xxhash64(*arrived.columns).alias("_hash")
-    hashes = Lookup.stored(arrived.select(row_hash), ["_hash"])
-    if hashes.is_small:
-        seen = seen.select("*", row_hash).join(F.broadcast(hashes.rows), "_hash", "left_semi")
-    sides = stack_tables("_side", {"arrived": arrived, "seen": seen.select(*arrived.columns)})
+    near = possibly_among(seen, arrived).select(*arrived.columns)
+    sides = stack_tables("_side", {"arrived": arrived, "seen": near})
     is_new = F.every(F.col("_side") == "arrived").alias("_is_new")
     return sides.groupBy(*arrived.columns).agg(is_new).where("_is_new").drop("_is_new")
 

@@ -1,12 +1,13 @@
 """Monthly totals and corrected sales, merged delivery by delivery into stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import period_of
+from shelfcast.functions.numeric import checksum
 from shelfcast.operators.quality import any_null, first_per_key
 from shelfcast.runtime import output_folder, run_together
 from shelfcast.schemas import (
@@ -23,8 +24,12 @@ from shelfcast.schemas import (
 )
 from shelfcast.sources import folders
 from shelfcast.sources.incremental import Delivery, IncrementalTable
+from shelfcast.sources.stages import MismatchedStageError
 from shelfcast.sources.tables import read_sales
 
+# The deliveries cut from the sales table. Each is numbered by its last load time in microseconds.
+_BY_LOAD_TIME = "sales table by load time"
+
 
 class MonthlyTotals:
     """Units and row counts per shop, item and period, stored by period as `monthly_totals`."""
@@ -38,10 +43,20 @@ class MonthlyTotals:
 
     def add(self, delivery: str, sales: DataFrame) -> None:
         """Add sales to the months that they are booked in. A known delivery changes nothing."""
+        self._add(Delivery(delivery), sales)
+
+    def catch_up(self, sales: DataFrame, cutoffs: Sequence[str]) -> None:
+        """Add the rows of the sales table that are not yet counted, then offer the last again."""
+        counted = sales.select("row_id", "loaded_at", *self.KEY, UNITS)
+        deliveries = list(_unmerged(self.table, counted, cutoffs))
+        for delivery, rows in [*deliveries, *deliveries[-1:]]:
+            self._add(delivery, rows)
+
+    def _add(self, delivery: Delivery, sales: DataFrame) -> None:
         amounts = sales.dropna(subset=self.KEY).select(
             *self.KEY, F.col(UNITS).alias("units"), F.lit(1).alias("n_rows")
         )
-        self.table.add_up(Delivery(delivery), amounts, self.KEY)
+        self.table.add_up(delivery, amounts, self.KEY)
 
 
 class CurrentSales:
@@ -64,6 +79,20 @@ class CurrentSales:
             lambda: self.quarantine.append(Delivery(delivery), sales.where(keyless)),
         )
 
+    def catch_up(self, sales: DataFrame, cutoffs: Sequence[str]) -> None:
+        """Upsert the rows of the sales table that have not been applied yet."""
+        keyless = any_null(SALE_KEY)
+
+        def correct() -> None:
+            for delivery, rows in _unmerged(self.table, sales.where(~keyless), cutoffs):
+                self.table.merge(delivery, rows, self._newest)
+
+        def set_aside() -> None:
+            for delivery, rows in _unmerged(self.quarantine, sales.where(keyless), ()):
+                self.quarantine.append(delivery, rows)
+
+        run_together(sales.sparkSession, correct, set_aside)
+
     @staticmethod
     def _newest(stored: DataFrame, sales: DataFrame) -> DataFrame:
         newest_first = [F.desc("loaded_at"), F.desc("row_id")]
@@ -79,12 +108,11 @@ def refresh_monthly_totals(
     """Build the monthly totals by merging the sales in the deliveries in which they were loaded.
 
     A delivery ends before each cutoff day (UTC), and the last is offered twice, as after a retry.
-    Sales that arrive afterwards are added with `merge_delivery`.
+    Run again, it merges only the sales loaded since, whatever the cutoffs. It stops if sales that
+    it has merged have changed, or if `merge_delivery` has added sales that it cannot identify.
     """
     totals = MonthlyTotals(spark, output_folder(spark, output_dir))
-    deliveries = _by_load_time(read_sales(spark, data_dir), cutoffs)
-    for name, sales in [*deliveries, deliveries[-1]]:
-        totals.add(name, sales)
+    totals.catch_up(read_sales(spark, data_dir), cutoffs)
     return totals.table.read()
 
 
@@ -96,11 +124,11 @@ def upsert_sale_corrections(
 ) -> DataFrame:
     """Build the current sales by letting each delivery correct the rows of the earlier ones.
 
-    A delivery ends before each cutoff day (UTC). Later ones are applied with `merge_delivery`.
+    A delivery ends before each cutoff day (UTC). Running it again is safe in the same way as for
+    `refresh_monthly_totals`.
     """
     current = CurrentSales(spark, output_folder(spark, output_dir))
-    for name, sales in _by_load_time(read_sales(spark, data_dir), cutoffs):
-        current.upsert(name, sales)
+    current.catch_up(read_sales(spark, data_dir), cutoffs)
     return current.table.read().select(*NUMBERED_SALE.names)
 
 
@@ -114,10 +142,33 @@ def merge_delivery(spark: SparkSession, data_dir: str, delivery: str, output_dir
     return totals.table.read()
 
 
-def _by_load_time(sales: DataFrame, cutoffs: Sequence[str]) -> list[tuple[str, DataFrame]]:
-    deliveries = []
-    for day in sorted(set(map(date.fromisoformat, cutoffs))):
-        earlier = F.col("loaded_at") < datetime.combine(day, time(), UTC)
-        deliveries.append((f"loaded before {day}", sales.where(earlier)))
-        sales = sales.where(~earlier)
-    return [*deliveries, ("loaded last", sales)]
+def _unmerged(
+    table: IncrementalTable, sales: DataFrame, cutoffs: Sequence[str]
+) -> Iterator[tuple[Delivery, DataFrame]]:
+    """The sales loaded after all that `table` has merged, in deliveries that end at the cutoffs.
+
+    Each delivery notes the count and the checksum of all sales up to its end, by which the next
+    run knows that what it skips is what was merged.
+    """
+    others = table.deliveries()
+    last = others.pop(_BY_LOAD_TIME, None)
+    if others:
+        raise MismatchedStageError(f"{table.path} already holds the deliveries {sorted(others)}")
+    loaded = F.unix_micros("loaded_at")
+    ends = (datetime.combine(date.fromisoformat(day), time(), UTC) for day in cutoffs)
+    part = sum(((F.col("loaded_at") >= end).cast("int") for end in ends), F.lit(0))
+    if last is not None:
+        part = F.when(loaded > last.number, part)
+    summary = F.struct(F.min(loaded), F.max(loaded), F.count("*"), checksum(sales.columns))
+    parts = dict(sales.groupBy(part.alias("part")).agg(summary).collect())
+
+    _, _, n_merged, merged_checksum = parts.pop(None, (None, None, 0, 0))
+    if last is not None and last.note != [n_merged, merged_checksum]:
+        raise MismatchedStageError(f"The sales that {table.path} has merged have changed since")
+    for first, final, n_rows, rows_checksum in sorted(parts.values()):
+        n_merged, merged_checksum = n_merged + n_rows, merged_checksum ^ rows_checksum
+        delivery = Delivery(_BY_LOAD_TIME, final, [n_merged, merged_checksum])
+        in_time = F.col("loaded_at").between(
+            *(F.timestamp_micros(F.lit(at)) for at in (first, final))
+        )
+        yield delivery, sales.where(in_time)

@@ -41,6 +41,8 @@ MIN_SLICE_ROWS = Limit("spark.shelfcast.minSliceRows", 5_000)
 PERCENTILE_VALUES = Limit("spark.shelfcast.percentileValues", 200_000)
 # How many independent Spark actions, such as the fits of a search, are submitted together.
 CONCURRENT_ACTIONS = Limit("spark.shelfcast.concurrentActions", 6)
+# For how many further versions a superseded part of an incremental table stays readable.
+KEPT_VERSIONS = Limit("spark.shelfcast.keptVersions", 60)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -55,10 +57,15 @@ def spread(df: DataFrame, *by: Column | str) -> DataFrame:
     return df.repartition(max(cores, df.rdd.getNumPartitions()), *by)
 
 
-def on_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cluster; leave a large one alone."""
+def on_all_cores(scan: DataFrame, *by: Column | str, in_order: bool = False) -> DataFrame:
+    """Spread a scan that has too few splits to occupy the cluster; leave a large one alone.
+
+    Rows are hashed or, with `in_order`, cut into ranges.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartitionByRange(cores, *by) if in_order else scan.repartition(cores, *by)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -97,7 +104,7 @@ def output_path(spark: SparkSession, requested: str | None, name: str) -> str:
     return folders.join(output_folder(spark, requested), name)
 
 
-def in_scratch(df: DataFrame) -> DataFrame:
+def in_scratch(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `checkpointed`, for as many rows as the sales have.
 
     Parquet is smaller than a checkpoint and can be read by column, and it is gone when the
@@ -105,8 +112,9 @@ def in_scratch(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = output_path(spark, None, "rows")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

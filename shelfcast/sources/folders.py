@@ -27,6 +27,18 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def sizes_in(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size in bytes of each file in a folder, by name; none if the folder does not exist."""
+    file_system, location = _locate(spark, path)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    return {status.getPath().getName(): status.getLen() for status in listed}
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
     """Whether every name in a folder matches a glob; true if the folder does not exist."""
     file_system, location = _locate(spark, path)
@@ -53,9 +65,14 @@ def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this very run has made under a new, random name."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -3,24 +3,29 @@
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.numeric import total
-from shelfcast.runtime import small_table
+from shelfcast.runtime import KEPT_VERSIONS, small_table
 from shelfcast.sources import folders
 
-_PART = "part"
+_PART, _COMPACTION = "part", "compaction"
+_MOST_APPENDS = 16
 
 
 class Delivery(NamedTuple):
-    """A named delivery, or one of a named series, such as a stream, that is applied in order."""
+    """A named delivery, or one of a named series, such as a stream, that is applied in order.
+
+    The table remembers the `note`, any JSON value, of the last delivery of each name.
+    """
 
     name: str
     number: int = 0
+    note: Any = None
 
 
 @dataclass(frozen=True)
@@ -30,9 +35,10 @@ class _Version:
     applied: dict[str, int] = field(default_factory=dict)
     # For each partition, the folders under data/ that hold its current rows.
     partitions: dict[str, list[str]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def has(self, delivery: Delivery) -> bool:
-        return self.applied.get(delivery.name, -1) >= delivery.number
+        return delivery.name in self.applied and self.applied[delivery.name] >= delivery.number
 
 
 class IncrementalTable:
@@ -40,8 +46,9 @@ class IncrementalTable:
 
     A delivery writes only the partitions that it touches, into a new folder, and then publishes
     a small version file that lists the current folders. Until that file exists readers see the
-    previous version, so a stop at any moment loses and doubles nothing. Nothing is ever deleted.
-    A table takes one writer at a time.
+    previous version, so a stop at any moment loses and doubles nothing. A table takes one writer
+    at a time. That writer removes the folders which it has itself written once no recent version
+    lists them; it never removes any other.
     """
 
     def __init__(
@@ -49,6 +56,17 @@ class IncrementalTable:
     ) -> None:
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
         self._known: _Version | None = None
+        # The folders written here, with the last version that listed each.
+        self._own_folders: dict[str, int] = {}
+
+    def deliveries(self) -> dict[str, Delivery]:
+        """The last applied delivery of each name."""
+        version = self._latest()
+        return {
+            name: Delivery(name, number, version.notes.get(name))
+            for name, number in version.applied.items()
+            if name != _COMPACTION
+        }
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later deliveries do not affect the result."""
@@ -99,9 +117,29 @@ class IncrementalTable:
         version = self._latest()
         scattered = {name for name, where in version.partitions.items() if len(where) > 1}
         if scattered:
-            delivery = Delivery("compaction", version.number)
+            delivery = Delivery(_COMPACTION, version.number)
             self._replace(version, delivery, scattered, self._read(version, scattered))
 
+    def fold_appends(self, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the latest appends to an unpartitioned table by `condense` of them, if many.
+
+        An earlier folder is taken in only when the later ones have outgrown it, so each row is
+        rewritten a number of times that is logarithmic in the table's size.
+        """
+        version = self._latest()
+        for name, where in version.partitions.items():
+            if len(where) > _MOST_APPENDS:
+                sizes = [
+                    folders.total_size(self.spark, at) for at in self._folders(version, [name])
+                ]
+                outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+                first = next(outgrown, len(where) - 2)
+                latest = self._read(_Version(partitions={name: where[first:]}), [name])
+                folder, _ = self._write(condense(latest))
+                folded = version.partitions | {name: [*where[:first], folder]}
+                self._publish(version, Delivery(_COMPACTION, version.number), folded)
+                return
+
     def live_folders(self) -> list[str]:
         """The folders of the current version. A retention policy may remove the rest of data/."""
         version = self._latest()
@@ -152,6 +190,7 @@ class IncrementalTable:
             # Gives each small partition one file and splits a large one over many tasks.
             placed = placed.hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet(path)
+        self._own_folders[folder] = self._latest().number
         names = folders.names_in(self.spark, path)
         return folder, [name for name in names if name.startswith(f"{_PART}=")]
 
@@ -168,5 +207,17 @@ class IncrementalTable:
         self, version: _Version, delivery: Delivery, partitions: dict[str, list[str]]
     ) -> None:
         applied = version.applied | {delivery.name: delivery.number}
-        successor = _Version(version.number + 1, applied, partitions)
+        notes = version.notes | ({} if delivery.note is None else {delivery.name: delivery.note})
+        successor = _Version(version.number + 1, applied, partitions, notes)
         folders.publish_json(self.spark, self._version_path(successor.number), asdict(successor))
+        self._retire(successor)
+
+    def _retire(self, version: _Version) -> None:
+        listed = {folder for where in version.partitions.values() for folder in where}
+        oldest_kept = version.number - KEPT_VERSIONS.of(self.spark)
+        for folder, last_listed in list(self._own_folders.items()):
+            if folder in listed:
+                self._own_folders[folder] = version.number
+            elif last_listed < oldest_kept:
+                folders.remove_own(self.spark, folders.join(self.path, "data", folder))
+                del self._own_folders[folder]

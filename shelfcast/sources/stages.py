@@ -24,6 +24,10 @@ class UnfinishedStageError(FileNotFoundError):
     """A stage table is absent, or the job that wrote it did not finish."""
 
 
+class MismatchedStageError(ValueError):
+    """A stored table was made from other rows or settings than those that a job was given."""
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier table at `path`, and refuses to replace anything else."""
     if not folders.holds_only(df.sparkSession, path, _TABLE_ENTRIES):
@@ -56,6 +60,9 @@ def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a completely written stage table in its declared schema."""
     if not is_finished(spark, path):
         raise UnfinishedStageError(f"No finished table at {path}")
+    if folders.holds_only(spark, path, "{_*,.*}"):
+        # A partitioned table without rows has no file to take the columns from.
+        return spark.read.schema(schema).parquet(path)
     return conform(spark.read.parquet(path), schema, path)
 
 

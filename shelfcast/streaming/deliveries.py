@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.runtime import checkpointed, map_together, run_together
 from shelfcast.schemas import (
-    DELIVERED_FILES,
     INT,
     LONG,
     SALES_FILES,
@@ -18,7 +17,6 @@ from shelfcast.schemas import (
     types_of,
 )
 from shelfcast.sources.incremental import Delivery
-from shelfcast.sources.tables import read_table
 from shelfcast.sources.workbooks import parse_workbooks
 from shelfcast.streaming.job import BatchwiseJob
 
@@ -34,7 +32,7 @@ class WorkbookIntake(BatchwiseJob):
     """
 
     name = "workbook_intake"
-    source_schema = DELIVERED_FILES
+    source_table = "workbook_files"
     source_id = "file_id"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
@@ -82,4 +80,4 @@ def stream_workbook_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the delivered workbooks into sales and stock tables, and return the ledger."""
-    return WorkbookIntake(spark, output_dir).backfill(read_table(spark, data_dir, "workbook_files"))
+    return WorkbookIntake(spark, output_dir).replay(data_dir)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: the source, the checkpoint, and backfilling from a table."""
 
+import math
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
@@ -9,10 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.runtime import on_all_cores, output_folder
-from shelfcast.schemas import SHOP_SALES
+from shelfcast.schemas import INPUT_TABLES
 from shelfcast.sources import folders
 from shelfcast.sources.incremental import Delivery, IncrementalTable
 from shelfcast.sources.stages import is_finished, write_stage
+from shelfcast.sources.tables import read_table, table_path
+from shelfcast.streaming.state import KeyedTable
 
 _MOST_BYTES_PER_BATCH = 256 * 2**30
 
@@ -25,7 +28,8 @@ class StreamJob(ABC):
     """
 
     name: str
-    source_schema: StructType = SHOP_SALES
+    # The input table whose rows arrive.
+    source_table: str = "shop_sales"
     # A unique whole number that grows in the order of delivery.
     source_id: str = "row_id"
 
@@ -42,11 +46,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """Those of the source's rows that the job has any use for."""
+        return rows
+
+    def start(
+        self, landing_dir: str, every: str | None = None, batch_bytes: int = _MOST_BYTES_PER_BATCH
+    ) -> StreamingQuery:
         """Look for new files `every` so often, such as '1 minute', or else stop once caught up."""
         arrivals = (
-            self.spark.readStream.schema(self.source_schema)
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=_MOST_BYTES_PER_BATCH)
+            self.spark.readStream.schema(INPUT_TABLES[self.source_table])
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
             # By default Spark ignores a file that is a week older than the newest that it knows.
             .option("maxFileAge", "36500d")
             .parquet(landing_dir)
@@ -59,6 +69,26 @@ class StreamJob(ABC):
         """Process the files that have landed since the last run."""
         self.start(landing_dir).awaitTermination()
 
+    def replay(self, data_dir: str, n_batches: int = 3) -> DataFrame:
+        """Run the source table of a data folder through the job, and return the result.
+
+        A plain folder of several files is streamed where it lies, and a later run takes in the
+        files added since. Any other table is first copied into deliveries, by `backfill`.
+        """
+        path, witness = table_path(data_dir, self.source_table), self.path("_source.json")
+        history = read_table(self.spark, data_dir, self.source_table)
+        files = history.inputFiles()
+        if folders.exists(self.spark, witness):
+            if folders.read_json(self.spark, witness) not in files:
+                raise FileExistsError(f"{self.folder} holds the replay of another table")
+        elif len(files) > 1 and self._is_unused() and self._has_declared_columns(path):
+            folders.publish_json(self.spark, witness, min(files))
+        else:
+            return self.backfill(self.relevant(history), n_batches)
+        share = math.ceil(folders.total_size(self.spark, path) / n_batches)
+        self.start(path, batch_bytes=min(share, _MOST_BYTES_PER_BATCH)).awaitTermination()
+        return self.result()
+
     def backfill(self, history: DataFrame, n_deliveries: int = 3) -> DataFrame:
         """Run a stored table through the job as consecutive deliveries, and return the result.
 
@@ -92,6 +122,17 @@ class StreamJob(ABC):
         self._tables.append(IncrementalTable(self.spark, self.path(name), schema, partition))
         return self._tables[-1]
 
+    def keyed_table(self, name: str, schema: StructType, key: str) -> KeyedTable:
+        """Declare a stored table with one current row per `key`."""
+        return KeyedTable(self.table(name, KeyedTable.stored_schema(schema)), key)
+
+    def _is_unused(self) -> bool:
+        return not folders.exists(self.spark, self.path("checkpoint"))
+
+    def _has_declared_columns(self, path: str) -> bool:
+        in_files = self.spark.read.option("recursiveFileLookup", True).parquet(path).schema
+        return set(INPUT_TABLES[self.source_table]) <= set(in_files)
+
 
 class BatchwiseJob(StreamJob):
     """A job that applies each batch to `IncrementalTable`s, which ignore a batch offered twice."""

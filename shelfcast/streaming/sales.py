@@ -100,8 +100,11 @@ class ScoredSales(StreamJob):
         self.model = TreeModel.load(spark, model_path)
         self.from_period = from_period
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(PERIOD) >= self.from_period)
+
     def sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        scored = self.model.score(arrivals.where(F.col(PERIOD) >= self.from_period))
+        scored = self.model.score(self.relevant(arrivals))
         writer = scored.select(*self._SCHEMA.names).writeStream
         return writer.format("parquet").option("path", self.path("sales"))
 
@@ -116,14 +119,14 @@ def stream_enrich_sales(
 ) -> DataFrame:
     """Stream the sales into a table in which each has its stock-out days and category name."""
     job = EnrichedSales(read_stock(spark, data_dir), read_catalog(spark, data_dir), output_dir)
-    return job.backfill(read_sales(spark, data_dir))
+    return job.replay(data_dir)
 
 
 def stream_dedupe_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the sales into a table without resent copies; corrected rows stay."""
-    return UniqueSales(spark, output_dir).backfill(read_sales(spark, data_dir))
+    return UniqueSales(spark, output_dir).replay(data_dir)
 
 
 def stream_score_sales(
@@ -141,4 +144,4 @@ def stream_score_sales(
     model_path = folders.join(folder, SALE_MODEL_NAME)
     if not TreeModel.is_saved(spark, model_path):
         store_sale_model(sales, model_path, from_period, settings)
-    return ScoredSales(spark, model_path, from_period, folder).backfill(sales)
+    return ScoredSales(spark, model_path, from_period, folder).replay(data_dir)

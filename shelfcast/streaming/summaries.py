@@ -1,24 +1,16 @@
 """Running summaries per day, brand and item. Each batch is reduced before it is shuffled."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfcast.functions.numeric import mean_of
-from shelfcast.operators.quality import first_per_key
+from shelfcast.functions.numeric import mean_of, total
+from shelfcast.operators.quality import first_per_key, possibly_among
 from shelfcast.runtime import checkpointed
 from shelfcast.schemas import DATE, DOUBLE, LONG, TIME_ORDER, UNITS, schema_of
 from shelfcast.sources.incremental import Delivery
-from shelfcast.sources.tables import read_sales
 from shelfcast.streaming.job import BatchwiseJob
 
-# Tables with one row per id are stored in this many hash buckets. Stored tables depend on it.
-_BUCKETS = 8
-
-
-def _bucket_of(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
-
 
 class DailySales(BatchwiseJob):
     """Rows, units and promoted units per day, stored by year."""
@@ -61,12 +53,11 @@ class BrandStatistics(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.sums = self.table("sums", self._SUMS, _bucket_of("brand_id"))
+        self.sums = self.keyed_table("sums", self._SUMS, "brand_id")
         self.counted_items = self.table("counted_items", self._ITEMS)
 
     def apply(self, delivery: Delivery, batch: DataFrame) -> None:
-        counted = self.counted_items.read().withColumn("counted", F.lit(True))
-        per_item = checkpointed(
+        arrived = checkpointed(
             batch.where(F.isnotnull("brand_id"))
             .groupBy(*self._ITEMS.names)
             .agg(
@@ -76,13 +67,21 @@ class BrandStatistics(BatchwiseJob):
                 F.sum("discamount").alias("discount_sum"),
                 F.count("discamount").alias("n_discounts"),
             )
-            .join(counted, self._ITEMS.names, "left")
+        )
+        counted = possibly_among(self.counted_items.read(), arrived.select(*self._ITEMS.names))
+        per_item = checkpointed(
+            arrived.join(counted.withColumn("counted", F.lit(True)), self._ITEMS.names, "left")
             .withColumn("n_items", (F.isnotnull("item_id") & F.isnull("counted")).cast("bigint"))
             .drop("counted")
         )
         # In this order, a batch offered again after a stop still finds its own items uncounted.
-        self.sums.add_up(delivery, per_item, ["brand_id"])
+        self.sums.update(delivery, per_item, self._added)
         self.counted_items.append(delivery, per_item.where(F.col("n_items") == 1))
+        self.counted_items.fold_appends(lambda items: items)
+
+    def _added(self, stored: DataFrame, per_item: DataFrame) -> DataFrame:
+        sums = (total(name).alias(name) for name in self._SUMS.names if name != "brand_id")
+        return stored.unionByName(per_item.drop("item_id")).groupBy("brand_id").agg(*sums)
 
     def result(self) -> DataFrame:
         return self.sums.read().select(
@@ -105,10 +104,10 @@ class ItemHistory(BatchwiseJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         schema = schema_of(item_id=LONG, n_rows=LONG, latest=ArrayType(self._SALE))
-        self.items = self.table("items", schema, _bucket_of("item_id"))
+        self.items = self.keyed_table("items", schema, "item_id")
 
     def apply(self, delivery: Delivery, batch: DataFrame) -> None:
-        self.items.merge(delivery, batch.dropna(subset=["item_id", "sale_date"]), self._advanced)
+        self.items.update(delivery, batch.dropna(subset=["item_id", "sale_date"]), self._advanced)
 
     def _advanced(self, stored: DataFrame, sales: DataFrame) -> DataFrame:
         counts = sales.groupBy("item_id").agg(F.count("*").alias("n_rows"))
@@ -143,18 +142,18 @@ def stream_daily_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the sales into daily totals, where a sale counts on its own day however late it is."""
-    return DailySales(spark, output_dir).backfill(read_sales(spark, data_dir))
+    return DailySales(spark, output_dir).replay(data_dir)
 
 
 def stream_brand_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the sales into the brand statistics, with exact assortment sizes."""
-    return BrandStatistics(spark, output_dir).backfill(read_sales(spark, data_dir))
+    return BrandStatistics(spark, output_dir).replay(data_dir)
 
 
 def stream_item_lag_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the sales into each item's current lags and rolling mean, ordered by date of sale."""
-    return ItemHistory(spark, output_dir).backfill(read_sales(spark, data_dir))
+    return ItemHistory(spark, output_dir).replay(data_dir)

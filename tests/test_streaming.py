@@ -9,13 +9,17 @@ from shelfcast.definitions import definition
 from shelfcast.models.settings import TreeSettings
 from shelfcast.plans.ingest.deliveries import ingest_sales_workbooks, ingest_stock_workbooks
 from shelfcast.plans.training.scoring import score_sales
-from shelfcast.sources import folders
+from shelfcast.sources import folders, incremental
+from shelfcast.sources.incremental import Delivery, IncrementalTable
 from shelfcast.sources.tables import read_sales, read_table
 from shelfcast.streaming.deliveries import WorkbookIntake, stream_workbook_ingest
 from shelfcast.streaming.live import follow_landing
 from shelfcast.streaming.sales import stream_dedupe_sales, stream_enrich_sales, stream_score_sales
+from shelfcast.streaming.state import KeyedTable
 from shelfcast.streaming.summaries import (
+    BrandStatistics,
     DailySales,
+    ItemHistory,
     stream_brand_stats,
     stream_daily_sales,
     stream_item_lag_state,
@@ -131,3 +135,50 @@ def test_a_backfill_does_not_resume_on_another_table(spark, awkward_dir, small_d
 def test_nothing_arriving_gives_no_rows(spark, empty_dir):
     assert stream_workbook_ingest(spark, empty_dir).isEmpty()
     assert stream_score_sales(spark, empty_dir).isEmpty()
+
+
+def test_a_folder_of_files_is_streamed_where_it_lies(spark, awkward_dir, small_dir, tmp_path):
+    sales, table = pq.read_table(
+        f"{awkward_dir}/shop_sales.parquet"
+    ), tmp_path / "shop_sales.parquet"
+    table.mkdir()
+    for starts in ([0, 300, 600], [900]):
+        for start in starts:
+            pq.write_table(sales[start : start + 300], table / f"{start}.parquet")
+        result = stream_daily_sales(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(result, run_sql(definition("stream_daily_sales"), awkward_dir))
+    assert not (tmp_path / "daily_sales" / "landing").exists()
+    assert len(list((tmp_path / "daily_sales" / "days" / "versions").glob("*.json"))) >= 3
+    with pytest.raises(FileExistsError, match="another table"):
+        stream_daily_sales(spark, small_dir, str(tmp_path))
+
+
+@pytest.mark.parametrize(("job", "table"), [(ItemHistory, "items"), (BrandStatistics, "sums")])
+def test_a_small_batch_writes_only_the_rows_that_it_touches(spark, tmp_path, job, table):
+    def batch(n_rows):
+        ids = (F.col("id").alias(name) for name in ("row_id", "item_id", "brand_id"))
+        usual = (F.lit(value).alias(name) for name, value in sale(0).items() if "_id" not in name)
+        return spark.range(n_rows).select(*ids, *usual)
+
+    stream = job(spark, str(tmp_path))
+    stream.apply(Delivery("stream", 0), batch(100_000))
+    stream.apply(Delivery("stream", 1), batch(100))
+    files = (tmp_path / stream.name / table).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 100_100
+    assert stream.result().count() == 100_000
+
+
+def test_many_small_updates_are_folded_without_rewriting_the_bulk(spark, tmp_path, monkeypatch):
+    def added(stored, more):
+        return stored.unionByName(more).groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(incremental, "_MOST_APPENDS", 3)
+    ones = spark.range(50_000).withColumn("n", F.lit(1).cast("bigint"))
+    stored = IncrementalTable(spark, str(tmp_path), KeyedTable.stored_schema(ones.schema))
+    state = KeyedTable(stored, "id")
+    state.update(Delivery("stream", 0), ones, added)
+    [bulk] = stored.live_folders()
+    for number in (1, 2, 3, 3, 4):
+        state.update(Delivery("stream", number), ones.where(ones.id < number), added)
+    assert rows_of(state.read().where("id < 5")) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
+    assert stored.live_folders()[0] == bulk and len(stored.live_folders()) == 3

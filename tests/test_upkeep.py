@@ -1,16 +1,24 @@
 """Stored tables under repeated, reordered and interrupted deliveries."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.plans.upkeep.merges import CurrentSales, MonthlyTotals, merge_delivery
-from shelfcast.runtime import small_table
+from shelfcast.definitions import definition
+from shelfcast.plans.upkeep.merges import (
+    CurrentSales,
+    MonthlyTotals,
+    merge_delivery,
+    refresh_monthly_totals,
+    upsert_sale_corrections,
+)
+from shelfcast.runtime import KEPT_VERSIONS, small_table
 from shelfcast.schemas import SHOP_SALES
 from shelfcast.sources import folders
 from shelfcast.sources.incremental import Delivery, IncrementalTable
-from tests.comparing import rows_of
+from shelfcast.sources.stages import MismatchedStageError
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import sale, write_tables
 
 MARCH, APRIL = date(2019, 3, 5), date(2019, 4, 5)
@@ -101,3 +109,56 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folders.publish_json(spark, path, {"имя": 2})
     assert folders.read_json(spark, path) == {"имя": 1}
+
+
+def daily_sales(n_days):
+    """Resent, late and keyless rows, loaded on consecutive days from 1 December 2019."""
+    return [
+        sale(
+            number,
+            date(2019, 11, 1 + number % 20),
+            item_id=number % 9 or None,
+            item_cnt_day=float(number),
+            loaded_at=datetime(2019, 12, 1, tzinfo=UTC) + timedelta(days=number // 3),
+        )
+        for number in range(3 * n_days)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(refresh_monthly_totals, "monthly_totals"), (upsert_sale_corrections, "current_sales")],
+)
+def test_running_again_equals_a_fresh_run_or_stops(spark, tmp_path, job, statement):
+    runs = [(70, ["2020-01-01"]), (100, ["2020-01-01"]), (100, ["2020-01-01", "2020-03-01"])]
+    for n_days, cutoffs in [*runs, (120, ["2019-12-15", "2020-03-20"])]:
+        data_dir = write_tables(tmp_path / "in", shop_sales=daily_sales(n_days))
+        found = job(spark, data_dir, str(tmp_path), cutoffs)
+        assert_same_rows(found, run_sql(definition(statement), data_dir))
+    if job is upsert_sale_corrections:
+        assert CurrentSales(spark, str(tmp_path)).quarantine.read().count() == 360 // 9
+
+    write_tables(tmp_path / "in", shop_sales=[*daily_sales(120), sale(999, MARCH)])
+    with pytest.raises(MismatchedStageError, match="changed"):
+        job(spark, data_dir, str(tmp_path))
+
+
+def test_a_refresh_stops_at_sales_that_were_merged_by_name(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", shop_sales=[sale(1, MARCH)])
+    merge_delivery(spark, data_dir, "monday", str(tmp_path))
+    with pytest.raises(MismatchedStageError, match="monday"):
+        refresh_monthly_totals(spark, data_dir, str(tmp_path))
+
+
+def test_a_writer_retires_only_its_own_superseded_folders(spark, sales, tmp_path, configure):
+    configure(KEPT_VERSIONS.key, "1")
+    earlier, totals = (MonthlyTotals(spark, str(tmp_path)) for _ in range(2))
+    earlier.add("earlier run", sales(sale(0, MARCH)))
+    as_it_was = earlier.table.read()
+    for number in range(1, 5):
+        previous = totals.table.read()
+        totals.add(str(number), sales(sale(number, MARCH)))
+    assert len(list((tmp_path / "monthly_totals" / "data").iterdir())) == 3
+    assert [
+        table.first().n_rows for table in (as_it_was, previous, totals.table.read())
+    ] == [1, 4, 5]
