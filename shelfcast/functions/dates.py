@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 FIRST_YEAR = 2018
 
 _NANOS_PER_DAY = 86_400 * 10**9
+# Day 0 of the 1904 date system has this number in the 1900 system.
+_1904_SERIAL = 1_462
 # Spreadsheet day numbers of 1970-01-01, 0001-01-01 and 9999-12-31.
 _UNIX_EPOCH_SERIAL, _FIRST_SERIAL, _LAST_SERIAL = 25_569, -693_593, 2_958_465
 
@@ -47,11 +49,12 @@ def first_of_month(year: Column, month: Column) -> Column:
     return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
-def date_from_serial(serial: Column) -> Column:
-    """The date of a spreadsheet day number (43101 is 2018-01-01), without its time of day.
+def date_from_serial(serial: Column, from_1904: Column | bool = False) -> Column:
+    """The date of a spreadsheet day number, without its time of day.
 
-    This is the usual 1900 date system; workbooks that count from 1904 are not recognised.
+    2018-01-01 is 43101 in the usual 1900 date system, and 41639 in the one `from_1904`.
     """
+    serial = serial + F.when(F.lit(from_1904), _1904_SERIAL).otherwise(0)
     in_calendar = (serial >= _FIRST_SERIAL) & (serial < _LAST_SERIAL + 1)
     days = F.when(in_calendar, (F.floor(serial) - _UNIX_EPOCH_SERIAL).cast("int"))
     return F.date_from_unix_date(days)

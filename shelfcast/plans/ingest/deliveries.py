@@ -4,6 +4,8 @@ Each load stores its rows under `<name>/status=accepted`, and what it could not
 reason, under `<name>/status=quarantined`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,10 @@ _LAYOUTS = {
 def ingest_sales_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all sales workbooks into one typed table, keeping each row's file and sheet row."""
+    """Load all sales workbooks into one typed table, keeping each row's file and sheet row.
+
+    Day numbers count from 1900; `audit_workbook_deliveries` finds the files where that is wrong.
+    """
     files = read_table(spark, data_dir, "workbook_files")
     return load_workbooks(files, SALES_FILES, output_folder(spark, output_dir)).accepted
 
@@ -73,7 +78,8 @@ def ingest_folder(
     """Load loose text files or workbooks of one kind: sales, stock, catalog or requests.
 
     Quoted fields may hold line breaks, so a text file is read whole and has to stay below 2 GB.
-    With `by_line`, each line is taken as a record, and many tasks share a file of any size.
+    With `by_line`, each line is taken as a record, and many tasks share a file of any size. A
+    workbook's day numbers are read in the date system that it declares.
     """
     if kind not in _LAYOUTS:
         raise ValueError(f"The kind of file is one of {', '.join(_LAYOUTS)}, not {kind!r}")
@@ -82,7 +88,8 @@ def ingest_folder(
     if by_line:
         return load_lines(spark, files_path, _LAYOUTS[kind], output_dir).accepted
     load = load_workbooks if workbooks else load_text_files
-    return load(read_delivery_folder(spark, files_path, kind), _LAYOUTS[kind], output_dir).accepted
+    layout = replace(_LAYOUTS[kind], own_date_system=True)
+    return load(read_delivery_folder(spark, files_path, kind), layout, output_dir).accepted
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ STOCK_DAYS = "days_with_0_balance"
 PAIR = ("shop_id", "item_id")
 SALE_KEY = ("sale_date", *PAIR)
 TIME_ORDER = ("sale_date", "row_id")
+DELIVERY_ORDER = ("file_id", "row_no")
 MEASURES = (UNITS, "item_price", "discamount", "promo_time", "size_disc")
 
 
@@ -76,9 +77,9 @@ INPUT_TABLES = {
     "csv_files": DELIVERED_FILES,
 }
 
-CLEAN_SALES = schema_of(
-    **types_of(NUMBERED_SALE), days_with_0_balance=DOUBLE, item_category_id=LONG, item_category=INT
-)
+_ATTACHED = {STOCK_DAYS: DOUBLE, "item_category_id": LONG, "item_category": INT}
+CLEAN_SALES = schema_of(**types_of(NUMBERED_SALE), **_ATTACHED)
+CLEAN_SALES_OF_FILES = schema_of(file_id=LONG, row_no=INT, **types_of(SALE), **_ATTACHED)
 FEATURE_TABLE = schema_of(
     row_pos=LONG,
     row_id=LONG,
@@ -116,6 +117,10 @@ class FileLayout:
     spelled: Mapping[str, str] = field(default_factory=dict)
     separator: str = ","
     encoding: str = "utf-8"
+    # A text record without a value in one of these columns is quarantined.
+    required: tuple[str, ...] = ()
+    # Whether day numbers count from 1904 in a workbook that says so, or always from 1900.
+    own_date_system: bool = False
 
     @property
     def headers(self) -> list[str]:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelfcast.functions.parsing import is_utf8, recode
-from shelfcast.sources.stages import replacing
+from shelfcast.sources.stages import UnfinishedStageError, is_finished, replacing
+from shelfcast.sources.tables import require_columns
 
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -16,18 +17,19 @@ def read_csv(
     schema: StructType | None = None,
     separator: str = ",",
     encoding: str = "utf-8",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV files that have a header line. Empty fields are null.
 
     With a `schema`, a header or a value that disagrees with it stops the job; without one the
-    types are inferred in an extra pass. Text may hold quoted line breaks, so only files declared
-    to have no text column are split between tasks. For dirty deliveries, use `text_files`.
+    types are inferred in an extra pass. A file is split between tasks only if it is declared to
+    have no text column, or no quoted `line_breaks`. For dirty deliveries, use `text_files`.
     """
     reader = spark.read.options(
         **_DIALECT,
         sep=separator,
         encoding="UTF-8" if is_utf8(encoding) else "ISO-8859-1",
-        multiLine=schema is None or bool(_text_columns(schema)),
+        multiLine=line_breaks and (schema is None or bool(_text_columns(schema))),
         mode="FAILFAST",
         enforceSchema=False,
     )
@@ -39,6 +41,14 @@ def read_csv(
     return df.withColumns(text).toDF(*names)
 
 
+def read_csv_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a finished CSV stage, whose text has no line breaks, in its declared schema."""
+    if not is_finished(spark, path):
+        raise UnfinishedStageError(f"No finished table at {path}")
+    require_columns(spark.read.options(**_DIALECT).csv(path), schema.names, path)
+    return read_csv(spark, path, schema, line_breaks=False)
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Store `df` as comma-separated files with headers, replacing an earlier table.
 

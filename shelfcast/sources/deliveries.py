@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.schemas import FileLayout
 from shelfcast.sources import folders
+from shelfcast.sources.file_order import with_file_id
 from shelfcast.sources.stages import CheckedRows, write_with_quarantine
 from shelfcast.sources.text_files import line_records, parse_text_files, typed_records
 from shelfcast.sources.workbooks import parse_workbooks
@@ -15,11 +16,11 @@ _TEXT_EVIDENCE = ["file_id", "row_no", "problem", "record"]
 def read_delivery_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The files under a path or glob, one per row, in the shape of the delivery tables.
 
-    A file's id is a hash of its path, so it is the same on every run.
+    Files are numbered in the order of their paths, which thus stands for the order of delivery.
     """
-    files = spark.read.format("binaryFile").load(path)
+    files = with_file_id(spark.read.format("binaryFile").load(path), path, spread_by=["path"])
     return files.select(
-        F.xxhash64("path").alias("file_id"),
+        "file_id",
         F.lit(kind).alias("kind"),
         F.substring_index("path", "/", -1).alias("file_name"),
         "content",

@@ -24,6 +24,7 @@ ROW_SCHEMA = pa.schema(
         ("file_id", pa.int64()),
         ("row_no", pa.int32()),
         ("cells", pa.list_(pa.string())),
+        ("from_1904", pa.bool_()),
         ("problem", pa.string()),
     ]
 )
@@ -55,7 +56,7 @@ def unpack_workbooks(
             try:
                 rows += [(file_id, *row, None) for row in first_tab(content.as_py(), headers)]
             except _DAMAGE as error:
-                rows.append((file_id, None, None, f"{type(error).__name__}: {error}"))
+                rows.append((file_id, None, None, None, f"{type(error).__name__}: {error}"))
             if len(rows) >= _ROWS_PER_BATCH:
                 yield pa.record_batch(list(zip(*rows, strict=True)), ROW_SCHEMA)
                 rows = []
@@ -63,13 +64,18 @@ def unpack_workbooks(
         yield pa.record_batch(list(zip(*rows, strict=True)), ROW_SCHEMA)
 
 
-def first_tab(content: bytes, headers: Sequence[str]) -> Iterator[tuple[int, list[str | None]]]:
-    """Each non-empty row below row 1: its number and its cells under the wanted headers."""
+def first_tab(
+    content: bytes, headers: Sequence[str]
+) -> Iterator[tuple[int, list[str | None], bool]]:
+    """Each non-empty row: its number, its cells under the wanted headers, and the date system.
+
+    Row 1 comes last, even if it is empty, and its cells go on with the names that are not wanted.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet_part, strings_part = _find_parts(archive)
+        sheet_part, strings_part, from_1904 = _find_parts(archive)
         strings = [_text(item) for item in _xml(archive, strings_part)] if strings_part else []
         places: list[int | None] = [None] * len(headers)
-        row_no = 0
+        wanted, names, row_no = [TEXT + header for header in headers], {}, 0
         for row in _rows(archive.open(sheet_part)):
             row_no = int(row.get("r", row_no + 1))
             if not 1 <= row_no <= _LAST_ROW_NO:
@@ -77,9 +83,11 @@ def first_tab(content: bytes, headers: Sequence[str]) -> Iterator[tuple[int, lis
             cells = _cells(row, strings)
             if row_no == 1:
                 leftmost = {cell: place for place, cell in sorted(cells.items(), reverse=True)}
-                places = [leftmost.get(TEXT + header) for header in headers]
+                places, names = list(map(leftmost.get, wanted)), cells
             elif cells:
-                yield row_no, [cells.get(place) for place in places]
+                yield row_no, [cells.get(place) for place in places], from_1904
+        others = (name for name in names.values() if name not in wanted)
+        yield 1, [*map(names.get, places), *others], from_1904
 
 
 def _rows(sheet: IO[bytes]) -> Iterator[ElementTree.Element]:
@@ -100,17 +108,22 @@ def _xml(archive: zipfile.ZipFile, part: str) -> ElementTree.Element:
     return ElementTree.fromstring(archive.read(part))
 
 
-def _find_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
-    """Where the first tab and the shared strings are stored; part names say nothing of order."""
+def _find_parts(archive: zipfile.ZipFile) -> tuple[str, str | None, bool]:
+    """Where the first tab and the shared strings are stored, and whether days count from 1904.
+
+    Part names say nothing of the order of the tabs.
+    """
     parts, strings_part = {}, None
     for link in _xml(archive, "xl/_rels/workbook.xml.rels"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.get("Id")] = part
         if link.get("Type", "").endswith("/sharedStrings"):
             strings_part = part
-    tab = _xml(archive, "xl/workbook.xml").findall("{*}sheets/{*}sheet")[0]
+    book = _xml(archive, "xl/workbook.xml")
+    tab = book.findall("{*}sheets/{*}sheet")[0]
     link_ids = [value for name, value in tab.items() if name.endswith("}id")]
-    return parts[link_ids[0]], strings_part
+    from_1904 = any(part.get("date1904") in ("1", "true") for part in book.findall("{*}workbookPr"))
+    return parts[link_ids[0]], strings_part, from_1904
 
 
 def _text(item: ElementTree.Element) -> str:

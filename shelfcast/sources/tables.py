@@ -47,16 +47,19 @@ def read_tables(spark: SparkSession, data_dir: str, names: Collection[str]) -> d
 
 def listing_checksum(spark: SparkSession, data_dir: str, names: Collection[str]) -> int:
     """A number that changes when any file of these tables is added, removed or written again."""
-    paths = [table_path(data_dir, name) for name in names]
+    return files_checksum(spark, [table_path(data_dir, name) for name in names])
+
+
+def files_checksum(spark: SparkSession, paths: list[str]) -> int:
+    """The `listing_checksum` of all files under some paths or globs."""
     files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
     [(checksum,)] = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect()
     return checksum
 
 
-def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Store a new input table and return it. Inputs are never replaced."""
-    conform(df, INPUT_TABLES[name], name).write.parquet(table_path(data_dir, name))
-    return read_table(df.sparkSession, data_dir, name)
+def as_input_table(df: DataFrame, name: str) -> DataFrame:
+    """The rows in the declared schema of an input table."""
+    return conform(df, INPUT_TABLES[name], name)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:

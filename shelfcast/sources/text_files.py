@@ -9,6 +9,7 @@ from shelfcast.functions.parsing import decode_text, parse_as
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.runtime import in_scratch, spread
 from shelfcast.schemas import FileLayout
+from shelfcast.sources.file_order import with_file_id
 
 # Consecutive records that travel together when files are spread over tasks.
 _RECORDS_PER_CHUNK = 256
@@ -37,12 +38,13 @@ def line_records(spark: SparkSession, path: str, layout: FileLayout) -> DataFram
     No task holds a whole file, so a file may be of any size, but no field may hold a line break.
     """
     line = decode_text(F.col("value").cast("binary"), layout.encoding)
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+    placed = spark.read.text(path, lineSep="\n").select(
+        "_metadata",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.regexp_replace(line, r"\r\z", "").alias("record"),
     )
+    lines = with_file_id(placed, path, spread_by=["record"]).drop("_metadata")
     # Once stored, a line's place is the same in every pass.
     stored = in_scratch(lines.where(F.col("record") != ""))
     numbered = OrderedRows.of(stored, ["block", "place"], keys=["file_id"]).with_position("row_no")
@@ -55,17 +57,23 @@ def parse_text_files(files: DataFrame, layout: FileLayout) -> DataFrame:
 
 
 def typed_records(records: DataFrame, layout: FileLayout) -> DataFrame:
-    """Typed rows with `file_id` and `row_no`. An overlong one has a `problem` and its text."""
-    too_long = F.col("too_long")
+    """Typed rows with `file_id` and `row_no`.
+
+    One that is overlong, or lacks a value that the layout requires, has a `problem` and its text.
+    """
+    values = {
+        column.name: parse_as(F.col(f"fields.{column.name}"), column.dataType)
+        for column in layout.schema
+    }
+    problem = F.when(F.col("too_long"), "more fields than the header")
+    for name in layout.required:
+        problem = problem.when(values[name].isNull(), f"no {name}")
     return records.where(F.col("row_no") > 0).select(
         "file_id",
         "row_no",
-        *(
-            parse_as(F.col(f"fields.{column.name}"), column.dataType).alias(column.name)
-            for column in layout.schema
-        ),
-        F.when(too_long, "more fields than the header").alias("problem"),
-        F.when(too_long, F.col("record")).alias("record"),
+        *(value.alias(name) for name, value in values.items()),
+        problem.alias("problem"),
+        F.when(problem.isNotNull(), F.col("record")).alias("record"),
     )
 
 

@@ -10,13 +10,31 @@ from pyspark.sql.types import DataType, DateType
 
 from shelfcast.functions.dates import date_from_serial
 from shelfcast.functions.parsing import parse_as, parse_number
-from shelfcast.runtime import spread
+from shelfcast.runtime import on_all_cores
 from shelfcast.schemas import FileLayout
 from shelfcast.sources import sheet_cells
 
 cloudpickle.register_pickle_by_value(sheet_cells)
 
 
+def sheet_rows(files: DataFrame, layout: FileLayout) -> DataFrame:
+    """The untyped rows that `sheet_cells.first_tab` lists for each workbook of a kind."""
+    wanted = files.where(F.col("kind") == layout.kind).select("file_id", "content")
+    return on_all_cores(wanted, "file_id").mapInArrow(
+        partial(sheet_cells.unpack_workbooks, headers=layout.headers),
+        from_arrow_schema(sheet_cells.ROW_SCHEMA),
+    )
+
+
+def cell_values(layout: FileLayout) -> dict[str, Column]:
+    """The typed value of each declared column, for `sheet_rows` below row 1."""
+    from_1904 = F.col("from_1904") if layout.own_date_system else False
+    return {
+        column.name: _cell_value(F.get("cells", place), column.dataType, from_1904)
+        for place, column in enumerate(layout.schema)
+    }
+
+
 def parse_workbooks(files: DataFrame, layout: FileLayout) -> DataFrame:
     """Typed rows of the first tab of each workbook of a kind, with `file_id` and `row_no`.
 
@@ -24,22 +42,20 @@ def parse_workbooks(files: DataFrame, layout: FileLayout) -> DataFrame:
     a single row whose `problem` says why. A workbook cannot be split, but the format ends a tab
     at about a million rows, which bounds the work that one file gives to one task.
     """
-    wanted = files.where(F.col("kind") == layout.kind).select("file_id", "content")
-    rows = spread(wanted, "file_id").mapInArrow(
-        partial(sheet_cells.unpack_workbooks, headers=layout.headers),
-        from_arrow_schema(sheet_cells.ROW_SCHEMA),
-    )
-    typed = [
-        _cell_value(F.get("cells", place), column.dataType).alias(column.name)
-        for place, column in enumerate(layout.schema)
-    ]
+    rows = sheet_rows(files, layout).where(~F.col("row_no").eqNullSafe(1))
+    typed = (value.alias(name) for name, value in cell_values(layout).items())
     return rows.select("file_id", "row_no", *typed, "problem")
 
 
-def _cell_value(cell: Column, data_type: DataType) -> Column:
-    content = F.substr(cell, F.lit(2))
+def cell_content(cell: Column) -> Column:
+    """A listed cell without the mark of its kind."""
+    return F.substr(cell, F.lit(2))
+
+
+def _cell_value(cell: Column, data_type: DataType, from_1904: Column | bool) -> Column:
+    content = cell_content(cell)
     value = F.when(~cell.startswith(sheet_cells.OTHER), parse_as(content, data_type))
     if isinstance(data_type, DateType):
-        day = date_from_serial(parse_number(content))
+        day = date_from_serial(parse_number(content), from_1904)
         return F.when(cell.startswith(sheet_cells.NUMBER), day).otherwise(value)
     return value

@@ -160,7 +160,10 @@ class RawCell:
 
 
 def workbook(
-    rows: dict[int, list], shared_strings: bool = False, cut_sheet_at: int | None = None
+    rows: dict[int, list],
+    shared_strings: bool = False,
+    cut_sheet_at: int | None = None,
+    from_1904: bool = False,
 ) -> bytes:
     """An XLSX file with the rows, by row number, on a first tab that is stored as `sheet2.xml`."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -190,7 +193,8 @@ def workbook(
         "xl/worksheets/sheet1.xml": sheet({1: ["notes"], 2: ["not data"]}),
         "xl/worksheets/sheet2.xml": sheet(rows)[:cut_sheet_at],
         "xl/sharedStrings.xml": f'<sst xmlns="{main}">{"".join(strings)}</sst>',
-        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{links}"><sheets>'
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{links}">'
+        f'<workbookPr date1904="{from_1904:d}"/><sheets>'
         '<sheet name="data" sheetId="2" r:id="b"/><sheet name="notes" sheetId="1" r:id="a"/>'
         "</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": "<Relationships>"

@@ -345,7 +345,10 @@ def test_imported_tables_hold_what_was_delivered(spark, medium_dir, tmp_path):
     standing = {row["request_id"]: row for row in requests if row["request_id"] is not None}
     assert_holds(tables["forecast_requests"], list(standing.values()))
     n_read, _, n_rows = counts["forecast_requests"]
-    assert (n_read, n_rows) == (len(requests), len(standing))
+    set_aside = spark.read.parquet(str(tmp_path / "loaded" / "requests_csv"))
+    n_without_id = set_aside.where("status = 'quarantined' AND problem = 'no request_id'").count()
+    assert n_without_id == sum(row["request_id"] is None for row in requests)
+    assert (n_read + n_without_id, n_rows) == (len(requests), len(standing))
 
 
 def test_four_loose_files_become_a_data_folder(spark, tmp_path):
@@ -361,7 +364,7 @@ def test_four_loose_files_become_a_data_folder(spark, tmp_path):
     paths = [str(tmp_path / name) for name in (*contents, "data")]
 
     assert rows_of(import_files(spark, *paths)) == [
-        ("forecast_requests", 3, 0, 1),
+        ("forecast_requests", 2, 1, 1),
         ("item_catalog", 1, 1, 1),
         ("shop_sales", 2, 0, 2),
         ("stock_gaps", 1, 0, 1),
