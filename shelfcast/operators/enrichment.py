@@ -11,7 +11,7 @@ from shelfcast.operators.encoding import with_text_rank
 from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.operators.reshape import as_rows
 from shelfcast.runtime import checkpointed, on_all_cores, run_together
-from shelfcast.schemas import STOCK_DAYS, STRING
+from shelfcast.schemas import PERIOD, STOCK_DAYS, STRING
 
 STOCK_KEY = ("shop_id", "item_id", "sale_month", "sale_year")
 UNKNOWN_CATEGORY = {"item_category_id": -1, "category_name": "unknown"}
@@ -89,7 +89,8 @@ def clean_sales(
         sales.sparkSession, lambda: Lookup.stored(stock_days(stock), STOCK_KEY), coded_catalog
     )
     unknown_id = F.lit(UNKNOWN_CATEGORY["item_category_id"])
-    facts = on_all_cores(sales, *spread_by)
+    # A task that holds few periods writes few files, and a crowded period still fills many tasks.
+    facts = on_all_cores(sales, PERIOD, *spread_by, in_order=True)
     return attach(facts, stock_lookup, catalog_lookup, spread_by=spread_by).withColumns(
         {
             "item_category_id": F.coalesce("item_category_id", unknown_id),

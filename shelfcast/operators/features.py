@@ -1,7 +1,9 @@
 """Predictors of the daily model: calendar fields, lags and rolling means."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_parts, period_month, period_year
 from shelfcast.functions.numeric import log_feature, mean_of
 from shelfcast.operators.ordered import OrderedRows
-from shelfcast.operators.outliers import Fence, fit_fences, within
+from shelfcast.operators.outliers import Fence, count_combinations, fit_counted_fences, within
 from shelfcast.operators.slices import has_crowded_key
 from shelfcast.operators.splits import TEST_PERIOD, VAL_PERIOD, period_split
 from shelfcast.runtime import in_scratch, run_together
@@ -33,6 +35,27 @@ def mean_name(size: int) -> str:
     return f"rolling_mean_{size}"
 
 
+def history_columns(names: Sequence[str]) -> list[str]:
+    """Those of the names that are lags or rolling means over rows."""
+    return [name for name in names if re.fullmatch(r"(lag|rolling_mean)_\d+", name)]
+
+
+@dataclass(frozen=True)
+class History:
+    """How many rows back each lag looks, and over how many rows each rolling mean runs."""
+
+    lags: Sequence[int] = LAGS
+    windows: Sequence[int] = (MEAN_SIZE,)
+
+    def __post_init__(self) -> None:
+        if min([*self.lags, *self.windows], default=1) < 1:
+            raise ValueError(f"Lags and windows must be at least one row: {self}")
+
+    @property
+    def names(self) -> list[str]:
+        return list(dict.fromkeys([*map(lag_name, self.lags), *map(mean_name, self.windows)]))
+
+
 def with_calendar(df: DataFrame) -> DataFrame:
     """Set month, day, weekday and ISO week from `sale_date`."""
     parts = date_parts(F.col("sale_date"))
@@ -64,7 +87,7 @@ def with_history(
     means: Sequence[int] = (MEAN_SIZE,),
 ) -> OrderedRows:
     """Add a value's lags and the means of its previous rows; a mean needs all of its rows."""
-    earlier = {f"_back_{back}": back for back in range(1, max([*lags, *means]) + 1)}
+    earlier = {f"_back_{back}": back for back in range(1, max([0, *lags, *means]) + 1)}
     columns = [F.col(name) for name in earlier]
     features = {lag_name(back): columns[back - 1] for back in lags}
     features |= {mean_name(size): mean_of(columns[:size]) for size in means}
@@ -91,24 +114,27 @@ class SalesInTime:
     then_by: tuple[str, ...] = COPY_ORDER
 
     @classmethod
-    def of(cls, clean: DataFrame) -> "SalesInTime":
+    def of(cls, clean: DataFrame, ids: Sequence[str] = ("row_id",)) -> "SalesInTime":
         """Cut between sales or, if the joins repeated one too often for a task, between copies.
 
-        Copies may be identical, so they get an id, which is stored to be the same in every pass.
+        `ids` identify a sale and order those of one day. Copies may be identical, so they get an id
+        of their own, which is stored to be the same in every pass.
         """
-        n_rows = clean.count()
-        if not has_crowded_key(clean, ["row_id"], n_rows):
-            return cls(clean, n_rows)
+        n_rows, order_by = clean.count(), ("sale_date", *ids)
+        if not has_crowded_key(clean, ids, n_rows):
+            return cls(clean, n_rows, order_by)
         told_apart = in_scratch(clean.withColumn(_COPY_ID, F.monotonically_increasing_id()))
-        return cls(told_apart, n_rows, (*TIME_ORDER, *COPY_ORDER, _COPY_ID), ())
+        return cls(told_apart, n_rows, (*order_by, *COPY_ORDER, _COPY_ID), ())
 
     def ordered(self, *keys: str) -> OrderedRows:
         """The sales in order within the keys, or else across the table."""
         return OrderedRows.of(self.rows, self.order_by, keys, self.then_by, self.n_rows)
 
 
-def with_sales_history(clean: DataFrame, mean_scope: MeanScope = "table") -> DataFrame:
-    """Add `row_pos`, each item's lags and a forward-filled rolling mean to clean sales.
+def with_sales_history(
+    sales: SalesInTime, mean_scope: MeanScope = "table", history: History = History()
+) -> DataFrame:
+    """Add `row_pos`, each item's lags and forward-filled rolling means to clean sales.
 
     With scope 'item' the mean covers the item's own previous sales. With 'table' it averages the
     first lag over neighbouring rows of any item, which follows the chain's recent demand.
@@ -116,13 +142,15 @@ def with_sales_history(clean: DataFrame, mean_scope: MeanScope = "table") -> Dat
     if mean_scope not in ("table", "item"):
         raise ValueError(f"The scope of the mean is 'table' or 'item', not {mean_scope!r}")
 
-    sales, mean = SalesInTime.of(clean), mean_name(MEAN_SIZE)
+    sizes = {mean_name(size): size for size in history.windows}
 
     def lagged() -> DataFrame:
+        by_item = sales.ordered("item_id")
         if mean_scope == "item":
-            by_item = with_history(sales.ordered("item_id")).with_filled(mean)
+            by_item = with_history(by_item, UNITS, history.lags, history.windows)
+            by_item = reduce(OrderedRows.with_filled, sizes, by_item)
         else:
-            by_item = with_history(sales.ordered("item_id"), means=())
+            by_item = with_history(by_item, UNITS, [1, *history.lags], means=())
         return by_item.with_tie_break(_COPY_NO).rows
 
     def table_order() -> tuple[OrderedRows, Column]:
@@ -130,21 +158,22 @@ def with_sales_history(clean: DataFrame, mean_scope: MeanScope = "table") -> Dat
         return order, order.position()
 
     # Each order first takes narrow passes over the stored sales, and these can overlap.
-    rows, (table, position) = run_together(clean.sparkSession, lagged, table_order)
+    rows, (table, position) = run_together(sales.rows.sparkSession, lagged, table_order)
     numbered = table.holding(rows).with_columns({"row_pos": position})
     if mean_scope == "item":
-        history = numbered.rows
+        rows = numbered.rows
     else:
-        history = numbered.rows_with_filled_mean(lag_name(1), MEAN_SIZE, mean)
-    return history.drop(_COPY_NO, _COPY_ID)
+        rows = numbered.rows_with_filled_means(lag_name(1), sizes)
+    return rows.drop(_COPY_NO, _COPY_ID, *{lag_name(1)} - set(history.names))
 
 
 @dataclass(frozen=True)
 class DerivedFeatures:
-    """The rows with their predictors, and the outlier fences that selected them."""
+    """The rows with their predictors, the fences that chose them, and the counts behind those."""
 
     rows: DataFrame
     fences: list[Fence]
+    combinations: DataFrame
 
 
 def derive_features(
@@ -153,6 +182,8 @@ def derive_features(
     val_period: int = VAL_PERIOD,
     test_period: int = TEST_PERIOD,
     fences_before: int | None = None,
+    history: History = History(),
+    ids: Sequence[str] = ("row_id",),
 ) -> DerivedFeatures:
     """Stored clean sales with all predictors and a `split`, without outliers or unused periods.
 
@@ -160,17 +191,21 @@ def derive_features(
     all rows, or only on the periods before `fences_before` to keep a holdout out of them.
     """
     fence_rows = clean if fences_before is None else clean.where(F.col(PERIOD) < fences_before)
-    history, fences = run_together(
+
+    def fenced() -> tuple[list[Fence], DataFrame]:
+        combinations = count_combinations(fence_rows)
+        return fit_counted_fences(combinations), combinations
+
+    in_time, (fences, combinations) = run_together(
         clean.sparkSession,
-        lambda: with_sales_history(clean, mean_scope),
-        lambda: fit_fences(fence_rows),
+        lambda: with_sales_history(SalesInTime.of(clean, ids), mean_scope, history),
+        fenced,
     )
-    zero_if_missing = [*map(lag_name, LAGS), mean_name(MEAN_SIZE), STOCK_DAYS]
     rows = (
-        with_calendar(history)
-        .fillna(0.0, subset=zero_if_missing)
+        with_calendar(in_time)
+        .fillna(0.0, subset=[*history.names, STOCK_DAYS])
         .withColumn("log_item_price", log_feature(F.col("item_price")))
         .withColumn("split", period_split(test_period, val_period))
         .where(within(fences) & F.isnotnull("split"))
     )
-    return DerivedFeatures(rows, fences)
+    return DerivedFeatures(rows, fences, combinations)

@@ -20,7 +20,6 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
 
 from shelfcast.functions.numeric import mean_of
 from shelfcast.operators.slices import Slices, as_json, constant_array, group_hash, sort_key
-from shelfcast.runtime import in_scratch
 from shelfcast.schemas import schema_of
 
 _SLICE, _RANK, _CARRY = "_slice", "_rank_in_slice", "_carry"
@@ -92,6 +91,44 @@ class OrderedRows:
         in_slice = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
         return self.with_columns({name: in_slice + self._weight_of_earlier_slices(F.col(weight))})
 
+    def with_running_lows(self, value: str, total: str, before: str, ahead: str) -> DataFrame:
+        """The rows with the running `total` of a value, and its lows on either side of each.
+
+        `before` is the least total of the earlier rows, and `ahead` that of the row and all later
+        ones. Nulls add nothing. The groups that cuts pass through get what lies outside a slice
+        from a table of at most two rows per slice, which is broadcast.
+        """
+        parts, amount = [*self._keys, _SLICE], F.coalesce(value, F.lit(0))
+        frame = (Window.unboundedPreceding, Window.currentRow)
+        backwards = Window.partitionBy(*parts).orderBy(*map(F.desc_nulls_first, self._order))
+        forwards = self._window.rowsBetween(*frame)
+        summed = self._df.withColumn(total, F.sum(amount).over(forwards))
+
+        by_slice = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        later = earlier.orderBy(F.desc(_SLICE))
+        low = F.col("_start") + F.col("_low")
+        seams = (
+            self._in_cut_groups(summed)
+            .groupBy(*parts)
+            .agg(F.sum(amount).alias("_sum"), F.min(total).alias("_low"))
+            .withColumn("_start", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+            .withColumns({"_earlier": F.min(low).over(earlier), "_later": F.min(low).over(later)})
+        )
+        start = F.coalesce("_start", F.lit(0))
+        whole = {
+            total: start + F.col(total),
+            before: F.least(start + F.col(before), "_earlier"),
+            ahead: F.least(start + F.col(ahead), "_later"),
+        }
+        return (
+            summed.withColumn(before, F.min(total).over(self._window.rowsBetween(frame[0], -1)))
+            .withColumn(ahead, F.min(total).over(backwards.rowsBetween(*frame)))
+            .join(F.broadcast(seams), parts, "left")
+            .withColumns(whole)
+            .select(*self.rows.columns, *whole)
+        )
+
     def with_lags(self, value: str, lags: Mapping[str, int]) -> "OrderedRows":
         """Add `value` as of so many rows earlier, under each name. A null key has no history."""
         if not lags:
@@ -119,41 +156,50 @@ class OrderedRows:
         filled = F.coalesce(value, self._if_keyed(earlier))
         return replace(self, _df=df.withColumn(name or value, filled).drop("_filled", _CARRY))
 
-    def rows_with_filled_mean(self, value: str, size: int, name: str) -> DataFrame:
-        """The rows with the latest mean of `size` consecutive non-null values, up to their own.
+    def rows_with_filled_means(self, value: str, sizes: Mapping[str, int]) -> DataFrame:
+        """The rows with the latest mean of so many consecutive non-null values, up to their own.
 
-        This ends a table-wide chain, and equals a mean of lags followed by `with_filled`. Here,
-        though, everything before it runs only once: the result within slices is stored, and the
-        first rows of each slice are then completed from the last rows of its predecessors.
+        This ends a table-wide chain, and equals means of lags followed by `with_filled`. Here,
+        though, a single narrow pass serves all means: it finds the rows at the edges of the slices,
+        from which the first rows of each slice are completed.
         """
         if self._keys:
             raise ValueError("Within keys, combine with_lags and with_filled")
-        window, edge, rank = self._window, max(size - 1, 1), F.col(_RANK)
+        if not sizes:
+            return self.rows
+        window, edge, rank = self._window, max(*sizes.values(), 2) - 1, F.col(_RANK)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        in_slice = {
-            _RANK: F.row_number().over(window),
-            "_near_end": F.lead(_SLICE, edge).over(window).isNull(),
-            name: mean_of([F.lag(value, back).over(window) for back in range(size)]),
+        means = {
+            name: mean_of([F.lag(value, back).over(window) for back in range(size)])
+            for name, size in sizes.items()
         }
-        df = self._df.withColumns(in_slice)
-        df = in_scratch(df.withColumn(name, F.last(name, ignorenulls=True).over(so_far)))
+        near_end = F.lead(_SLICE, edge).over(window).isNull()
+        df = self._df.withColumns(
+            {_RANK: F.row_number().over(window), "_near_end": near_end} | means
+        )
+        df = df.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in sizes})
 
-        edges = df.where((rank <= edge) | F.col("_near_end")).select(_SLICE, _RANK, value, name)
-        openings: list[list[float | None]] = [[] for _ in range(len(self._slices))]
-        recent, latest = deque([None] * size, maxlen=size), None
         # A slice has at most 2 * edge such rows, however long it is.
-        for number, place, own_value, own_mean in sorted(edges.collect()):
-            recent.appendleft(own_value)
-            if place <= edge:
-                latest = latest if None in recent else sum(recent) / size
-                openings[number].append(latest)
-            elif own_mean is not None:
-                latest = own_mean
-
-        # A later row that has found no mean within its slice continues the last opening row's.
-        known = constant_array(list(map(json.dumps, openings)), ArrayType(DoubleType()))
-        opening = F.get(F.get(known, F.col(_SLICE)), F.least(rank, F.lit(edge)) - 1)
-        return df.withColumn(name, F.coalesce(name, opening)).drop(_SLICE, _RANK, "_near_end")
+        edges = df.where((rank <= edge) | F.col("_near_end")).select(_SLICE, _RANK, value, *sizes)
+        in_order = sorted(edges.collect())
+
+        def completed(name: str) -> Column:
+            openings: list[list[float | None]] = [[] for _ in range(len(self._slices))]
+            recent, latest = deque([None] * sizes[name], maxlen=sizes[name]), None
+            for row in in_order:
+                recent.appendleft(row[value])
+                if row[_RANK] <= edge:
+                    latest = latest if None in recent else sum(recent) / len(recent)
+                    openings[row[_SLICE]].append(latest)
+                elif row[name] is not None:
+                    latest = row[name]
+            # A later row that has found no mean within its slice continues the last opening row's.
+            known = constant_array(list(map(json.dumps, openings)), ArrayType(DoubleType()))
+            opening = F.get(F.get(known, F.col(_SLICE)), F.least(rank, F.lit(edge)) - 1)
+            return F.coalesce(name, opening)
+
+        whole = df.withColumns({name: completed(name) for name in sizes})
+        return whole.drop(_SLICE, _RANK, "_near_end")
 
     @property
     def _window(self) -> WindowSpec:

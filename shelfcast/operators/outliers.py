@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import total
 from shelfcast.operators.quantiles import FENCE_REACH, ValueCounts
 from shelfcast.operators.reshape import as_rows
 from shelfcast.operators.sketches import QUANTILE_ACCURACY
@@ -51,7 +52,18 @@ def fit_fences(
 
     The table is scanned once, into counts per combination of values; every step reads those.
     """
-    combinations = checkpointed(df.groupBy(*columns).agg(F.count("*").alias("n")))
+    return fit_counted_fences(count_combinations(df, columns), columns, reach)
+
+
+def count_combinations(df: DataFrame, columns: Sequence[str] = TRIMMED_COLUMNS) -> DataFrame:
+    """Each combination of the columns' values, with its number of rows as `n`."""
+    return checkpointed(df.groupBy(*columns).agg(F.count("*").alias("n")))
+
+
+def fit_counted_fences(
+    combinations: DataFrame, columns: Sequence[str] = TRIMMED_COLUMNS, reach: float = FENCE_REACH
+) -> list[Fence]:
+    """`fit_fences` for rows that `count_combinations` has already counted."""
     size = combinations.count()
     fences: list[Fence] = []
     for column in columns:
@@ -81,9 +93,15 @@ def without_outliers(
     return df.where(within(fit_fences(df, columns, reach)))
 
 
-def fence_report(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
-    """One row per fence: its bounds, and how many rows reach it and pass it."""
-    passed = [F.count_if(within(fences[:n])).alias(f"passed_{n}") for n in range(len(fences) + 1)]
+def fence_report(df: DataFrame, fences: Sequence[Fence], weight: str | None = None) -> DataFrame:
+    """One row per fence: its bounds, and how many rows reach it and pass it.
+
+    With `weight`, a row stands for that many.
+    """
+    rows = F.lit(1) if weight is None else F.col(weight)
+    passed = [
+        total(F.when(within(fences[:n]), rows)).alias(f"passed_{n}") for n in range(len(fences) + 1)
+    ]
     steps = [
         {
             "step_no": step_no,

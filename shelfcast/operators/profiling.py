@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -28,11 +28,20 @@ def non_numeric_columns(df: DataFrame) -> list[str]:
     return [name for name in df.columns if name not in numeric_columns(df)]
 
 
+def null_counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: `n_rows`, and the nulls of each column under its own name."""
+    nulls = (F.count_if(F.isnull(name)).alias(name) for name in columns)
+    return [F.count("*").alias("n_rows"), *nulls]
+
+
 def missing_shares(df: DataFrame) -> DataFrame:
     """Per column: the table's `n_rows`, and the column's `n_null` and `null_pct`."""
-    nulls = [F.count_if(F.isnull(name)).alias(name) for name in df.columns]
-    counts = df.agg(F.count("*").alias("n_rows"), *nulls)
-    return counts.unpivot("n_rows", df.columns, "column_name", "n_null").select(
+    return as_missing_shares(df.agg(*null_counts(df.columns)))
+
+
+def as_missing_shares(counts: DataFrame) -> DataFrame:
+    """The `missing_shares` that one row of `null_counts` describes."""
+    return counts.unpivot("n_rows", None, "column_name", "n_null").select(
         "column_name",
         "n_rows",
         "n_null",

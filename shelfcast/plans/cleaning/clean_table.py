@@ -1,19 +1,27 @@
 """The clean stage: every sale with its days out of stock and its encoded category."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shelfcast.operators.enrichment import category_dictionary, clean_sales
-from shelfcast.operators.profiling import missing_shares
+from shelfcast.operators.profiling import as_missing_shares, missing_shares, null_counts
 from shelfcast.operators.reshape import stack_tables
-from shelfcast.runtime import checkpointed, in_scratch, output_folder, run_together
-from shelfcast.schemas import CATALOG_FILES, CLEAN_SALES, NUMBERED_SALE, SALES_FILES, STOCK_FILES
+from shelfcast.runtime import checkpointed, in_scratch, output_folder, run_together, small_table
+from shelfcast.schemas import (
+    CATALOG_FILES,
+    CLEAN_SALES,
+    CLEAN_SALES_OF_FILES,
+    NUMBERED_SALE,
+    PERIOD,
+    SALES_FILES,
+    STOCK_FILES,
+)
 from shelfcast.sources import folders
-from shelfcast.sources.csv_tables import write_csv
+from shelfcast.sources.csv_tables import read_csv_stage, write_csv
 from shelfcast.sources.deliveries import load_text_files, load_workbooks
 from shelfcast.sources.stages import read_stage, write_stage
 from shelfcast.sources.tables import read_catalog, read_sales, read_table, read_tables
 
-CLEAN_STAGE = "clean"
+CLEAN_STAGE, CLEAN_CSV_STAGE = "clean", "clean_csv"
 
 _LOOKUP_TABLES = ("stock_gaps", "item_catalog")
 
@@ -23,16 +31,21 @@ def build_clean_sales(
 ) -> DataFrame:
     """Attach stock-outs and categories to the sales and store the result as `clean`.
 
-    `clean_report` gets the row count and each column's missing share before and after the joins.
+    The table has a folder per period. `clean_report` gets the row count and each column's missing
+    share before and after the joins.
     """
     folder = output_folder(spark, output_dir)
     sales = read_sales(spark, data_dir).select(*NUMBERED_SALE.names)
-    clean, before = run_together(
-        spark,
-        lambda: write_stage(_cleaned(sales, data_dir), folders.join(folder, CLEAN_STAGE)),
-        lambda: checkpointed(missing_shares(sales)),
-    )
-    steps = {"before_joins": before, "after_joins": missing_shares(clean)}
+    written = Observation()
+
+    def write_clean() -> DataFrame:
+        counted = _cleaned(sales, data_dir).observe(written, *null_counts(CLEAN_SALES.names))
+        return write_stage(counted, folders.join(folder, CLEAN_STAGE), partition_by=[PERIOD])
+
+    clean, before = run_together(spark, write_clean, lambda: checkpointed(missing_shares(sales)))
+    columns = ", ".join(f"{name} bigint" for name in written.get)
+    after = as_missing_shares(small_table(spark, [written.get.values()], columns))
+    steps = {"before_joins": before, "after_joins": after}
     write_stage(stack_tables("step", steps), folders.join(folder, "clean_report"))
     return clean
 
@@ -62,7 +75,15 @@ def build_clean_sales_from_files(
         lambda: load_text_files(text_files, CATALOG_FILES, folder).accepted,
     )
     clean = clean_sales(sales, stock, catalog, spread_by=["file_id", "row_no"])
-    return write_csv(clean, folders.join(folder, "clean_csv"))
+    return write_csv(clean, folders.join(folder, CLEAN_CSV_STAGE))
+
+
+def clean_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `clean_csv` that `data_dir` holds, or else one built in scratch from its deliveries."""
+    stored = folders.join(data_dir, CLEAN_CSV_STAGE)
+    if folders.exists(spark, stored):
+        return read_csv_stage(spark, stored, CLEAN_SALES_OF_FILES)
+    return build_clean_sales_from_files(spark, data_dir)
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:

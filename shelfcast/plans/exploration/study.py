@@ -121,7 +121,7 @@ def _study_features(
             spark,
             folder,
             stability=stability,
-            outlier_fences=lambda: fence_report(clean.where(studied), derived.fences),
+            outlier_fences=lambda: fence_report(derived.combinations, derived.fences, "n"),
             strong_correlations=lambda: strong_pairs(_correlations(rows.where(studied))),
             split_ranges=lambda: split_ranges(rows),
         )

@@ -1,18 +1,37 @@
 """The feature stage: the table that the daily models train on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shelfcast.operators.features import MeanScope, derive_features
+from shelfcast.operators.features import History, MeanScope, derive_features, history_columns
 from shelfcast.operators.outliers import fence_report
 from shelfcast.operators.splits import TEST_PERIOD, VAL_PERIOD
 from shelfcast.plans.cleaning.clean_table import clean_stage
-from shelfcast.runtime import in_scratch, output_folder
-from shelfcast.schemas import FEATURE_TABLE
+from shelfcast.runtime import in_scratch, output_path, run_together
+from shelfcast.schemas import DOUBLE, FEATURE_TABLE, PERIOD, schema_of, types_of
 from shelfcast.sources import folders
-from shelfcast.sources.stages import read_stage, write_reports
+from shelfcast.sources.stages import (
+    MismatchedStageError,
+    UnfinishedStageError,
+    read_stage,
+    write_stage,
+)
 
 FEATURE_STAGE = "features"
 
+_STAGE_NAMES = {"table": FEATURE_STAGE, "item": "features_by_item"}
+_PARAMETERS = "_parameters.json"
+
+
+def feature_schema(history: History) -> StructType:
+    """The feature table's columns, with these lags and means where the usual ones stand."""
+    columns, usual = list(types_of(FEATURE_TABLE).items()), history_columns(FEATURE_TABLE.names)
+    first = FEATURE_TABLE.names.index(usual[0])
+    columns[first : first + len(usual)] = [(name, DOUBLE) for name in history.names]
+    return schema_of(**dict(columns))
+
 
 def build_feature_table(
     spark: SparkSession,
@@ -22,20 +41,34 @@ def build_feature_table(
     test_period: int = TEST_PERIOD,
     mean_scope: MeanScope = "table",
     fences_before: int | None = None,
+    lags: Sequence[int] = History.lags,
+    windows: Sequence[int] = History.windows,
 ) -> DataFrame:
     """Turn the clean stage into predictors, trim outliers and store all splits as `features`.
 
-    `features_report` gets the outlier fences, with the rows that reach and pass each.
+    The table has a folder per period and remembers its parameters; the daily models train on all
+    of its `lags` and `windows`. With the mean scope 'item' its name is `features_by_item`. The
+    same name with `_report` gets the outlier fences, with the rows that reach and pass each.
     """
-    clean = clean_stage(spark, data_dir)
-    derived = derive_features(clean, mean_scope, val_period, test_period, fences_before)
-    stored = write_reports(
+    clean, history = clean_stage(spark, data_dir), History(lags, windows)
+    derived = derive_features(clean, mean_scope, val_period, test_period, fences_before, history)
+    path = output_path(spark, output_dir, _STAGE_NAMES[mean_scope])
+    counted, weight = (derived.combinations, "n") if fences_before is None else (clean, None)
+    stored, _ = run_together(
         spark,
-        output_folder(spark, output_dir),
-        features=lambda: derived.rows.select(*FEATURE_TABLE.names),
-        features_report=lambda: fence_report(clean, derived.fences),
+        lambda: write_stage(derived.rows.select(*feature_schema(history).names), path, [PERIOD]),
+        lambda: write_stage(fence_report(counted, derived.fences, weight), f"{path}_report"),
     )
-    return stored[FEATURE_STAGE]
+    parameters = {
+        "val_period": val_period,
+        "test_period": test_period,
+        "mean_scope": mean_scope,
+        "fences_before": fences_before,
+        "lags": list(lags),
+        "windows": list(windows),
+    }
+    folders.publish_json(spark, folders.join(path, _PARAMETERS), parameters)
+    return stored
 
 
 def build_feature_table_by_item(
@@ -45,15 +78,34 @@ def build_feature_table_by_item(
     val_period: int = VAL_PERIOD,
     test_period: int = TEST_PERIOD,
 ) -> DataFrame:
-    """Store a feature table whose rolling mean, like its lags, stays within each item."""
+    """Store a feature table whose rolling mean, like its lags, stays within each item.
+
+    To train on it, give a job the table's own folder, `features_by_item`, as its data folder.
+    """
     return build_feature_table(spark, data_dir, output_dir, val_period, test_period, "item")
 
 
-def feature_stage(spark: SparkSession, data_dir: str, test_period: int = TEST_PERIOD) -> DataFrame:
-    """The feature stage that `data_dir` holds, or else one up to `test_period` built in scratch."""
-    stored = folders.join(data_dir, FEATURE_STAGE)
-    if folders.exists(spark, stored):
-        return read_stage(spark, stored, FEATURE_TABLE)
-    clean = clean_stage(spark, data_dir)
-    derived = derive_features(clean, val_period=test_period - 1, test_period=test_period)
-    return in_scratch(derived.rows.select(*FEATURE_TABLE.names))
+def feature_stage(spark: SparkSession, data_dir: str, test_period: int | None = None) -> DataFrame:
+    """The feature stage that `data_dir` is or holds, or else one built in scratch.
+
+    A stage that is merely found there must have the table-wide mean. If a `test_period` is asked
+    for, a stored stage must have been built for it, and for validation in the period before.
+    """
+    periods = {}
+    if test_period is not None:
+        periods = {"val_period": test_period - 1, "test_period": test_period}
+    if folders.exists(spark, folders.join(data_dir, _PARAMETERS)):
+        return _stored_stage(spark, data_dir, periods)
+    if folders.exists(spark, stored := folders.join(data_dir, FEATURE_STAGE)):
+        return _stored_stage(spark, stored, periods | {"mean_scope": "table"})
+    derived = derive_features(clean_stage(spark, data_dir), **periods)
+    return in_scratch(derived.rows.select(*FEATURE_TABLE.names), partition_by=[PERIOD])
+
+
+def _stored_stage(spark: SparkSession, path: str, wanted: dict[str, int | str]) -> DataFrame:
+    if not folders.exists(spark, folders.join(path, _PARAMETERS)):
+        raise UnfinishedStageError(f"No finished feature table at {path}")
+    built = folders.read_json(spark, folders.join(path, _PARAMETERS))
+    if differing := {name: built[name] for name in wanted if built[name] != wanted[name]}:
+        raise MismatchedStageError(f"{path} was built with {differing}, but the job needs {wanted}")
+    return read_stage(spark, path, feature_schema(History(built["lags"], built["windows"])))

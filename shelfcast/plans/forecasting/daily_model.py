@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.settings import QUICK, ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
+from shelfcast.operators.errors import error_metrics
 from shelfcast.operators.features import with_month_and_year
 from shelfcast.operators.requests import (
     DEFAULT_PREDICTORS,
@@ -18,10 +19,11 @@ from shelfcast.plans.forecasting.delivery import deliver_forecast
 from shelfcast.plans.training.inputs import (
     DAILY_MODEL_WITH_STATISTICS,
     ROW_ORDER,
+    for_history_of,
     labelled_features,
     with_statistics_of,
 )
-from shelfcast.runtime import output_folder, output_path
+from shelfcast.runtime import in_scratch, output_folder, output_path
 from shelfcast.schemas import PAIR, PERIOD, UNITS
 from shelfcast.sources.stages import write_stage
 from shelfcast.sources.tables import read_requests, require_columns
@@ -45,14 +47,17 @@ def backtest_last_month(
     """
     rows = with_month_and_year(labelled_features(spark, data_dir, test_period))
     train, test = rows.where(F.col(PERIOD) < test_period), rows.where(F.col(PERIOD) == test_period)
-    train, test = with_statistics_of(train, train, test)
-    model = TreeModel.fit(train, _BACKTEST_MODEL, settings)
-    metrics = model.evaluate(test)
+    joined_train, test = with_statistics_of(train, train, test)
+    model = TreeModel.fit(joined_train, for_history_of(rows, _BACKTEST_MODEL), settings, train)
+    scored = in_scratch(
+        model.score(test).select("row_pos", *PAIR, "actual", "predicted", "residual")
+    )
+    [metrics] = error_metrics(scored, rivals={"baseline": model.mean_label}).collect()
     overall = [
         F.lit(metrics[name]).cast("double").alias(name) for name in ("rmse", "mae", "baseline_rmse")
     ]
-    scored = model.score(test).select("row_pos", *PAIR, "actual", "predicted", *overall)
-    return write_stage(scored, output_path(spark, output_dir, BACKTEST_STAGE))
+    path = output_path(spark, output_dir, BACKTEST_STAGE)
+    return write_stage(scored.select("*", *overall).drop("residual"), path)
 
 
 def forecast_with_defaults(

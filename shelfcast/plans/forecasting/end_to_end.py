@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import total
-from shelfcast.models.settings import QUICK, TreeSettings
+from shelfcast.models.settings import QUICK, STANDARD, TreeSettings
 from shelfcast.operators.splits import TEST_PERIOD
 from shelfcast.plans.cleaning.clean_table import CLEAN_STAGE, build_clean_sales
 from shelfcast.plans.features.feature_table import FEATURE_STAGE, build_feature_table
@@ -20,7 +20,7 @@ from shelfcast.plans.forecasting.daily_model import (
     backtest_last_month,
     forecast_with_defaults,
 )
-from shelfcast.plans.forecasting.delivery import FORECAST_STAGE
+from shelfcast.plans.forecasting.delivery import FORECAST_STAGE, SUBMISSION
 from shelfcast.runtime import map_together, output_folder
 from shelfcast.schemas import UNITS
 from shelfcast.sources import folders
@@ -40,6 +40,8 @@ class _Stage:
     name: str
     build: Callable[[], DataFrame]
     parameters: dict[str, Any]
+    # What the stage stores outside its own folder, where other jobs may replace it.
+    also_stores: tuple[str, ...] = ()
 
 
 def run_stages(
@@ -48,13 +50,14 @@ def run_stages(
     output_dir: str,
     last_stage: str = FORECAST_STAGE,
     test_period: int = TEST_PERIOD,
-    settings: TreeSettings = QUICK,
+    settings: TreeSettings = STANDARD,
 ) -> DataFrame:
     """Run clean, features, backtest and forecast up to a last stage, skipping what is finished.
 
     A stage counts as finished only if its receipt, written after all of its outputs, names the
     same input files, the same parameters and the same build of the stage before it. New sales thus
-    rebuild every stage, and new requests only the forecast. Returns one row per stage.
+    rebuild every stage, and new requests only the forecast, as does a forecast file that is no
+    longer the one delivered. Returns one row per stage.
     """
     if last_stage not in STAGES:
         raise ValueError(f"The last stage is one of {', '.join(STAGES)}, not {last_stage!r}")
@@ -75,7 +78,9 @@ def run_stages(
         [_Stage(FEATURE_STAGE, from_stored(build_feature_table, **periods), periods)],
         [
             _Stage(BACKTEST_STAGE, backtest, asdict(settings)),
-            _Stage(FORECAST_STAGE, forecast, {"inputs": requests, **asdict(settings)}),
+            _Stage(
+                FORECAST_STAGE, forecast, {"inputs": requests} | asdict(settings), (SUBMISSION,)
+            ),
         ],
     ]
 
@@ -110,15 +115,20 @@ def _finish(
     """Build a stage unless it is finished; return the id of its build and whether it was reused."""
     path = folders.join(folder, stage.name, _RECEIPT)
     recipe = {"sources": sources, "parameters": stage.parameters}
+
+    def other_files() -> list[dict[str, int]]:
+        return [folders.sizes_in(spark, folders.join(folder, name)) for name in stage.also_stores]
+
     if folders.exists(spark, path):
         receipt = folders.read_json(spark, path)
-        if receipt["recipe"] == recipe:
+        if receipt["recipe"] == recipe and receipt.get("other_files") == other_files():
             logger.info("Stage %s is finished and is reused", stage.name)
             return receipt["build"], True
     logger.info("Building stage %s", stage.name)
     stage.build()
     build = uuid.uuid4().hex
-    folders.publish_json(spark, path, {"recipe": recipe, "build": build})
+    receipt = {"recipe": recipe, "build": build, "other_files": other_files()}
+    folders.publish_json(spark, path, receipt)
     return build, False
 
 

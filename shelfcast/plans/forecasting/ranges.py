@@ -31,18 +31,24 @@ def forecast_with_ranges(
 ) -> DataFrame:
     """Forecast each request's monthly units with a range, from which safety stock can be set.
 
-    The monthly model is trained without the last month, and its errors on that month place `low`
-    and `high` so that they hold about the `coverage` share of actual units. All three figures are
-    clipped to `bounds`. Stores `forecast` and `submission`.
+    The forecast is that of `forecast_next_month`. A second model is trained without the last
+    month, and its errors on that month place `low` and `high` so that they hold about the
+    `coverage` share of actual units. All three figures are clipped to `bounds`. Stores `forecast`
+    and `submission`.
     """
     sales, requests = read_sales(spark, data_dir), read_requests(spark, data_dir)
     attributes = item_attributes(read_catalog(spark, data_dir))
 
-    def calibrated() -> tuple[TreeModel, ErrorMargins]:
-        panel = training_panel(sales, attributes)
+    def margins_of(panel: DataFrame) -> ErrorMargins:
         held_out = F.col(PERIOD) == F.lit(last_period(panel))
-        model = TreeModel.fit(panel.where(~held_out), MONTHLY_MODEL, settings)
-        return model, ErrorMargins.fit(model.score(panel.where(held_out)), coverage)
+        earlier = TreeModel.fit(panel.where(~held_out), MONTHLY_MODEL, settings)
+        return ErrorMargins.fit(earlier.score(panel.where(held_out)), coverage)
+
+    def calibrated() -> list[TreeModel | ErrorMargins]:
+        panel = training_panel(sales, attributes)
+        return run_together(
+            spark, lambda: TreeModel.fit(panel, MONTHLY_MODEL, settings), lambda: margins_of(panel)
+        )
 
     (model, margins), rows = run_together(
         spark, calibrated, lambda: history_features(requests, sales, attributes)

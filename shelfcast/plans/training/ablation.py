@@ -7,13 +7,14 @@ from shelfcast.models.importance import predictor_importance
 from shelfcast.models.settings import QUICK, ModelSpec, TreeSettings
 from shelfcast.models.validation import ablate
 from shelfcast.operators.encoding import encode_labels
-from shelfcast.operators.features import SalesInTime
+from shelfcast.operators.features import History, SalesInTime, history_columns
 from shelfcast.operators.splits import in_split, training_size
 from shelfcast.operators.totals import STATISTICS
 from shelfcast.plans.cleaning.clean_table import clean_stage
 from shelfcast.plans.training.inputs import (
     DAILY_MODEL_WITH_STATISTICS,
     ROW_ORDER,
+    for_history_of,
     labelled_features,
     with_statistics_of,
 )
@@ -24,7 +25,7 @@ from shelfcast.sources.stages import write_stage
 FEATURE_GROUPS = {
     "all": (),
     "no_statistics": STATISTICS,
-    "no_history": ("lag_1", "lag_2", "rolling_mean_3"),
+    "no_history": History().names,
     "no_promotion": ("promo", "spec_promo", "size_disc", "discamount"),
 }
 
@@ -75,7 +76,9 @@ def feature_group_ablation(
     rows = labelled_features(spark, data_dir)
     train, val = in_split(rows, "train"), in_split(rows, "val")
     train, val = with_statistics_of(train, train, val)
-    variants = ablate(train, val, DAILY_MODEL_WITH_STATISTICS, FEATURE_GROUPS, settings)
+    spec = for_history_of(rows, DAILY_MODEL_WITH_STATISTICS)
+    groups = FEATURE_GROUPS | {"no_history": history_columns(rows.columns)}
+    variants = ablate(train, val, spec, groups, settings)
     with_all = variants[0].metrics.rmse
     return small_table(
         spark,

@@ -21,9 +21,9 @@ from shelfcast.operators.errors import (
 from shelfcast.operators.reshape import SHOP_AND_BRAND
 from shelfcast.operators.splits import ExpandingFolds, in_split
 from shelfcast.plans.training.inputs import (
-    DAILY_MODEL,
     DAILY_MODEL_WITH_STATISTICS,
     ROW_ORDER,
+    for_history_of,
     labelled_features,
     with_own_statistics,
     with_statistics_of,
@@ -96,9 +96,8 @@ def cross_validate_stability(
     """Check the default model for overfitting on expanding folds of the training split."""
     train = in_split(labelled_features(spark, data_dir), "train")
     folds = ExpandingFolds.of(train, ROW_ORDER, n_folds).folds
-    return stability_by_fold(
-        spark, folds, DAILY_MODEL_WITH_STATISTICS, settings, prepare=with_own_statistics
-    )
+    spec = for_history_of(train, DAILY_MODEL_WITH_STATISTICS)
+    return stability_by_fold(spark, folds, spec, settings, prepare=with_own_statistics)
 
 
 def feature_importance(
@@ -106,7 +105,7 @@ def feature_importance(
 ) -> DataFrame:
     """Rank the feature table's predictors by their splits and by the loss that those remove."""
     train = in_split(labelled_features(spark, data_dir), "train")
-    model = TreeModel.fit(train, DAILY_MODEL, settings)
+    model = TreeModel.fit(train, for_history_of(train), settings)
     n_train = F.lit(model.n_rows).cast("bigint")
     return predictor_importance(spark, model).withColumn("n_train", n_train)
 
@@ -124,8 +123,9 @@ def feature_effects(
     """
     rows = labelled_features(spark, data_dir)
     train = in_split(rows, "train")
-    tried = typical_values(train.select(*DAILY_MODEL.predictors), features)
-    model = TreeModel.fit(train, DAILY_MODEL, settings)
+    spec = for_history_of(rows)
+    tried = typical_values(train.select(*spec.predictors), features)
+    model = TreeModel.fit(train, spec, settings)
     return partial_dependence(model, spread(in_split(rows, "test"), *ROW_ORDER), tried)
 
 
@@ -145,7 +145,7 @@ def early_stopping_curve(
     if train.isEmpty() or val.isEmpty():
         return small_table(spark, [], _CURVE)
 
-    model, val_curve = fit_until_stalled(train, val, DAILY_MODEL, settings, patience)
+    model, val_curve = fit_until_stalled(train, val, for_history_of(rows), settings, patience)
     best = index_of_lowest(val_curve) + 1
     path = output_path(spark, output_dir, "early_stopped_model")
     train_curve, on_val, _ = run_together(
@@ -166,5 +166,6 @@ def _fit_baseline(
     spark: SparkSession, data_dir: str, settings: TreeSettings
 ) -> tuple[TreeModel, DataFrame]:
     features = labelled_features(spark, data_dir)
-    [rows] = with_statistics_of(in_split(features, "train"), features)
-    return TreeModel.fit(in_split(rows, "train"), DAILY_MODEL_WITH_STATISTICS, settings), rows
+    train, spec = in_split(features, "train"), for_history_of(features, DAILY_MODEL_WITH_STATISTICS)
+    [rows] = with_statistics_of(train, features)
+    return TreeModel.fit(in_split(rows, "train"), spec, settings, labels=train), rows

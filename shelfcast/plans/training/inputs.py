@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.settings import ModelSpec
+from shelfcast.operators.features import history_columns
 from shelfcast.operators.lookups import attach
-from shelfcast.operators.splits import TEST_PERIOD, Fold
+from shelfcast.operators.splits import Fold
 from shelfcast.operators.totals import STATISTICS, fit_statistics
 from shelfcast.plans.features.feature_table import feature_stage
 from shelfcast.schemas import FEATURE_TABLE, UNITS
@@ -25,12 +26,19 @@ DAILY_MODEL_WITH_STATISTICS = DAILY_MODEL.plus(*STATISTICS)
 
 
 def labelled_features(
-    spark: SparkSession, data_dir: str, test_period: int = TEST_PERIOD
+    spark: SparkSession, data_dir: str, test_period: int | None = None
 ) -> DataFrame:
     """The rows of the feature stage that have a label."""
     return feature_stage(spark, data_dir, test_period).where(F.isnotnull(UNITS))
 
 
+def for_history_of(rows: DataFrame, spec: ModelSpec = DAILY_MODEL) -> ModelSpec:
+    """A daily model with the lags and means that `rows` hold in place of the usual ones."""
+    held, usual = history_columns(rows.columns), history_columns(spec.predictors)
+    added = (name for name in held if name not in usual)
+    return spec.without(*set(usual) - set(held)).plus(*added)
+
+
 def with_statistics_of(train: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     """Each of the tables with the shop and brand statistics of the training rows."""
     lookups = fit_statistics(train)

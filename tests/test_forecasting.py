@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -12,7 +13,11 @@ from shelfcast.plans.forecasting import delivery
 from shelfcast.plans.forecasting.comparison import compare_forecast_methods
 from shelfcast.plans.forecasting.daily_model import backtest_last_month, forecast_with_defaults
 from shelfcast.plans.forecasting.end_to_end import run_raw_to_forecast, run_stages
-from shelfcast.plans.forecasting.monthly_model import forecast_next_month, rolling_month_backtest
+from shelfcast.plans.forecasting.monthly_model import (
+    forecast_next_month,
+    rolling_month_backtest,
+    write_naive_submission,
+)
 from shelfcast.plans.forecasting.ranges import forecast_with_ranges
 from shelfcast.sources.stages import write_stage
 from shelfcast.sources.tables import SchemaError, read_requests
@@ -41,6 +46,7 @@ def test_held_out_labels_never_reach_the_backtest_model(spark, stages_dir, tmp_p
     table = spark.read.parquet(f"{stages_dir}/features")
     inflated = F.col("item_cnt_day") * F.when(F.col("split") == "test", 100).otherwise(1)
     write_stage(table.withColumn("item_cnt_day", inflated), str(tmp_path / "features"))
+    shutil.copy(f"{stages_dir}/features/_parameters.json", tmp_path / "features")
     first, second = (
         backtest_last_month(spark, folder, settings=TINY).select("row_pos", "predicted")
         for folder in (stages_dir, str(tmp_path))
@@ -93,6 +99,14 @@ def test_ranges_hold_their_share_of_an_unseen_month(spark, medium_dir, tmp_path)
     assert 0.7 < rows.units.clip(0, 20).between(rows.low, rows.high).mean() < 0.9
 
 
+def test_ranges_surround_the_forecast_from_all_months(spark, awkward_dir):
+    plain, ranged = (
+        job(spark, awkward_dir, settings=TINY).select("request_id", "item_cnt_month")
+        for job in (forecast_next_month, forecast_with_ranges)
+    )
+    assert_same_rows(ranged, plain)
+
+
 @pytest.mark.parametrize("answers", [[0], [0, 1, 1], [0, 1, 2]])
 def test_no_file_is_written_unless_each_request_has_one_forecast(spark, tmp_path, answers):
     forecasts = spark.range(1).select(
@@ -175,6 +189,11 @@ def test_new_input_rebuilds_the_stages_that_depend_on_it(spark, tmp_path):
         pq.write_table(pq.read_table(path)[:n_rows], path)
 
     assert len(rebuilt()) == 4
+    delivered = submission(tmp_path / "out").sort_values("ID").to_numpy()
+    write_naive_submission(spark, data_dir, str(tmp_path / "out"))
+    assert rebuilt() == {"forecast": 120}
+    assert submission(tmp_path / "out").sort_values("ID").to_numpy() == pytest.approx(delivered)
+    assert rebuilt() == {}
     shorten("forecast_requests", 9)
     assert rebuilt() == {"forecast": 9}
     shorten("shop_sales", 0)

@@ -81,7 +81,7 @@ def test_filled_mean(spark, table, size):
         means.append(None if None in values[-size:] else sum(values[-size:]) / size)
         expected.append((row_id, last_known(means)))
 
-    result = OrderedRows.of(df, ORDER).rows_with_filled_mean("y", size, "mean")
+    result = OrderedRows.of(df, ORDER).rows_with_filled_means("y", {"mean": size})
     assert rows_of(result.select("id", "mean")) == sorted(expected)
 
 

@@ -1,5 +1,6 @@
 """The training jobs: their rows and baselines against pandas, and their accuracy on holdouts."""
 
+import json
 import math
 
 import numpy as np
@@ -14,6 +15,7 @@ from shelfcast.plans.training import ablation, baseline, scoring, selection
 from shelfcast.plans.training.inputs import DAILY_MODEL, labelled_features
 from shelfcast.sources.tables import read_sales
 from tests.comparing import rmse_of, run_sql
+from tests.made_up import sale, write_tables
 
 
 def labels_of(features, split):
@@ -130,6 +132,27 @@ def test_tuning_stores_the_settings_of_its_best_trial(spark, stages_dir, feature
     assert (settings.learning_rate, settings.depth) == (best.learning_rate, best.max_depth)
 
 
+def test_a_search_gives_up_on_trees_that_do_not_help(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", shop_sales=[sale(number) for number in range(40)])
+    options = {"n_trials": 1, "tree_range": (100, 100), "patience": 2, "gain_range": (0.1, 0.2)}
+    [trial] = selection.tune_boosted_trees(spark, data_dir, str(tmp_path), **options).collect()
+    curves = [json.loads(path.read_text()) for path in tmp_path.glob("tuning_curves/*.json")]
+    assert [len(curve["val_rmse"]) for curve in curves] == [3, 3, 3]
+    best = TreeSettings.load(spark, str(tmp_path / "best_settings"))
+    assert (trial.max_trees, best.max_trees) == (100, 1) and 0.1 <= best.min_gain <= 0.2
+
+
+def test_a_minimum_gain_prunes_splits_and_the_best_is_stored(spark, stages_dir, features, tmp_path):
+    found = selection.prune_by_split_gain(spark, stages_dir, str(tmp_path), [0.1, 0, 99]).toPandas()
+    assert found.n_splits[1] > found.n_splits[0] > found.n_splits[2] == 0
+    assert found.least_gain[0] >= 0.1 > found.least_gain[1] and math.isnan(found.least_gain[2])
+    mean = labels_of(features, "train").mean()
+    assert found.val_rmse[2] == rmse_of(labels_of(features, "val") - mean) == found.baseline_rmse[2]
+    assert list(found.is_best) == list(found.val_rmse == found.val_rmse.min())
+    stored = TreeSettings.load(spark, str(tmp_path / "pruned_settings"))
+    assert [stored.min_gain] == list(found.min_gain[found.is_best])
+
+
 def test_feature_groups_are_left_out_one_at_a_time(spark, stages_dir, features):
     found = ablation.feature_group_ablation(spark, stages_dir).toPandas().set_index("variant")
     sizes = {"all": 26, "no_statistics": 20, "no_history": 23, "no_promotion": 22}
@@ -190,8 +213,9 @@ def test_the_study_holds_out_the_latest_month(spark, stages_dir, tmp_path):
         (baseline.early_stopping_curve, 0),
         (baseline.feature_importance, 20),
         (baseline.feature_effects, 0),
-        (selection.choose_best_model, 0),
-        (selection.tune_boosted_trees, 0),
+        (selection.choose_best_model, 3),
+        (selection.tune_boosted_trees, 3),
+        (selection.prune_by_split_gain, 4),
         (ablation.feature_group_ablation, 4),
         (ablation.stock_feature_ablation, 2),
         (scoring.score_with_saved_model, 0),
