@@ -1,8 +1,8 @@
-"""A join and a running total in which no key, however frequent, falls to a single task."""
+"""Joins, groups and running totals that load all tasks alike, however frequent a key is."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.runtime import Limit, parallelism
@@ -11,9 +11,20 @@ from shelfcast.runtime import Limit, parallelism
 PIECE_ROWS = Limit("spark.shelfcast.llm.pieceRows", 128)
 
 _PIECES_PER_TASK = 4
+_MOST_WAVES = 16
 _PIECES, _SALT, _RANGE, _BEFORE = "_pieces", "_salt", "_range", "_before"
 
 
+def task_per_group(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group rows by a `number` from 0, dealing the groups out to the tasks in turn.
+
+    Hashing a few large groups would give some tasks several and others none.
+    """
+    n_tasks = min(n_groups, _MOST_WAVES * parallelism(rows.sparkSession))
+    numbered = rows.withColumn("group", F.coalesce(F.col(number).cast("int"), F.lit(0)))
+    return numbered.repartitionById(n_tasks, "group").groupBy("group")
+
+
 def join_spread(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

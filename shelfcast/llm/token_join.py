@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import bounds_of, mixed, owners, portions, run_bounds, sums
 from shelfcast.llm.blocks import BLOCK_BYTES
 from shelfcast.llm.packing import pack_varints, route, unpack_varints
+from shelfcast.llm.skew import task_per_group
 from shelfcast.llm.words import in_portions
 from shelfcast.runtime import Limit
 
@@ -56,7 +57,7 @@ class ShardedModel(NamedTuple):
 def sum_over_tokens(texts: DataFrame, model: ShardedModel) -> DataFrame:
     """One row per `doc_id` with its `n_tokens` and the sum of each measure over those tokens."""
     first_lanes = bounds_of(_lanes_per_shard(texts, model))
-    measures = {"n_tokens": int, **model.measures}
+    n_lanes, measures = int(first_lanes[-1]), {"n_tokens": int, **model.measures}
     open_shard, codes = model.open_shard, _code_names(model.order)
 
     def to_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +90,8 @@ def sum_over_tokens(texts: DataFrame, model: ShardedModel) -> DataFrame:
         for name, kind in measures.items()
     )
     return (
-        _parcels(texts, model, first_lanes)
-        .groupBy("lane")
-        .cogroup(shards.groupBy("lane"))
+        task_per_group(_parcels(texts, model, first_lanes), "lane", n_lanes)
+        .cogroup(task_per_group(shards, "lane", n_lanes))
         .applyInArrow(look_up, f"batch long, doc_ids binary, {typed('binary')}")
         .groupBy("batch")
         .applyInArrow(add_up, f"doc_id long, {typed('long')}")
