@@ -5,6 +5,7 @@ trained model gives every seen n-gram a weight: what knowing it adds to the log
 last word, plus the log of the share that it leaves to shorter contexts for the next one. The log
 probability of a text is then just the sum of the weights of all n-grams in it (Heafield, Koehn and
 Lavie, 2012). N-grams are sharded by their last two words, so a token needs one shard only.
+A bit filter of bounded size spares most tokens from sending along history that no shard knows.
 """
 
 import math
@@ -25,7 +26,7 @@ from shelfcast.llm.blocks import BLOCK_BYTES
 from shelfcast.llm.corpus import texts_of
 from shelfcast.llm.packing import pack, route, unpack
 from shelfcast.llm.scratch import Store, stored, workspace
-from shelfcast.llm.skew import join_spread
+from shelfcast.llm.skew import join_spread, task_per_group
 from shelfcast.llm.token_join import ShardedModel, Tokens, sum_over_tokens
 from shelfcast.llm.vocabulary import Vocabulary, count_vocabulary, with_history
 from shelfcast.llm.words import Words, hashed_words, in_portions
@@ -36,6 +37,7 @@ SHARD_GRAMS = Limit("spark.shelfcast.llm.shardGrams", 200_000)
 
 _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 _MOST_WORD_BITS = 21
+_FILTER_BYTES_PER_GRAM, _MOST_FILTER_BYTES = 2, 2**25
 # For counts of one, two and more, where the counts of counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -81,6 +83,10 @@ class _Coder(NamedTuple):
         return ((mixed(grams >> self.shift(2)) >> 32) * n_shards >> 32).view(np.int64)
 
 
+def _filter_bits(grams: np.ndarray, n_bytes: int) -> np.ndarray:
+    return ((mixed(grams) >> 32) * (8 * n_bytes) >> 32).view(np.int64)
+
+
 @dataclass(frozen=True)
 class KneserNey:
     """A trained model. Its shards last until the application ends."""
@@ -89,6 +95,7 @@ class KneserNey:
     word_weights: Broadcast
     start_weight: float
     shards: DataFrame
+    filters: Broadcast
     n_shards: int
 
     @classmethod
@@ -113,7 +120,12 @@ class KneserNey:
             weights, n_grams = _estimate(_count_grams(texts, coder), coder, uniform, store)
             short = weights.where(is_short | F.col("gram").isin(starts)).toArrow()
             n_shards = max(1, math.ceil(n_grams / SHARD_GRAMS.of(spark)))
-            shards = stored(_packed(weights.where(~is_short), coder, n_shards))
+            filter_bytes = 1 + min(_FILTER_BYTES_PER_GRAM * n_grams, _MOST_FILTER_BYTES) // n_shards
+            shards = stored(_packed(weights.where(~is_short), coder, n_shards, filter_bytes))
+
+        filters = np.zeros((n_shards, filter_bytes), np.uint8)
+        for shard, part in shards.select("shard", "filter").collect():
+            filters[shard] = np.frombuffer(part, np.uint8)
 
         grams, values = short["gram"].to_numpy(), short["weight"].to_numpy()
         is_start = np.isin(grams, starts)
@@ -123,7 +135,8 @@ class KneserNey:
         by_word += by_word[0] + math.log10(uniform)
         by_word[_UNKNOWN] -= math.log10(1 + vocabulary.n_distinct - vocabulary.n_listed)
         start_weight = math.fsum(values[is_start])
-        return cls(coder, spark.sparkContext.broadcast(by_word), start_weight, shards, n_shards)
+        by_word, filters = map(spark.sparkContext.broadcast, (by_word, filters))
+        return cls(coder, by_word, start_weight, shards.drop("filter"), filters, n_shards)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per `doc_id`: `n_tokens`, `log10_probability` and `perplexity`.
@@ -131,21 +144,27 @@ class KneserNey:
         An empty text is just its end token. Rows that share a `doc_id` are scored together.
         """
         coder, n_shards, word_weights = self.coder, self.n_shards, self.word_weights
-        start_weight = self.start_weight
+        start_weight, filters = self.start_weight, self.filters
 
         def tokens_of(texts: pa.Array) -> Tokens:
             columns, bounds = coder.tokens(texts)
-            return Tokens(coder.shards(coder.grams(columns[:2]), n_shards), columns, bounds)
+            shards, may_be_known = coder.shards(coder.grams(columns[:2]), n_shards), 1
+            for back in range(1, coder.order):
+                bit = _filter_bits(coder.grams(columns[: back + 1]), filters.value.shape[1])
+                may_be_known &= filters.value[shards, bit >> 3] >> (bit & 7)
+                columns[back] *= may_be_known | (columns[back] == _START)
+            return Tokens(shards, columns, bounds)
 
         def open_shard(shard: pa.Table) -> Callable[..., list[np.ndarray]]:
-            entry, grams = pd.factorize(unpack(shard["grams"], np.int64))
-            weights = np.bincount(entry, unpack(shard["weights"], np.float64), len(grams) + 1)
-            known = pd.Index(grams)
+            known = pd.Index(unpack(shard["grams"], np.int64))
+            weights = np.append(unpack(shard["weights"], np.float64), 0.0)
 
             def log_probabilities(*columns: np.ndarray) -> list[np.ndarray]:
                 total = word_weights.value[columns[0]] + start_weight * (columns[1] == _START)
-                for n_words in range(2, coder.order + 1):
-                    total += weights[known.get_indexer(coder.grams(columns[:n_words]))]
+                for back in range(1, coder.order):
+                    sent = np.flatnonzero(columns[back])
+                    grams = coder.grams([column[sent] for column in columns[: back + 1]])
+                    total[sent] += weights[known.get_indexer(grams)]
                 return [total]
 
             return log_probabilities
@@ -215,11 +234,15 @@ def _estimate(
             )
         )
         shorter = level.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-        weights += [level.select("gram", "weight"), contexts.select("context", F.log10("left_over"))]
+        weights += [
+            level.select("gram", "weight"), contexts.select("context", F.log10("left_over"))
+        ]
     return reduce(DataFrame.union, weights), sum(count for _, _, count in spectrum)
 
 
-def _packed(weights: DataFrame, coder: _Coder, n_shards: int) -> DataFrame:
+def _packed(weights: DataFrame, coder: _Coder, n_shards: int, filter_bytes: int) -> DataFrame:
+    """One row per shard: its `grams`, their summed `weights`, and its part of the `filter`."""
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, values = batch["gram"].to_numpy(), batch["weight"].to_numpy()
@@ -232,4 +255,19 @@ def _packed(weights: DataFrame, coder: _Coder, n_shards: int) -> DataFrame:
                 }
             )
 
-    return weights.mapInArrow(deal, "shard long, grams binary, weights binary")
+    def merge(dealt: pa.Table) -> pa.Table:
+        entry, grams = pd.factorize(unpack(dealt["grams"], np.int64), sort=True)
+        is_set = np.zeros(8 * filter_bytes, bool)
+        is_set[_filter_bits(grams, filter_bytes)] = True
+        return pa.table(
+            {
+                "shard": dealt["shard"][:1],
+                "grams": pack(grams),
+                "weights": pack(np.bincount(entry, unpack(dealt["weights"], np.float64))),
+                "filter": pack(np.packbits(is_set, bitorder="little")),
+            }
+        )
+
+    schema = "shard long, grams binary, weights binary"
+    by_shard = task_per_group(weights.mapInArrow(deal, schema), "shard", n_shards)
+    return by_shard.applyInArrow(merge, f"{schema}, filter binary")
