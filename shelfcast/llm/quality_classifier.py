@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import texts_of, with_ids
@@ -87,20 +87,17 @@ def keep_good_documents(
 
 
 def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Quantiles from a histogram, so that no language has to be sorted in one task."""
-    step = F.ceil(F.log10("perplexity") * _STEPS).alias("step")
-    histogram = scored.groupBy("lang", step).agg(
-        F.count("*").alias("n_docs"), F.count_if("calibrates").alias("n_calibrating")
-    )
-    language = Window.partitionBy("lang")
+    """Each task counts its documents per step, so no language has to be sorted in one task."""
+    step = f"ceil(log10(perplexity) * {_STEPS})"
 
-    def reaches(counts: str, quantile: float) -> Column:
-        so_far = F.sum(counts).over(language.orderBy("step"))
-        return so_far >= quantile * F.sum(counts).over(language)
+    def quantile(share: float, among: str) -> Column:
+        return F.expr(
+            f"percentile_disc({share}D) WITHIN GROUP (ORDER BY if({among}, {step}, NULL))"
+        )
 
-    is_high_enough = reaches("n_docs", settings.corpus_quantile) & reaches(
-        "n_calibrating", settings.trusted_quantile
+    higher = F.greatest(
+        quantile(settings.corpus_quantile, "true"),
+        quantile(settings.trusted_quantile, "calibrates"),
     )
-    limit = settings.margin * F.pow(F.lit(10.0), F.min("step") / _STEPS)
-    high = histogram.withColumn("is_high_enough", is_high_enough).where("is_high_enough")
-    return high.groupBy("lang").agg(limit.alias("max_perplexity"))
+    limit = settings.margin * F.pow(F.lit(10.0), higher / _STEPS)
+    return scored.groupBy("lang").agg(limit.alias("max_perplexity"))
