@@ -1,8 +1,8 @@
 """Vector bin packing of documents into shards that are level in bytes, tokens and rows.
 
-Documents with equal texts form a group, which stays together. Groups are placed largest first,
-each in the shard whose residual capacity has the highest dot product with the group's demand
-(Panigrahy and others, "Heuristics for Vector Bin Packing", 2011).
+Documents with equal texts form a group, which stays together. Each group is placed in the shard
+whose residual capacity has the highest dot product with the group's demand (Panigrahy and others,
+"Heuristics for Vector Bin Packing", 2011).
 
 The few groups that fill a noticeable part of a shard are placed first. All others are hashed into
 lanes, and each lane packs its groups into its own share of what every shard has left.
@@ -25,9 +25,26 @@ _DIMENSIONS = ("size", "n_tokens", "n_rows")
 # A group is heavy above one part in this many of a shard, so few groups can be: this number
 # times the shards, in each dimension.
 _HEAVY_PARTS = 64
+# Within one packing, a demand is bulky above one part in this many of a bin.
+_BULKY_PARTS = 16
+# So many demands per bin are saved for the end of a packing.
+_LATE_PER_BIN = 8
 _PLACEMENT = "digest binary, shard int"
 
 
+def placing_order(demands: np.ndarray, n_bins: int) -> np.ndarray:
+    """Bulky demands by falling size, then most others as they come, then the rest by falling size.
+
+    While long and short documents alternate, a bin that is ahead in one dimension can catch up in
+    the others. The sorted end levels the first dimension finely.
+    """
+    falling = np.argsort(-demands[:, 0], kind="stable")
+    is_bulky = (demands > demands.sum(axis=0) / (n_bins * _BULKY_PARTS)).any(axis=1)
+    is_late = ~is_bulky & (np.arange(len(demands)) >= len(demands) - n_bins * _LATE_PER_BIN)
+    as_they_come = np.flatnonzero(~is_bulky & ~is_late)
+    return np.concatenate([falling[is_bulky[falling]], as_they_come, falling[is_late[falling]]])
+
+
 def place(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The bin of each demand, given each bin's `room`, which is reduced by what the bin receives.
 
@@ -35,7 +52,7 @@ def place(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     there, or else to the one that it overfills least. Ties go to the earlier demand and bin.
     """
     bins = np.empty(len(demands), np.int32)
-    for index in np.argsort(-demands[:, 0], kind="stable"):
+    for index in placing_order(demands, len(room)):
         demand = demands[index]
         fits = room[:, 0] >= demand[0]
         merit = np.where(fits, room @ demand, -np.inf) if fits.any() else room[:, 0]
