@@ -51,7 +51,9 @@ def find_contamination(
         index = store(_sketches(store(_item_hashes(items, shingle_words)), threshold))
         candidates = store(_candidates(_hashes(texts, "doc_id", shingle_words), index, store))
         wanted = items.select("item", "item_id", F.col("text").alias("item_text"))
-        pairs = Lookup.stored(store(join_spread(candidates, wanted, "item", ["doc_id"])), ["doc_id"])
+        pairs = Lookup.stored(
+            store(join_spread(candidates, wanted, "item", ["doc_id"])), ["doc_id"]
+        )
         return stored(_verified(texts.join(_sized(pairs), "doc_id"), threshold, shingle_words))
 
 

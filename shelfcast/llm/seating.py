@@ -53,8 +53,9 @@ def draw_tables(
 def draw_table_weight(
     tables: np.ndarray | int, discount: float, strength: float, random: np.random.Generator
 ) -> np.ndarray:
-    """The weight of a new table in restaurants with so many, which is `strength + discount * tables`
-    on average. Given this auxiliary draw, the dishes of a restaurant are independent.
+    """The weight of a new table in each restaurant: `strength + discount * tables` on average.
+
+    Given this auxiliary draw, the dishes of a restaurant are independent.
     """
     if discount == 0:
         return np.full(np.shape(tables), strength)

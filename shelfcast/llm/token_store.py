@@ -114,7 +114,9 @@ class TokenStore:
                 bounds = batch["ids"].offsets.to_numpy().astype(np.int64)
                 ids = batch["ids"].values.to_numpy().astype("<i4", copy=False)
                 crcs = [zlib.crc32(ids[first:end]) for first, end in pairwise(bounds)]
-                sized = batch.drop_columns("ids").append_column("n_tokens", pa.array(np.diff(bounds)))
+                sized = batch.drop_columns("ids").append_column(
+                    "n_tokens", pa.array(np.diff(bounds))
+                )
                 yield sized.append_column("ids_crc32", pa.array(crcs, pa.int64()))
 
         schema = "file string, row long, doc_id long, n_tokens long, ids_crc32 long"
