@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def clip(value: Column, lower: float | None = None, upper: float | None = None) -> Column:
+def clip(
+    value: Column, lower: Column | float | None = None, upper: Column | float | None = None
+) -> Column:
     """Bound a value on either side. Unlike `greatest` and `least` alone, null stays null."""
     bounded = value
     if lower is not None:

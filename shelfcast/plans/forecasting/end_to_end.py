@@ -134,7 +134,8 @@ def _finish(
 
 def _summary(spark: SparkSession, folder: str, stage: str, reused: bool) -> DataFrame:
     units = total(_UNITS_COLUMN[stage]) if stage in _UNITS_COLUMN else F.lit(None)
-    return spark.read.parquet(folders.join(folder, stage)).agg(
+    needed = f"shop_id bigint, item_id bigint, {_UNITS_COLUMN.get(stage, UNITS)} double"
+    return spark.read.schema(needed).parquet(folders.join(folder, stage)).agg(
         F.lit(stage).alias("stage"),
         F.count("*").alias("n_rows"),
         F.count_distinct("shop_id").alias("n_shops"),

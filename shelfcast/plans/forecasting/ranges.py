@@ -53,7 +53,10 @@ def forecast_with_ranges(
     (model, margins), rows = run_together(
         spark, calibrated, lambda: history_features(requests, sales, attributes)
     )
-    ends = [clip(F.col(name), *bounds).alias(name) for name in ("low", "high")]
+    # Units are whole, so an end that lay a hair beyond a whole number would shut all of it out.
+    low = clip(F.round("low"), upper=F.col("predicted"))
+    high = clip(F.round("high"), lower=F.col("predicted"))
+    ends = clip(low, *bounds).alias("low"), clip(high, *bounds).alias("high")
     forecast = as_forecast(F.col("predicted"), bounds)
     forecasts = margins.apply(model.predict(rows)).select("request_id", *PAIR, forecast, *ends)
     return deliver_forecast(forecasts, requests, output_folder(spark, output_dir))
