@@ -71,14 +71,15 @@ def on_all_cores(scan: DataFrame, *by: Column | str, in_order: bool = False) ->
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session that names none gets a temporary folder.
+    Only a single-machine session that names none gets a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
+        folder = folders.join(tempfile.gettempdir(), f"shelfcast-{uuid.uuid4().hex}")
+        folders.create_scratch(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
