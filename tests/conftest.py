@@ -11,11 +11,20 @@ from tests.comparing import run_sql
 from tests.made_up import awkward_tables, write_tables
 from tests.session_settings import AS_IF_LARGE, configured
 
+# Thousands of tiny jobs generate much code, and Hadoop starts a process for every local file.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-Djdk.lang.Process.launchMechanism=vfork",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
