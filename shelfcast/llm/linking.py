@@ -26,7 +26,9 @@ def link_classes(
 
     The classes are those that comparing all pairs in each bucket would give. But members are first
     compared only with their bucket's leader, the one of least rank, which joins a group of copies
-    in linear time. After that, only pairs from different classes are left to try.
+    in linear time. After that, only pairs from different classes are left to try. Their outlines
+    are compared inside a join that many tasks share, which is quadratic only in a bucket full of
+    items that do not match, and emits just the pairs that pass.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:

@@ -29,12 +29,13 @@ from shelfcast.llm.weighted_minhash import band_hashes, weighted_samples
 from shelfcast.llm.words import hashed_words
 
 _SKETCHED = (
-    "doc_id long, row_hash long, digest binary, bands array<long>, "
-    "content struct<total: double, unshared: double, keys: binary, weights: binary>"
+    "doc_id long, row_hash long, digest binary, bands array<long>, shared double, "
+    "profile array<float>, content struct<total: double, keys: binary, weights: binary>"
 )
 # With four bytes or more to a word, under one shingle in a million gets the key of another.
 _SPARE_BITS = 18
-_ROUNDING = 1e-9
+_ROUNDING, _FLOAT_ROUNDING = 1e-9, 1e-5
+_PROFILE_BINS = 32
 _PAIRS_AT_A_TIME = 128
 
 
@@ -81,7 +82,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         row = F.struct("doc_id", "row_hash")
         texts = sketched.groupBy("digest").agg(F.min(row).alias("first"))
         texts = store(texts.withColumn("item", F.xxhash64("first")))
-        labels = _link(sketched.withColumn("item", F.xxhash64(row)), texts, space, similarity, store)
+        labels = _link(
+            sketched.withColumn("item", F.xxhash64(row)), texts, space, similarity, store
+        )
         labelled = store(texts.join(labels, "item"))
         keepers = labelled.groupBy("label").agg(F.min("first").alias("keeper"))
         linked = join_spread(labelled, keepers, "label", ["item"]).select("digest", "keeper")
@@ -141,12 +144,12 @@ def _sketch_all(blocks: Blocks, space: KeySpace, similarity: Similarity) -> Data
         frequencies, text = key_totals(keys, totals), owners(bounds)
         weights = (counts * similarity.idf(frequencies, n_docs)).astype(np.float32)
         total = sums(weights.astype(float), bounds)
-        unshared = sums(np.where(frequencies == 1, weights, 0).astype(float), bounds)
+        in_common = sums(np.where(frequencies > 1, weights, 0).astype(float), bounds)
 
         is_sampled = np.zeros(len(block), bool)
         digests = pc.dictionary_encode(block["digest"].combine_chunks()).indices.to_numpy()
         is_sampled[first_seen(digests)] = True
-        is_sampled &= (total > 0) & (total - unshared >= (similarity.threshold - _ROUNDING) * total)
+        is_sampled &= (total > 0) & (in_common >= (similarity.threshold - _ROUNDING) * total)
         sampled = np.flatnonzero(is_sampled[text])
         samples = weighted_samples(
             keys[sampled],
@@ -162,27 +165,45 @@ def _sketch_all(blocks: Blocks, space: KeySpace, similarity: Similarity) -> Data
         shared_bounds = np.searchsorted(shared, bounds)
         fields = {
             "total": total,
-            "unshared": unshared,
             "keys": pack_narrow(keys[shared], shared_bounds, space.width),
             "weights": pack(weights[shared], shared_bounds),
         }
         content = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        rows = block.select(["doc_id", "row_hash", "digest"])
-        return rows.append_column("bands", bands).append_column("content", content)
+        profile = _profiles(frequencies[shared], weights[shared], shared_bounds)
+        rows = {name: block[name] for name in ("doc_id", "row_hash", "digest")}
+        return pa.table(
+            rows | {"bands": bands, "shared": in_common, "profile": profile, "content": content}
+        )
 
     valid = blocks.rows.withColumn("text", F.make_valid_utf8("text"))
     blocks = Blocks(valid, blocks.count, blocks.n_rows, blocks.n_bytes)
     return blocks.apply(sketch, blocks.count_keys(keys_of, space), _SKETCHED)
 
 
+def _profiles(frequencies: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The weight of each text's shared shingles, in bins by a hash of their document frequency.
+
+    Two texts overlap by no more than the smaller weight in each bin. The bound is tight because
+    the shingles of one passage have one frequency, and those of another passage mostly another.
+    """
+    sizes = np.diff(bounds)
+    text = owners(bounds_of(sizes[sizes > 0]))
+    cells = text * _PROFILE_BINS + (mixed(frequencies) % _PROFILE_BINS).view(np.int64)
+    profile_bounds = bounds_of((sizes > 0) * _PROFILE_BINS)
+    binned = np.bincount(cells, weights, profile_bounds[-1]).astype(np.float32)
+    return pa.ListArray.from_arrays(profile_bounds, binned)
+
+
 def _link(
     sketched: DataFrame, texts: DataFrame, space: KeySpace, similarity: Similarity, store: Store
 ) -> DataFrame:
     least = similarity.threshold - _ROUNDING
 
     def may_match(one: Column, other: Column) -> Column:
-        overlap = F.least(one["total"] - one["unshared"], other["total"] - other["unshared"])
-        return overlap >= least * (one["total"] + other["total"] - overlap)
+        needed = (least / (1 + least) - _FLOAT_ROUNDING) * (one["total"] + other["total"])
+        by_bin = F.zip_with(one["profile"], other["profile"], lambda a, b: F.least(a, b))
+        overlap = F.aggregate(by_bin, F.lit(0.0), lambda so_far, more: so_far + more)
+        return (F.least(one["shared"], other["shared"]) >= needed) & (overlap >= needed)
 
     def matches(ones: pa.StructArray, others: pa.StructArray) -> list[bool]:
         some = (slice(at, at + _PAIRS_AT_A_TIME) for at in range(0, len(ones), _PAIRS_AT_A_TIME))
@@ -197,8 +218,8 @@ def _link(
         F.explode("bands").alias("bucket"),
         "item",
         # The text with the least of its own is the likeliest original of the others.
-        (F.col("content.unshared") / F.col("content.total")).alias("rank"),
-        F.struct("content.total", "content.unshared").alias("outline"),
+        (-F.col("shared") / F.col("content.total")).alias("rank"),
+        F.struct("content.total", "shared", "profile").alias("outline"),
     )
     contents = sampled.select("item", "content")
     return link_classes(store(members), contents, may_match, matches, store)
