@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import mixed, run_bounds
 from shelfcast.llm.packing import pack_narrow, pack_varints, unpack_narrow, unpack_varints
+from shelfcast.llm.skew import task_per_group
 from shelfcast.runtime import Limit
 
 # How much text a task works on at a time. It needs some forty times as much memory.
@@ -67,8 +68,8 @@ class Blocks:
         self, function: Callable[[pa.Table, pa.Table], pa.Table], replies: DataFrame, schema: str
     ) -> DataFrame:
         """Call `function` on each block's rows and on the rows of `replies` for that block."""
-        together = self.rows.groupBy("block").cogroup(replies.groupBy("block"))
-        return together.applyInArrow(function, schema)
+        own, other = (task_per_group(rows, "block", self.count) for rows in (self.rows, replies))
+        return own.cogroup(other).applyInArrow(function, schema)
 
     def count_keys(self, keys_of: Callable[[pa.Table], np.ndarray], space: KeySpace) -> DataFrame:
         """Count the keys of all blocks, and answer each block with the totals of its own.
@@ -97,12 +98,10 @@ class Blocks:
             addresses = asked.select(["block", "shard"])
             return addresses.append_column("totals", pack_varints(totals, bounds))
 
-        return (
-            self.rows.groupBy("block")
-            .applyInArrow(ask, "block long, shard long, keys binary, counts binary")
-            .groupBy("shard")
-            .applyInArrow(answer, "block long, shard long, totals binary")
-        )
+        blocks = task_per_group(self.rows, "block", self.count)
+        asked = blocks.applyInArrow(ask, "block long, shard long, keys binary, counts binary")
+        shards = task_per_group(asked, "shard", space.n_shards)
+        return shards.applyInArrow(answer, "block long, shard long, totals binary")
 
 
 def key_totals(keys: np.ndarray, answers: pa.Table) -> np.ndarray:

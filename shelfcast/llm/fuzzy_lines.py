@@ -65,7 +65,9 @@ def remove_repeated_lines(
     earliest. Lines without letters or digits always stay; a null text becomes an empty one.
     Wholly repeated rows are one occurrence and get the same answer.
     """
-    texts = texts_of(docs).withColumns({"version": F.hash("text"), "text": F.make_valid_utf8("text")})
+    texts = texts_of(docs).withColumns(
+        {"version": F.hash("text"), "text": F.make_valid_utf8("text")}
+    )
     place = F.struct(*_ROW, "number")
     with workspace(docs.sparkSession) as store:
         lines = store(on_all_cores(texts, "doc_id").mapInArrow(_describe, _LINES))
@@ -76,7 +78,9 @@ def remove_repeated_lines(
         )
         keepers = _keepers(distinct, _link(texts, distinct, similarity, store), store)
         removed = stored(
-            join_spread(lines.select(*_ROW, "number", "item"), keepers, "item", ["doc_id", "number"])
+            join_spread(
+                lines.select(*_ROW, "number", "item"), keepers, "item", ["doc_id", "number"]
+            )
             .where(place != F.col("keeper"))
             .groupBy(*_ROW)
             .agg(F.collect_list("number").alias("removed"))
@@ -102,7 +106,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _in_shared_buckets(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct lines that share a bucket with another, each with those `buckets`."""
     masks = pigeonhole_masks(similarity.max_distance, similarity.key_blocks)
-    n_lines = distinct.count()
+    n_lines, kept = distinct.count(), distinct.drop("fingerprint").schema.toNullable()
     n_keys = n_lines * len(masks)
     blocks = Blocks.sized(distinct, "item", n_lines, n_keys * masks.itemsize)
     space = key_space(n_keys, _SPARE_BITS, blocks.count)
@@ -118,10 +122,12 @@ def _in_shared_buckets(distinct: DataFrame, similarity: LineSimilarity) -> DataF
         is_shared = key_totals(keys_of(block), totals).reshape(len(block), -1) > 1
         n_shared = is_shared.sum(axis=1)
         shared = buckets_of(block)[is_shared].view(np.int64)
-        listed = block.append_column("buckets", pa.ListArray.from_arrays(bounds_of(n_shared), shared))
-        return listed.drop_columns(["block", "fingerprint"]).filter(n_shared > 0)
+        listed = block.append_column(
+            "buckets", pa.ListArray.from_arrays(bounds_of(n_shared), shared)
+        )
+        return listed.select([*kept.names, "buckets"]).filter(n_shared > 0)
 
-    schema = f"{distinct.drop('fingerprint').schema.toNullable().toDDL()}, buckets array<long>"
+    schema = f"{kept.toDDL()}, buckets array<long>"
     return blocks.apply(keep_shared, blocks.count_keys(keys_of, space), schema)
 
 
