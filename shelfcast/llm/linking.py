@@ -68,11 +68,12 @@ def _pairs_across(
     labelled = store(
         followers.join(classes, "item", "left").withColumn("label", F.coalesce("label", "item"))
     )
+    largest = F.max_by("label", F.struct("count", "label"))
     mixed = (
         labelled.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("n_classes"))
+        .agg(largest.alias("largest"), F.count("*").alias("n_classes"))
         .where(F.col("n_classes") > 1)
     )
     unsettled = store(join_spread(labelled, mixed, "bucket", ["item"]))

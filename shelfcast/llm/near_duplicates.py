@@ -36,6 +36,7 @@ _SKETCHED = (
 _SPARE_BITS = 18
 _ROUNDING, _FLOAT_ROUNDING = 1e-9, 1e-5
 _PROFILE_BINS = 32
+_ROW_ORDER = [("doc_id", "ascending"), ("row_hash", "ascending")]
 _PAIRS_AT_A_TIME = 128
 
 
@@ -136,10 +137,10 @@ def _sketch_all(blocks: Blocks, space: KeySpace, similarity: Similarity) -> Data
     n_docs, width = blocks.n_rows, similarity.shingle_words
 
     def keys_of(block: pa.Table) -> np.ndarray:
-        return _shingles(block["text"], width, space).keys
+        return _shingles(block.sort_by(_ROW_ORDER)["text"], width, space).keys
 
     def sketch(block: pa.Table, totals: pa.Table) -> pa.Table:
-        block = block.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
+        block = block.sort_by(_ROW_ORDER)
         keys, counts, bounds = _shingles(block["text"], width, space)
         frequencies, text = key_totals(keys, totals), owners(bounds)
         weights = (counts * similarity.idf(frequencies, n_docs)).astype(np.float32)
@@ -226,11 +227,12 @@ def _link(
 
 
 def _weighted_jaccard(ones: pa.StructArray, others: pa.StructArray, width: int) -> np.ndarray:
-    def entries(side: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, bounds = unpack_narrow(side.field("keys"), width)
-        return keys + mixed(owners(bounds)), unpack(side.field("weights"), np.float32), bounds
-
-    (keys, weights, bounds), (other_keys, other_weights, _) = entries(ones), entries(others)
-    partners = np.append(other_weights, 0.0)[pd.Index(other_keys).get_indexer(keys)]
+    keys, bounds = unpack_narrow(ones.field("keys"), width)
+    other_keys, other_bounds = unpack_narrow(others.field("keys"), width)
+    codes = pd.factorize(np.concatenate([keys, other_keys]))[0] * len(ones)
+    listed = pd.Index(codes[len(keys) :] + owners(other_bounds))
+    places = listed.get_indexer(codes[: len(keys)] + owners(bounds))
+    weights = unpack(ones.field("weights"), np.float32)
+    partners = np.append(unpack(others.field("weights"), np.float32), 0.0)[places]
     overlap = sums(np.minimum(weights, partners), bounds)
     return overlap / (ones.field("total").to_numpy() + others.field("total").to_numpy() - overlap)
