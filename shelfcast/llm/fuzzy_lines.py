@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import bounds_of, mixed
 from shelfcast.llm.blocks import Blocks, key_space, key_totals
 from shelfcast.llm.corpus import texts_of
+from shelfcast.llm.edit_distance import within_edits
 from shelfcast.llm.linking import link_classes
 from shelfcast.llm.scratch import Store, stored, workspace
-from shelfcast.llm.simhash import describe_lines, normalised, pigeonhole_masks, within_edits
+from shelfcast.llm.simhash import describe_lines, normalised, pigeonhole_masks
 from shelfcast.llm.skew import join_spread
 from shelfcast.llm.words import in_portions
 from shelfcast.runtime import on_all_cores

@@ -1,4 +1,4 @@
-"""Normalised lines, their SimHash fingerprints, and their edit distance, inside a task."""
+"""Normalised lines and their SimHash fingerprints, inside a task."""
 
 import string
 from itertools import combinations, pairwise
@@ -93,34 +93,3 @@ def pigeonhole_masks(max_distance: int, key_blocks: int) -> np.ndarray:
     edges = [64 * block // n_blocks for block in range(n_blocks + 1)]
     blocks = [2**high - 2**low for low, high in pairwise(edges)]
     return np.array([sum(chosen) for chosen in combinations(blocks, key_blocks)], np.uint64)
-
-
-def within_edits(one: bytes, other: bytes, most: int) -> bool:
-    """Whether at most `most` insertions, deletions and substitutions turn one into the other.
-
-    Follows each diagonal as far as it matches (Ukkonen, 1985), so that the cost grows with the
-    square of the distance and not of the length.
-    """
-    goal = len(other) - len(one)
-    if abs(goal) > most:
-        return False
-    reached = {0: _matched(one, other, 0, 0)}
-    for edits in range(1, most + 1):
-        if reached.get(goal) == len(one):
-            return True
-        before, reached, spare = reached.get, {}, most - edits
-        low, high = max(-edits, goal - spare, -len(one)), min(edits, goal + spare, len(other))
-        for shift in range(low, high + 1):
-            row = max(before(shift, -2) + 1, before(shift + 1, -2) + 1, before(shift - 1, -1))
-            reached[shift] = _matched(one, other, min(row, len(one), len(other) - shift), shift)
-    return reached.get(goal) == len(one)
-
-
-def _matched(one: bytes, other: bytes, row: int, shift: int) -> int:
-    """The end of the stretch from `one[row]` on that equals the one from `other[row + shift]`."""
-    end, step = min(len(one), len(other) - shift), 64
-    while row < end and one[row] == other[row + shift]:
-        stop = min(row + step, end)
-        difference = int.from_bytes(one[row:stop]) ^ int.from_bytes(other[row + shift : stop + shift])
-        row, step = stop - (difference.bit_length() + 7) // 8, 2 * step
-    return row
