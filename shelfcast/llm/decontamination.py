@@ -28,7 +28,7 @@ _BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
 _LEAST_HITS = 2
 # A shingle of more items than this, such as a question template, enters sketches last.
 _TEMPLATE_ITEMS = 8
-# The bit filter in front of a large index has at most this many 64-bit words.
+# The bit filter in front of a shuffled join has at most this many 64-bit words.
 _FILTER_WORDS = 2**20
 
 
@@ -40,21 +40,21 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits, in lower case. A
     text with fewer words than a shingle is one shingle, so such an item matches only a document
     of just those words. A text without words matches nothing. Items with the same words count
-    once, under their smallest id, which is null only if all are. Of rows that share a `doc_id`,
-    the greatest containment is reported.
+    once, under their smallest id, which is null only if all are. Rows that share a `doc_id` are
+    searched as one document.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1] and a shingle needs a word")
     texts = texts_of(docs)
     with workspace(docs.sparkSession) as store:
-        items = store(_distinct_items(benchmark))
-        index = store(_sketches(store(_item_hashes(items, shingle_words)), threshold))
-        candidates = store(_candidates(_hashes(texts, "doc_id", shingle_words), index, store))
-        wanted = items.select("item", "item_id", F.col("text").alias("item_text"))
-        pairs = Lookup.stored(
-            store(join_spread(candidates, wanted, "item", ["doc_id"])), ["doc_id"]
-        )
-        return stored(_verified(texts.join(_sized(pairs), "doc_id"), threshold, shingle_words))
+        item_shingles = _shingles(_distinct_items(benchmark), ["item", "item_id"], shingle_words)
+        items = store(item_shingles.drop("n_shingles").distinct())
+        index = store(_sketches(items.select("item", "hash"), threshold))
+        candidates = store(_candidates(_shingles(texts, ["doc_id"], shingle_words), index, store))
+        suspects = texts.join(_ids_of(candidates), "doc_id", "left_semi")
+        shingles = _shingles(suspects, ["doc_id"], shingle_words)
+        verified = _containment(candidates, items.join(candidates, "item", "left_semi"), shingles)
+        return stored(verified.where(F.col("containment") >= threshold))
 
 
 def flag_contamination(
@@ -85,44 +85,39 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
     """The unchanged rows of `docs` under whose `doc_id` `find_contamination` finds nothing."""
-    found = find_contamination(docs, benchmark, threshold, shingle_words).select("doc_id")
-    leaked = _sized(Lookup.stored(found, ["doc_id"])).alias("leaked")
+    found = find_contamination(docs, benchmark, threshold, shingle_words)
+    leaked = _ids_of(found).alias("leaked")
     identified = docs.where(F.col("doc_id").isNotNull()).alias("docs")
     return identified.join(leaked, F.col("docs.doc_id") == F.col("leaked.doc_id"), "left_anti")
 
 
-def _sized(lookup: Lookup) -> DataFrame:
-    """The rows of a lookup, to be broadcast only if they were measured as small."""
-    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows.hint("merge")
+def _ids_of(table: DataFrame) -> DataFrame:
+    """The `doc_id` of a stored table, to be broadcast only if it is measured as small."""
+    ids = Lookup.stored(table.select("doc_id"), ["doc_id"])
+    return F.broadcast(ids.rows) if ids.is_small else ids.rows.hint("merge")
 
 
 def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
 
 
-def _last_start(words: str, width: int) -> Column:
-    return F.greatest(F.size(words) - width, F.lit(0))
-
-
-def _shingle(words: str, start: Column, width: int) -> list[Column]:
-    return [F.get(words, start + step) for step in range(width)]
-
-
 def _needed(size: Column, threshold: float) -> Column:
     """The fewest of `size` shingles that make up the threshold, safe from rounding up."""
     return F.ceil(size * threshold - 1e-9)
 
 
-def _hashes(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """One row per shingle: the text's `key`, its `n_shingles` with repeats, and the `hash`."""
-    last = _last_start("words", width)
+def _shingles(texts: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """One row per `shingle` with its `hash`, the text's `keys`, and `n_shingles` with repeats."""
+    last = F.greatest(F.size("words") - width, F.lit(0))
+    words = [F.get("words", F.col("start") + step) for step in range(width)]
     return (
-        texts.select(key, _words("text").alias("words"))
+        texts.select(*keys, _words("text").alias("words"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last)))
         .select(
-            key,
+            *keys,
             (last + 1).alias("n_shingles"),
-            F.xxhash64(*_shingle("words", F.col("start"), width)).alias("hash"),
+            F.xxhash64(*words).alias("hash"),
+            F.concat_ws(" ", *words).alias("shingle"),
         )
     )
 
@@ -137,10 +132,6 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _item_hashes(items: DataFrame, width: int) -> DataFrame:
-    return _hashes(items, "item", width).select("item", "hash").distinct()
-
-
 def _sketches(hashes: DataFrame, threshold: float) -> DataFrame:
     """The index: each `hash` of each item's sketch, with what a candidate document must have."""
     templates = hashes.groupBy("hash").count().where(F.col("count") > _TEMPLATE_ITEMS)
@@ -164,9 +155,9 @@ def _sketches(hashes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(hashes: DataFrame, index: DataFrame, store: Store) -> DataFrame:
+def _candidates(shingles: DataFrame, index: DataFrame, store: Store) -> DataFrame:
     [(cutoff,)] = index.agg(F.max("hash")).collect()
-    sketches = hashes.where(F.col("hash") <= F.lit(cutoff))
+    sketches = shingles.drop("shingle").where(F.col("hash") <= F.lit(cutoff))
     if Lookup.stored(index, ["hash"]).is_small:
         hits = sketches.join(F.broadcast(index), "hash")
     else:
@@ -189,17 +180,13 @@ def _probably_in(sketches: DataFrame, index: DataFrame) -> DataFrame:
     return probed.where(F.col("bits").bitwiseAND(bit) != 0).select(*sketches.columns)
 
 
-def _verified(pairs: DataFrame, threshold: float, width: int) -> DataFrame:
-    def shingles(words: str) -> Column:
-        starts = F.sequence(F.lit(0), _last_start(words, width))
-        return F.transform(starts, lambda start: F.concat_ws(" ", *_shingle(words, start, width)))
-
-    shared = F.size(F.array_intersect(shingles("words"), "wanted"))
+def _containment(candidates: DataFrame, items: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Look up each shingle of each candidate's item. A document is read once, whatever it holds."""
+    present = _probably_in(shingles, items).select("doc_id", "shingle").distinct()
     return (
-        pairs.withColumns({"words": _words("text"), "item_words": F.split("item_text", " ")})
-        .withColumn("wanted", F.array_distinct(shingles("item_words")))
+        join_spread(candidates, items.drop("hash"), "item", ["doc_id"])
+        .join(present.withColumn("found", F.lit(True)), ["doc_id", "shingle"], "left")
         .groupBy("doc_id", "item", "item_id")
-        .agg(F.max(shared / F.size("wanted")).alias("containment"))
-        .where(F.col("containment") >= threshold)
+        .agg((F.count("found") / F.count("*")).alias("containment"))
         .drop("item")
     )

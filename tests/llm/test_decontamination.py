@@ -65,6 +65,13 @@ def test_repeated_items_ties_and_null_ids(spark):
     assert rows_of(drop_contaminated(docs, items), "doc_id") == rows_of(docs, "doc_id")[4:]
 
 
+def test_a_very_long_document_that_holds_the_whole_benchmark(spark):
+    items = [(seed, prose(seed, 30, "xb")) for seed in range(300)]
+    filler = prose(0, 2000)
+    docs = documents(spark, numbered([" ".join(f"{filler} {text}" for _, text in items)]))
+    assert rows_of(flag_contamination(docs, benchmark(spark, items))) == [(0, True, 300, 0, 1.0)]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, numbered(["some words"]))
     assert rows_of(flag_contamination(docs, benchmark(spark, []))) == [(0, False, 0, None, None)]
