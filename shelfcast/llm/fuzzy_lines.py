@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, mixed
@@ -135,10 +135,7 @@ def _in_shared_buckets(distinct: DataFrame, similarity: LineSimilarity) -> DataF
 def _link(
     texts: DataFrame, distinct: DataFrame, similarity: LineSimilarity, store: Store
 ) -> DataFrame:
-    slack = 1 - similarity.threshold + _ROUNDING
-
-    def may_match(length: Column, other_length: Column) -> Column:
-        return F.abs(length - other_length) <= slack * F.greatest(length, other_length)
+    slack, length = 1 - similarity.threshold * (1 - _ROUNDING), F.col("length")
 
     def matches(ones: pa.Array, others: pa.Array) -> list[bool]:
         return [
@@ -147,18 +144,18 @@ def _link(
         ]
 
     bucketed = store(_in_shared_buckets(distinct, similarity))
-    members = bucketed.select(
-        F.explode("buckets").alias("bucket"),
+    members = bucketed.withColumn("bucket", F.explode("buckets")).select(
+        "bucket",
         "item",
         # The commonest line is the likeliest original of the others.
         (-F.col("copies")).alias("rank"),
-        F.col("length").alias("outline"),
+        F.struct(length.alias("size"), (length / (1 - slack)).alias("reach")).alias("outline"),
     )
     wanted = bucketed.select("first.*", "item").groupBy(*_ROW)
     wanted = wanted.agg(F.collect_list(F.struct("number", "item")).alias("wanted"))
     found = texts.join(wanted, _ROW).select("text", "wanted")
     contents = store(found.mapInArrow(_extract, "item long, content string"))
-    return link_classes(members, contents, may_match, matches, store)
+    return link_classes(members, contents, matches, store)
 
 
 def _keepers(distinct: DataFrame, labels: DataFrame, store: Store) -> DataFrame:

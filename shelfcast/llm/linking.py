@@ -14,23 +14,28 @@ from shelfcast.llm.skew import join_spread
 def link_classes(
     members: DataFrame,
     contents: DataFrame,
-    may_match: Callable[[Column, Column], Column],
     matches: Callable[[pa.Array, pa.Array], list[bool]],
     store: Store,
+    looks_alike: Callable[[Column, Column], Column] = lambda one, other: F.lit(True),
 ) -> DataFrame:
     """The `item` and class `label` of every item that matches another in one of its buckets.
 
-    `members` is a stored table of `bucket`, `item`, `rank` and `outline`, and `contents` has each
-    `item` once with its `content`. `may_match` rules pairs out by their outlines, and `matches`
-    judges the rest by their contents, a batch of pairs at a time.
+    `members` is a stored table of `bucket`, `item`, `rank` and `outline`. An outline is a struct
+    with the item's `size` and its `reach`, the greatest size that a match of it can have;
+    `looks_alike` may rule out more pairs by further fields. `contents` has each `item` once with
+    its `content`, by which `matches` judges the remaining pairs, a batch at a time.
 
     The classes are those that comparing all pairs in each bucket would give. But members are first
     compared only with their bucket's leader, the one of least rank, which joins a group of copies
     in linear time. After that, only pairs from different classes are left to try. Their outlines
-    are compared inside a join that many tasks share, which is quadratic only in a bucket full of
-    items that do not match, and emits just the pairs that pass.
+    meet inside a join that many tasks share and that emits just the plausible pairs. Its work is
+    the number of a bucket's stragglers times the members within their reach.
     """
 
+    def may_match(one: Column, other: Column) -> Column:
+        within_reach = (one["size"] <= other["reach"]) & (other["size"] <= one["reach"])
+        return within_reach & looks_alike(one, other)
+
     def verified(pairs: DataFrame) -> DataFrame:
         return store(_matching(pairs, contents, matches))
 
@@ -71,18 +76,27 @@ def _pairs_across(
     largest = F.max_by("label", F.struct("count", "label"))
     mixed = (
         labelled.groupBy("bucket", "label")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("outline.size").alias("least_size"))
         .groupBy("bucket")
-        .agg(largest.alias("largest"), F.count("*").alias("n_classes"))
+        .agg(
+            largest.alias("largest"),
+            F.min("least_size").alias("least_size"),
+            F.count("*").alias("n_classes"),
+        )
         .where(F.col("n_classes") > 1)
     )
     unsettled = store(join_spread(labelled, mixed, "bucket", ["item"]))
     is_outside = F.col("label") != F.col("largest")
-    outsiders = unsettled.where(is_outside).select(
+    outsiders = unsettled.where(
+        is_outside & (F.col("outline.reach") >= F.col("least_size"))
+    ).select(
         "bucket", F.struct("item", "label", "outline").alias("other")
     )
+    furthest = outsiders.groupBy("bucket").agg(F.max("other.outline.reach").alias("furthest"))
+    reached = join_spread(unsettled, furthest, "bucket", ["item"])
+    reached = store(reached.where(F.col("outline.size") <= F.col("furthest")))
     return (
-        join_spread(unsettled, outsiders, "bucket", ["item"])
+        join_spread(reached, outsiders, "bucket", ["item"])
         .where(~is_outside | (F.col("label") < F.col("other.label")))
         .where(may_match(F.col("outline"), F.col("other.outline")))
         .select(

@@ -199,12 +199,13 @@ def _link(
     sketched: DataFrame, texts: DataFrame, space: KeySpace, similarity: Similarity, store: Store
 ) -> DataFrame:
     least = similarity.threshold - _ROUNDING
+    # Similar texts overlap by at least this share of their two total weights together.
+    least_overlap = least / (1 + least) * (1 - _FLOAT_ROUNDING)
 
-    def may_match(one: Column, other: Column) -> Column:
-        needed = (least / (1 + least) - _FLOAT_ROUNDING) * (one["total"] + other["total"])
+    def looks_alike(one: Column, other: Column) -> Column:
         by_bin = F.zip_with(one["profile"], other["profile"], lambda a, b: F.least(a, b))
         overlap = F.aggregate(by_bin, F.lit(0.0), lambda so_far, more: so_far + more)
-        return (F.least(one["shared"], other["shared"]) >= needed) & (overlap >= needed)
+        return overlap >= least_overlap * (one["size"] + other["size"])
 
     def matches(ones: pa.StructArray, others: pa.StructArray) -> list[bool]:
         some = (slice(at, at + _PAIRS_AT_A_TIME) for at in range(0, len(ones), _PAIRS_AT_A_TIME))
@@ -214,16 +215,19 @@ def _link(
             for found in _weighted_jaccard(ones[pairs], others[pairs], space.width).tolist()
         ]
 
+    total = F.col("content.total")
+    reach = F.col("shared") / least_overlap - total
     sampled = sketched.where(F.size("bands") > 0)
-    members = sampled.join(texts, "item", "left_semi").select(
-        F.explode("bands").alias("bucket"),
+    banded = sampled.join(texts, "item", "left_semi").withColumn("bucket", F.explode("bands"))
+    members = banded.select(
+        "bucket",
         "item",
         # The text with the least of its own is the likeliest original of the others.
-        (-F.col("shared") / F.col("content.total")).alias("rank"),
-        F.struct("content.total", "shared", "profile").alias("outline"),
+        (-F.col("shared") / total).alias("rank"),
+        F.struct(total.alias("size"), reach.alias("reach"), "profile").alias("outline"),
     )
     contents = sampled.select("item", "content")
-    return link_classes(store(members), contents, may_match, matches, store)
+    return link_classes(store(members), contents, matches, store, looks_alike)
 
 
 def _weighted_jaccard(ones: pa.StructArray, others: pa.StructArray, width: int) -> np.ndarray:

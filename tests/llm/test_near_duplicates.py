@@ -58,9 +58,10 @@ def test_links_that_bypass_the_leader_are_found(spark):
         return [abs(one - other) == 1 for one, other in zip(ones.to_pylist(), others.to_pylist())]
 
     with workspace(spark) as store:
-        bucketed = members.selectExpr("7L AS bucket", "item", "item AS rank", "item AS outline")
+        outline = "struct(item AS size, item + 2 AS reach) AS outline"
+        bucketed = members.selectExpr("7L AS bucket", "item", "item AS rank", outline)
         contents = members.selectExpr("item", "item AS content")
-        labels = rows_of(link_classes(bucketed, contents, lambda a, b: a != b, matches, store))
+        labels = rows_of(link_classes(bucketed, contents, matches, store))
     assert labels == [(0, 0), (1, 0), (2, 0), (3, 0), (10, 10), (11, 10), (12, 10)]
 
 
