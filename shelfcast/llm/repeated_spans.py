@@ -43,6 +43,7 @@ from shelfcast.llm.packing import (
     unpack_varints,
 )
 from shelfcast.llm.scratch import stored
+from shelfcast.llm.skew import task_per_group
 from shelfcast.llm.suffix_array import least_owners
 
 _SENT = "block long, shard long, strings binary, n_windows binary, tags binary, doc_ids binary"
@@ -83,8 +84,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, crowded: int = 2000
         return _cut_out(_prepare(block, answers, space, length, crowded), flags, length)
 
     totals = stored(blocks.count_keys(anchors_of, space))
-    sent = blocks.apply(send, totals, _SENT)
-    flags = sent.groupBy("shard").applyInArrow(compare, "block long, shard long, flags binary")
+    sent = task_per_group(blocks.apply(send, totals, _SENT), "shard", space.n_shards)
+    flags = sent.applyInArrow(compare, "block long, shard long, flags binary")
     return blocks.apply(cut, totals.unionByName(flags, allowMissingColumns=True), _RESULT)
 
 
