@@ -16,12 +16,14 @@ from shelfcast.llm.arrays import bounds_of, run_bounds
 from shelfcast.llm.packing import pack, pack_varints, unpack, unpack_varints
 from shelfcast.llm.scratch import stored, workspace
 from shelfcast.llm.seating import draw_table_weight, draw_tables
+from shelfcast.llm.skew import task_per_group
 
 # What a cell tells the stripe of its contexts and the stripe of its dishes: tables per word.
 _SUMS = (
     "sums array<struct<stripe: long, as_context: boolean, n_words: long, words: binary, "
     "tables: binary>>"
 )
+_LISTED = "stripe long, words binary, customers binary, lone_as_context binary, lone_as_dish binary"
 _SEATED = (
     "stripe long, n_customers long, n_tables long, context_tables binary, parent_customers binary, "
     "parent_tables binary, draws array<struct<cell: long, as_context: boolean, drawn: binary>>"
@@ -101,21 +103,25 @@ def run_chain(
     """
     with workspace(dishes.sparkSession) as store:
         unseated = store(_one_table_each(dishes, side))
-        stripes = store(_list_stripes(unseated))
+        stripes = store(_list_stripes(unseated, side))
         repeated = store(dishes.where(~F.col("lone")))
         seating, n_tables, kept = unseated.where(~F.col("lone")), n_types, []
         for sweep in range(burn_in + samples + 1):
             random = np.random.default_rng([seed, sweep, _PARENT])
-            weight = draw_table_weight(n_tables, prior.parent_discount, prior.parent_strength, random)
+            weight = draw_table_weight(
+                n_tables, prior.parent_discount, prior.parent_strength, random
+            )
             appeal = float(weight) / (n_types + 1)
-            seated = store(_seat_parent(stripes, seating, prior, appeal, [seed, sweep]))
+            seated = store(_seat_parent(stripes, seating, side, prior, appeal, [seed, sweep]))
             [totals] = seated.agg(F.sum("n_customers"), F.sum("n_tables")).collect()
             n_customers, n_tables = (total or 0 for total in totals)
             if sweep > burn_in:
                 kept.append((sweep, seating, seated, (n_customers, n_tables)))
             if len(kept) < samples:
                 parent_mass = prior.parent_strength + n_customers
-                seating = store(_seat_cells(repeated, seated, side, prior, parent_mass, [seed, sweep]))
+                seating = store(
+                    _seat_cells(repeated, seated, side, prior, parent_mass, [seed, sweep])
+                )
 
         sweeps, seatings, parents, parent_totals = zip(*kept)
 
@@ -172,8 +178,8 @@ def _per_entry(sums: pa.Table, flag: str) -> np.ndarray:
     return np.repeat(sums[flag].to_numpy(), sums["n_words"].to_numpy())
 
 
-def _list_stripes(unseated: DataFrame) -> DataFrame:
-    """Each stripe's words, how often each occurs, and its lone dishes as a context and as a dish."""
+def _list_stripes(unseated: DataFrame, side: int) -> DataFrame:
+    """Each stripe's words, how often each occurs, and its lone dishes on either side."""
 
     def merge(sums: pa.Table) -> pa.Table:
         word, words = pd.factorize(unpack_varints(sums["words"]), sort=True)
@@ -187,12 +193,12 @@ def _list_stripes(unseated: DataFrame) -> DataFrame:
         )
         return pa.table({"stripe": sums["stripe"][:1]} | columns)
 
-    schema = "stripe long, words binary, customers binary, lone_as_context binary, lone_as_dish binary"
-    return unseated.select("lone", F.inline("sums")).groupBy("stripe").applyInArrow(merge, schema)
+    sums = unseated.select("lone", F.inline("sums"))
+    return task_per_group(sums, "stripe", side).applyInArrow(merge, _LISTED)
 
 
 def _seat_parent(
-    stripes: DataFrame, seating: DataFrame, prior: Prior, appeal: float, seeds: list[int]
+    stripes: DataFrame, seating: DataFrame, side: int, prior: Prior, appeal: float, seeds: list[int]
 ) -> DataFrame:
     def seat(stripe: pa.Table, sums: pa.Table) -> pa.Table:
         random = np.random.default_rng([*seeds, _STRIPE, stripe["stripe"][0].as_py()])
@@ -206,7 +212,9 @@ def _seat_parent(
 
         context_tables = total("lone_as_context", as_context)
         customers = total("lone_as_dish", ~as_context)
-        own_tables = draw_tables(customers, np.full(len(words), appeal), prior.parent_discount, random)
+        own_tables = draw_tables(
+            customers, np.full(len(words), appeal), prior.parent_discount, random
+        )
         # The parent's distribution is drawn as the Dirichlet that has its predictive mean.
         shares = random.standard_gamma(customers - prior.parent_discount * own_tables + appeal)
         weights = draw_table_weight(context_tables, prior.discount, prior.strength, random)
@@ -223,7 +231,8 @@ def _seat_parent(
         return pa.table({"stripe": stripe["stripe"], **totals, **state, "draws": draws})
 
     sums = seating.select("cell", F.inline("sums"))
-    return stripes.groupBy("stripe").cogroup(sums.groupBy("stripe")).applyInArrow(seat, _SEATED)
+    listed, summed = (task_per_group(rows, "stripe", side) for rows in (stripes, sums))
+    return listed.cogroup(summed).applyInArrow(seat, _SEATED)
 
 
 def _seat_cells(
@@ -249,5 +258,5 @@ def _seat_cells(
         return pa.table({"cell": [cell], "tables": pack_varints(tables), "sums": sums})
 
     draws = seated.select(F.inline("draws"))
-    together = repeated.groupBy("cell").cogroup(draws.groupBy("cell"))
-    return together.applyInArrow(seat, f"cell long, tables binary, {_SUMS}")
+    cells, drawn = (task_per_group(rows, "cell", side**2) for rows in (repeated, draws))
+    return cells.cogroup(drawn).applyInArrow(seat, f"cell long, tables binary, {_SUMS}")

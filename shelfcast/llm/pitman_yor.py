@@ -34,6 +34,7 @@ from shelfcast.llm.corpus import texts_of
 from shelfcast.llm.gibbs import Chain, Prior, dishes_of, pack_dishes, run_chain, stripe_words
 from shelfcast.llm.packing import pack_varints, route, unpack_varints
 from shelfcast.llm.scratch import stored
+from shelfcast.llm.skew import task_per_group
 from shelfcast.llm.token_join import ShardedModel, Tokens, sum_over_tokens
 from shelfcast.llm.vocabulary import Vocabulary, count_vocabulary, with_history
 from shelfcast.llm.words import Words, hashed_words, in_portions
@@ -71,7 +72,7 @@ class _Grid(NamedTuple):
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """A model of `n_tokens` tokens, `n_types` of them distinct. It lasts as long as the application."""
+    """A model of `n_tokens` tokens, `n_types` of them distinct, kept in scratch tables."""
 
     grid: _Grid
     prior: Prior
@@ -142,10 +143,11 @@ class PitmanYor:
 
 
 def _grid_side(n_tokens: int, n_types: int, cell_tokens: int) -> int:
-    """Enough stripes to bound the cells and the stripes themselves; up to three for small inputs."""
+    """Enough stripes to bound both the cells and the stripes; up to three for small inputs."""
     by_tokens = math.sqrt(n_tokens / cell_tokens)
     by_words = n_types * _TOKENS_PER_STRIPE_WORD / cell_tokens
-    return math.ceil(max(1, by_tokens, by_words, min(3, math.sqrt(n_tokens / _SMALLEST_CELL_TOKENS))))
+    for_all_cores = min(3, math.sqrt(n_tokens / _SMALLEST_CELL_TOKENS))
+    return math.ceil(max(1, by_tokens, by_words, for_all_cores))
 
 
 def _count_dishes(texts: DataFrame, grid: _Grid) -> DataFrame:
@@ -158,7 +160,8 @@ def _count_dishes(texts: DataFrame, grid: _Grid) -> DataFrame:
             contexts, words, counts = _distinct_pairs(
                 contexts * grid.side + row, words * grid.side + column
             )
-            (contexts, row), (words, column) = np.divmod(contexts, grid.side), np.divmod(words, grid.side)
+            contexts, row = np.divmod(contexts, grid.side)
+            words, column = np.divmod(words, grid.side)
             order, cells, bounds = route(row * grid.side + column)
             packed = [pack_varints(values[order], bounds) for values in (contexts, words, counts)]
             yield pa.record_batch([cells, *packed], ["cell", "contexts", "words", "customers"])
@@ -170,7 +173,7 @@ def _count_dishes(texts: DataFrame, grid: _Grid) -> DataFrame:
     binary = "contexts binary, words binary, customers binary"
     counted = texts.select("text").mapInArrow(count, f"cell long, {binary}")
     schema = f"cell long, lone boolean, n_dishes binary, {binary}"
-    return counted.groupBy("cell").applyInArrow(merge, schema)
+    return task_per_group(counted, "cell", grid.side**2).applyInArrow(merge, schema)
 
 
 def _distinct_pairs(
