@@ -4,9 +4,10 @@ Every operator takes a DataFrame of documents with an integer `doc_id` and a `te
 `lang` or `source`. Unless an operator says more, these rules hold for all of them:
 
 - A row without a `doc_id` is no document and is left out. A null text is an empty text.
-- Texts are processed whole, however long. A task needs about thirty times the longest one.
+- Texts are processed whole, however long. A task needs about forty times the longest one in memory.
 - Other columns are never read by name, so they may be called anything.
 - An empty table gives an empty result with the usual columns.
+- The documents may be read more than once, so they should be a stored table.
 """
 
 import sys

@@ -26,9 +26,8 @@ def connected_components(links: DataFrame, store: Store, depth: int = 0) -> Data
         return store(ends.mapInArrow(_label_few, "item long, label long"))
     items = links.select(F.explode(F.array("left", "right")).alias("item"), "left", "right")
     left, right = (F.xxhash64(end, F.lit(depth)) for end in ("left", "right"))
-    nearer = F.min_by(
-        F.when(left < right, F.col("left")).otherwise(F.col("right")), F.least(left, right)
-    )
+    smaller = F.when(left < right, F.col("left")).otherwise(F.col("right"))
+    nearer = F.min_by(smaller, F.least(left, right))
     merged = store(items.groupBy("item").agg(nearer.alias("into")))
     for end in ("left", "right"):
         moved = join_spread(links, merged.withColumnRenamed("item", end), end, ["left", "right"])

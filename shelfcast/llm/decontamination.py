@@ -38,10 +38,11 @@ def find_contamination(
     """Every `doc_id` and `item_id` whose `containment` is at least `threshold`.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits, in lower case. A
-    text with fewer words than a shingle is one shingle, so such an item matches only a document
-    of just those words. A text without words matches nothing. Items with the same words count
-    once, under their smallest id, which is null only if all are. Rows that share a `doc_id` are
-    searched as one document.
+    text with fewer words than a shingle is one shingle, so such an item matches only a document of
+    just those words. A text without words matches nothing. Items with the same words count once,
+    under their smallest id, which is null only if all are. Rows that share a `doc_id` are searched
+    as one document. Rows without a `doc_id` are left out, long texts are read whole, other columns
+    may have any name, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1] and a shingle needs a word")

@@ -114,7 +114,9 @@ def apply_divergence_rules(
 
     A distance that cannot be measured is null and rejects nothing: for an empty text, and for a
     language without a profile. Documents with a null or empty `lang` may be in any language, so
-    only their characters are compared. Repeated rows count in the profile each time.
+    only their characters are compared. Repeated rows count in the profile each time. Rows without a
+    `doc_id` are left out, long texts are read whole, other columns may have any name, and an empty
+    table gives an empty result.
     """
     profiles = stored(language_profiles(docs, rules) if profiles is None else profiles)
     profiled = attach(_with_language(docs), Lookup.stored(profiles, ["lang"]), spread_by=["doc_id"])

@@ -63,8 +63,10 @@ def remove_repeated_lines(
 
     Lines end at line feeds. They are compared in lower case, with all digits alike and without
     ASCII punctuation. The occurrence with the smallest `doc_id` stays, and within a document the
-    earliest. Lines without letters or digits always stay; a null text becomes an empty one.
-    Wholly repeated rows are one occurrence and get the same answer.
+    earliest. Lines without letters or digits always stay; a null text becomes an empty one. Wholly
+    repeated rows are one occurrence and get the same answer. Rows without a `doc_id` are left out,
+    long texts are read whole, other columns may have any name, and an empty table gives an empty
+    result.
     """
     texts = texts_of(docs).withColumns(
         {"version": F.hash("text"), "text": F.make_valid_utf8("text")}
@@ -78,10 +80,9 @@ def remove_repeated_lines(
             )
         )
         keepers = _keepers(distinct, _link(texts, distinct, similarity, store), store)
+        occurrences = lines.select(*_ROW, "number", "item")
         removed = stored(
-            join_spread(
-                lines.select(*_ROW, "number", "item"), keepers, "item", ["doc_id", "number"]
-            )
+            join_spread(occurrences, keepers, "item", ["doc_id", "number"])
             .where(place != F.col("keeper"))
             .groupBy(*_ROW)
             .agg(F.collect_list("number").alias("removed"))

@@ -83,7 +83,8 @@ def mix_sources(
     the source's `weight` and `quota` with the `exponent`.
 
     A null source is one more source. A document without tokens is never drawn. Repeated rows are
-    separate documents; ties in the order go by `doc_id`.
+    separate documents; ties in the order go by `doc_id`. Rows without a `doc_id` are left out, long
+    texts are read whole, other columns may have any name, and an empty table gives an empty result.
     """
     with workspace(docs.sparkSession) as store:
         described = label_of("source"), token_count(tokens).alias("n_tokens"), row_hash()

@@ -74,7 +74,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     `class_id` is the smallest `doc_id` of the class, and that document is the one kept; rows that
     share an id tie by `row_hash`. Words are compared in lower case. A text shorter than a shingle
     is one shingle. Texts without words match only their exact copies, null counting as empty.
-    Wholly repeated rows get the same answer.
+    Wholly repeated rows get the same answer. Rows without a `doc_id` are left out, long texts are
+    read whole, other columns may have any name, and an empty table gives an empty result.
     """
     with workspace(docs.sparkSession) as store:
         blocks = Blocks.of_texts(texts_of(docs, row_hash(), text_digest().alias("digest")))

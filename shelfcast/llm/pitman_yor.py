@@ -110,8 +110,9 @@ class PitmanYor:
         """One row per `doc_id` with the model's log10 probability `score`, and its `perplexity`.
 
         For comparison, `base_score` is that of the add-one unigram model of the same training
-        tokens. `n_known` of the `n_tokens` occur in training. An empty text is just its end. Rows
-        that share a `doc_id` are scored together.
+        tokens. `n_known` of the `n_tokens` occur in training. A null text is just its end. Rows
+        that share a `doc_id` are scored together. Rows without a `doc_id` are left out, long texts
+        are read whole, other columns may have any name, and an empty table gives an empty result.
         """
         side, prior, totals = self.grid.side, self.prior, self.chain.parent_totals
         n_tokens, n_types = self.n_tokens, self.n_types

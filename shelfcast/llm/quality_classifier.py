@@ -48,10 +48,13 @@ def classify_quality(
 ) -> DataFrame:
     """One row per `doc_id`: `lang`, `n_tokens`, `perplexity`, `max_perplexity` and `kept`.
 
-    `trusted` holds the `doc_id` of documents known to be good. Every document is scored and counts
-    in its language's quantile; one exactly at the limit is kept. Null and empty languages are one
-    more language. Rows that share a `doc_id` are judged as one text, in the first of their
-    languages. With fewer than two trusted documents nothing is learnt and everything is kept.
+    `trusted` holds the `doc_id` of documents known to be good. A null text is scored as empty.
+
+    Every document is scored and counts in its language's quantile; one exactly at the limit is
+    kept. Null and empty languages are one more language. Rows that share a `doc_id` are judged as
+    one text, in the first of their languages. With fewer than two trusted documents nothing is
+    learnt and everything is kept. Rows without a `doc_id` are left out, long texts are read whole,
+    other columns may have any name, and an empty table gives an empty result.
     """
     language = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
     with workspace(docs.sparkSession) as store:

@@ -62,7 +62,9 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, crowded: int = 2000
     the number of occurrences from which an anchor is split; it does not change the result.
 
     A text shorter than `length`, null and empty ones included, is kept whole. Repeats within one
-    document stay, and so do those between rows that share a `doc_id`.
+    document stay, and so do those between rows that share a `doc_id`. Rows without a `doc_id` are
+    left out, long texts are read whole, other columns may have any name, and an empty table gives
+    an empty result.
     """
     if length < 8:
         raise ValueError("A repeated span must have at least 8 bytes")

@@ -72,7 +72,9 @@ def assign_shards(
 
     Slots follow a hash of the row, so a shard is read in shuffled order. Null and empty texts are
     one group. Repeated rows get a slot each. A group larger than a shard is not split, and the
-    other shards level out around it; fewer groups than shards leave some empty.
+    other shards level out around it; fewer groups than shards leave some empty. Rows without a
+    `doc_id` are left out, long texts are read whole, other columns may have any name, and an empty
+    table gives an empty result.
     """
     if n_shards < 1 or lane_groups < 1:
         raise ValueError("There must be at least one shard, and one group in a lane")

@@ -154,7 +154,9 @@ def write_tokens(
     are refused. The columns named in `metadata` are stored as the fields of a struct of that name.
 
     A null or empty text is just its end id. Repeated rows are stored as often as they occur, and
-    rows that share a `doc_id` lie in the order of their texts.
+    rows that share a `doc_id` lie in the order of their texts. Rows without a `doc_id` are left
+    out, long texts are read whole, other columns may have any name, and an empty table gives an
+    empty result.
     """
     spark = docs.sparkSession
     tokenizer = Tokenizer.from_file(tokenizer_file)
