@@ -65,20 +65,25 @@ def strong_pairs(
 
 
 def _sums_by_aggregates(values: DataFrame) -> DataFrame:
-    def sums(x: Column, y: Column) -> dict[str, Column]:
-        x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-        return {
-            "n": F.count(x),
-            "saa": F.when(F.max(x) > F.min(x), F.regr_sxx(y, x)).otherwise(0.0),
-            "sbb": F.when(F.max(y) > F.min(y), F.regr_syy(y, x)).otherwise(0.0),
-            "sab": F.regr_sxy(y, x),
-        }
+    def spread_of(name: str, squares: Column) -> Column:
+        return F.when(F.max(name) > F.min(name), squares).otherwise(0.0)
 
     # Values are measured from their minimum, so that a large common offset costs no precision.
     [lowest] = values.agg(*map(F.min, values.columns)).fillna(0).collect()
     shifted = [F.col(name) - low for name, low in zip(values.columns, lowest, strict=True)]
     pairs = combinations_with_replacement(enumerate(shifted), 2)
-    return values.agg(as_rows({"a": a, "b": b, **sums(x, y)} for (a, x), (b, y) in pairs))
+    records = [{"a": a, "b": b, "x": x, "y": y} for (a, x), (b, y) in pairs]
+    return (
+        values.select(as_rows(records))
+        .dropna()
+        .groupBy("a", "b")
+        .agg(
+            F.count("*").alias("n"),
+            spread_of("x", F.regr_sxx("y", "x")).alias("saa"),
+            spread_of("y", F.regr_syy("y", "x")).alias("sbb"),
+            F.regr_sxy("y", "x").alias("sab"),
+        )
+    )
 
 
 def _sums_by_matrices(values: DataFrame) -> DataFrame:
