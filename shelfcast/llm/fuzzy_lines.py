@@ -17,20 +17,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, mixed
+from shelfcast.llm.arrays import bounds_of, sums
 from shelfcast.llm.blocks import Blocks, key_space, key_totals
 from shelfcast.llm.corpus import texts_of
 from shelfcast.llm.edit_distance import within_edits
 from shelfcast.llm.linking import link_classes
+from shelfcast.llm.packing import pack, unpack
 from shelfcast.llm.scratch import Store, stored, workspace
-from shelfcast.llm.simhash import describe_lines, normalised, pigeonhole_masks
+from shelfcast.llm.simhash import MOST_KEYS, N_BLOCKS, describe_lines, normalised, pigeonhole_keys
 from shelfcast.llm.skew import join_spread
 from shelfcast.llm.words import in_portions
 from shelfcast.runtime import on_all_cores
 
 # Rows that share an id are told apart by a hash of their text.
 _ROW = ["doc_id", "version"]
-_LINES = "doc_id long, version int, number int, item long, length int, fingerprint long"
+_LINES = "doc_id long, version int, number int, item long, length int, fingerprint binary"
 _DESCRIBED_BYTES, _REWRITTEN_BYTES = 2**19, 2**22
 # Keys that agree by chance only let a few lone lines into the join.
 _SPARE_BITS = 10
@@ -42,17 +43,16 @@ class LineSimilarity:
     """When two normalised lines count as one.
 
     Their edit similarity, one minus the byte edit distance over the longer length, must reach
-    `threshold`, and their fingerprints must agree in `key_blocks` whole blocks. That is certain
-    when at most `max_distance` bits differ, and grows less likely beyond. Three key blocks make
-    32-bit keys; raise it beyond a few billion distinct lines, to keep chance buckets small.
+    `threshold`, and their fingerprints must agree in a run of `key_blocks` filled blocks, each of
+    which stands for a word or a few. Lines with no more words than that must agree in all of them.
+    Shorter runs find more short lines, but also pair more lines that share only common words.
     """
 
     threshold: float = 0.9
-    max_distance: int = 3
-    key_blocks: int = 3
+    key_blocks: int = 6
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.max_distance < 0 or self.key_blocks < 1:
+        if not 0 < self.threshold <= 1 or self.key_blocks < 1:
             raise ValueError("The threshold must lie in (0, 1], and a key needs a block")
 
 
@@ -100,30 +100,29 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "number": lines.number.astype(np.int32),
                 "item": lines.key,
                 "length": lines.length.astype(np.int32),
-                "fingerprint": lines.fingerprint,
+                "fingerprint": pack(lines.fingerprint, N_BLOCKS * np.arange(len(lines.key) + 1)),
             }
         )
 
 
 def _in_shared_buckets(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct lines that share a bucket with another, each with those `buckets`."""
-    masks = pigeonhole_masks(similarity.max_distance, similarity.key_blocks)
     n_lines, kept = distinct.count(), distinct.drop("fingerprint").schema.toNullable()
-    n_keys = n_lines * len(masks)
-    blocks = Blocks.sized(distinct, "item", n_lines, n_keys * masks.itemsize)
+    n_keys = n_lines * MOST_KEYS
+    blocks = Blocks.sized(distinct, "item", n_lines, n_keys * np.uint64().itemsize)
     space = key_space(n_keys, _SPARE_BITS, blocks.count)
 
-    def buckets_of(block: pa.Table) -> np.ndarray:
-        fingerprints = block["fingerprint"].to_numpy().view(np.uint64)
-        return (fingerprints[:, None] & masks) + mixed(masks)
+    def buckets_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        fingerprints = unpack(block["fingerprint"], np.uint8).reshape(-1, N_BLOCKS)
+        return pigeonhole_keys(fingerprints, similarity.key_blocks)
 
     def keys_of(block: pa.Table) -> np.ndarray:
-        return space.keys(buckets_of(block).ravel())
+        return space.keys(buckets_of(block)[0])
 
     def keep_shared(block: pa.Table, totals: pa.Table) -> pa.Table:
-        is_shared = key_totals(keys_of(block), totals).reshape(len(block), -1) > 1
-        n_shared = is_shared.sum(axis=1)
-        shared = buckets_of(block)[is_shared].view(np.int64)
+        buckets, bounds = buckets_of(block)
+        is_shared = key_totals(space.keys(buckets), totals) > 1
+        n_shared, shared = sums(is_shared, bounds), buckets[is_shared].view(np.int64)
         listed = block.append_column(
             "buckets", pa.ListArray.from_arrays(bounds_of(n_shared), shared)
         )

@@ -1,7 +1,11 @@
-"""Normalised lines and their SimHash fingerprints, inside a task."""
+"""Normalised lines, their SimHash fingerprints and the keys that join them, inside a task.
+
+A fingerprint has 64 blocks of a byte each, and its projection is sparse: a word votes only in the
+block that its hash names. If every word voted on every bit, one new word in twenty would flip a
+tenth of them, all over the fingerprint. Here a changed word spoils two blocks at most.
+"""
 
 import string
-from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +21,7 @@ from shelfcast.llm.arrays import (
     mixed,
     owners,
     ranges,
+    run_bounds,
     sums,
 )
 from shelfcast.llm.words import terminated_bytes, word_spans
@@ -26,8 +31,13 @@ _PLAIN = bytes.maketrans(
     (string.digits + string.punctuation).encode(),
     b"0" * len(string.digits) + b" " * len(string.punctuation),
 )
-_LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_MOST_IN_A_BYTE = 255
+N_BLOCKS = 64
+# The highest bit of a block says that a word has voted on the others.
+_VOTED_BITS = 7
+# One key starts in each stretch of this many blocks.
+_KEY_STRIDE = 4
+MOST_KEYS = N_BLOCKS // _KEY_STRIDE
+_SETS_AT_A_TIME = 1024
 
 
 class Lines(NamedTuple):
@@ -66,30 +76,45 @@ def describe_lines(texts: pa.Array) -> Lines:
     fingerprint = simhash(words[distinct], np.searchsorted(distinct, bounds))
     length = sums(lengths, bounds) + n_words - 1
     number = lines - first_lines[text]
-    return Lines(text, number, key.view(np.int64), length, fingerprint.view(np.int64))
+    return Lines(text, number, key.view(np.int64), length, fingerprint)
 
 
 def simhash(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each non-empty set of 64-bit hashes, the bits that most of them have."""
-    sizes = np.diff(bounds)
-    # One 64-bit sum counts eight bit positions, a byte each, over runs that cannot overflow one.
-    n_runs = -(-sizes // _MOST_IN_A_BYTE)
-    runs = np.repeat(bounds[:-1], n_runs) + _MOST_IN_A_BYTE * ranges(0, n_runs)
-    first_runs = bounds_of(n_runs)[:-1]
-    fingerprints = np.zeros(len(sizes), np.uint64)
-    for shift in range(8):
-        by_run = np.add.reduceat((features >> shift) & _LOWEST_BIT_OF_EACH_BYTE, runs)
-        ones = np.add.reduceat(by_run.view(np.uint8).reshape(-1, 8).astype(np.int64), first_runs)
-        fingerprints |= (2 * ones > sizes[:, None]).view(np.uint64).ravel() << shift
+    """A row of blocks for each set of 64-bit hashes: the bits that most of a block's hashes have.
+
+    The lowest bits of a hash are its votes, and the next ones name its block.
+    """
+    fingerprints = np.empty((len(bounds) - 1, N_BLOCKS), np.uint8)
+    for first in range(0, len(fingerprints), _SETS_AT_A_TIME):
+        some = bounds[first : first + _SETS_AT_A_TIME + 1]
+        votes, n_cells = features[some[0] : some[-1]].astype(np.uint16), (len(some) - 1) * N_BLOCKS
+        cells = owners(some) * N_BLOCKS + (votes >> _VOTED_BITS) % N_BLOCKS
+        half = np.bincount(cells, minlength=n_cells) / 2
+        blocks = (half > 0).view(np.uint8) << _VOTED_BITS
+        for bit in range(_VOTED_BITS):
+            blocks |= (np.bincount(cells, votes >> bit & 1, n_cells) > half).view(np.uint8) << bit
+        fingerprints[first : first + _SETS_AT_A_TIME] = blocks.reshape(-1, N_BLOCKS)
     return fingerprints
 
 
-def pigeonhole_masks(max_distance: int, key_blocks: int) -> np.ndarray:
-    """Masks such that fingerprints at most `max_distance` bits apart agree under one of them.
+def pigeonhole_keys(fingerprints: np.ndarray, key_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of each fingerprint, at most `MOST_KEYS`, and their bounds.
 
-    The bits are cut into `max_distance + key_blocks` blocks, so `key_blocks` stay untouched.
+    A key hashes a run of `key_blocks` filled blocks, which goes on at the front where it meets the
+    end. Empty blocks are skipped, as they tell no lines apart. A few spoilt blocks cannot reach all
+    runs, so some key stays. A fingerprint with no more filled blocks than a run is its own key.
     """
-    n_blocks = max_distance + key_blocks
-    edges = [64 * block // n_blocks for block in range(n_blocks + 1)]
-    blocks = [2**high - 2**low for low, high in pairwise(edges)]
-    return np.array([sum(chosen) for chosen in combinations(blocks, key_blocks)], np.uint64)
+    cells = np.flatnonzero(fingerprints > 0)
+    bounds = np.searchsorted(cells, N_BLOCKS * np.arange(len(fingerprints) + 1))
+    starts = run_bounds(cells // _KEY_STRIDE)[:-1]
+    line = cells[starts] // N_BLOCKS
+    is_distinct = (np.diff(bounds)[line] > key_blocks) | (starts == bounds[line])
+    starts, line = starts[is_distinct], line[is_distinct]
+
+    before = np.zeros(len(cells) + 1, np.uint64)
+    np.cumsum(mixed(cells % N_BLOCKS << 8 | fingerprints.ravel()[cells]), out=before[1:])
+    front, back = bounds[line], bounds[line + 1]
+    ends = starts + np.minimum(key_blocks, back - front)
+    beyond = np.maximum(ends - back, 0)
+    keys = before[ends - beyond] - before[starts] + before[front + beyond] - before[front]
+    return keys, np.searchsorted(starts, bounds)

@@ -10,8 +10,7 @@ from hypothesis import strategies as st
 from shelfcast.llm.edit_distance import within_edits
 from shelfcast.llm.fuzzy_lines import remove_repeated_lines
 from shelfcast.llm.jobs import fuzzy_lines
-from shelfcast.llm.simhash import normalised, pigeonhole_masks, simhash
-from shelfcast.llm.words import hashed_words
+from shelfcast.llm.simhash import N_BLOCKS, normalised, pigeonhole_keys, simhash
 from tests.comparing import rows_of
 from tests.llm.brute_force import classes_of
 from tests.llm.made_up import documents, edited, identified, numbered, odd_rows, prose
@@ -26,9 +25,13 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def majority_bits(hashes):
-    votes = (sum(each >> bit & 1 for each in hashes) for bit in range(64))
-    return sum(1 << bit for bit, ones in enumerate(votes) if 2 * ones > len(hashes))
+def majority_blocks(hashes):
+    blocks = []
+    for block in range(N_BLOCKS):
+        voters = [each for each in hashes if (each >> 7) % N_BLOCKS == block]
+        votes = [*(sum(each >> bit & 1 for each in voters) for bit in range(7)), len(voters)]
+        blocks.append(sum(1 << bit for bit, ones in enumerate(votes) if 2 * ones > len(voters)))
+    return blocks
 
 
 def by_brute_force(texts):
@@ -38,14 +41,10 @@ def by_brute_force(texts):
         for number, line in enumerate(lines):
             first.setdefault(line, (row, number))
     first.pop(b"", None)
-    prints = {
-        line: majority_bits(set(hashed_words(pa.array([line])).hashes.tolist())) for line in first
-    }
-    masks = pigeonhole_masks(3, 3).tolist()
     links = [
         (first[one], first[other])
         for one, other in combinations(first, 2)
-        if any((prints[one] ^ prints[other]) & mask == 0 for mask in masks)
+        if within_edits(one, other, max(len(one), len(other)) // 10)
         and 10 * edit_distance(one, other) <= max(len(one), len(other))
     ]
     keepers = set(classes_of(first.values(), links).values())
@@ -75,18 +74,52 @@ def test_the_edit_check_is_exact_on_longer_lines(seed):
 
 
 def test_a_fingerprint_has_the_bits_of_most_features():
-    features = np.random.default_rng(0).integers(0, 2**64, 1500, np.uint64) | np.uint64(1)
-    bounds = [0, 1, 3, 258, 514, 1500]
-    expected = [majority_bits(features[a:b].tolist()) for a, b in zip(bounds, bounds[1:])]
+    features = np.random.default_rng(0).integers(0, 2**64, 25_000, np.uint64) | np.uint64(1)
+    bounds = [0, 1, 3, 258, *range(514, 4000, 3), 25_000]
+    expected = [majority_blocks(features[a:b].tolist()) for a, b in zip(bounds, bounds[1:])]
     assert simhash(features, np.array(bounds)).tolist() == expected
 
 
-@given(st.lists(st.integers(0, 63), max_size=5, unique=True), st.integers(1, 4))
-def test_close_fingerprints_always_share_a_key(flipped, key_blocks):
-    difference = sum(1 << bit for bit in flipped)
-    assert any(
-        difference & mask == 0 for mask in pigeonhole_masks(len(flipped), key_blocks).tolist()
-    )
+def keys_of_each(fingerprints, key_blocks):
+    keys, bounds = pigeonhole_keys(fingerprints, key_blocks)
+    return [part.tolist() for part in np.split(keys, bounds[1:-1])]
+
+
+@given(st.lists(st.integers(0, 63), max_size=7, unique=True), st.integers(1, 8))
+def test_close_fingerprints_always_share_a_key(spoilt, key_blocks):
+    fingerprints = np.tile(np.arange(128, 128 + N_BLOCKS, dtype=np.uint8), (2, 1))
+    fingerprints[1, spoilt] ^= 1
+    one, other = keys_of_each(fingerprints, key_blocks)
+    assert set(one) & set(other)
+
+
+@given(st.sets(st.integers(0, 63)), st.sets(st.integers(0, 63), max_size=4), st.integers(1, 8))
+def test_keys_agree_where_runs_of_filled_blocks_do(filled, changed, key_blocks):
+    def runs(blocks):
+        starts = {block // 4: at for at, block in reversed(list(enumerate(blocks)))}.values()
+        return {frozenset((blocks[at:] + blocks[:at])[:key_blocks]) for at in starts}
+
+    both = sorted(filled), sorted(filled ^ changed)
+    fingerprints = np.zeros((2, N_BLOCKS), np.uint8)
+    fingerprints[0, both[0]] = fingerprints[1, both[1]] = 200
+    (one, other), (own_runs, other_runs) = keys_of_each(fingerprints, key_blocks), map(runs, both)
+    assert (len(one), len(other)) == (len(own_runs), len(other_runs))
+    assert len(set(one) & set(other)) == len(own_runs & other_runs)
+
+
+def test_nine_in_ten_edited_lines_go_at_any_length(spark):
+    pick, lengths, texts = random.Random(0), (15, 30, 60, 120), []
+    for seed in range(400):
+        n_words = lengths[seed % 4]
+        words = prose(seed, n_words).split()
+        line = " ".join(words)
+        for place in pick.sample(range(n_words), n_words // 15):
+            words[place] += "x"
+        texts.append(f"{line}\n{' '.join(words)}")
+    found = remove_repeated_lines(documents(spark, numbered(texts))).collect()
+    assert all(texts[row.doc_id].startswith(row.text) and row.text for row in found)
+    for kind in range(4):
+        assert sum(row.n_removed for row in found if row.doc_id % 4 == kind) >= 90
 
 
 def test_a_case_worked_by_hand(spark):
