@@ -1,8 +1,28 @@
 """Deciding whether two byte strings are within so many edits of each other."""
 
+from collections.abc import Sequence
+
+import numpy as np
+
 # After a difference, the quick alignment goes on where this many bytes agree again.
 _ANCHOR_BYTES = 8
 _COLUMNS_BETWEEN_CHECKS = 32
+# Strings up to this length are compared many pairs at a time, and longer ones pair by pair.
+_BANDED_BYTES, _BANDED_PAIRS = 2048, 256
+
+
+def each_within_edits(
+    ones: Sequence[bytes], others: Sequence[bytes], most: np.ndarray
+) -> np.ndarray:
+    """`within_edits` for many pairs, each with its own limit."""
+    lengths = np.array([max(len(one), len(other)) for one, other in zip(ones, others)], int)
+    short, long = np.split(np.argsort(lengths), [np.count_nonzero(lengths <= _BANDED_BYTES)])
+    within = np.empty(len(lengths), bool)
+    for first in range(0, len(short), _BANDED_PAIRS):
+        some = short[first : first + _BANDED_PAIRS]
+        within[some] = _by_band([ones[at] for at in some], [others[at] for at in some], most[some])
+    within[long] = [within_edits(ones[at], others[at], int(most[at])) for at in long]
+    return within
 
 
 def within_edits(one: bytes, other: bytes, most: int) -> bool:
@@ -16,6 +36,36 @@ def within_edits(one: bytes, other: bytes, most: int) -> bool:
     return _quickly_aligned(one, other, most) or _by_table(*sorted((one, other), key=len), most)
 
 
+def _by_band(ones: list[bytes], others: list[bytes], most: np.ndarray) -> np.ndarray:
+    """Advance the middle diagonals of all pairs' tables together, even and odd ones in turn.
+
+    The two outermost stay at a distance beyond every limit. All strings are padded with zeros, as
+    the same bytes before or after both leave a distance as it is.
+    """
+    half, longest = int(most.max()) // 2 + 1, max(map(len, ones + others))
+    width = 2 * half
+
+    def side_by_side(strings: list[bytes]) -> np.ndarray:
+        padded = np.array([bytes(half) + string for string in strings], f"S{longest + width}")
+        return padded.view(np.uint8).reshape(len(strings), -1).T
+
+    def advance(diagonals: np.ndarray, neighbours: np.ndarray, differs: np.ndarray) -> None:
+        diagonals += differs.view(np.uint8)
+        np.minimum(diagonals, np.minimum(neighbours[:-1], neighbours[1:]) + 1, out=diagonals)
+
+    backwards, forwards = side_by_side(ones)[::-1].copy(), side_by_side(others).copy()
+    offsets = np.abs(np.arange(-width, width + 1)).astype(np.min_scalar_type(2 * width + 1))
+    band = np.repeat(offsets[:, None], len(ones), axis=1)
+    even, odd = band[0::2].copy(), band[1::2].copy()
+    for step in range(1, longest + 1):
+        own, theirs = backwards[longest - step :][:width], forwards[step : step + width]
+        advance(even[1:-1], odd, own[1:] != theirs[:-1])
+        advance(odd, even, own != theirs)
+    band[0::2], band[1::2] = even, odd
+    surplus = np.array([len(other) - len(one) for one, other in zip(ones, others)])
+    return band[surplus.clip(-width, width) + width, np.arange(len(ones))] <= most
+
+
 def _quickly_aligned(one: bytes, other: bytes, most: int) -> bool:
     at = other_at = 0
     while most >= 0:

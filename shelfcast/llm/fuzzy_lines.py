@@ -7,7 +7,6 @@
 4. Of each connected group, the first occurrence in the corpus stays.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import bounds_of, sums
 from shelfcast.llm.blocks import Blocks, key_space, key_totals
 from shelfcast.llm.corpus import texts_of
-from shelfcast.llm.edit_distance import within_edits
+from shelfcast.llm.edit_distance import each_within_edits
 from shelfcast.llm.linking import link_classes
 from shelfcast.llm.packing import pack, unpack
 from shelfcast.llm.scratch import Store, stored, workspace
@@ -138,10 +137,9 @@ def _link(
     slack, length = 1 - similarity.threshold * (1 - _ROUNDING), F.col("length")
 
     def matches(ones: pa.Array, others: pa.Array) -> list[bool]:
-        return [
-            within_edits(one, other, math.floor(slack * max(len(one), len(other))))
-            for one, other in zip(normalised(ones), normalised(others))
-        ]
+        lines = normalised(ones), normalised(others)
+        longer = np.maximum(*(list(map(len, side)) for side in lines))
+        return each_within_edits(*lines, (slack * longer).astype(int)).tolist()
 
     bucketed = store(_in_shared_buckets(distinct, similarity))
     members = bucketed.withColumn("bucket", F.explode("buckets")).select(

@@ -37,6 +37,7 @@ _VOTED_BITS = 7
 # One key starts in each stretch of this many blocks.
 _KEY_STRIDE = 4
 MOST_KEYS = N_BLOCKS // _KEY_STRIDE
+# The blocks of this many fingerprints fit into a processor's cache.
 _SETS_AT_A_TIME = 1024
 
 
@@ -104,6 +105,12 @@ def pigeonhole_keys(fingerprints: np.ndarray, key_blocks: int) -> tuple[np.ndarr
     end. Empty blocks are skipped, as they tell no lines apart. A few spoilt blocks cannot reach all
     runs, so some key stays. A fingerprint with no more filled blocks than a run is its own key.
     """
+    parts = np.split(fingerprints, range(_SETS_AT_A_TIME, len(fingerprints), _SETS_AT_A_TIME))
+    keys, counts = zip(*(_hashed_runs(part, key_blocks) for part in parts))
+    return np.concatenate(keys), bounds_of(np.concatenate(counts))
+
+
+def _hashed_runs(fingerprints: np.ndarray, key_blocks: int) -> tuple[np.ndarray, np.ndarray]:
     cells = np.flatnonzero(fingerprints > 0)
     bounds = np.searchsorted(cells, N_BLOCKS * np.arange(len(fingerprints) + 1))
     starts = run_bounds(cells // _KEY_STRIDE)[:-1]
@@ -117,4 +124,4 @@ def pigeonhole_keys(fingerprints: np.ndarray, key_blocks: int) -> tuple[np.ndarr
     ends = starts + np.minimum(key_blocks, back - front)
     beyond = np.maximum(ends - back, 0)
     keys = before[ends - beyond] - before[starts] + before[front + beyond] - before[front]
-    return keys, np.searchsorted(starts, bounds)
+    return keys, np.diff(np.searchsorted(starts, bounds))

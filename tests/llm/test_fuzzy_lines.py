@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfcast.llm.edit_distance import within_edits
+from shelfcast.llm.edit_distance import each_within_edits, within_edits
 from shelfcast.llm.fuzzy_lines import remove_repeated_lines
 from shelfcast.llm.jobs import fuzzy_lines
 from shelfcast.llm.simhash import N_BLOCKS, normalised, pigeonhole_keys, simhash
@@ -73,6 +73,25 @@ def test_the_edit_check_is_exact_on_longer_lines(seed):
         assert within_edits(other, one, most) == (distance <= most)
 
 
+@given(st.lists(st.tuples(*[st.text("ab\0", max_size=14)] * 2, st.integers(0, 15)), max_size=6))
+def test_the_edit_check_of_many_pairs_agrees_with_the_full_table(pairs):
+    ones, others = ([pair[side].encode() for pair in pairs] for side in (0, 1))
+    found = each_within_edits(ones, others, np.array([most for *_, most in pairs], int))
+    assert found.tolist() == [edit_distance(one, other) <= most for one, other, most in pairs]
+
+
+def test_many_pairs_of_any_length_are_judged_as_single_ones():
+    pick, ones, others = random.Random(0), [], []
+    for seed in range(600):
+        n_words = pick.randrange(1, 500)
+        line, places = prose(seed, n_words), pick.sample(range(n_words), n_words * seed // 3000)
+        ones.append(line.encode())
+        others.append(edited(line, *places).encode())
+    most = np.array([len(line) // 10 for line in ones])
+    expected = list(map(within_edits, ones, others, most.tolist()))
+    assert 100 < sum(expected) < 500 and each_within_edits(ones, others, most).tolist() == expected
+
+
 def test_a_fingerprint_has_the_bits_of_most_features():
     features = np.random.default_rng(0).integers(0, 2**64, 25_000, np.uint64) | np.uint64(1)
     bounds = [0, 1, 3, 258, *range(514, 4000, 3), 25_000]
