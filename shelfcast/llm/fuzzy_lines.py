@@ -3,8 +3,10 @@
 1. Every line is normalised and gets a SimHash fingerprint. Equal lines go on as one.
 2. Lines are bucketed by pigeonhole blocks of their fingerprints. Buckets are counted first, so
    that the many lines which stand alone are never joined.
-3. Lines in a bucket are linked if their edit similarity reaches the threshold.
-4. Of each connected group, the first occurrence in the corpus stays.
+3. Lines in a bucket are linked if their edit similarity reaches the threshold. This gathers
+   groups of near copies into classes in linear time, but similar lines need not share a bucket.
+4. An exact join on chunks, cut to suit the threshold, finds all links left between the classes.
+5. Of each connected group, the first occurrence in the corpus stays.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,8 @@ from shelfcast.llm.arrays import bounds_of, sums
 from shelfcast.llm.blocks import Blocks, key_space, key_totals
 from shelfcast.llm.corpus import texts_of
 from shelfcast.llm.edit_distance import each_within_edits
-from shelfcast.llm.linking import link_classes
+from shelfcast.llm.edit_join import links_between_classes
+from shelfcast.llm.linking import link_classes, merge_classes
 from shelfcast.llm.packing import pack, unpack
 from shelfcast.llm.scratch import Store, stored, workspace
 from shelfcast.llm.simhash import MOST_KEYS, N_BLOCKS, describe_lines, normalised, pigeonhole_keys
@@ -42,9 +45,8 @@ class LineSimilarity:
     """When two normalised lines count as one.
 
     Their edit similarity, one minus the byte edit distance over the longer length, must reach
-    `threshold`, and their fingerprints must agree in a run of `key_blocks` filled blocks, each of
-    which stands for a word or a few. Lines with no more words than that must agree in all of them.
-    Shorter runs find more short lines, but also pair more lines that share only common words.
+    `threshold`. Lines whose fingerprints agree in a run of `key_blocks` filled blocks are compared
+    first, which affects only the cost and never the result.
     """
 
     threshold: float = 0.9
@@ -149,11 +151,28 @@ def _link(
         (-F.col("copies")).alias("rank"),
         F.struct(length.alias("size"), (length / (1 - slack)).alias("reach")).alias("outline"),
     )
-    wanted = bucketed.select("first.*", "item").groupBy(*_ROW)
+    classes = link_classes(members, store(_contents(texts, bucketed)), matches, store)
+
+    labelled = distinct.join(classes, "item", "left")
+    labelled = labelled.select("first", F.coalesce("label", "item").alias("item"))
+    lines = _contents(texts.dropDuplicates(_ROW), labelled)
+    lines = lines.mapInArrow(_normalise, "label long, content binary")
+    links = links_between_classes(lines, distinct.select("length"), slack)
+    return merge_classes(classes, links, store)
+
+
+def _contents(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `item` of each line, with the `content` of its `first` occurrence."""
+    wanted = lines.select("first.*", "item").groupBy(*_ROW)
     wanted = wanted.agg(F.collect_list(F.struct("number", "item")).alias("wanted"))
     found = texts.join(wanted, _ROW).select("text", "wanted")
-    contents = store(found.mapInArrow(_extract, "item long, content string"))
-    return link_classes(members, contents, matches, store)
+    return found.mapInArrow(_extract, "item long, content string")
+
+
+def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        content = pa.array(normalised(batch["content"]), pa.binary())
+        yield pa.record_batch({"label": batch["item"], "content": content})
 
 
 def _keepers(distinct: DataFrame, labels: DataFrame, store: Store) -> DataFrame:

@@ -53,7 +53,12 @@ def link_classes(
         return classes
     bridges = verified(across).join(across, ["left", "right"])
     ends = F.col("left_label").alias("left"), F.col("right_label").alias("right")
-    merges = connected_components(store(bridges.select(*ends).distinct()), store)
+    return merge_classes(classes, bridges.select(*ends), store)
+
+
+def merge_classes(classes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Unite the classes of each `left` and `right` label. A classless item is its own label."""
+    merges = connected_components(store(links.distinct()), store)
     moves = merges.select(F.col("item").alias("label"), F.col("label").alias("merged"))
     moved = join_spread(classes, moves, "label", ["item"], "left")
     relabelled = moved.select("item", F.coalesce("merged", "label").alias("label"))

@@ -8,12 +8,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfcast.llm.edit_distance import each_within_edits, within_edits
-from shelfcast.llm.fuzzy_lines import remove_repeated_lines
+from shelfcast.llm.edit_join import PART_BYTES
+from shelfcast.llm.fuzzy_lines import LineSimilarity, remove_repeated_lines
 from shelfcast.llm.jobs import fuzzy_lines
 from shelfcast.llm.simhash import N_BLOCKS, normalised, pigeonhole_keys, simhash
 from tests.comparing import rows_of
 from tests.llm.brute_force import classes_of
 from tests.llm.made_up import documents, edited, identified, numbered, odd_rows, prose
+from tests.session_settings import configured
 
 
 def edit_distance(one, other):
@@ -141,6 +143,52 @@ def test_nine_in_ten_edited_lines_go_at_any_length(spark):
         assert sum(row.n_removed for row in found if row.doc_id % 4 == kind) >= 90
 
 
+def misspelt(line, places, kinds):
+    """The line with one edit at each place. The typos are made up for the test."""
+    letters = list(line)
+    for number, place in enumerate(places):
+        choices = {"s": "q", "i": letters[place] + "q", "d": ""}
+        letters[place] = choices[kinds[number % len(kinds)]]
+    return "".join(letters)
+
+
+def test_every_line_at_the_threshold_goes_whatever_its_length_and_edits(spark):
+    pick, texts = random.Random(0), []
+    for n_words in (4, 6, 15, 120, 1000, 3000):
+        for kinds in ("s", "i", "d", "sid"):
+            for spread in range(4):
+                line = prose(len(texts), n_words)
+                size, most = len(line), len(line) // 10
+                evenly, at_random = range(9, size, 10), pick.sample(range(size), most)
+                places = (evenly, at_random, range(most), range(size - most, size))[spread]
+                pair = normalised(pa.array([line, misspelt(line, places, kinds)]))
+                texts.append((pair, within_edits(*pair, max(map(len, pair)) // 10)))
+    docs = documents(spark, numbered(b"\n".join(pair).decode() for pair, _ in texts))
+    expected = [(doc_id, int(is_near)) for doc_id, (_, is_near) in enumerate(texts)]
+    assert sum(is_near for _, is_near in texts) > 80
+    assert rows_of(remove_repeated_lines(docs).select("doc_id", "n_removed")) == expected
+
+
+@pytest.mark.parametrize("tenths", [1, 3])
+def test_crowded_short_lines_equal_all_pairs_in_any_number_of_parts(spark, tenths):
+    pick = random.Random(tenths)
+    stems = ["".join(pick.choices("abcdef", k=pick.randrange(4, 45))) for _ in range(60)]
+    lines = [
+        misspelt(stem, pick.sample(range(len(stem)), pick.randrange(4)), pick.sample("sid", 3))
+        for stem in stems * 5
+    ]
+    links = [
+        (at, other_at)
+        for (at, one), (other_at, other) in combinations(enumerate(map(str.encode, lines)), 2)
+        if within_edits(one, other, max(len(one), len(other)) * tenths // 10)
+    ]
+    with configured(spark, {PART_BYTES.key: "700"}):
+        docs = documents(spark, numbered(lines))
+        found = remove_repeated_lines(docs, LineSimilarity(1 - tenths / 10)).collect()
+    keepers = set(classes_of(range(len(lines)), links).values())
+    assert {row.doc_id for row in found if row.text} == keepers
+
+
 def test_a_case_worked_by_hand(spark):
     texts = ["Page 1 of 9\n\nfirst\n--\nFIRST!", "second\n\n page 2, of 9\r\n--\n", "first", None]
     assert rows_of(remove_repeated_lines(documents(spark, numbered(texts)))) == [
