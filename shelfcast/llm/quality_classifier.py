@@ -21,9 +21,10 @@ class QualitySettings:
     The model of this `order` learns from half of the trusted documents, chosen by a hash of their
     ids, but from no more than `max_training_docs`. The others calibrate it.
 
-    A language's limit is `margin` times the greater of two quantiles of perplexity: the
-    `trusted_quantile` of its calibrating documents, and the `corpus_quantile` of all of its
-    documents, which protects a language that has few trusted ones or none.
+    A language's limit is `margin` times the `trusted_quantile` of the perplexity of its calibrating
+    documents, so no amount of junk moves it. Only a language with fewer of them than
+    `min_calibrating_docs` falls back on the `corpus_quantile` of all of its documents, if that is
+    greater. Documents with equal texts count once throughout.
     """
 
     order: int = 3
@@ -31,10 +32,13 @@ class QualitySettings:
     trusted_quantile: float = 0.98
     corpus_quantile: float = 2 / 3
     margin: float = 1.5
+    min_calibrating_docs: int = 20
 
     def __post_init__(self) -> None:
         if not (0 < self.trusted_quantile <= 1 and 0 < self.corpus_quantile <= 1):
             raise ValueError("Quantiles must lie in (0, 1]")
+        if self.min_calibrating_docs < 1:
+            raise ValueError("A trusted quantile needs a calibrating document")
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def classify_quality(
 
     `trusted` holds the `doc_id` of documents known to be good. A null text is scored as empty.
 
-    Every document is scored and counts in its language's quantile; one exactly at the limit is
+    Every document is scored and held against its language's limit; one exactly at the limit is
     kept. Null and empty languages are one more language. Rows that share a `doc_id` are judged as
     one text, in the first of their languages. With fewer than two trusted documents nothing is
     learnt and everything is kept. Rows without a `doc_id` are left out, long texts are read whole,
@@ -59,7 +63,8 @@ def classify_quality(
     language = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
     with workspace(docs.sparkSession) as store:
         marked = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
-        ids = texts_of(docs, language).groupBy("doc_id").agg(F.min("lang").alias("lang"))
+        digest = F.sum(F.xxhash64("text").cast("decimal(20, 0)")).alias("digest")
+        ids = texts_of(docs, language).groupBy("doc_id").agg(F.min("lang").alias("lang"), digest)
         ids = store(ids.join(marked, "doc_id", "left"))
         candidates = ids.where("is_trusted").select("doc_id")
         n_training = min(candidates.count() // 2, settings.max_training_docs)
@@ -71,7 +76,7 @@ def classify_quality(
             ids.join(training.withColumn("is_training", F.lit(True)), "doc_id", "left")
             .withColumn("calibrates", F.isnotnull("is_trusted") & F.isnull("is_training"))
             .join(model.score(docs), "doc_id")
-            .select("doc_id", "lang", "calibrates", "n_tokens", "perplexity")
+            .select("doc_id", "lang", "digest", "calibrates", "n_tokens", "perplexity")
         )
     limits = Lookup.stored(stored(_limits(scored, settings)), ["lang"])
     return attach(scored, limits, spread_by=["doc_id"]).select(
@@ -90,7 +95,7 @@ def keep_good_documents(
 
 
 def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Each task counts its documents per step, so no language has to be sorted in one task."""
+    """Each task counts its distinct texts per step, so no language has to be sorted in one task."""
     step = f"ceil(log10(perplexity) * {_STEPS})"
 
     def quantile(share: float, among: str) -> Column:
@@ -98,9 +103,12 @@ def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
             f"percentile_disc({share}D) WITHIN GROUP (ORDER BY if({among}, {step}, NULL))"
         )
 
-    higher = F.greatest(
-        quantile(settings.corpus_quantile, "true"),
-        quantile(settings.trusted_quantile, "calibrates"),
+    texts = scored.groupBy("lang", "digest").agg(
+        F.max("perplexity").alias("perplexity"), F.bool_or("calibrates").alias("calibrates")
     )
-    limit = settings.margin * F.pow(F.lit(10.0), higher / _STEPS)
-    return scored.groupBy("lang").agg(limit.alias("max_perplexity"))
+    trusted = quantile(settings.trusted_quantile, "calibrates")
+    fallback = F.greatest(quantile(settings.corpus_quantile, "true"), trusted)
+    has_enough = F.count_if("calibrates") >= settings.min_calibrating_docs
+    chosen = F.when(has_enough, trusted).otherwise(fallback)
+    limit = settings.margin * F.pow(F.lit(10.0), chosen / _STEPS)
+    return texts.groupBy("lang").agg(limit.alias("max_perplexity"))

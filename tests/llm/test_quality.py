@@ -133,6 +133,15 @@ def test_the_classifier_drops_junk_and_leaves_other_rows_unchanged(spark, in_sma
     assert (ids[9001], ids[9002], ids[9007], ids[2**63 - 1]) == (2, 2, 1, 1)
 
 
+@pytest.mark.parametrize(("lang", "n_texts"), [("xa", 1), ("xa", 100), ("xb", 1)])
+def test_junk_in_a_third_of_all_rows_is_dropped(spark, lang, n_texts):
+    # The junk is made up for the test. Language xb has too few trusted documents to calibrate it.
+    junk = [(200 + n, prose(300 + n % n_texts, 150).upper(), lang, "web") for n in range(100)]
+    trusted = spark.range(200).where("id % 2 = 0 OR id < 30").toDF("doc_id")
+    found = classify_quality(documents(spark, two_languages()[:200] + junk), trusted).collect()
+    assert {row.doc_id for row in found if row.kept} == set(range(200))
+
+
 def test_a_language_without_trusted_documents_is_cut_at_its_own_quantile(spark):
     trusted = spark.range(0, 200, 2).toDF("doc_id")
     chosen = QualitySettings(order=2, max_training_docs=30, corpus_quantile=0.4, margin=1.0)
