@@ -15,6 +15,8 @@ the document has too. Jaccard similarity says little here, since a long document
 Everything here is DataFrame operations.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ from shelfcast.llm.skew import join_spread
 from shelfcast.operators.lookups import Lookup
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
+# A character of a script without spaces, with its marks. The range spares most text the lookups.
+_UNSPACED = (
+    r"[\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+    r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*"
+)
 # A sketch is this much longer than the allowed misses, so one shared phrase makes no candidate.
 _LEAST_HITS = 2
 # A shingle of more items than this, such as a question template, enters sketches last.
@@ -37,9 +44,10 @@ def find_contamination(
 ) -> DataFrame:
     """Every `doc_id` and `item_id` whose `containment` is at least `threshold`.
 
-    `benchmark` has `item_id` and `text`. Words are runs of letters and digits, in lower case. A
-    text with fewer words than a shingle is one shingle, so such an item matches only a document of
-    just those words. A text without words matches nothing. Items with the same words count once,
+    `benchmark` has `item_id` and `text`. Words are runs of letters and digits, in lower case; in
+    scripts without spaces, such as Chinese, Japanese and Thai, each character is a word. An item
+    with fewer words than a shingle is one shingle, and matches every document that has those words
+    in a row. A text without words matches nothing. Items with the same words count once,
     under their smallest id, which is null only if all are. Rows that share a `doc_id` are searched
     as one document. Rows without a `doc_id` are left out, long texts are read whole, other columns
     may have any name, and an empty table gives an empty result.
@@ -51,9 +59,10 @@ def find_contamination(
         item_shingles = _shingles(_distinct_items(benchmark), ["item", "item_id"], shingle_words)
         items = store(item_shingles.drop("n_shingles").distinct())
         index = store(_sketches(items.select("item", "hash"), threshold))
-        candidates = store(_candidates(_shingles(texts, ["doc_id"], shingle_words), index, store))
+        widths = _widths(items) or [shingle_words]
+        candidates = store(_candidates(_document_shingles(texts, widths), index, store))
         suspects = texts.join(_ids_of(candidates), "doc_id", "left_semi")
-        shingles = _shingles(suspects, ["doc_id"], shingle_words)
+        shingles = _document_shingles(suspects, widths)
         verified = _containment(candidates, items.join(candidates, "item", "left_semi"), shingles)
         return stored(verified.where(F.col("containment") >= threshold))
 
@@ -99,7 +108,8 @@ def _ids_of(table: DataFrame) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
+    spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $0 ")
+    return F.array_remove(F.split(spaced, _BETWEEN_WORDS), "")
 
 
 def _needed(size: Column, threshold: float) -> Column:
@@ -123,6 +133,16 @@ def _shingles(texts: DataFrame, keys: list[str], width: int) -> DataFrame:
     )
 
 
+def _widths(items: DataFrame) -> list[int]:
+    """The numbers of words that the items' shingles have."""
+    widths = items.select(F.size(F.split("shingle", " "))).distinct()
+    return sorted(width for (width,) in widths.collect())
+
+
+def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (_shingles(texts, ["doc_id"], width) for width in widths))
+
+
 def _distinct_items(benchmark: DataFrame) -> DataFrame:
     return (
         benchmark.select("item_id", F.array_join(_words("text"), " ").alias("text"))

@@ -15,13 +15,14 @@ def benchmark(spark, items):
 
 
 def by_brute_force(texts, items, threshold=0.8):
-    def shingles(text):
-        return set(shingles_of(regex.findall(r"[\p{L}\p{N}\p{M}]+", (text or "").lower())))
+    def shingles(text, widths):
+        words = regex.findall(r"[\p{L}\p{N}\p{M}]+", (text or "").lower())
+        return {shingle for width in widths for shingle in shingles_of(words, width)}
 
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
+    wanted = [(item_id, shingles(text, [5])) for item_id, text in items]
     shares = {
         (doc_id, item_id, len(item & own) / len(item))
-        for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in texts)
+        for doc_id, own in ((doc_id, shingles(text, range(1, 6))) for doc_id, text in texts)
         for item_id, item in wanted
         if item
     }
@@ -52,6 +53,20 @@ def test_finds_exactly_what_brute_force_finds(spark, request, threshold, is_larg
     assert len(expected) > 25 and rows_of(found) == expected
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_short_and_unspaced_items_are_found_inside_longer_documents(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("in_small_pieces")
+    # The items are made up for the test.
+    leaks = ["zork", "blue fen", "old red kiln", "who owns that moat", "蓝色的山有多高", "ภูเขาสูง"]
+    texts = [f"{prose(1, 30)} {leak.title()}, {prose(2, 30)}" for leak in leaks[:4]]
+    texts += [f"请问{leaks[4]}呢", f"มี{leaks[5]}มาก", f"{prose(3, 30)} blue fen"]
+    texts += ["zorks fen blue old red big kiln who owns that", "红色的山"]
+    items = benchmark(spark, [*enumerate(leaks), (9, prose(9, 20, "xb"))])
+    found = find_contamination(documents(spark, numbered(texts)), items)
+    assert rows_of(found) == [*((n, n, 1.0) for n in range(6)), (6, 1, 1.0)]
+
+
 def test_repeated_items_ties_and_null_ids(spark):
     one, two, three = (prose(seed, 20, "xb") for seed in range(3))
     items = benchmark(spark, [(5, one), (5, one), (4, f"{one}!"), (None, two), (7, three)])
