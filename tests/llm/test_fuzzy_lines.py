@@ -8,9 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfcast.llm.edit_distance import each_within_edits, within_edits
-from shelfcast.llm.edit_join import PART_BYTES
+from shelfcast.llm.edit_join import PART_BYTES, links_between_classes
 from shelfcast.llm.fuzzy_lines import LineSimilarity, remove_repeated_lines
 from shelfcast.llm.jobs import fuzzy_lines
+from shelfcast.llm.scratch import stored
 from shelfcast.llm.simhash import N_BLOCKS, normalised, pigeonhole_keys, simhash
 from tests.comparing import rows_of
 from tests.llm.brute_force import classes_of
@@ -189,6 +190,27 @@ def test_crowded_short_lines_equal_all_pairs_in_any_number_of_parts(spark, tenth
     assert {row.doc_id for row in found if row.text} == keepers
 
 
+def test_a_band_of_many_parts_is_never_shuffled_many_times_over(spark, configure, monkeypatch):
+    pick, shuffled = random.Random(0), []
+    stems = [pick.randbytes(39) for _ in range(150)]
+    rows = list(enumerate(stem + end for stem in stems for end in (b"a", b"b")))
+    lines = stored(spark.createDataFrame(rows, "label long, content binary").coalesce(1))
+    deal = type(lines).repartitionById
+
+    def counting(df, *by):
+        shuffled.append(df.count())
+        return deal(df, *by)
+
+    monkeypatch.setattr(type(lines), "repartitionById", counting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    configure(PART_BYTES.key, "4000")
+    links = links_between_classes(lines, lines.selectExpr("40 AS length"), 0.1, stored)
+    assert {tuple(sorted(link)) for link in links.collect()} == {
+        (at, at + 1) for at in range(0, len(rows), 2)
+    }
+    assert max(shuffled) < 1.5 * len(rows) < sum(shuffled)
+
+
 def test_a_case_worked_by_hand(spark):
     texts = ["Page 1 of 9\n\nfirst\n--\nFIRST!", "second\n\n page 2, of 9\r\n--\n", "first", None]
     assert rows_of(remove_repeated_lines(documents(spark, numbered(texts)))) == [
