@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfcast.plans.cleaning.clean_table import build_clean_sales
 from shelfcast.plans.cleaning.trimming import outlier_chain_bounds
@@ -152,3 +153,18 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_quarantine_keeps_both_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    key, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        open_files.append(int(spark.conf.get(key)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = spark.range(0, 5, 1, 1)
+    checked = write_with_quarantine(rows, rows.id % 2 == 1, str(tmp_path))
+    assert min(open_files) >= 2 and spark.conf.get(key) == "0"
+    assert rows_of(checked.accepted) == [(0,), (2,), (4,)]
+    assert rows_of(checked.quarantined) == [(1,), (3,)]
