@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import lookups
 from shelfcast.operators.encoding import encode_labels
-from shelfcast.operators.lookups import Lookup, attach
+from shelfcast.operators.lookups import Lookup, attach, attach_sparse
 from shelfcast.operators.quality import unseen_rows
 from shelfcast.runtime import BROADCAST_BYTES, parallelism, small_table
 from tests.comparing import assert_same_rows, rows_of
@@ -35,6 +36,29 @@ def test_a_large_lookup_gives_the_same_rows(facts, names, as_if_large):
     assert_same_rows(attach(facts, Lookup.stored(narrower_key, ["key"])), expected)
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_sparse_lookup_gives_the_same_rows(facts, names, as_if_large, key_type):
+    expected = facts.join(names, "key", "left").select("row_id", "key", "name")
+    lookup = Lookup.stored(names.withColumn("key", F.col("key").cast(key_type)), ["key"])
+    assert_same_rows(attach_sparse(facts, lookup), expected)
+
+
+def test_facts_without_a_match_skip_the_shuffle(spark, configure, monkeypatch):
+    shuffled = []
+
+    def counting(facts, *tables, **options):
+        shuffled.append(facts.count())
+        return attach(facts, *tables, **options)
+
+    monkeypatch.setattr(lookups, "attach", counting)
+    configure(BROADCAST_BYTES.key, "20000")
+    many = spark.range(20_000).selectExpr("id AS row_id", "id AS key")
+    few = spark.range(0, 20_000, 10).selectExpr("id AS key", "id / 2 AS days")
+    expected = many.join(few, "key", "left").select("row_id", "key", "days")
+    assert_same_rows(attach_sparse(many, Lookup.stored(few, ["key"])), expected)
+    assert 2_000 <= sum(shuffled) < 4_000
+
+
 def test_a_large_lookup_spreads_frequent_and_null_keys(facts, names, as_if_large, configure):
     configure("spark.sql.adaptive.enabled", "false")
     joined = attach(facts, Lookup.stored(names.groupBy("key").count(), ["key"]))
