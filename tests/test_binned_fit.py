@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from shelfcast.models import binned_fit, trees
 from shelfcast.models.importance import model_splits
 from shelfcast.models.settings import ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
+from shelfcast.models.validation import stability_by_fold
+from shelfcast.operators.splits import Fold
 from shelfcast.runtime import MLLIB_ROWS
 from tests.session_settings import configured
 
@@ -86,3 +89,30 @@ def test_wide_levels_long_fits_and_the_layout_change_no_tree(spark, rows, monkey
         monkeypatch.setattr(binned_fit, f"_{name}", value)
     found = splits_of(spark, in_blocks(rows.repartition(5, "smooth"), sampled))
     np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_a_fold_is_cached_once_and_its_training_rows_are_not_scored_again(spark, rows, monkeypatch):
+    fold = Fold(0, rows.where("id < 30000"), rows.where("id >= 30000"), 30_000, 10_000)
+    scored, cached, evaluate, persist = [], [], TreeModel.evaluate, RDD.persist
+    monkeypatch.setattr(TreeModel, "evaluate", lambda *own: scored.append(own) or evaluate(*own))
+    monkeypatch.setattr(RDD, "persist", lambda *own: cached.append(own) or persist(*own))
+    with configured(spark, {MLLIB_ROWS.key: "0"}):
+        [found] = stability_by_fold(spark, [fold], SPEC, replace(SMALL, row_share=0.7)).collect()
+    [(model, scored_rows)] = scored
+    assert scored_rows is fold.val and len(cached) == 1
+    assert found.train_rmse == pytest.approx(evaluate(model, fold.train).rmse, rel=1e-12)
+
+
+def test_caching_the_targets_anew_changes_no_tree(spark, rows, monkeypatch):
+    settings = replace(SMALL, max_trees=4, max_depth=2)
+    expected = splits_of(spark, in_blocks(rows, settings))
+    monkeypatch.setattr(binned_fit, "_REAPPLIED_NODES", 0)
+    monkeypatch.setattr(binned_fit, "_TREES_IN_A_ROW", 2)
+    np.testing.assert_allclose(splits_of(spark, in_blocks(rows, settings)), expected, atol=1e-9)
+
+
+def test_deep_trees_on_whole_labels_predict_as_those_of_mllib(rows):
+    whole, deep = rows.withColumn("y", F.round("y")), replace(SMALL, max_trees=2, max_depth=8)
+    whole = whole.withColumn("y", F.col("y") * 1000 + F.col("id") % 101)
+    expected, found = TreeModel.fit(whole, SPEC, deep), in_blocks(whole, deep)
+    np.testing.assert_allclose(predictions(found, whole), predictions(expected, whole), atol=1e-7)
