@@ -12,7 +12,7 @@ from shelfcast.models import binned_fit, trees
 from shelfcast.models.importance import model_splits
 from shelfcast.models.settings import ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
-from shelfcast.models.validation import stability_by_fold
+from shelfcast.models.validation import ablate, stability_by_fold
 from shelfcast.operators.splits import Fold
 from shelfcast.runtime import MLLIB_ROWS
 from tests.session_settings import configured
@@ -116,3 +116,23 @@ def test_deep_trees_on_whole_labels_predict_as_those_of_mllib(rows):
     whole = whole.withColumn("y", F.col("y") * 1000 + F.col("id") % 101)
     expected, found = TreeModel.fit(whole, SPEC, deep), in_blocks(whole, deep)
     np.testing.assert_allclose(predictions(found, whole), predictions(expected, whole), atol=1e-7)
+
+
+@pytest.fixture
+def binnings(monkeypatch, configure):
+    """Gets an entry whenever a table is binned, which every fit then does."""
+    calls, fit = [], trees.fit_binned
+    configure(MLLIB_ROWS.key, "0")
+    monkeypatch.setattr(trees, "fit_binned", lambda *own: calls.append(own) or fit(*own))
+    return calls
+
+
+def test_an_ablation_bins_its_rows_once_for_the_same_models(spark, rows, binnings):
+    left_out = {"rough": ["smooth"], "level": ["step"]}
+    variants = ablate(rows, rows, SPEC, left_out, SMALL)
+    assert len(binnings) == 1
+    for name, model, _ in variants:
+        alone = TreeModel.fit(rows, SPEC.without(*left_out[name]), SMALL)
+        np.testing.assert_allclose(splits_of(spark, model), splits_of(spark, alone), atol=1e-9)
+    with pytest.raises(ValueError, match="number of bins"):
+        TreeModel.fit_each(rows, [(SPEC, SMALL), (SPEC, replace(SMALL, max_bins=8))])
