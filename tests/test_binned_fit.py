@@ -14,6 +14,7 @@ from shelfcast.models.settings import ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
 from shelfcast.models.validation import ablate, stability_by_fold
 from shelfcast.operators.splits import Fold
+from shelfcast.plans.training import selection
 from shelfcast.runtime import MLLIB_ROWS
 from tests.session_settings import configured
 
@@ -136,3 +137,19 @@ def test_an_ablation_bins_its_rows_once_for_the_same_models(spark, rows, binning
         np.testing.assert_allclose(splits_of(spark, model), splits_of(spark, alone), atol=1e-9)
     with pytest.raises(ValueError, match="number of bins"):
         TreeModel.fit_each(rows, [(SPEC, SMALL), (SPEC, replace(SMALL, max_bins=8))])
+
+
+def train_on(rows, jobs, monkeypatch):
+    """Let a module's jobs take the rows for their feature table; return the training split."""
+    split = rows.withColumn("split", F.expr("if(id < 30000, 'train', 'val')"))
+    monkeypatch.setattr(jobs, "labelled_features", lambda *_: split)
+    monkeypatch.setattr(jobs, "for_history_of", lambda _: SPEC)
+    return split.where("split = 'train'")
+
+
+def test_all_minimum_gains_share_one_set_of_blocks(spark, rows, binnings, monkeypatch):
+    train = train_on(rows, selection, monkeypatch)
+    whole, pruned = selection.prune_by_split_gain(spark, "", None, (0.0, 0.4), SMALL).collect()
+    assert len(binnings) == 1
+    alone = TreeModel.fit(train, SPEC, replace(SMALL, min_gain=0.4))
+    assert whole.n_splits > pruned.n_splits == model_splits(spark, alone).count()
