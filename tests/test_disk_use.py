@@ -6,7 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from shelfcast.models import binned_fit
+from shelfcast.models.settings import ModelSpec, TreeSettings
+from shelfcast.models.trees import TreeModel
 from shelfcast.plans.exploration import study
+from shelfcast.runtime import MLLIB_ROWS
 from tests.made_up import sale, write_tables
 
 
@@ -61,3 +65,21 @@ def test_the_study_frees_the_shuffles_of_its_features(
     monkeypatch.setattr(study, "_try_model", lambda *_: {})
     study._study_features(study.clean_stage(spark, data_dir), 25, f"{data_dir}/study", study.QUICK)
     assert left_by_feature_writes == [set()]
+
+
+def test_a_wide_tree_level_frees_its_histograms(spark, new_shuffles, monkeypatch, configure):
+    find, left = binned_fit._Grower._splits_in_tasks, []
+
+    def watched(*args):
+        new_shuffles(0)
+        splits = find(*args)
+        left.append(new_shuffles())
+        return splits
+
+    configure(MLLIB_ROWS.key, "0")
+    monkeypatch.setattr(binned_fit, "_DRIVER_CELLS", 0)
+    monkeypatch.setattr(binned_fit._Grower, "_splits_in_tasks", watched)
+    rows = spark.range(400).selectExpr("id", "id % 4 AS x", "double(id % 4) AS y")
+    spec, settings = ModelSpec("y", ("x",), ("id",)), TreeSettings(max_trees=1, max_depth=2)
+    assert TreeModel.fit(rows, spec, settings).evaluate(rows).rmse == 0
+    assert left == [set(), set()]
