@@ -10,6 +10,7 @@ from shelfcast.models import binned_fit
 from shelfcast.models.settings import ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
 from shelfcast.plans.exploration import study
+from shelfcast.plans.features import feature_table
 from shelfcast.runtime import MLLIB_ROWS
 from tests.made_up import sale, write_tables
 
@@ -83,3 +84,8 @@ def test_a_wide_tree_level_frees_its_histograms(spark, new_shuffles, monkeypatch
     spec, settings = ModelSpec("y", ("x",), ("id",)), TreeSettings(max_trees=1, max_depth=2)
     assert TreeModel.fit(rows, spec, settings).evaluate(rows).rmse == 0
     assert left == [set(), set()]
+
+
+def test_the_stored_feature_stage_frees_its_shuffles(spark, data_dir, left_by_feature_writes):
+    feature_table.build_feature_table(spark, data_dir)
+    assert left_by_feature_writes == [set()]
