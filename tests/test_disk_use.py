@@ -11,7 +11,8 @@ from shelfcast.models.settings import ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
 from shelfcast.plans.exploration import study
 from shelfcast.plans.features import feature_table
-from shelfcast.runtime import MLLIB_ROWS
+from shelfcast.runtime import MIN_SLICE_ROWS, MLLIB_ROWS
+from tests.comparing import assert_same_rows
 from tests.made_up import sale, write_tables
 
 
@@ -89,3 +90,20 @@ def test_a_wide_tree_level_frees_its_histograms(spark, new_shuffles, monkeypatch
 def test_the_stored_feature_stage_frees_its_shuffles(spark, data_dir, left_by_feature_writes):
     feature_table.build_feature_table(spark, data_dir)
     assert left_by_feature_writes == [set()]
+
+
+def test_features_in_scratch_are_put_in_order_once(spark, data_dir, monkeypatch, configure):
+    frame, plans = type(spark.range(1)), []
+    collect = frame.collect
+
+    def watched(df):
+        if "rolling_mean_3" in df.columns:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return collect(df)
+
+    configure(MIN_SLICE_ROWS.key, "2")
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "collect", watched)
+        features = feature_table.feature_stage(spark, data_dir)
+    assert plans and not any("Window" in plan for plan in plans)
+    assert_same_rows(features, feature_table.build_feature_table(spark, data_dir))
