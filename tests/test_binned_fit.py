@@ -14,7 +14,7 @@ from shelfcast.models.settings import ModelSpec, TreeSettings
 from shelfcast.models.trees import TreeModel
 from shelfcast.models.validation import ablate, stability_by_fold
 from shelfcast.operators.splits import Fold
-from shelfcast.plans.training import selection
+from shelfcast.plans.training import baseline, selection
 from shelfcast.runtime import MLLIB_ROWS
 from tests.session_settings import configured
 
@@ -153,3 +153,11 @@ def test_all_minimum_gains_share_one_set_of_blocks(spark, rows, binnings, monkey
     assert len(binnings) == 1
     alone = TreeModel.fit(train, SPEC, replace(SMALL, min_gain=0.4))
     assert whole.n_splits > pruned.n_splits == model_splits(spark, alone).count()
+
+
+def test_the_training_curve_comes_from_the_blocks(spark, rows, binnings, monkeypatch):
+    train, scored, curve = train_on(rows, baseline, monkeypatch), [], TreeModel.error_curve
+    monkeypatch.setattr(TreeModel, "error_curve", lambda *own: scored.append(own) or curve(*own))
+    points = baseline.early_stopping_curve(spark, "", settings=SMALL).collect()
+    [(model, _)] = scored
+    assert [point.train_rmse for point in points] == pytest.approx(curve(model, train), rel=1e-12)
