@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfcast.llm import edit_join
 from shelfcast.llm.edit_distance import each_within_edits, within_edits
 from shelfcast.llm.edit_join import PART_BYTES, links_between_classes
 from shelfcast.llm.fuzzy_lines import LineSimilarity, remove_repeated_lines
@@ -211,6 +213,23 @@ def test_a_band_of_many_parts_is_never_shuffled_many_times_over(spark, configure
     assert max(shuffled) < 1.5 * len(rows) < sum(shuffled)
 
 
+def test_a_tile_takes_a_small_multiple_of_its_text():
+    # Random letters made up for the test; only the first two lines are alike.
+    letters = np.random.default_rng(0).integers(97, 123, (40_000, 200), np.uint8)
+    letters[1, 5:] = letters[0, 5:]
+    tile = pa.table({"content": list(map(bytes, letters)), "label": np.arange(len(letters))})
+    tracemalloc.start()
+    try:
+        text, rest = edit_join._gathered(tile.to_batches(5000))
+        numbers = rest["label"].to_numpy()
+        held = edit_join._Lines(text, rest["length"].to_numpy(), numbers, 0.1)
+        links = np.concatenate(list(held.links(numbers, numbers)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert links.tolist() == [[0, 1], [1, 0]] and peak < 16 * letters.size
+
+
 def test_a_case_worked_by_hand(spark):
     texts = ["Page 1 of 9\n\nfirst\n--\nFIRST!", "second\n\n page 2, of 9\r\n--\n", "first", None]
     assert rows_of(remove_repeated_lines(documents(spark, numbered(texts)))) == [
