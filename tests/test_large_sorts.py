@@ -62,3 +62,7 @@ def test_the_search_through_thousands_of_slices_is_short_enough_to_compile(spark
 
 def test_the_stock_ablation_sorts_more_sales_in_more_tasks(sorting_tasks):
     assert sorting_tasks("stock_feature_ablation", "row_pos") == {3}
+
+
+def test_the_monthly_backtest_sums_more_sales_in_more_tasks(sorting_tasks):
+    assert sorting_tasks("rolling_month_backtest", "lag_1_months") == {3}
