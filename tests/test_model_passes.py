@@ -45,3 +45,16 @@ def test_only_a_frequent_key_has_runs_in_several_tasks(rows):
     assert sorted(placed.id) == list(range(40_000))
     assert placed.task.value_counts().max() < len(placed) / 3
     assert placed.groupby("shop").task.nunique().max() == 1
+
+
+def test_the_error_histogram_scores_only_the_test_rows(spark, rows, monkeypatch):
+    split = rows.where("id < 200").withColumn("split", F.expr("if(id < 177, 'train', 'test')"))
+    model = TreeModel.fit(split, ModelSpec("y", ("x",), ("id",)), TreeSettings(max_trees=1))
+    given, histogram = [], baseline.error_histogram
+    monkeypatch.setattr(baseline, "_fit_baseline", lambda *_: (model, split))
+    monkeypatch.setattr(baseline, "error_histogram", lambda df: given.append(df) or histogram(df))
+    errors = baseline.train_baseline_model(spark, "").select("split", "n")
+    assert dict(errors.collect()) == {"train": 177, "test": 23}
+    [scored] = given
+    after_scoring, _, before = plan_of(scored).rpartition("UDF")
+    assert scored.count() == 23 and "Filter" in before and "Filter" not in after_scoring
