@@ -58,3 +58,14 @@ def test_the_error_histogram_scores_only_the_test_rows(spark, rows, monkeypatch)
     [scored] = given
     after_scoring, _, before = plan_of(scored).rpartition("UDF")
     assert scored.count() == 23 and "Filter" in before and "Filter" not in after_scoring
+
+
+def test_the_sample_for_thresholds_is_drawn_before_lookups_are_joined(spark, rows, monkeypatch):
+    sizes = spark.range(10).selectExpr("id AS shop", "id * 2D AS size")
+    joined = rows.join(F.broadcast(sizes), "shop", "left")
+    plans, fetch = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: plans.append(plan_of(df)) or fetch(df))
+    size, settings = F.coalesce("size", F.lit(-2.0)), TreeSettings(max_bins=8)
+    [found] = split_thresholds(joined, [size], joined.select("id"), 40_000, settings)
+    assert found.tolist() == [-1, 1, 4, 8, 12]
+    assert "LeftSemi" in plans[0].partition("LeftOuter")[2]
