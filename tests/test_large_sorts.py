@@ -66,3 +66,7 @@ def test_the_stock_ablation_sorts_more_sales_in_more_tasks(sorting_tasks):
 
 def test_the_monthly_backtest_sums_more_sales_in_more_tasks(sorting_tasks):
     assert sorting_tasks("rolling_month_backtest", "lag_1_months") == {3}
+
+
+def test_the_ranking_of_predictors_sorts_more_sales_in_more_tasks(sorting_tasks):
+    assert sorting_tasks("feature_importance", "lag_1") == {3}
