@@ -69,3 +69,14 @@ def test_the_sample_for_thresholds_is_drawn_before_lookups_are_joined(spark, row
     [found] = split_thresholds(joined, [size], joined.select("id"), 40_000, settings)
     assert found.tolist() == [-1, 1, 4, 8, 12]
     assert "LeftSemi" in plans[0].partition("LeftOuter")[2]
+
+
+def test_typical_values_are_exact_quantiles(spark):
+    table = spark.range(0, 200_000, 1, 3).selectExpr(
+        "id * 7 % 200000 + 1 AS wide", "int(id % 50 = 0) AS flag", "double(null) AS blank"
+    )
+    assert typical_values(table, table.columns) == {
+        "wide": [2_000, 50_000, 100_000, 150_000, 180_000, 198_000],
+        "flag": [0, 1],
+        "blank": [],
+    }
