@@ -74,3 +74,7 @@ def test_the_ranking_of_predictors_sorts_more_sales_in_more_tasks(sorting_tasks)
 
 def test_the_default_forecast_sorts_more_sales_in_more_tasks(sorting_tasks):
     assert sorting_tasks("forecast_with_defaults", "lag_1") == {3}
+
+
+def test_the_forecast_with_ranges_sums_more_sales_in_more_tasks(sorting_tasks):
+    assert sorting_tasks("forecast_with_ranges", "sale_month") == {3}
