build_feature_table: put many sales in order only once

Symptom: Above 600,000 sales, the job read and shuffled every clean sale twice to get the same lags and rolling means.
Evidence: On 5.1 million sales, one scan and two shuffles (79 and 81 MB) ran just to collect a few rows at the edges of the table's slices, then ran again for the write.
Fix: The writing query takes those edge rows from its own shuffle and joins them back. It also gets the task sizing and Arrow batching that only the removed pass had.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3347 -> 2495 s, shuffle 6.46 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 4.58 GB, longest task 43 -> 41 s, peak JVM execution memory of a task 280 -> 280 MB; at 6 GB of input CPU 12421 -> 9699 s, shuffle 44.21 -> 32.34 GB, spill 0.00 -> 0.00 GB, read 38.19 -> 30.33 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 3300 -> 2447 s, shuffle 6.13 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 4.48 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 230 -> 230 MB.

@@ -53,12 +53,13 @@ def history_in_blocks(
     averaged: str,
     sizes: Mapping[str, int],
     position: str,
-    store: Callable[[DataFrame], DataFrame],
+    store: Callable[[DataFrame], DataFrame] | None,
 ) -> DataFrame:
     """Add the `lags` of a value within each key, and each row's `position` and means in the table.
 
     The result is that of `OrderedRows.with_lags`, then `with_position` and `rows_with_filled_means`
     of the lag `averaged`. `df` is read in several passes, and what `store` returns at least twice.
+    Without a `store`, the rows are shuffled once whenever the result is read.
     """
     spark, part_rows = df.sparkSession, BLOCK_ROWS.of(df.sparkSession)
     n_parts = max(_PARTS_PER_TASK * parallelism(spark), math.ceil(n_rows / part_rows))
@@ -76,7 +77,8 @@ def history_in_blocks(
     (key_cuts, carried), table_cuts = run_together(spark, of_keys, of_table)
     kept = types_of(df.schema) | dict.fromkeys(lags, df.schema[value].dataType)
     added = {position: LONG, **dict.fromkeys(sizes, DOUBLE), SLICE: INT, RANK: INT}
-    names = list(kept)
+    names, types = list(kept), kept | added
+    edge_types = {name: types[name] for name in (SLICE, RANK, averaged, *sizes)}
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_blocks.gathered(batches, part_rows):
@@ -107,13 +109,22 @@ def history_in_blocks(
         columns[RANK] = pa.array(ranks, mask=(ranks > edge) & (ranks <= len(rows) - edge))
         yield from pa.table(columns).to_batches(_RETURNED_ROWS)
 
-    in_slices = (
+    def edge_rows(
+        part: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for rows in with_means(part, batches):
+            yield rows.select(list(edge_types)).filter(rows[RANK].is_valid())
+
+    by_slice = (
         df.withColumn(_PART, F.pmod(F.hash(key), F.lit(n_parts)))
         .mapInArrow(dealt, BLOCK_SCHEMA)
         .groupBy("part")
         .applyInArrow(with_lags, BLOCK_SCHEMA)
         .groupBy("part")
-        .applyInArrow(with_means, schema_of(**kept | added))
     )
+    in_slices, n_slices = by_slice.applyInArrow(with_means, schema_of(**types)), len(table_cuts) + 1
+    if store is None:
+        edges = by_slice.applyInArrow(edge_rows, schema_of(**edge_types))
+        return across_slices(in_slices, n_slices, averaged, sizes, position, edges)
     with sized_for_sorting(spark, n_rows), batching_by_rows(spark):
-        return across_slices(store(in_slices), len(table_cuts) + 1, averaged, sizes, position)
+        return across_slices(store(in_slices), n_slices, averaged, sizes, position)

@@ -136,7 +136,7 @@ def with_sales_history(
     sales: SalesInTime,
     mean_scope: MeanScope = "table",
     history: History = History(),
-    store: Callable[[DataFrame], DataFrame] = lambda df: df,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add `row_pos`, each item's lags and forward-filled rolling means to clean sales.
 
@@ -181,6 +181,7 @@ def with_sales_history(
     # Each order first takes narrow passes over the stored sales, and these can overlap.
     rows, (table, position) = run_together(sales.rows.sparkSession, lagged, table_order)
     numbered = table.holding(rows).with_columns({"row_pos": position})
+    store = store or (lambda df: df)
     with sized_for_sorting(rows.sparkSession, sales.n_rows):
         if mean_scope == "item":
             rows = store(numbered.rows)
@@ -196,6 +197,8 @@ class DerivedFeatures:
     rows: DataFrame
     fences: list[Fence]
     combinations: DataFrame
+    # All the sales that are put in order for the rows, outliers and unused periods included.
+    n_sales: int
 
 
 def derive_features(
@@ -206,7 +209,7 @@ def derive_features(
     fences_before: int | None = None,
     history: History = History(),
     ids: Sequence[str] = ("row_id",),
-    store: Callable[[DataFrame], DataFrame] = lambda df: df,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DerivedFeatures:
     """Stored clean sales with all predictors and a `split`, without outliers or unused periods.
 
@@ -220,11 +223,11 @@ def derive_features(
         combinations = count_combinations(fence_rows)
         return fit_counted_fences(combinations), combinations
 
-    in_time, (fences, combinations) = run_together(
-        clean.sparkSession,
-        lambda: with_sales_history(SalesInTime.of(clean, ids), mean_scope, history, store),
-        fenced,
-    )
+    def ordered() -> tuple[DataFrame, int]:
+        sales = SalesInTime.of(clean, ids)
+        return with_sales_history(sales, mean_scope, history, store), sales.n_rows
+
+    (in_time, n_sales), (fences, combinations) = run_together(clean.sparkSession, ordered, fenced)
     rows = (
         with_calendar(in_time)
         .fillna(0.0, subset=[*history.names, STOCK_DAYS])
@@ -232,4 +235,4 @@ def derive_features(
         .withColumn("split", period_split(test_period, val_period))
         .where(within(fences) & F.isnotnull("split"))
     )
-    return DerivedFeatures(rows, fences, combinations)
+    return DerivedFeatures(rows, fences, combinations, n_sales)

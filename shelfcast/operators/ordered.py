@@ -260,13 +260,31 @@ class OrderedRows:
 
 
 def across_slices(
-    df: DataFrame, n_slices: int, value: str, sizes: Mapping[str, int], position: str | None = None
+    df: DataFrame,
+    n_slices: int,
+    value: str,
+    sizes: Mapping[str, int],
+    position: str | None = None,
+    edges: DataFrame | None = None,
 ) -> DataFrame:
     """Complete the filled means of a value, and a `position`, that were found within each `SLICE`.
 
-    Only the rows that a mean can reach from another slice have a `RANK`, counted from 1.
+    Only the rows that a mean can reach from another slice have a `RANK`, counted from 1. They are
+    collected at once, which suits a stored `df`. If they are given as `edges` instead, nothing runs
+    until the result is read, and the shuffles that `df` and `edges` have in common run only once.
     """
     edge, rank = max([*sizes.values(), 2]) - 1, F.col(RANK)
+    if edges is not None:
+        whole = {name: F.coalesce(name, f"_opening_{name}") for name in sizes}
+        if position is not None:
+            whole[position] = F.col(position) + F.col("_start")
+        return (
+            df.withColumn(RANK, F.least(rank, F.lit(edge)))
+            .join(F.broadcast(_opening_rows(edges, edge, value, sizes)), [SLICE, RANK], "left")
+            .withColumns(whole)
+            .select(*df.drop(SLICE, RANK).columns)
+        )
+
     # At most 2 * edge rows of a slice have kept their rank, however long it is.
     in_order = sorted(df.where(rank.isNotNull()).select(SLICE, RANK, value, *sizes).collect())
 
@@ -294,6 +312,22 @@ def across_slices(
     return df.withColumns(whole).drop(SLICE, RANK)
 
 
+def _opening_rows(edges: DataFrame, edge: int, value: str, sizes: Mapping[str, int]) -> DataFrame:
+    """The first `edge` rows of each slice, with their filled means and the slice's `_start`."""
+    # One window holds the few edge rows of all slices. Without any partition, Spark would warn.
+    window = Window.partitionBy(F.pmod(SLICE, F.lit(1))).orderBy(SLICE, RANK)
+    so_far, rank = window.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.col(RANK)
+
+    def filled(name: str) -> Column:
+        mean = mean_of([F.lag(value, back).over(window) for back in range(sizes[name])])
+        known = F.when(rank <= edge, mean).otherwise(F.col(name))
+        return F.last(known, ignorenulls=True).over(so_far).alias(f"_opening_{name}")
+
+    previous_length = F.when(rank == 1, F.lag(RANK, 1, 0).over(window))
+    start = F.sum(previous_length).over(so_far).alias("_start")
+    return edges.select(SLICE, RANK, start, *map(filled, sizes)).where(rank <= edge)
+
+
 def cut_at_positions(
     df: DataFrame, order_by: Sequence[str], positions: Sequence[int], n_rows: int
 ) -> Slices:

@@ -11,11 +11,13 @@ from shelfcast.operators.outliers import fence_report
 from shelfcast.operators.splits import TEST_PERIOD, VAL_PERIOD
 from shelfcast.plans.cleaning.clean_table import clean_stage, passing_clean_stage
 from shelfcast.runtime import (
+    batching_by_rows,
     freeing_shuffles,
     in_scratch,
     on_local_disks,
     output_path,
     run_together,
+    sized_for_sorting,
 )
 from shelfcast.schemas import DOUBLE, FEATURE_TABLE, PERIOD, schema_of, types_of
 from shelfcast.sources import folders
@@ -65,10 +67,15 @@ def build_feature_table(
     path = output_path(spark, output_dir, _STAGE_NAMES[mean_scope])
     counted, weight = (derived.combinations, "n") if fences_before is None else (clean, None)
     rows = derived.rows.select(*feature_schema(history).names)
+
+    def write_rows() -> DataFrame:
+        with sized_for_sorting(spark, derived.n_sales), batching_by_rows(spark):
+            return write_stage(rows, path, [PERIOD])
+
     with without_sorting(spark), freeing_shuffles(spark):
         stored, _ = run_together(
             spark,
-            lambda: write_stage(rows, path, [PERIOD]),
+            write_rows,
             lambda: write_stage(fence_report(counted, derived.fences, weight), f"{path}_report"),
         )
     parameters = {
