high_correlation_pairs: count and sample the sales once

Symptom: Before deriving any feature, the job scanned the clean sales four times only to size and balance its work.
Evidence: On 5.1 million sales, the row count, the search for an often repeated sale and the samples for two sort orders each read every row. The main pass did not use that count to size its tasks.
Fix: One small stored sample serves all three sampling steps, and the row count comes from the outlier counts. The correlation pass now sizes its tasks by that count and cuts its Arrow batches by rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3212 -> 2304 s, shuffle 6.46 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.49 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 280 -> 280 MB; at 6 GB of input CPU 12291 -> 8732 s, shuffle 44.21 -> 32.36 GB, spill 0.00 -> 0.00 GB, read 31.49 -> 23.63 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 3029 -> 2174 s, shuffle 6.13 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.42 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 230 -> 230 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import row_blocks
 from shelfcast.operators.ordered import RANK, SLICE, OrderedRows, across_slices
 from shelfcast.operators.row_blocks import BLOCK_SCHEMA
-from shelfcast.operators.slices import Slices
+from shelfcast.operators.slices import SamplePool, Slices
 from shelfcast.runtime import (
     BLOCK_ROWS,
     batching_by_rows,
@@ -54,25 +54,28 @@ def history_in_blocks(
     sizes: Mapping[str, int],
     position: str,
     store: Callable[[DataFrame], DataFrame] | None,
+    pool: SamplePool | None = None,
 ) -> DataFrame:
     """Add the `lags` of a value within each key, and each row's `position` and means in the table.
 
     The result is that of `OrderedRows.with_lags`, then `with_position` and `rows_with_filled_means`
     of the lag `averaged`. `df` is read in several passes, and what `store` returns at least twice.
-    Without a `store`, the rows are shuffled once whenever the result is read.
+    Without a `store`, the rows are shuffled once whenever the result is read. Both orders are cut
+    from the `pool`, if there is one.
     """
     spark, part_rows = df.sparkSession, BLOCK_ROWS.of(df.sparkSession)
     n_parts = max(_PARTS_PER_TASK * parallelism(spark), math.ceil(n_rows / part_rows))
 
     def of_keys() -> tuple[pa.Table, pa.RecordBatch]:
-        by_key = OrderedRows.of(df, order_by, [key], then_by, n_rows, part_rows)
+        by_key = OrderedRows.of(df, order_by, [key], then_by, n_rows, part_rows, pool)
         before = by_key.values_before_slices(value, max(lags.values()))
         lists = F.col("before.group")[key].alias("keys"), F.col("before.value").alias("values")
         [carried] = before.select(*lists).toArrow().combine_chunks().to_batches()
         return by_key.slices.first_keys(spark).toArrow(), carried
 
     def of_table() -> pa.Table:
-        return Slices.balanced(df, order_by, (), n_rows, part_rows).first_keys(spark).toArrow()
+        slices = Slices.balanced(df, order_by, (), n_rows, part_rows, pool)
+        return slices.first_keys(spark).toArrow()
 
     (key_cuts, carried), table_cuts = run_together(spark, of_keys, of_table)
     kept = types_of(df.schema) | dict.fromkeys(lags, df.schema[value].dataType)

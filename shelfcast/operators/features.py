@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_parts, period_month, period_year
-from shelfcast.functions.numeric import log_feature, mean_of
+from shelfcast.functions.numeric import log_feature, mean_of, total
 from shelfcast.operators.block_history import history_in_blocks, suits_blocks
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.outliers import Fence, count_combinations, fit_counted_fences, within
-from shelfcast.operators.slices import has_crowded_key
+from shelfcast.operators.slices import SamplePool, has_crowded_key
 from shelfcast.operators.splits import TEST_PERIOD, VAL_PERIOD, period_split
-from shelfcast.runtime import in_scratch, run_together, sized_for_sorting
+from shelfcast.runtime import BLOCK_ROWS, in_scratch, run_together, sized_for_sorting
 from shelfcast.schemas import PERIOD, STOCK_DAYS, TIME_ORDER, UNITS
 
 MeanScope = Literal["table", "item"]
@@ -113,23 +113,30 @@ class SalesInTime:
     n_rows: int
     order_by: tuple[str, ...] = TIME_ORDER
     then_by: tuple[str, ...] = COPY_ORDER
+    # Serves the order of the whole table and that within items.
+    pool: SamplePool | None = None
 
     @classmethod
-    def of(cls, clean: DataFrame, ids: Sequence[str] = ("row_id",)) -> "SalesInTime":
+    def of(
+        cls, clean: DataFrame, ids: Sequence[str] = ("row_id",), n_rows: int | None = None
+    ) -> "SalesInTime":
         """Cut between sales or, if the joins repeated one too often for a task, between copies.
 
         `ids` identify a sale and order those of one day. Copies may be identical, so they get an id
-        of their own, which is stored to be the same in every pass.
+        of their own, which is stored to be the same in every pass. Pass `n_rows` if it is known.
         """
-        n_rows, order_by = clean.count(), ("sale_date", *ids)
-        if not has_crowded_key(clean, ids, n_rows):
-            return cls(clean, n_rows, order_by)
+        n_rows, order_by = clean.count() if n_rows is None else n_rows, ("sale_date", *ids)
+        narrow = clean.select(*dict.fromkeys(["item_id", *order_by]))
+        pool = SamplePool.of(narrow, n_rows, BLOCK_ROWS.of(clean.sparkSession))
+        if not has_crowded_key(clean, ids, n_rows, pool):
+            return cls(clean, n_rows, order_by, pool=pool)
         told_apart = in_scratch(clean.withColumn(_COPY_ID, F.monotonically_increasing_id()))
         return cls(told_apart, n_rows, (*order_by, *COPY_ORDER, _COPY_ID), ())
 
     def ordered(self, *keys: str) -> OrderedRows:
         """The sales in order within the keys, or else across the table."""
-        return OrderedRows.of(self.rows, self.order_by, keys, self.then_by, self.n_rows)
+        pool = self.pool if set(keys) <= {"item_id"} else None
+        return OrderedRows.of(self.rows, self.order_by, keys, self.then_by, self.n_rows, pool=pool)
 
 
 def with_sales_history(
@@ -163,6 +170,7 @@ def with_sales_history(
             sizes=sizes,
             position="row_pos",
             store=store,
+            pool=sales.pool,
         ).drop(_COPY_ID, *unasked)
 
     def lagged() -> DataFrame:
@@ -218,16 +226,14 @@ def derive_features(
     `store`, see `with_sales_history`.
     """
     fence_rows = clean if fences_before is None else clean.where(F.col(PERIOD) < fences_before)
-
-    def fenced() -> tuple[list[Fence], DataFrame]:
-        combinations = count_combinations(fence_rows)
-        return fit_counted_fences(combinations), combinations
-
-    def ordered() -> tuple[DataFrame, int]:
-        sales = SalesInTime.of(clean, ids)
-        return with_sales_history(sales, mean_scope, history, store), sales.n_rows
-
-    (in_time, n_sales), (fences, combinations) = run_together(clean.sparkSession, ordered, fenced)
+    combinations = count_combinations(fence_rows)
+    [(n_combinations, n_counted)] = combinations.agg(F.count("*"), total("n")).collect()
+    n_sales = n_counted if fences_before is None else clean.count()
+    in_time, fences = run_together(
+        clean.sparkSession,
+        lambda: with_sales_history(SalesInTime.of(clean, ids, n_sales), mean_scope, history, store),
+        lambda: fit_counted_fences(combinations, size=n_combinations),
+    )
     rows = (
         with_calendar(in_time)
         .fillna(0.0, subset=[*history.names, STOCK_DAYS])

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
 
 from shelfcast.functions.numeric import mean_of
-from shelfcast.operators.slices import Slices, as_json, constant_array, group_hash, sort_key
+from shelfcast.operators.slices import (
+    SamplePool,
+    Slices,
+    as_json,
+    constant_array,
+    group_hash,
+    sort_key,
+)
 from shelfcast.schemas import schema_of
 
 SLICE, RANK, _CARRY = "_slice", "_rank_in_slice", "_carry"
@@ -48,14 +55,15 @@ class OrderedRows:
         then_by: Sequence[str] = (),
         n_rows: int | None = None,
         slice_rows: int | None = None,
+        pool: SamplePool | None = None,
     ) -> "OrderedRows":
         """Order rows ascending with nulls last, within `keys` or else across the table.
 
         Only few rows may tie on `order_by`; they are ordered by `then_by`, and must be identical
         if they still tie. `df` is read in several passes, so it should be stored or cheap. Pass
-        `n_rows` if it is already known. For `slice_rows`, see `Slices.balanced`.
+        `n_rows` if it is already known. For `slice_rows` and `pool`, see `Slices.balanced`.
         """
-        slices = Slices.balanced(df, order_by, keys, n_rows, slice_rows)
+        slices = Slices.balanced(df, order_by, keys, n_rows, slice_rows, pool)
         return cls(slices.tag(df, SLICE), slices, tuple(keys), (*order_by, *then_by))
 
     @property

@@ -61,10 +61,16 @@ def count_combinations(df: DataFrame, columns: Sequence[str] = TRIMMED_COLUMNS)
 
 
 def fit_counted_fences(
-    combinations: DataFrame, columns: Sequence[str] = TRIMMED_COLUMNS, reach: float = FENCE_REACH
+    combinations: DataFrame,
+    columns: Sequence[str] = TRIMMED_COLUMNS,
+    reach: float = FENCE_REACH,
+    size: int | None = None,
 ) -> list[Fence]:
-    """`fit_fences` for rows that `count_combinations` has already counted."""
-    size = combinations.count()
+    """`fit_fences` for rows that `count_combinations` has already counted.
+
+    Pass the number of combinations as `size` if it is already known.
+    """
+    size = combinations.count() if size is None else size
     fences: list[Fence] = []
     for column in columns:
         survivors = combinations.where(within(fences))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from shelfcast.runtime import MIN_SLICE_ROWS, parallelism
+from shelfcast.runtime import MIN_SLICE_ROWS, checkpointed, parallelism
 
 _TARGET_SLICE_ROWS = 4_000_000
 # Slices reach tasks by hashing, which evens out only when each task gets several.
@@ -46,6 +46,25 @@ def constant_array(items: Sequence[str], item_type: DataType) -> Column:
     return F.from_json(F.lit(f"[{','.join(items)}]"), ArrayType(item_type), _JSON_OPTIONS)
 
 
+@dataclass(frozen=True)
+class SamplePool:
+    """About `n_rows` random rows of a table, from which several steps draw without scanning it."""
+
+    rows: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(cls, df: DataFrame, n_rows: int, slice_rows: int) -> "SamplePool":
+        """Enough of the table's `n_rows` to find a crowded key and cut slices of `slice_rows`."""
+        n_slices = _slice_count(df.sparkSession, n_rows, min(slice_rows, _TARGET_SLICE_ROWS))
+        size = _SAMPLE_ROWS_PER_SLICE * n_slices
+        if n_slices < 2 or size >= n_rows:
+            return cls(df, n_rows)
+        drawn = checkpointed(df.sample(size / n_rows, seed=0).repartition(1))
+        # A checkpoint forgets that it has one partition, and each step would shuffle it again.
+        return cls(drawn.coalesce(1), size)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Fixed cut points in the order of the `key` columns; slice i starts at cut i - 1.
@@ -68,25 +87,28 @@ class Slices:
         keys: Sequence[str] = (),
         n_rows: int | None = None,
         slice_rows: int | None = None,
+        pool: SamplePool | None = None,
     ) -> "Slices":
         """Cut the table into similar sizes or, given `keys`, only the groups that are too large.
 
         A sample of the whole sort key places the cuts, so they also fall inside a crowded day.
         The sample affects the balance alone and never a result. `slice_rows` lowers the size up to
-        which slices grow with the table.
+        which slices grow with the table. Given a `pool`, the sample is drawn from that.
         """
         columns = [*keys, *order_by]
         narrow = df.select(*columns)
         n_rows = df.count() if n_rows is None else n_rows
+        pool = pool or SamplePool(narrow, n_rows)
         n_slices = _slice_count(df.sparkSession, n_rows, slice_rows or _TARGET_SLICE_ROWS)
+        n_slices = min(n_slices, pool.n_rows)
         if n_slices < 2:
             return cls(narrow.schema)
 
-        stride = min(_SAMPLE_ROWS_PER_SLICE, min(n_rows, _MAX_SAMPLE_ROWS) // n_slices)
+        stride = min(_SAMPLE_ROWS_PER_SLICE, min(pool.n_rows, _MAX_SAMPLE_ROWS) // n_slices)
         # Hashes are even over the 64-bit range, so this bound lets the wanted share through.
-        highest_hash = stride * n_slices * (2**64 - 1) // n_rows - 2**63
+        highest_hash = stride * n_slices * (2**64 - 1) // pool.n_rows - 2**63
         entry = F.struct(sort_key(columns).alias("key"), group_hash(keys).alias("group"))
-        sample = narrow.where(F.xxhash64(*columns) <= highest_hash).agg(
+        sample = pool.rows.where(F.xxhash64(*columns) <= highest_hash).agg(
             F.sort_array(F.collect_set(entry)).alias("sample")
         )
 
@@ -147,13 +169,16 @@ class Slices:
         return reached
 
 
-def has_crowded_key(df: DataFrame, keys: Sequence[str], n_rows: int) -> bool:
-    """Whether, going by a sample, the rows of some key would overfill a slice."""
+def has_crowded_key(
+    df: DataFrame, keys: Sequence[str], n_rows: int, pool: SamplePool | None = None
+) -> bool:
+    """Whether, going by a sample of `df` or its `pool`, some key's rows would overfill a slice."""
     n_slices = _slice_count(df.sparkSession, n_rows)
     if n_slices < 2:
         return False
-    sample_rows = min(n_rows, _SAMPLE_ROWS_PER_SLICE * n_slices)
-    sizes = df.select(*keys).sample(sample_rows / n_rows, seed=0).groupBy(*keys).count()
+    pool = pool or SamplePool(df, n_rows)
+    sample_rows = min(pool.n_rows, _SAMPLE_ROWS_PER_SLICE * n_slices)
+    sizes = pool.rows.select(*keys).sample(sample_rows / pool.n_rows, seed=0).groupBy(*keys).count()
     return not sizes.where(F.col("count") > sample_rows / n_slices).isEmpty()
 
 

@@ -7,6 +7,7 @@ import pytest
 from shelfcast.definitions import definition
 from shelfcast.operators.features import History, SalesInTime, with_sales_history
 from shelfcast.plans.cleaning.clean_table import build_clean_sales
+from shelfcast.plans.exploration.study import feature_correlation_matrix, high_correlation_pairs
 from shelfcast.plans.features.feature_table import build_feature_table
 from shelfcast.runtime import BLOCK_ROWS, MIN_SLICE_ROWS, in_scratch
 from tests.comparing import assert_same_rows, run_sql
@@ -39,11 +40,23 @@ def test_the_feature_table_puts_many_sales_in_order_once(spark, data_dir, config
     configure(MIN_SLICE_ROWS.key, "100")
     with counted_work(spark) as work:
         found = build_feature_table(spark, data_dir)
-    # Six narrow passes prepare the fences and the slices, and one takes the whole rows.
-    assert work["rows_read"] // N_SALES == 7
+    # Three narrow passes prepare the fences and the slices, and one takes the whole rows.
+    assert work["rows_read"] // N_SALES == 4
     assert_same_rows(found, run_sql(definition("feature_table"), data_dir))
 
 
+@pytest.mark.parametrize(("block_rows", "n_passes"), [(100, 4), (N_SALES, 6)])
+def test_correlations_count_and_sample_the_sales_once(
+    spark, data_dir, configure, block_rows, n_passes
+):
+    configure(BLOCK_ROWS.key, str(block_rows))
+    configure(MIN_SLICE_ROWS.key, "100")
+    with counted_work(spark) as work:
+        found = high_correlation_pairs(spark, data_dir).toArrow()
+    assert work["rows_read"] // N_SALES == n_passes
+    assert_same_rows(found, run_sql(definition("high_correlation_pairs"), data_dir))
+
+
 @pytest.mark.parametrize(
     "history, block_rows, n_copies",
     [(History(), 60, 1), (History((2, 9), (1, 2, 8)), 4, 1), (History((1,), ()), 50, 200)],
@@ -64,3 +77,11 @@ def test_the_feature_table_of_odd_sales_in_blocks(spark, configure, request, tab
     folder = request.getfixturevalue(tables)
     expected = run_sql(definition("feature_table"), folder)
     assert_same_rows(build_feature_table(spark, folder), expected)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_correlations_of_odd_sales_cut_from_one_sample(spark, configure, request, tables):
+    configure(BLOCK_ROWS.key, "100")
+    folder = request.getfixturevalue(tables)
+    expected = run_sql(definition("feature_correlation_matrix"), folder)
+    assert_same_rows(feature_correlation_matrix(spark, folder), expected)
