@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import period_of
@@ -48,8 +49,8 @@ class MonthlyTotals:
     def catch_up(self, sales: DataFrame, cutoffs: Sequence[str]) -> None:
         """Add the rows of the sales table that are not yet counted, then offer the last again."""
         counted = sales.select("row_id", "loaded_at", *self.KEY, UNITS)
-        deliveries = list(_unmerged(self.table, counted, cutoffs))
-        for delivery, rows in [*deliveries, *deliveries[-1:]]:
+        [deliveries] = _unmerged(counted, _Feed(self.table, F.lit(True), cutoffs))
+        for delivery, rows, _ in [*deliveries, *deliveries[-1:]]:
             self._add(delivery, rows)
 
     def _add(self, delivery: Delivery, sales: DataFrame) -> None:
@@ -82,13 +83,16 @@ class CurrentSales:
     def catch_up(self, sales: DataFrame, cutoffs: Sequence[str]) -> None:
         """Upsert the rows of the sales table that have not been applied yet."""
         keyless = any_null(SALE_KEY)
+        corrections, rejects = _unmerged(
+            sales, _Feed(self.table, ~keyless, cutoffs), _Feed(self.quarantine, keyless, ())
+        )
 
         def correct() -> None:
-            for delivery, rows in _unmerged(self.table, sales.where(~keyless), cutoffs):
-                self.table.merge(delivery, rows, self._newest)
+            for delivery, rows, months in corrections:
+                self.table.merge(delivery, rows, self._newest, months)
 
         def set_aside() -> None:
-            for delivery, rows in _unmerged(self.quarantine, sales.where(keyless), ()):
+            for delivery, rows, _ in rejects:
                 self.quarantine.append(delivery, rows)
 
         run_together(sales.sparkSession, correct, set_aside)
@@ -142,33 +146,80 @@ def merge_delivery(spark: SparkSession, data_dir: str, delivery: str, output_dir
     return totals.table.read()
 
 
-def _unmerged(
-    table: IncrementalTable, sales: DataFrame, cutoffs: Sequence[str]
-) -> Iterator[tuple[Delivery, DataFrame]]:
-    """The sales loaded after all that `table` has merged, in deliveries that end at the cutoffs.
+class _Pending(NamedTuple):
+    """A delivery that is yet to be merged, its sales, and the partitions in which those belong."""
+
+    delivery: Delivery
+    rows: DataFrame
+    partitions: list[int]
+
+
+class _Feed:
+    """The sales that a table `takes`, in deliveries that end at the cutoffs.
 
     Each delivery notes the count and the checksum of all sales up to its end, by which the next
     run knows that what it skips is what was merged.
     """
-    others = table.deliveries()
-    last = others.pop(_BY_LOAD_TIME, None)
-    if others:
-        raise MismatchedStageError(f"{table.path} already holds the deliveries {sorted(others)}")
+
+    def __init__(self, table: IncrementalTable, takes: Column, cutoffs: Sequence[str]) -> None:
+        self.table, self.takes, self.cutoffs = table, takes, cutoffs
+        others = table.deliveries()
+        self.last = others.pop(_BY_LOAD_TIME, None)
+        if others:
+            names = sorted(others)
+            raise MismatchedStageError(f"{table.path} already holds the deliveries {names}")
+
+    def delivery_number(self) -> Column:
+        """How many cutoffs a sale's load time has reached; null if the table has merged it."""
+        ends = (datetime.combine(date.fromisoformat(day), time(), UTC) for day in self.cutoffs)
+        number = sum(((F.col("loaded_at") >= end).cast("int") for end in ends), F.lit(0))
+        if self.last is None:
+            return number
+        return F.when(F.unix_micros("loaded_at") > self.last.number, number)
+
+    def pending(self, sales: DataFrame, summaries: dict[int | None, Row]) -> Iterator[_Pending]:
+        """The deliveries in order, from the summary of the sales under each `delivery_number`."""
+        _, _, n_merged, merged_checksum, _ = summaries.pop(None, (None, None, 0, 0, []))
+        if self.last is not None and self.last.note != [n_merged, merged_checksum]:
+            path = self.table.path
+            raise MismatchedStageError(f"The sales that {path} has merged have changed since")
+        for first, final, n_rows, rows_checksum, partitions in sorted(summaries.values()):
+            n_merged, merged_checksum = n_merged + n_rows, merged_checksum ^ rows_checksum
+            delivery = Delivery(_BY_LOAD_TIME, final, [n_merged, merged_checksum])
+            in_time = F.col("loaded_at").between(
+                *(F.timestamp_micros(F.lit(at)) for at in (first, final))
+            )
+            yield _Pending(delivery, sales.where(self.takes & in_time), partitions)
+
+
+def _unmerged(sales: DataFrame, *feeds: _Feed) -> list[list[_Pending]]:
+    """For each feed, the deliveries of the sales loaded after all that its table has merged.
+
+    One scan serves all the feeds, so exactly one of them must take each sale.
+    """
+
+    def of_own_feed(values: Sequence[Column]) -> Column:
+        own = values[-1]
+        for feed, value in zip(feeds[:-1], values[:-1], strict=True):
+            own = F.when(feed.takes, value).otherwise(own)
+        return own
+
     loaded = F.unix_micros("loaded_at")
-    ends = (datetime.combine(date.fromisoformat(day), time(), UTC) for day in cutoffs)
-    part = sum(((F.col("loaded_at") >= end).cast("int") for end in ends), F.lit(0))
-    if last is not None:
-        part = F.when(loaded > last.number, part)
-    summary = F.struct(F.min(loaded), F.max(loaded), F.count("*"), checksum(sales.columns))
-    parts = dict(sales.groupBy(part.alias("part")).agg(summary).collect())
-
-    _, _, n_merged, merged_checksum = parts.pop(None, (None, None, 0, 0))
-    if last is not None and last.note != [n_merged, merged_checksum]:
-        raise MismatchedStageError(f"The sales that {table.path} has merged have changed since")
-    for first, final, n_rows, rows_checksum in sorted(parts.values()):
-        n_merged, merged_checksum = n_merged + n_rows, merged_checksum ^ rows_checksum
-        delivery = Delivery(_BY_LOAD_TIME, final, [n_merged, merged_checksum])
-        in_time = F.col("loaded_at").between(
-            *(F.timestamp_micros(F.lit(at)) for at in (first, final))
-        )
-        yield delivery, sales.where(in_time)
+    by_partition = sales.groupBy(
+        of_own_feed([F.lit(number) for number in range(len(feeds))]).alias("feed"),
+        of_own_feed([feed.delivery_number() for feed in feeds]).alias("delivery"),
+        of_own_feed([feed.table.partition_number() for feed in feeds]).alias("partition"),
+    ).agg(
+        F.min(loaded).alias("first"),
+        F.max(loaded).alias("final"),
+        F.count("*").alias("n"),
+        checksum(sales.columns).alias("bits"),
+    )
+    summary = F.struct(
+        F.min("first"), F.max("final"), F.sum("n"), F.bit_xor("bits"), F.collect_list("partition")
+    )
+    found = by_partition.groupBy("feed", "delivery").agg(summary).collect()
+    summaries: list[dict[int | None, Row]] = [{} for _ in feeds]
+    for feed_number, delivery_number, figures in found:
+        summaries[feed_number][delivery_number] = figures
+    return [list(feed.pending(sales, own)) for feed, own in zip(feeds, summaries, strict=True)]

@@ -92,15 +92,17 @@ class IncrementalTable:
         delivery: Delivery,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        numbers: Collection[int] | None = None,
     ) -> None:
         """Replace the partitions that `rows` touch by `combine(their stored rows, rows)`.
 
-        A delivery that is already in the table changes nothing. `rows` is evaluated twice.
+        A delivery that is already in the table changes nothing. `rows` is evaluated twice, unless
+        all the `numbers` that `partition_number` gives them are passed.
         """
         version = self._latest()
         if version.has(delivery):
             return
-        touched = self._touched(version, rows)
+        touched = self._touched(version, rows, numbers)
         self._replace(version, delivery, touched, combine(self._read(version, touched), rows))
 
     def add_up(self, delivery: Delivery, amounts: DataFrame, keys: Sequence[str]) -> None:
@@ -145,16 +147,21 @@ class IncrementalTable:
         version = self._latest()
         return self._folders(version, version.partitions)
 
-    def _partition_number(self) -> Column:
+    def partition_number(self) -> Column:
+        """The partition in which a row belongs."""
         number = F.lit(0) if self.partition is None else self.partition.cast("int")
         return F.coalesce(number, F.lit(-1)).alias(_PART)
 
-    def _touched(self, version: _Version, rows: DataFrame) -> set[str]:
+    def _touched(
+        self, version: _Version, rows: DataFrame, numbers: Collection[int] | None = None
+    ) -> set[str]:
         """The stored partitions in which some of the rows belong."""
         if not version.partitions:
             return set()
-        numbers = rows.select(self._partition_number()).distinct().collect()
-        return {f"{_PART}={number}" for (number,) in numbers} & set(version.partitions)
+        if numbers is None:
+            found = rows.select(self.partition_number()).distinct().collect()
+            numbers = [number for (number,) in found]
+        return {f"{_PART}={number}" for number in numbers} & set(version.partitions)
 
     def _version_path(self, number: int) -> str:
         return folders.join(self.path, "versions", f"{number:010d}.json")
@@ -185,7 +192,7 @@ class IncrementalTable:
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         folder = uuid.uuid4().hex
         path = folders.join(self.path, "data", folder)
-        placed = rows.select(*self.schema.names, self._partition_number())
+        placed = rows.select(*self.schema.names, self.partition_number())
         if self.partition is not None:
             # Gives each small partition one file and splits a large one over many tasks.
             placed = placed.hint("rebalance", _PART)

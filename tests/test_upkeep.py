@@ -19,6 +19,7 @@ from shelfcast.sources import folders
 from shelfcast.sources.incremental import Delivery, IncrementalTable
 from shelfcast.sources.stages import MismatchedStageError
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.counting import counted_work
 from tests.made_up import sale, write_tables
 
 MARCH, APRIL = date(2019, 3, 5), date(2019, 4, 5)
@@ -143,6 +144,38 @@ def test_running_again_equals_a_fresh_run_or_stops(spark, tmp_path, job, stateme
         job(spark, data_dir, str(tmp_path))
 
 
+def test_one_scan_prepares_the_corrections_and_the_quarantine(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", shop_sales=daily_sales(100))
+    with counted_work(spark) as first_run:
+        upsert_sale_corrections(spark, data_dir, str(tmp_path))
+    with counted_work(spark) as second_run:
+        upsert_sale_corrections(spark, data_dir, str(tmp_path))
+    # Besides that scan, the first run has one for each of two deliveries and for the quarantine.
+    assert (first_run["rows_read"] // 300, second_run["rows_read"]) == (4, 300)
+
+
+def test_corrections_with_copies_and_null_keys_rewrite_only_their_months(spark, tmp_path):
+    late = datetime(2020, 2, 1, tzinfo=UTC)
+    earlier = [sale(1, MARCH), sale(2, APRIL), sale(2, APRIL), *[sale(3, sale_date=None)] * 2]
+    later = [
+        sale(4, MARCH, item_price=None, loaded_at=late),
+        sale(5, APRIL, shop_id=None, loaded_at=late),
+    ]
+    current, live = CurrentSales(spark, str(tmp_path)), []
+    for sales in ([], earlier, [*earlier, *later]):
+        data_dir = write_tables(tmp_path / "in", shop_sales=sales)
+        found = upsert_sale_corrections(spark, data_dir, str(tmp_path))
+        assert_same_rows(found, run_sql(definition("current_sales"), data_dir))
+        live.append(current.table.live_folders())
+    _, (march, april), corrected = live
+    assert april in corrected and march not in corrected
+    assert rows_of(current.quarantine.read().select("row_id")) == [(3,), (3,), (5,)]
+
+    write_tables(tmp_path / "in", shop_sales=[*earlier, *later, sale(6, item_id=None)])
+    with pytest.raises(MismatchedStageError, match="quarantine has merged"):
+        upsert_sale_corrections(spark, data_dir, str(tmp_path))
+
+
 def test_a_refresh_stops_at_sales_that_were_merged_by_name(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", shop_sales=[sale(1, MARCH)])
     merge_delivery(spark, data_dir, "monday", str(tmp_path))
